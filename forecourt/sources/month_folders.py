@@ -1,0 +1,74 @@
+"""A sales table kept in one folder per month, where a change rewrites only the months it concerns."""
+
+import json
+import uuid
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from forecourt.functions.dates import month_label
+from forecourt.runtime import small_table
+from forecourt.sources import filesystem
+from forecourt.sources.store import Store
+
+UNKNOWN_MONTH = "unknown"
+
+
+def month_of_sale() -> Column:
+    """The name of the folder that a sale belongs in: yyyy-MM, or ``unknown`` without a date."""
+    return F.coalesce(month_label("sale_date"), F.lit(UNKNOWN_MONTH))
+
+
+class MonthFolders:
+    """Parquet files under ``sale_month=<month>/revision=<id>``, and an index of the current revisions.
+
+    Rewriting a month adds a revision beside the old one, and one commit of the index then switches all
+    rewritten months together. A sale that moves between months is thus never seen twice or not at all,
+    even if the writer stops half-way. Superseded revisions are no part of the table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = str(root).rstrip("/")
+        self._index = Store(spark, f"{self.root}/_index")
+
+    def exists(self) -> bool:
+        """Whether anything has been stored yet."""
+        return self._index.last_number() >= 0
+
+    def folders(self) -> dict[str, str]:
+        """The current folder of each month that holds sales."""
+        return {month: self._folder(month, revision) for month, revision in self._current()["revisions"].items()}
+
+    def read(self, months: Collection[str] | None = None) -> DataFrame:
+        """The sales of all months or of some, with ``sale_month``, as they stand now."""
+        schema = StructType.fromJson(self._current()["schema"])
+        folders = [folder for month, folder in self.folders().items() if months is None or month in months]
+        if not folders:
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).option("basePath", self.root).parquet(*folders).select(schema.names)
+
+    def replace(self, sales: DataFrame, months: Collection[str] = ()) -> None:
+        """Make ``sales`` the whole content of their months. Those of ``months`` that get no sale become empty."""
+        revision = f"r{uuid.uuid4().hex}"
+        rows = sales.withColumn("sale_month", month_of_sale())
+        # Rebalancing gives each month few files of a good size, yet spreads a heavy month over many tasks.
+        balanced = rows.hint("rebalance", "sale_month").withColumn("revision", F.lit(revision))
+        balanced.write.mode("append").partitionBy("sale_month", "revision").parquet(self.root)
+
+        earlier = self._current()["revisions"] if self.exists() else {}
+        revisions = {month: kept for month, kept in earlier.items() if month not in months}
+        for name in filesystem.list_names(self.spark, self.root):
+            month = name.removeprefix("sale_month=")
+            if month != name and filesystem.exists(self.spark, self._folder(month, revision)):
+                revisions[month] = revision
+        with self._index.commit() as draft:
+            draft.text("index.json", json.dumps({"revisions": revisions, "schema": rows.schema.jsonValue()}))
+
+    def _current(self) -> dict:
+        return json.loads(self._index.latest_text("index.json"))
+
+    def _folder(self, month: str, revision: str) -> str:
+        return f"{self.root}/sale_month={month}/revision={revision}"
