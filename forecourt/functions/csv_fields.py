@@ -34,4 +34,4 @@ def has_odd_quotes(line: Column) -> Column:
 
 def without_null_word(field: Column) -> Column:
     """The field, or null if it is empty or one of the words for a missing value."""
-    return F.when(~field.isin(*NULL_WORDS), field)
+    return F.when(~F.array_contains(F.expr(f"array{NULL_WORDS}"), field), field)

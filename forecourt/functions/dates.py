@@ -21,22 +21,17 @@ MONTH_NAMES = (
 # Two-digit years up to this one lie in the 2000s and later ones in the 1900s, as in POSIX.
 LAST_SHORT_YEAR = 68
 
-_MONTH_NUMBER = "(0[1-9]|1[0-2])"
-_MONTH_FIRST = (rf"\A{_MONTH_NUMBER}([-/])(\d\d)\2(\d{{4}})", "$4-$1-$3")
-_DAY_FIRST = (rf"\A(\d\d)([-/]){_MONTH_NUMBER}\2(\d{{4}})", "$4-$3-$1")
+_MONTH_NUMBER = "0[1-9]|1[0-2]"
+_MONTH_FIRST = rf"(?<m1>{_MONTH_NUMBER})(?<gap1>[-/])(?<d1>\d\d)\k<gap1>"
+_DAY_FIRST = rf"(?<d2>\d\d)(?<gap2>[-/])(?<m2>{_MONTH_NUMBER})\k<gap2>"
 _CLOCK = r" ([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
 
-def _rewrite(text: Column, *rules: tuple[str, str]) -> Column:
-    for pattern, replacement in rules:
-        text = F.regexp_replace(text, pattern, replacement)
-    return text
-
-
 def _in_iso_order(text: Column, day_first: bool, suffix: str) -> Column:
     """The text with its day as yyyy-MM-dd, or empty text if it has none of the five layouts."""
-    readings = (_DAY_FIRST, _MONTH_FIRST) if day_first else (_MONTH_FIRST, _DAY_FIRST)
-    return F.regexp_extract(_rewrite(strip(text), *readings), rf"\A(?!0000){ISO_DAY}{suffix}\z", 0)
+    readings = f"{_DAY_FIRST}|{_MONTH_FIRST}" if day_first else f"{_MONTH_FIRST}|{_DAY_FIRST}"
+    arranged = F.regexp_replace(strip(text), rf"\A(?:{readings})(?<y>\d{{4}})", "${y}-${m1}${m2}-${d1}${d2}")
+    return F.regexp_extract(arranged, rf"\A(?!0000){ISO_DAY}{suffix}\z", 0)
 
 
 def parse_date(text: Column, day_first: bool = False) -> Column:
@@ -113,7 +108,9 @@ def parse_free_form(text: Column, day_first: bool = False) -> Column:
     written.
     """
     readings = (_DAY_FIRST_SHAPE, _MONTH_FIRST_SHAPE) if day_first else (_MONTH_FIRST_SHAPE, _DAY_FIRST_SHAPE)
-    arranged = _rewrite(fold(text), *_NOISE, *_UNAMBIGUOUS_SHAPES, *readings)
+    arranged = fold(text)
+    for pattern, replacement in (*_NOISE, *_UNAMBIGUOUS_SHAPES, *readings):
+        arranged = F.regexp_replace(arranged, pattern, replacement)
     fitting = F.regexp_extract(arranged, _DAY_AND_TIME, 0)
     parts = F.split(F.regexp_replace(fitting, _DAY_AND_TIME, "$1,$2,$3,0$4,0$5,0$6,$7"), ",")
     unusual = _once(parts, lambda bound: F.when(F.size(bound) > 1, _timestamp_of(bound)))

@@ -12,10 +12,18 @@ WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
 # An all-capitals value of up to this many characters, such as CNG, is taken for an acronym.
 ACRONYM_LENGTH = 4
 
+# Values that title case leaves as they are: short acronyms, and capitalised words.
+_NEEDS_NO_CASING = rf"\A(?:(?:[A-Z]\p{{Ll}}*+(?!\p{{L}})|\P{{L}}++)*+|\P{{Ll}}{{1,{ACRONYM_LENGTH}}})\z"
+
 
 def strip(text: Column | str) -> Column:
-    """Remove outer white space of any kind; Spark's own ``trim`` knows only the space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Remove outer white space of any kind; Spark's own ``trim`` knows only the space.
+
+    Most values have none, and looking at their two ends is far cheaper than trimming them.
+    """
+    spaces = F.lit(WHITE_SPACE)
+    is_padded = F.contains(spaces, F.substring(text, 1, 1)) | F.contains(spaces, F.substring(text, -1, 1))
+    return F.coalesce(F.when(is_padded, F.btrim(text, spaces)), text)
 
 
 def fold(text: Column | str) -> Column:
@@ -23,16 +31,12 @@ def fold(text: Column | str) -> Column:
     return F.lower(strip(text))
 
 
-def title_case(text: Column) -> Column:
-    """Capitalise every run of letters: ``o'rell`` gives ``O'Rell`` and ``4zo`` gives ``4Zo``.
+def category_case(text: Column) -> Column:
+    """Title case that spares short acronyms: ``o'rell`` gives ``O'Rell``, ``4zo`` gives ``4Zo``, ``CNG`` stays.
 
-    ``initcap`` starts a word only after a space, so each run borrows one and gives it back.
+    Every run of letters is a word. ``initcap`` starts one only after a space, so each run borrows a
+    space and gives it back.
     """
     spaced = F.regexp_replace(text, r"\p{L}+", " $0")
-    return F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
-
-
-def category_case(text: Column) -> Column:
-    """Title case that spares short acronyms."""
-    is_acronym = (F.length(text) <= ACRONYM_LENGTH) & ~text.rlike(r"\p{Ll}")
-    return F.when(is_acronym, text).otherwise(title_case(text))
+    titled = F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
+    return F.when(text.rlike(_NEEDS_NO_CASING), text).otherwise(titled)

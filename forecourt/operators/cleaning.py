@@ -13,39 +13,35 @@ count and quality measure is taken from them, so the input is read once.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.measures import total
-from forecourt.functions.names import column, quoted
+from forecourt.functions.names import column
 from forecourt.operators import quality
 from forecourt.operators.date_columns import DATE_READERS, parse_dates
 from forecourt.operators.duplicates import COPIES, count_copies
-from forecourt.operators.edits import change_counts, note, untracked
+from forecourt.operators.edits import CHANGE_SCHEMA, count_changes, merge_equal_rows, note, noted, untracked
 from forecourt.operators.imputation import impute
 from forecourt.operators.missing import MISSING_TEXT, null_missing_markers
 from forecourt.operators.roles import Roles
 from forecourt.operators.spelling import canonical_spelling, standardize_text
 from forecourt.operators.validity import null_invalid_numbers, recompute
-from forecourt.runtime import stage
+from forecourt.runtime import small_table, stage
 
 SPELLINGS = {"title": standardize_text, "commonest": canonical_spelling}
 
-SOURCE_ROWS = "_source_rows"
-
-# The audit message of each step, over: rows or values affected, column name, median, commonest value.
 _MESSAGES = {
-    "load": "Read %1$d rows",
-    "dedup_raw": "Dropped %1$d repeated rows",
-    "text": "Respelled %1$d values of '%2$s'",
-    "dates": "Read '%2$s' as dates; %1$d values were unreadable and became null",
-    "dedup_standardized": "Dropped %1$d rows that standardising showed to be repeats",
-    "invalid": "Turned %1$d impossible values of '%2$s' into null",
-    "median": "Filled %1$d gaps in '%2$s' with its median, %3$.2f",
-    "mode": "Filled %1$d gaps in '%2$s' with its commonest value, '%4$s'",
-    "recompute": "Recomputed '%2$s', which corrected %1$d rows",
+    "load": "Read {affected} rows",
+    "dedup_raw": "Dropped {affected} repeated rows",
+    "text": "Respelled {affected} values of '{column_name}'",
+    "dates": "Read '{column_name}' as dates; {affected} values were unreadable and became null",
+    "dedup_standardized": "Dropped {affected} rows that standardising showed to be repeats",
+    "invalid": "Turned {affected} impossible values of '{column_name}' into null",
+    "median": "Filled {affected} gaps in '{column_name}' with its median, {fill_number}",
+    "mode": "Filled {affected} gaps in '{column_name}' with its commonest value, '{fill_text}'",
+    "recompute": "Recomputed '{column_name}', which corrected {affected} rows",
 }
 _ALWAYS_LOGGED = ("load", "dates")
 
@@ -79,37 +75,22 @@ class CleaningSettings:
             if getattr(self, name) not in choices:
                 raise ValueError(f"{name} must be one of {', '.join(choices)}")
 
+    def roles(self, table: DataFrame, by: Sequence[str] = ()) -> Roles:
+        """The columns of ``table`` that cleaning may change, by role."""
+        return Roles.detect(table.schema, exclude=[self.id_column, *by])
+
 
 @dataclass(frozen=True)
-class Standardized:
-    """A table after steps 1 to 4.
+class Cleaned:
+    """A table after some or all of the steps. Its reports are plans that cost nothing until they are used.
 
     Attributes:
-        distinct: The distinct input rows with their number of copies.
-        tracked: Those rows standardised, with the marks of steps 1 to 3.
-        merged: The rows left, each with the number of distinct rows and of input rows behind it.
+        source: The distinct input rows with their number of copies.
+        tracked: The resulting rows with the marks of every step.
+        by: The columns whose groups were cleaned separately.
     """
 
-    roles: Roles
-    distinct: DataFrame
-    tracked: DataFrame
-    merged: DataFrame
-
-    def removal_counts(self) -> DataFrame:
-        """One row: the rows read, those removed before and after standardising, and those kept."""
-        return self.merged.agg(
-            total(SOURCE_ROWS).alias("rows_read"),
-            total(F.col(SOURCE_ROWS) - F.col(COPIES)).alias("removed_before"),
-            total(F.col(COPIES) - 1).alias("removed_after"),
-            F.count("*").alias("rows_kept"),
-        )
-
-
-@dataclass(frozen=True)
-class Cleaned:
-    """A table after all steps. Its reports are plans that cost nothing until they are used."""
-
-    standardized: Standardized
+    source: DataFrame
     tracked: DataFrame
     by: tuple[str, ...]
 
@@ -118,48 +99,44 @@ class Cleaned:
         """The cleaned table."""
         return untracked(self.tracked)
 
+    def rows_with_origin(self) -> DataFrame:
+        """The cleaned table with ``source_rows``, the number of input rows that became each row."""
+        return untracked(self.tracked.withColumn("source_rows", noted("load")))
+
     def quality(self, rounded: bool = True) -> tuple[DataFrame, DataFrame]:
         """The quality snapshots before and after cleaning."""
-        before = quality.snapshot(self.standardized.distinct, self.by, rounded)
-        return before, quality.snapshot(self.rows, self.by, rounded)
+        return quality.snapshot(self.source, self.by, rounded), quality.snapshot(self.rows, self.by, rounded)
 
     def summary(self) -> DataFrame:
         """The six quality metrics before and after, for a table that was cleaned as a whole."""
-        if self.by:
-            raise ValueError("A table cleaned by groups has a snapshot per group; use quality()")
+        self._require_whole()
         return quality.before_and_after(*self.quality())
 
     def audit(self) -> DataFrame:
         """What each step changed, numbered by ``seq``. Steps that changed nothing are left out."""
-        return _audit_trail(self.standardized.tracked, self.tracked)
-
-
-def _audit_trail(early: DataFrame, late: DataFrame) -> DataFrame:
-    """The changes tracked in two successive tables as one log, with a ``message`` for each entry."""
-    counts = change_counts(early).withColumn("part", F.lit(1)).union(change_counts(late).withColumn("part", F.lit(2)))
-    template = F.create_map(*[F.lit(text) for entry in _MESSAGES.items() for text in entry])[F.col("step")]
-    return (
-        counts.where((F.col("affected") > 0) | F.col("step").isin(*_ALWAYS_LOGGED))
-        .withColumn("seq", F.row_number().over(Window.orderBy("part", "seq")))
-        .withColumn("message", F.printf(template, "affected", "column_name", "fill_number", "fill_text"))
-        .drop("part")
-    )
+        self._require_whole()
+        logged = [change for change in count_changes(self.tracked) if change.affected or change.step in _ALWAYS_LOGGED]
+        entries = [
+            (seq, *change, _MESSAGES[change.step].format_map(change._asdict())) for seq, change in enumerate(logged, 1)
+        ]
+        return small_table(self.tracked.sparkSession, entries, f"seq int, {CHANGE_SCHEMA}, message string")
+
+    def _require_whole(self) -> None:
+        if self.by:
+            raise ValueError("Each group of this table has figures of its own; use quality()")
 
 
-def standardize(table: DataFrame, settings: CleaningSettings, by: Sequence[str] = ()) -> Standardized:
+def standardize(table: DataFrame, settings: CleaningSettings, by: Sequence[str] = ()) -> Cleaned:
     """Steps 1 to 4: merge the rows that differ only in how their text and dates were typed."""
-    roles = Roles.detect(table.schema, exclude=[settings.id_column, *by])
-    distinct = stage(count_copies(null_missing_markers(table)))
+    roles = settings.roles(table, by)
+    source = stage(count_copies(null_missing_markers(table)))
 
-    rows = note(distinct, {"load": F.col(COPIES), "dedup_raw": F.col(COPIES) - 1})
+    rows = note(source, {"load": F.col(COPIES), "dedup_raw": F.col(COPIES) - 1}).drop(COPIES)
     if settings.missing_as_category:
         rows = rows.withColumns({name: F.coalesce(column(name), F.lit(MISSING_TEXT)) for name in roles.texts})
     rows = SPELLINGS[settings.spelling](rows, roles.texts, by, track=True)
     rows = parse_dates(rows, roles.dates, settings.dates, settings.day_first, track=True)
-
-    counts = F.count("*").alias(COPIES), F.sum(COPIES).alias(SOURCE_ROWS)
-    merged = stage(rows.groupBy(*map(quoted, table.columns)).agg(*counts))
-    return Standardized(roles, distinct, rows, merged)
+    return Cleaned(source, stage(merge_equal_rows(rows, "dedup_standardized")), tuple(by))
 
 
 def clean(table: DataFrame, settings: CleaningSettings, by: Sequence[str] = ()) -> Cleaned:
@@ -168,10 +145,9 @@ def clean(table: DataFrame, settings: CleaningSettings, by: Sequence[str] = ())
     With ``by``, each group (an uploaded file, say) is cleaned as if it were a table of its own, yet
     all groups go through the same Spark stages. Those columns must not be null.
     """
+    roles = settings.roles(table, by)
     standardized = standardize(table, settings, by)
-    roles = standardized.roles
     rules = {name: rule for name, rule in settings.rules.items() if name in roles.numbers}
-    rows = note(standardized.merged, {"dedup_standardized": F.col(COPIES) - 1}).drop(COPIES, SOURCE_ROWS)
-    rows = null_invalid_numbers(rows, rules, track=True)
+    rows = null_invalid_numbers(standardized.tracked, rules, track=True)
     rows = impute(rows, roles.numbers, roles.texts, by, track=True)
-    return Cleaned(standardized, recompute(rows, settings.formulas, track=True), tuple(by))
+    return replace(standardized, tracked=recompute(rows, settings.formulas, track=True))

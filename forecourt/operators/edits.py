@@ -1,63 +1,95 @@
 """What the cleaning steps share: rewriting columns, and tracking which values a step changed.
 
-Called with ``track=True``, a step adds one mark column per column it edits. Marks ride along through
-later steps, so a single aggregation counts the changes of them all.
+Called with ``track=True``, a step adds one mark column per column it edits, which counts the row's
+changes. Marks ride along through later steps, so a single aggregation sums the changes of them all.
 """
 
+import json
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.names import column, quoted
 from forecourt.operators.joins import Lookup
+from forecourt.runtime import small_table
+
+CHANGE_SCHEMA = "step string, column_name string, affected bigint, fill_number double, fill_text string"
 
 _MARK = "_changed:"
 _STATISTIC = "_statistic:"
-_FILLS = ("fill_number", "fill_text")
 
 
 class Edit(NamedTuple):
-    """A column's new value, where that counts as a change, and any ``fill_number`` or ``fill_text`` used."""
+    """A column's new value, where that counts as a change, and the constant that filled its gaps, if any."""
 
     value: Column
     affected: Column
-    fill: Column | None = None
+    fill: float | str | None = None
+
+
+class Change(NamedTuple):
+    """How many values of a column, or how many whole rows, one step affected."""
+
+    step: str
+    column_name: str | None
+    affected: int
+    fill_number: float | None
+    fill_text: str | None
+
 
+def _mark_name(step: str, name: str = "") -> str:
+    return f"{_MARK}{step}:{name}"
 
-def _mark(affected: Column, fill: Column | None = None) -> Column:
-    count = F.coalesce(affected.cast("bigint"), F.lit(0)).alias("affected")
-    return F.struct(count) if fill is None else F.struct(count, fill)
+
+def _marks(tracked: DataFrame) -> list[str]:
+    return [name for name in tracked.columns if name.startswith(_MARK)]
 
 
 def rewrite(table: DataFrame, step: str, edits: Mapping[str, Edit], track: bool) -> DataFrame:
     """Apply one step's edits, and drop the statistics that were attached for them."""
-    columns = {name: edit.value for name, edit in edits.items()}
-    if track:
-        columns |= {f"{_MARK}{step}:{name}": _mark(edit.affected, edit.fill) for name, edit in edits.items()}
-    return table.withColumns(columns).drop(*[_STATISTIC + name for name in edits])
+    marks = [
+        F.when(edit.affected, 1).otherwise(0).alias(_mark_name(step, name), metadata={"fill": json.dumps(edit.fill)})
+        for name, edit in edits.items()
+        if track
+    ]
+    kept = [name for name in table.columns if name not in {_STATISTIC + edited for edited in edits}]
+    return table.select(*[edits[name].value.alias(name) if name in edits else quoted(name) for name in kept], *marks)
 
 
 def note(table: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
     """Track steps that concern whole rows; ``counts`` says how much each row adds to each step."""
-    return table.withColumns({f"{_MARK}{step}:": _mark(count) for step, count in counts.items()})
+    return table.withColumns({_mark_name(step): count for step, count in counts.items()})
+
+
+def noted(step: str) -> Column:
+    """What the row adds to a step that concerns whole rows."""
+    return column(_mark_name(step))
+
+
+def merge_equal_rows(tracked: DataFrame, step: str) -> DataFrame:
+    """Keep each distinct row once, with the marks of its copies added up, and track the rows this drops."""
+    sums = [F.expr(f"sum({quoted(mark)}) AS {quoted(mark)}") for mark in _marks(tracked)]
+    dropped = (F.count("*") - 1).alias(_mark_name(step))
+    return tracked.groupBy(*map(quoted, untracked(tracked).columns)).agg(*sums, dropped)
 
 
 def with_statistics(
     table: DataFrame, source: DataFrame, by: Sequence[str], measures: Mapping[str, Column]
-) -> DataFrame:
+) -> tuple[DataFrame, dict[str, Any]]:
     """Aggregate ``source`` per ``by`` group and let each row of ``table`` see its group's ``statistic``.
 
-    Without groups there is a single row of statistics, which enters the plan as constants.
+    Without groups the statistics enter the plan as constants, which are returned too.
     """
     if not measures:
-        return table
+        return table, {}
     statistics = source.groupBy(*by).agg(*[measure.alias(_STATISTIC + name) for name, measure in measures.items()])
     if by:
-        return Lookup.of(statistics).attach(table, by)
+        return Lookup.of(statistics).attach(table, by), {}
     row = statistics.first()
-    return table.withColumns({name: F.lit(row[name]).cast(kind) for name, kind in statistics.dtypes})
+    constants = {name: F.lit(row[name]).cast(kind) for name, kind in statistics.dtypes}
+    return table.withColumns(constants), dict(zip(measures, row, strict=True))
 
 
 def statistic(name: str) -> Column:
@@ -65,10 +97,6 @@ def statistic(name: str) -> Column:
     return column(_STATISTIC + name)
 
 
-def _marks(tracked: DataFrame) -> list[str]:
-    return [name for name in tracked.columns if name.startswith(_MARK)]
-
-
 def untracked(tracked: DataFrame) -> DataFrame:
     """The table without its marks."""
     return tracked.drop(*_marks(tracked))
@@ -76,20 +104,22 @@ def untracked(tracked: DataFrame) -> DataFrame:
 
 def changes_in_row(tracked: DataFrame) -> Column:
     """How many of the row's values the tracked steps changed."""
-    return sum((column(mark)["affected"] for mark in _marks(tracked)), F.lit(0)).cast("int")
-
+    return sum(map(column, _marks(tracked)), F.lit(0))
 
-def change_counts(tracked: DataFrame) -> DataFrame:
-    """One row per tracked ``step`` and ``column_name``, with ``seq`` giving the order of the steps.
 
-    ``affected`` counts the changes; ``fill_number`` and ``fill_text`` show what filled the gaps.
-    """
-    entries = []
-    for seq, mark in enumerate(_marks(tracked), start=1):
+def count_changes(tracked: DataFrame) -> list[Change]:
+    """Sum up all marks in one pass, in the order of their steps."""
+    marks = _marks(tracked)
+    sums = tracked.selectExpr(*[f"sum({quoted(mark)})" for mark in marks]).first() if marks else []
+    changes = []
+    for mark, affected in zip(marks, sums, strict=True):
         step, name = mark.removeprefix(_MARK).split(":", 1)
-        recorded = tracked.schema[mark].dataType.names
-        fills = [F.first(f"{quoted(mark)}.{fill}") if fill in recorded else F.lit(None) for fill in _FILLS]
-        affected = F.expr(f"coalesce(sum({quoted(mark)}.affected), 0)")
-        entries.append(F.struct(F.lit(seq), F.lit(step), F.lit(name or None), affected, *fills))
-    kind = "seq int, step string, column_name string, affected bigint, fill_number double, fill_text string"
-    return tracked.agg(F.array(*entries).cast(f"array<struct<{kind}>>").alias("entries")).select(F.inline("entries"))
+        fill = json.loads(tracked.schema[mark].metadata.get("fill", "null"))
+        number, text = (None, fill) if isinstance(fill, str) else (fill, None)
+        changes.append(Change(step, name or None, affected or 0, number, text))
+    return changes
+
+
+def change_report(tracked: DataFrame) -> DataFrame:
+    """The result of ``count_changes`` as a table."""
+    return small_table(tracked.sparkSession, count_changes(tracked), CHANGE_SCHEMA)

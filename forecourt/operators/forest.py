@@ -25,6 +25,7 @@ from forecourt.operators.trees import (
     Split,
     Tree,
     bootstrap_weights,
+    encode,
     mean_prediction,
     split_gain,
     tally,
@@ -32,10 +33,11 @@ from forecourt.operators.trees import (
 from forecourt.runtime import checkpoint, in_parallel, small_table
 from forecourt.sources.outputs import OutputFolder
 
-# Rows tallied together. More rows share one set of cells, at the price of a task's memory.
-CHUNK_ROWS = 200_000
+# Rows that are stored and tallied together. More rows share one set of cells, at the price of memory.
+BLOCK_ROWS = 200_000
+
+MIN_TASK_ROWS, MAX_TASK_ROWS = 20_000, 1_000_000
 
-_MIN_TASK_ROWS, _MAX_TASK_ROWS = 10_000, 1_000_000
 _EDGE_SAMPLE = 20_000
 
 
@@ -49,51 +51,21 @@ class ForestSettings:
     seed: int = 42
 
 
-def _arranged(train: DataFrame, inputs: ModelInputs, seed: int) -> DataFrame:
-    """The rows sorted by entity into equal partitions. An entity too large for one spans several."""
-    count, cores = train.count(), train.sparkSession.sparkContext.defaultParallelism
-    if not count:
-        raise ValueError("There are no rows to train on")
-    partitions = max(math.ceil(count / _MAX_TASK_ROWS), min(cores, math.ceil(count / _MIN_TASK_ROWS)))
-    rows = train.select(
-        *[F.col(name).cast("double") for name in (*inputs.numbers, inputs.target)],
-        *inputs.texts,
-        F.xxhash64(F.lit(seed), inputs.key).alias("_hash"),
-    )
-    return checkpoint(rows.repartitionByRange(partitions, inputs.entity, "_hash").sortWithinPartitions(inputs.entity))
-
-
 def _bin_edges(rows: DataFrame, inputs: ModelInputs, bins: int) -> list[list[float]]:
     """Per number, edges that give bins of about equal size, each half-way between two sampled values."""
-    sample = rows.orderBy("_hash").limit(_EDGE_SAMPLE).select(*inputs.numbers).toArrow()
+    sample = rows.select(*inputs.numbers, "_hash").orderBy("_hash").limit(_EDGE_SAMPLE).toArrow()
     edges = []
-    for values in sample.columns:
-        distinct, counts = np.unique(values.to_numpy(), return_counts=True)
+    for name in inputs.numbers:
+        distinct, counts = np.unique(sample[name].to_numpy(), return_counts=True)
         midpoints = (distinct[:-1] + distinct[1:]) / 2
         if len(distinct) > bins:
-            places = np.searchsorted(np.cumsum(counts), np.arange(1, bins) * len(values) / bins)
+            places = np.searchsorted(np.cumsum(counts), np.arange(1, bins) * len(sample) / bins)
             midpoints = midpoints[np.unique(np.minimum(places, len(midpoints) - 1))]
         edges.append(midpoints.tolist())
     return edges
 
 
-def _planted(rows: DataFrame, inputs: ModelInputs, settings: ForestSettings) -> list[Tree]:
-    """Trees that are just a root, holding the sums of their bootstrap samples."""
-    salts = np.random.default_rng(settings.seed).integers(2**64, size=settings.trees, dtype=np.uint64)
-    trees = [Tree(int(salt) | 1) for salt in salts]
-
-    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            target, hashes = batch[inputs.target].to_numpy(), batch["_hash"].to_numpy()
-            sums = np.array([(weights.sum(), weights @ target) for weights in bootstrap_weights(hashes, trees)])
-            yield pa.record_batch({"tree": np.arange(len(trees)), "weight": sums[:, 0], "total": sums[:, 1]})
-
-    partial = rows.select(inputs.target, "_hash").mapInArrow(per_task, "tree bigint, weight double, total double")
-    roots = sorted(partial.groupBy("tree").sum("weight", "total").collect())
-    return [Tree(trees[number].salt, {1: (weight, total)}) for number, weight, total in roots if weight]
-
-
-def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _merged(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     held = []
     for batch in batches:
         held.append(batch)
@@ -104,25 +76,67 @@ def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
         yield pa.concat_batches(held)
 
 
-def _cells(rows: DataFrame, inputs: ModelInputs, edges: list[list[float]], trees: list[Tree], depth: int) -> DataFrame:
+def _blocks(rows: DataFrame, count: int, inputs: ModelInputs, edges: list[list[float]]) -> DataFrame:
+    """The rows sorted by entity, encoded, and stored as Arrow blocks that later passes need not convert.
+
+    Partitions are of equal size: an entity too large for one spans several.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _merged(batches, BLOCK_ROWS):
+            *features, target, hashes = batch.columns
+            block = pa.record_batch([*encode(features, edges), target, hashes], batch.schema.names)
+            packed = pa.BufferOutputStream()
+            with pa.ipc.new_stream(packed, block.schema) as writer:
+                writer.write_batch(block)
+            yield pa.record_batch({"block": [packed.getvalue().to_pybytes()]})
+
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(count / MAX_TASK_ROWS), min(cores, math.ceil(count / MIN_TASK_ROWS)))
+    arranged = rows.repartitionByRange(tasks, inputs.entity, "_hash").sortWithinPartitions(inputs.entity)
+    return checkpoint(arranged.mapInArrow(pack, "block binary"))
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Rows, np.ndarray, np.ndarray]]:
+    """The inputs, the targets and the row hashes of each block."""
+    for batch in batches:
+        for packed in batch["block"]:
+            *features, target, hashes = pa.ipc.open_stream(packed.as_py()).read_next_batch().columns
+            yield Rows(features), target.to_numpy(), hashes.to_numpy()
+
+
+def _planted(blocks: DataFrame, settings: ForestSettings) -> list[Tree]:
+    """Trees that are just a root, holding the sums of their bootstrap samples."""
+    salts = np.random.default_rng(settings.seed).integers(2**64, size=settings.trees, dtype=np.uint64)
+    trees = [Tree(int(salt) | 1) for salt in salts]
+
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches, CHUNK_ROWS):
-            coded = Rows([chunk[name] for name in inputs.columns], edges)
-            yield from tally(coded, chunk[inputs.target].to_numpy(), chunk["_hash"].to_numpy(), trees, depth)
+        for _, target, hashes in _unpacked(batches):
+            sums = np.array([(drawn.sum(), drawn @ target) for drawn in bootstrap_weights(hashes, trees)])
+            yield pa.record_batch({"tree": np.arange(len(trees)), "weight": sums[:, 0], "total": sums[:, 1]})
+
+    partial = blocks.mapInArrow(per_task, "tree bigint, weight double, total double")
+    roots = sorted(partial.groupBy("tree").sum("weight", "total").collect())
+    return [Tree(trees[number].salt, {1: (weight, total)}) for number, weight, total in roots if weight]
+
 
-    return rows.mapInArrow(per_task, CELL_SCHEMA)
+def _best_splits(blocks: DataFrame, trees: list[Tree], depth: int) -> DataFrame:
+    """The test that removes the most squared error at each node of ``depth``; ties go to the first input."""
 
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _unpacked(batches):
+            yield from tally(*block, trees, depth)
 
-def _best_splits(cells: DataFrame) -> DataFrame:
-    """The test that removes the most squared error at each node; ties go to the first input and cut."""
-    summed = cells.groupBy("tree", "node", "feature", "level", "bin", "node_weight", "node_total").agg(
-        F.sum("weight").alias("weight"), F.sum("total").alias("total")
-    )
+    cells = blocks.mapInArrow(per_task, CELL_SCHEMA).groupBy("tree", "node", "feature", "level", "bin")
     # A text value is a partition of one row, so the same running sum gives the passing side of both kinds.
     passing = Window.partitionBy("tree", "node", "feature", "level").orderBy(F.desc("bin"))
-    tests = summed.withColumns({name: F.sum(name).over(passing) for name in ("weight", "total")})
+    tests = cells.agg(*[F.sum(F.sum(name)).over(passing).alias(name) for name in ("weight", "total")])
+
+    # At most 2 ** depth rows per tree, whatever the size of the data.
+    sums = [(number, node, *own) for number, tree in enumerate(trees) for node, own in tree.sums.items() if node >> depth]
+    nodes = small_table(blocks.sparkSession, sums, "tree int, node int, node_weight double, node_total double")
     gain = split_gain(*map(F.col, ("weight", "total", "node_weight", "node_total")))
-    rated = tests.where("weight < node_weight").withColumn("gain", gain)
+    rated = tests.join(F.broadcast(nodes), ["tree", "node"]).where("weight < node_weight").withColumn("gain", gain)
     best = F.expr("min(struct(-gain AS loss, feature, bin, level, gain, weight, total)) AS best")
     return rated.groupBy("tree", "node").agg(best).where("best.gain > 0").select("tree", "node", "best.*")
 
@@ -141,12 +155,19 @@ class ForestModel:
     def fit(cls, train: DataFrame, inputs: ModelInputs, settings: ForestSettings | None = None) -> "ForestModel":
         """Grow the forest on all training rows. The result depends on the seed, not on partitioning."""
         settings = settings or ForestSettings()
-        rows = _arranged(train, inputs, settings.seed)
-        edges, trees = in_parallel(
-            train.sparkSession, lambda: _bin_edges(rows, inputs, settings.bins), lambda: _planted(rows, inputs, settings)
+        rows = train.select(
+            *[F.col(name).cast("double") for name in inputs.numbers],
+            *inputs.texts,
+            F.col(inputs.target).cast("double"),
+            F.xxhash64(F.lit(settings.seed), inputs.key).alias("_hash"),
         )
+        count, edges = in_parallel(train.sparkSession, rows.count, lambda: _bin_edges(rows, inputs, settings.bins))
+        if not count:
+            raise ValueError("There are no rows to train on")
+        blocks = _blocks(rows, count, inputs, edges)
+        trees = _planted(blocks, settings)
         for depth in range(settings.max_depth):
-            chosen = _best_splits(_cells(rows, inputs, edges, trees, depth)).collect()
+            chosen = _best_splits(blocks, trees, depth).collect()
             if not chosen:
                 break
             for best in chosen:
@@ -160,7 +181,7 @@ class ForestModel:
 
         @F.arrow_udf("double")
         def prediction(*columns: pa.Array) -> pa.Array:
-            return pa.array(mean_prediction(Rows(columns, edges), trees))
+            return pa.array(mean_prediction(Rows(encode(columns, edges)), trees))
 
         return rows.withColumn("predicted", prediction(*self.inputs.columns))
 

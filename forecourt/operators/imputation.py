@@ -46,19 +46,16 @@ def impute(
     """
     fills = fill_values(table, numbers, texts, by) if fills is None else fills
     sources = dict.fromkeys(numbers, "fill_number") | dict.fromkeys(texts, "fill_text")
-    picks = {
-        name: F.first(F.when(F.col("column_name") == name, F.col(source)), ignorenulls=True)
-        for name, source in sources.items()
-    }
-    table = with_statistics(table, fills, by, picks)
+    picks = {name: F.max(F.when(F.col("column_name") == name, F.col(source))) for name, source in sources.items()}
+    table, constants = with_statistics(table, fills, by, picks)
 
-    def edit(name: str) -> Edit:
-        value = column(name)
-        fill = statistic(name) if name in numbers else F.coalesce(statistic(name), F.lit(UNKNOWN))
-        return Edit(F.coalesce(value, fill), F.isnull(value) & F.isnotnull(fill), fill.alias(sources[name]))
+    def edit(name: str, fallback: str | None) -> Edit:
+        value, fill = column(name), F.coalesce(statistic(name), F.lit(fallback))
+        shown = fallback if name in constants and constants[name] is None else constants.get(name)
+        return Edit(F.coalesce(value, fill), F.isnull(value) & F.isnotnull(fill), shown)
 
-    table = rewrite(table, "median", {name: edit(name) for name in numbers}, track)
-    return rewrite(table, "mode", {name: edit(name) for name in texts}, track)
+    table = rewrite(table, "median", {name: edit(name, None) for name in numbers}, track)
+    return rewrite(table, "mode", {name: edit(name, UNKNOWN) for name in texts}, track)
 
 
 def fill_preview(table: DataFrame) -> DataFrame:

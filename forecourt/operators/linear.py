@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.encoding import ModelInputs, category_key, levels
 from forecourt.operators.joins import Lookup
-from forecourt.operators.points import cross_products, dot
+from forecourt.operators.points import cross_products, dot, sum_over
 from forecourt.operators.scaling import Scaler
 from forecourt.runtime import checkpoint, collect_bounded, in_parallel
 from forecourt.sources.outputs import OutputFolder
@@ -32,16 +32,27 @@ def _features(scaler: Scaler, indicators: list[Level]) -> list[Column]:
     return [*map(scaler.z_score, scaler.means), *flags]
 
 
-def _shortest_solution(products: np.ndarray, scale: float) -> np.ndarray:
-    """Solve the normal equations whose last row and column belong to the target.
+def _solve(products: np.ndarray, scale: float) -> tuple[np.ndarray, np.ndarray]:
+    """Solve normal equations whose last row and column belong to the target.
 
-    Each column's indicators add up to one, so many solutions fit equally well. The shortest makes
-    their coefficients add up to zero, which treats an unseen value as an average one.
+    Returns the shortest solution and, as columns, the directions along which it fits just as well.
     """
     strengths, directions = np.linalg.eigh(products[:-1, :-1])
-    informative = strengths > 1e-12 * scale
-    directions = directions[:, informative]
-    return directions @ (directions.T @ products[:-1, -1] / strengths[informative])
+    fixed = strengths > 1e-12 * scale
+    return directions[:, fixed] @ (directions[:, fixed].T @ products[:-1, -1] / strengths[fixed]), directions[:, ~fixed]
+
+
+def _entity_products(entities: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of the entities' means: their products weighted by size, their plain mean, and their scatter around it."""
+
+    def measure(matrix: np.ndarray) -> np.ndarray:
+        sizes, means = matrix[:, :1], matrix[:, 1:]
+        return np.stack([(means * sizes).T @ means, means.T @ means])
+
+    points = entities.selectExpr("concat(array(double(size), 1D), mean) AS point")
+    weighted, plain = sum_over(points, measure, (2, width + 1, width + 1))
+    count, sums = plain[0, 0], plain[0, 1:]
+    return weighted[1:, 1:], sums / count, plain[1:, 1:] - np.outer(sums, sums) / count
 
 
 @dataclass(frozen=True)
@@ -66,28 +77,29 @@ class LinearModel:
             lambda: Scaler.fit(train, inputs.numbers),
             lambda: collect_bounded(levels(train, inputs.categories), MAX_LEVELS, f"values of {inputs.categories}"),
         )
+        if not found:
+            raise ValueError("There are no rows to train on")
         indicators = sorted(map(tuple, found), key=lambda level: (level[0], level[1] is None, level[1]))
         names = [f"x{index}" for index in range(len(inputs.numbers) + len(indicators) + 1)]
         design = train.select(inputs.entity, *_features(scaler, indicators), F.col(inputs.target).cast("double"))
         design = design.toDF("entity", *names)
 
-        mean = F.expr(f"array({', '.join(f'avg({name})' for name in names)}) AS mean")
+        mean = F.expr(f"array({', '.join(f'sum({name}) / count(*)' for name in names)}) AS mean")
         overall, entities = in_parallel(
             spark,
             lambda: cross_products(design.select(F.array(*names).alias("point")), len(names)),
             lambda: checkpoint(design.groupBy("entity").agg(F.count("*").alias("size"), mean)),
         )
-        between = cross_products(entities.selectExpr("transform(mean, x -> x * sqrt(size)) AS point"), len(names))
-        coefficients = _shortest_solution(overall - between, scale=np.diag(overall)[:-1].max())
-
-        mean_residual = dot(F.col("mean"), np.append(-coefficients, 1.0))
-        effects = entities.select(category_key("entity").alias("_key"), mean_residual.alias("_effect"))
-        intercept, lookup = in_parallel(
-            spark, lambda: effects.agg(F.avg("_effect")).first()[0], lambda: Lookup.of_stored(effects)
-        )
-        if intercept is None:
-            raise ValueError("There are no rows to train on")
-        return cls(inputs, scaler, indicators, coefficients.tolist(), intercept, lookup)
+        between, centre, scatter = _entity_products(entities, len(names))
+        coefficients, free = _solve(overall - between, scale=np.diag(overall)[:-1].max())
+        # Indicators overlap, so many solutions fit equally well. Take the one whose coefficients and
+        # entity effects are smallest together: it treats an unseen value as an average one.
+        pull = scatter[:-1] @ np.append(-coefficients, 1.0)
+        coefficients += free @ np.linalg.solve(free.T @ (free + scatter[:-1, :-1] @ free), free.T @ pull)
+
+        residual = np.append(-coefficients, 1.0)
+        effects = entities.select(category_key("entity").alias("_key"), dot(F.col("mean"), residual).alias("_effect"))
+        return cls(inputs, scaler, indicators, coefficients.tolist(), float(centre @ residual), Lookup.of_stored(effects))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted``, and whether training had ``all_seen`` of the row's categories.

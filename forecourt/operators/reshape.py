@@ -27,5 +27,7 @@ def per_column(table: DataFrame, measures: Mapping[str, Sequence[Column]]) -> Da
 
     ``measures`` gives each column's aggregates, which must agree in their names and types.
     """
+    if not measures:
+        raise ValueError("There are no columns to measure")
     rows = [F.struct(F.lit(name).alias("column_name"), *aggregates) for name, aggregates in measures.items()]
     return table.agg(F.array(*rows).alias("columns")).select(F.inline("columns"))

@@ -24,7 +24,8 @@ from forecourt.runtime import collect_bounded
 ANCHORS_PER_GROUP = 1000
 MAX_GROUPS = 200
 
-BLOCK_POINTS = 8192
+# The points along each side of a tile: small enough to occupy all cores, and never more than a task holds.
+MIN_BLOCK_POINTS, MAX_BLOCK_POINTS = 1024, 32_768
 
 _DISTANCES_AT_ONCE = 1 << 17
 
@@ -131,7 +132,8 @@ def exact_silhouettes(points: DataFrame, keys: Sequence[str], label: str) -> Dat
     group sizes. A task reduces its tile to one sum per point and group, and no pair becomes a row.
     """
     rows = points.select(*keys, label, "point")
-    blocks = max(1, math.ceil(rows.count() / BLOCK_POINTS))
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    blocks = max(math.ceil(count / MAX_BLOCK_POINTS), min(count // MIN_BLOCK_POINTS + 1, math.isqrt(16 * cores)))
     own_block = F.pmod(F.xxhash64(*keys), F.lit(blocks)).cast("int")
     every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     down = rows.select("*", own_block.alias("tile_row"), every_block.alias("tile_column"))
@@ -154,7 +156,8 @@ def exact_silhouettes(points: DataFrame, keys: Sequence[str], label: str) -> Dat
 
     schema = rows.drop("point").schema.add("other_group", StringType())
     schema = schema.add("distance_sum", DoubleType()).add("members", LongType())
-    tiles = down.groupBy("tile_row", "tile_column").cogroup(across.groupBy("tile_row", "tile_column"))
+    tile, tasks = ("tile_row", "tile_column"), min(blocks**2, 4 * cores)
+    tiles = down.repartition(tasks, *tile).groupBy(*tile).cogroup(across.repartition(tasks, *tile).groupBy(*tile))
     per_group = (
         tiles.applyInArrow(per_tile, schema)
         .groupBy(*keys, label, "other_group")

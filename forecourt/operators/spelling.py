@@ -33,7 +33,7 @@ def standardize_text(
 
     Only a change of case is tracked; stripping alone is not.
     """
-    measured = with_statistics(table, table, by, {name: mean_length(name) for name in columns})
+    measured, _ = with_statistics(table, table, by, {name: mean_length(name) for name in columns})
     edits = {}
     for name in columns:
         text = column(name)

@@ -13,10 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CELL_SCHEMA = (
-    "tree int, node int, feature int, bin int, level string, "
-    "weight double, total double, node_weight double, node_total double"
-)
+CELL_SCHEMA = "tree int, node int, feature int, bin int, level string, weight double, total double"
 
 _DRAW_BITS = 16
 
@@ -52,25 +49,29 @@ class Tree:
 
 def split_gain(weight, total, node_weight, node_total):
     """The squared error removed by parting a node in two. It works on arrays and on Spark columns alike."""
-    gap = total / weight - (node_total - total) / (node_weight - weight)
-    return gap * gap * weight * (node_weight - weight) / node_weight
+    surplus = total - weight * (node_total / node_weight)
+    return surplus * surplus * node_weight / (weight * (node_weight - weight))
+
+
+def encode(inputs: Sequence[pa.Array], edges: Sequence[Sequence[float]]) -> list[pa.Array]:
+    """The inputs in compact form: the numbers, which come first, as bins, and the texts as dictionaries."""
+    numbers, texts = inputs[: len(edges)], inputs[len(edges) :]
+    bins = [np.searchsorted(own, np.asarray(values)) for own, values in zip(edges, numbers, strict=True)]
+    dictionaries = [pc.dictionary_encode(values, null_encoding="encode") for values in texts]
+    return [*[pa.array(codes, pa.uint16()) for codes in bins], *dictionaries]
 
 
 class Rows:
-    """A batch of rows with every input as a small integer: the bin of a number, or the code of a text."""
-
-    def __init__(self, inputs: Sequence[pa.Array], edges: Sequence[Sequence[float]]):
-        self.count = len(inputs[0])
-        self.codes, self.widths, self.levels = [], [], {}
-        for feature, values in enumerate(inputs):
-            if feature < len(edges):
-                codes = np.searchsorted(edges[feature], values.to_numpy(zero_copy_only=False))
-                self.widths.append(len(edges[feature]) + 1)
-            else:
-                encoded = pc.dictionary_encode(values, null_encoding="encode")
-                codes, self.levels[feature] = encoded.indices.to_numpy(), encoded.dictionary
-                self.widths.append(len(encoded.dictionary))
-            self.codes.append(codes.astype(np.min_scalar_type(self.widths[-1])))
+    """A batch of encoded rows, with every input as an array of small integers."""
+
+    def __init__(self, encoded: Sequence[pa.Array]):
+        self.count = len(encoded[0])
+        self.levels = {
+            feature: values.dictionary for feature, values in enumerate(encoded) if pa.types.is_dictionary(values.type)
+        }
+        codes = [np.asarray(getattr(values, "indices", values)) for values in encoded]
+        self.widths = [int(own.max()) + 1 for own in codes]
+        self.codes = [own.astype(np.min_scalar_type(width)) for own, width in zip(codes, self.widths, strict=True)]
         self._code_of = {
             (feature, level): code
             for feature, levels in self.levels.items()
@@ -87,7 +88,7 @@ class Rows:
         """The node at which each row ends."""
         nodes = np.ones(self.count, np.min_scalar_type(max(tree.sums)))
         for parent, split in sorted(tree.splits.items()):
-            nodes += (nodes == parent) * (nodes + self._passes(split))
+            nodes += (nodes == parent).view(np.uint8) * (nodes + self._passes(split).view(np.uint8))
         return nodes
 
 
@@ -96,7 +97,7 @@ def mean_prediction(rows: Rows, trees: Sequence[Tree]) -> np.ndarray:
     summed = np.zeros(rows.count)
     for tree in trees:
         weights, totals = tree.sums_by_node(max(tree.sums) + 1)
-        summed += (totals / np.maximum(weights, 1))[rows.leaves(tree)]
+        summed += (totals / np.maximum(weights, 1)).take(rows.leaves(tree))
     return summed / len(trees)
 
 
@@ -109,8 +110,48 @@ def bootstrap_weights(row_hashes: np.ndarray, trees: Sequence[Tree]) -> Iterator
     below = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(8)])
     counts = np.searchsorted(below, (np.arange(2**_DRAW_BITS) + 0.5) / 2**_DRAW_BITS).astype(np.uint8)
     for tree in trees:
-        draws = (row_hashes.view(np.uint64) * np.uint64(tree.salt)) >> np.uint64(64 - _DRAW_BITS)
-        yield counts[draws.view(np.int64)].astype(np.float64)
+        draws = row_hashes.view(np.uint64) * np.uint64(tree.salt)
+        draws >>= np.uint64(64 - _DRAW_BITS)
+        yield counts.take(draws.view(np.int64))
+
+
+def _bundles(widths: Sequence[int], limit: int) -> list[list[int]]:
+    """Group the inputs so that each group's combinations of codes number at most ``limit``.
+
+    One pass over the rows tallies a whole group; each member's tally is then a sum over that small table.
+    """
+    bundles = []
+    for feature in sorted(range(len(widths)), key=widths.__getitem__, reverse=True):
+        fitting = [own for own in bundles if math.prod(widths[member] for member in own) * widths[feature] <= limit]
+        if fitting:
+            fitting[0].append(feature)
+        else:
+            bundles.append([feature])
+    return bundles
+
+
+def _histograms(
+    rows: Rows, target: np.ndarray, row_hashes: np.ndarray, trees: Sequence[Tree], nodes: int
+) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Each tree's number, each input's number, and their weights and totals by code and by open node."""
+    bundles = []
+    for members in _bundles(rows.widths, rows.count // (8 * nodes)):
+        shape = [rows.widths[feature] for feature in members]
+        bundles.append((members, shape, np.ravel_multi_index([rows.codes[m] for m in members], shape) * nodes))
+
+    for number, (tree, drawn) in enumerate(zip(trees, bootstrap_weights(row_hashes, trees), strict=True)):
+        leaves = rows.leaves(tree)
+        counted = np.flatnonzero((drawn > 0) & (leaves >= nodes))
+        node, weights = leaves.take(counted) - np.intp(nodes), drawn.take(counted).astype(float)
+        amounts = weights, weights * target.take(counted)
+        for members, shape, offsets in bundles:
+            cells = offsets.take(counted)
+            cells += node
+            table = np.stack([np.bincount(cells, amount, math.prod(shape) * nodes) for amount in amounts])
+            table = table.reshape(2, *shape, nodes)
+            for feature in members:
+                others = tuple(axis for axis, member in enumerate(members, 1) if member != feature)
+                yield number, feature, table.sum(axis=others) if others else table
 
 
 def _contenders(weight: np.ndarray, total: np.ndarray, node_weight: np.ndarray, node_total: np.ndarray) -> np.ndarray:
@@ -128,28 +169,34 @@ def _contenders(weight: np.ndarray, total: np.ndarray, node_weight: np.ndarray,
     return kept
 
 
-def tally(rows: Rows, target: np.ndarray, row_hashes: np.ndarray, trees: Sequence[Tree], depth: int):
-    """Yield the sample weight and target sum per tree, node at ``depth``, input and bin, in ``CELL_SCHEMA``."""
-    first, nodes = 2**depth, 2 ** (depth + 1)
-    offsets = [codes.astype(np.intp) * nodes for codes in rows.codes]
-    found = [[] for _ in offsets]
-    for number, (tree, weights) in enumerate(zip(trees, bootstrap_weights(row_hashes, trees), strict=True)):
-        leaves, weighted = rows.leaves(tree).astype(np.intp), weights * target
-        node_sums = tree.sums_by_node(nodes)[:, first:]
-        for feature, width in enumerate(rows.widths):
-            cells = offsets[feature] + leaves
-            sums = np.stack([np.bincount(cells, amounts, width * nodes) for amounts in (weights, weighted)])
-            sums = sums.reshape(2, width, nodes)[:, :, first:]
-            kept = sums[0] > 0
-            if feature == len(offsets) - 1:
-                kept &= _contenders(*sums, *node_sums)
-            code, node = np.nonzero(kept)
-            found[feature].append((np.full(len(node), number), first + node, code, *sums[:, kept], *node_sums[:, node]))
-
-    for feature, parts in enumerate(found):
-        tree, node, code, *amounts = map(np.concatenate, zip(*parts, strict=True))
+def tally(
+    rows: Rows, target: np.ndarray, row_hashes: np.ndarray, trees: Sequence[Tree], depth: int
+) -> Iterator[pa.RecordBatch]:
+    """The sample weight and target sum per tree, node at ``depth``, input and bin or level, in ``CELL_SCHEMA``.
+
+    The last input is the entity, by which the rows must be sorted.
+    """
+    nodes = 2**depth
+    found = [[] for _ in rows.codes]
+    for tree, feature, sums in _histograms(rows, target, row_hashes, trees, nodes):
+        kept = sums[0] > 0
+        if feature == len(found) - 1:
+            kept &= _contenders(*sums, *trees[tree].sums_by_node(2 * nodes)[:, nodes:])
+        cells = np.flatnonzero(kept)
+        found[feature].append((cells, *sums.reshape(2, -1).take(cells, axis=1)))
+
+    for feature, by_tree in enumerate(found):
+        cells, weight, total = map(np.concatenate, zip(*by_tree, strict=True))
+        code, node = np.divmod(cells.astype(np.int32), nodes)
         is_text = feature in rows.levels
-        numbers = [tree, node, np.full(len(code), feature), np.zeros(len(code)) if is_text else code]
-        level = rows.levels[feature].take(code) if is_text else pa.nulls(len(code), pa.string())
-        names = [declared.split()[0] for declared in CELL_SCHEMA.split(",")]
-        yield pa.record_batch([*[column.astype(np.int32) for column in numbers], level, *amounts], names)
+        yield pa.record_batch(
+            {
+                "tree": np.repeat(np.arange(len(trees), dtype=np.int32), [len(own[0]) for own in by_tree]),
+                "node": node + nodes,
+                "feature": np.full_like(code, feature),
+                "bin": np.zeros_like(code) if is_text else code,
+                "level": rows.levels[feature].take(code) if is_text else pa.nulls(len(code), pa.string()),
+                "weight": weight,
+                "total": total,
+            }
+        )

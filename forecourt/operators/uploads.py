@@ -33,14 +33,14 @@ def _header_names(line: Column | str) -> Column:
 
 def _unique_names(headers: list[str]) -> list[str]:
     """Column names for header names, which may be empty or differ in nothing but case."""
-    names, taken = [], {"file_id", "line_no", "line_text", "reason"}
-    for header in headers:
+    names, taken = {}, {"file_id", "line_no", "line_text", "reason"}
+    for header in sorted(headers):
         name = header or "unnamed"
         while name.lower() in taken:
             name += "_"
         taken.add(name.lower())
-        names.append(name)
-    return names
+        names[header] = name
+    return [names[header] for header in headers]
 
 
 class Uploads:

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from forecourt.functions.measures import percent, total
 from forecourt.functions.text import fold
 from forecourt.operators import spelling, validity
-from forecourt.operators.cleaning import SOURCE_ROWS, Cleaned, CleaningSettings, clean, standardize
+from forecourt.operators.cleaning import Cleaned, CleaningSettings, clean, standardize
 from forecourt.operators.date_columns import is_mostly_day_first, parse_dates
 from forecourt.operators.duplicates import COPIES, count_copies, removal_counts
-from forecourt.operators.edits import change_counts, changes_in_row, untracked
+from forecourt.operators.edits import change_report, changes_in_row, untracked
 from forecourt.operators.faults import FaultRates, inject_faults
 from forecourt.operators.imputation import impute
 from forecourt.operators.missing import columns_with_gaps, null_counts, null_missing_markers
-from forecourt.operators.roles import Roles, guess_id_column, infer_types
+from forecourt.operators.roles import guess_id_column, infer_types
 from forecourt.runtime import in_parallel, new_folder, stage
 from forecourt.sources.outputs import OutputFolder
 from forecourt.sources.schemas import SALES_AMOUNTS, SALES_CATEGORIES
@@ -53,7 +53,7 @@ def run_cleaning(table: DataFrame, settings: CleaningSettings, output_dir: str)
         out.spark,
         lambda: _write_audit_and_summary(cleaned, out),
         lambda: out.csv("cleaned", cleaned.rows),
-        lambda: out.report("missing_by_column", columns_with_gaps(cleaned.standardized.distinct), "position"),
+        lambda: out.report("missing_by_column", columns_with_gaps(cleaned.source), "position"),
     )
     return CleaningOutputs(cleaned.rows, audit, summary)
 
@@ -100,7 +100,7 @@ def _write_audit_and_summary(cleaned: Cleaned, out: OutputFolder) -> tuple[DataF
 
 
 def _report_changes(tracked: DataFrame, label: str) -> None:
-    OutputFolder.fresh(tracked.sparkSession, label).report("changes", change_counts(tracked))
+    OutputFolder.fresh(tracked.sparkSession, label).report("changes", change_report(tracked))
 
 
 def read_export(spark: SparkSession, data_dir: str, name: str = "vehicle_sales_raw") -> DataFrame:
@@ -115,7 +115,7 @@ def _raw_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stock_texts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, tuple[str, ...]]:
     stock = read_export(spark, data_dir, "dealer_stock_raw")
-    texts = Roles.detect(stock.schema, exclude=["stock_id"]).texts
+    texts = STOCK_SETTINGS.roles(stock).texts
     return stock.select("stock_id", *texts), texts
 
 
@@ -181,8 +181,8 @@ def drop_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales export with rows merged that differ only in spelling or date layout."""
     standardized = standardize(read_table(spark, data_dir, "vehicle_sales_raw"), SALES_SETTINGS)
-    OutputFolder.fresh(spark, "near-duplicates").report("removed_rows", standardized.removal_counts())
-    return standardized.merged.drop(COPIES).withColumnRenamed(SOURCE_ROWS, "source_rows")
+    OutputFolder.fresh(spark, "near-duplicates").report("audit_log", standardized.audit(), "seq")
+    return standardized.rows_with_origin()
 
 
 def standardize_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,7 +215,7 @@ def parse_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     Ambiguous dates are read the way that most of the unambiguous ones were written.
     """
     stock = read_export(spark, data_dir, "dealer_stock_raw")
-    names = Roles.detect(stock.schema).dates
+    names = STOCK_SETTINGS.roles(stock).dates
     dates = stock.selectExpr("stock_id", *[shown for name in names for shown in (f"{name} AS {name}_text", name)])
     tracked = parse_dates(dates, names, "free_form", is_mostly_day_first(stock, names), track=True)
     _report_changes(tracked, "free-form-dates")

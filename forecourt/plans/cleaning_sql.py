@@ -193,7 +193,7 @@ SELECT (row_number() OVER (ORDER BY place))::INT AS seq, step, column_name, affe
         WHEN 'dedup_standardized' THEN format('Dropped {{}} rows that standardising showed to be repeats', affected)
         WHEN 'invalid' THEN format('Turned {{}} impossible values of ''{{}}'' into null', affected, column_name)
         WHEN 'median' THEN
-            format('Filled {{}} gaps in ''{{}}'' with its median, {{:.2f}}', affected, column_name, fill_number)
+            format('Filled {{}} gaps in ''{{}}'' with its median, {{}}', affected, column_name, fill_number)
         WHEN 'mode' THEN
             format('Filled {{}} gaps in ''{{}}'' with its commonest value, ''{{}}''', affected, column_name, fill_text)
         ELSE format('Recomputed ''{{}}'', which corrected {{}} rows', column_name, affected)

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job compiles more distinct stages than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a method beyond 8000 bytes; past that, Spark's smaller methods are faster.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column expression makes building plans 4x slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,17 +1,18 @@
 """Jobs on sales and quotes as they are entered. Each uses the same operators as its batch counterpart."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forecourt.functions.names import column
-from forecourt.functions.text import category_case, strip
+from forecourt.functions.text import category_case
 from forecourt.operators import channels, kpis
 from forecourt.operators.cleaning import CleaningSettings
 from forecourt.operators.date_columns import parse_dates
 from forecourt.operators.imputation import fill_values, impute
 from forecourt.operators.linear import LinearModel
 from forecourt.operators.missing import null_missing_markers
-from forecourt.operators.roles import Roles
+from forecourt.operators.spelling import strip_columns
 from forecourt.operators.validity import null_invalid_numbers, recompute
 from forecourt.plans.cleaning import SALES_SETTINGS
 from forecourt.plans.revenue_model import INPUTS, booked_split, load_model, save_model, score_quotes
@@ -41,18 +42,21 @@ def live_channel_features(sales: DataFrame) -> StreamJob:
     return StreamJob(channels.facet_totals(sales), "complete", publish, "channel_features")
 
 
+def _as_categories(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return strip_columns(table, columns).withColumns({name: category_case(column(name)) for name in columns})
+
+
 def live_cleaning(export: DataFrame, history: DataFrame, settings: CleaningSettings = SALES_SETTINGS) -> StreamJob:
     """Clean hand-typed rows as they arrive, and store each distinct one once.
 
     A stream has no whole to measure, so all text is title-cased, and gaps are filled with values that
     are learned from ``history`` before the stream starts.
     """
-    roles = Roles.detect(export.schema, exclude=[settings.id_column])
-    rows = null_missing_markers(export).withColumns({name: category_case(strip(column(name))) for name in roles.texts})
+    roles = settings.roles(export)
+    rows = _as_categories(null_missing_markers(export), roles.texts)
     rows = count_arrivals(parse_dates(rows, roles.dates, settings.dates, settings.day_first))
 
-    fills = fill_values(null_missing_markers(history), roles.numbers, roles.texts)
-    fills = fills.withColumn("fill_text", category_case(strip(F.col("fill_text"))))
+    fills = _as_categories(fill_values(null_missing_markers(history), roles.numbers, roles.texts), ["fill_text"])
     rows = impute(null_invalid_numbers(rows, settings.rules), roles.numbers, roles.texts, fills=fills)
 
     def publish(batch: DataFrame, draft: OutputFolder, _: Store) -> None:

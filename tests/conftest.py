@@ -5,6 +5,8 @@ import os
 import pytest
 
 from forecourt.session import build_session
+from forecourt.sources.schemas import SCHEMAS
+from tests.odd_tables import write_odd_tables, write_table
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +29,21 @@ def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("odd"))
+    write_odd_tables(folder)
+    return folder
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("empty"))
+    for name in SCHEMAS:
+        write_table(folder, name, [])
+    return folder
+
+
 @pytest.fixture
 def many_partitions(spark):
     """Keep tiny shuffles from being merged into one partition, so that tests cross partition borders."""

@@ -1,12 +1,16 @@
 """Helpers for building small tables and comparing results."""
 
+import contextlib
+import io
 import math
 import os
 from collections.abc import Iterable, Sequence
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from forecourt.runtime import small_table
 from forecourt.sources.schemas import SCHEMAS
 from forecourt.sources.tables import table_path
 
@@ -53,3 +57,27 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     kinds = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in relation.types]
     assert result.dtypes == list(zip(relation.columns, kinds, strict=True))
     assert_same_rows(result, relation.fetchall())
+
+
+def evaluate(spark, function, values: Sequence[str | None]) -> list:
+    """What a column function gives for each of the texts."""
+    rows = small_table(spark, enumerate(values), "number int, text string")
+    return [row[1] for row in sorted(rows.select("number", function(F.col("text"))).collect(), key=lambda row: row[0])]
+
+
+def sales_table(spark, rows: Iterable[dict], name: str = "vehicle_sales") -> DataFrame:
+    """Rows in the schema of a standard table; columns that a row does not name are null."""
+    schema = SCHEMAS[name]
+    return small_table(spark, [[row.get(column) for column in schema.names] for row in rows], schema)
+
+
+def physical_plan(table: DataFrame) -> str:
+    """The plan as ``explain("formatted")`` prints it."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        table.explain("formatted")
+    return printed.getvalue()
+
+
+def read_report(spark, folder, name: str) -> DataFrame:
+    """A CSV output of a job, read as any other tool would."""
+    return spark.read.csv(f"{folder}/{name}.csv", header=True, inferSchema=True, escape='"', multiLine=True)

@@ -20,6 +20,7 @@ from forecourt.plans import (
     uploads,
     uploads_sql,
 )
+from forecourt.runtime import in_parallel
 from forecourt.streaming import feed, feed_sql, sales, sales_sql
 from tests.support import assert_matches_sql
 
@@ -92,5 +93,8 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_on_sample_tables(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), STATEMENTS[query], sample_dir)
+def test_on_sample_and_odd_tables(spark, sample_dir, odd_dir, query):
+    def check(data_dir):
+        assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+
+    in_parallel(spark, lambda: check(sample_dir), lambda: check(odd_dir))
