@@ -1,6 +1,7 @@
 """The command line: one subcommand per job. Paths that end in .csv are read as CSV, all others as Parquet."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 
@@ -11,9 +12,19 @@ from forecourt.operators.date_columns import DATE_READERS
 from forecourt.operators.forest import ForestSettings
 from forecourt.operators.segments import SEED, SEGMENTS
 from forecourt.operators.trend import HORIZON
-from forecourt.plans import cleaning, dashboard, forecasting, maintenance, revenue_model, segmentation, uploads
+from forecourt.plans import (
+    cleaning,
+    dashboard,
+    forecasting,
+    maintenance,
+    profiling,
+    revenue_model,
+    segmentation,
+    uploads,
+)
 from forecourt.session import build_session
 from forecourt.sources.csv_files import read_csv_text
+from forecourt.sources.outputs import OutputFolder
 from forecourt.sources.schemas import SCHEMAS
 from forecourt.sources.tables import is_csv, read_path
 from forecourt.streaming import feed, sales
@@ -94,33 +105,54 @@ def _upsert(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return maintenance.run_upsert(booked, messages, args.output)
 
 
-def _live_cleaning(export: DataFrame, history_path: str) -> StreamJob:
-    return sales.live_cleaning(export, _sales(export.sparkSession, history_path))
+def _required(args: argparse.Namespace, option: str) -> str:
+    if not getattr(args, option):
+        raise SystemExit(f"The job {args.job} needs --{option}")
+    return getattr(args, option)
+
+
+def _live_cleaning(export: DataFrame, args: argparse.Namespace) -> StreamJob:
+    history = _sales(export.sparkSession, _required(args, "history"))
+    return sales.live_cleaning(export, sales.fixed_fill_values(history, args.output))
 
 
-# Each streaming job: the table whose schema its files have, the option it needs, and how it is built.
-_STREAMS: dict[str, tuple[str, str | None, Callable[..., StreamJob]]] = {
-    "archive": ("sale_feed", None, feed.message_archive),
-    "monthly-revenue": ("sale_feed", None, feed.monthly_revenue),
-    "quality": ("sale_feed", None, feed.quality_monitor),
-    "kpis": ("vehicle_sales", None, sales.live_kpis),
-    "channel-features": ("vehicle_sales", None, sales.live_channel_features),
-    "clean": ("vehicle_sales_raw", "history", _live_cleaning),
-    "score": ("sale_quotes", "model", sales.live_scoring),
+# Each streaming job: the table whose schema its files have, and how it is built from them and the options.
+_STREAMS: dict[str, tuple[str, Callable[[DataFrame, argparse.Namespace], StreamJob]]] = {
+    "archive": ("sale_feed", lambda rows, _: feed.message_archive(rows)),
+    "monthly-revenue": ("sale_feed", lambda rows, _: feed.monthly_revenue(rows)),
+    "quality": ("sale_feed", lambda rows, _: feed.quality_monitor(rows)),
+    "kpis": ("vehicle_sales", lambda rows, _: sales.live_kpis(rows)),
+    "channel-features": ("vehicle_sales", lambda rows, _: sales.live_channel_features(rows)),
+    "clean": ("vehicle_sales_raw", _live_cleaning),
+    "score": ("sale_quotes", lambda rows, args: sales.live_scoring(rows, _required(args, "model"))),
 }
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep a stored table current from a folder into which Parquet files arrive."""
-    table, option, build = _STREAMS[args.job]
-    if option and not getattr(args, option):
-        raise SystemExit(f"The job {args.job} needs --{option}")
-    arriving = read_stream(spark, args.input, SCHEMAS[table], args.files_per_batch)
-    job = build(arriving, getattr(args, option)) if option else build(arriving)
+    table, build = _STREAMS[args.job]
+    job = build(read_stream(spark, args.input, SCHEMAS[table], args.files_per_batch), args)
     job.start(args.output, args.every).awaitTermination()
     return job.result(args.output)
 
 
+def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The library's public functions from a session and a data folder to a DataFrame, by name."""
+    plans = cleaning, profiling, uploads, maintenance, dashboard, segmentation, forecasting, revenue_model
+    signature = {"spark": SparkSession, "data_dir": str, "return": DataFrame}
+    return {
+        name: function
+        for module in (*plans, feed, sales)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__annotations__ == signature and not name.startswith("_")
+    }
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a ready-made query on a folder of the standard tables, and write its result as Parquet."""
+    return OutputFolder(spark, args.output).table(args.name, ready_made_queries()[args.name](spark, args.input))
+
+
 def _assignment(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
     if not separator:
@@ -133,8 +165,9 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: Command) -> Callable:
-        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    def command(name: str, run: Command, epilog: str | None = None) -> Callable:
+        texts = {"help": run.__doc__, "description": run.__doc__, "epilog": epilog}
+        subparser = commands.add_parser(name, formatter_class=argparse.RawDescriptionHelpFormatter, **texts)
         subparser.add_argument("input", help="the file or folder to read")
         subparser.add_argument("output", help="the folder to write to")
         subparser.set_defaults(run=run)
@@ -184,6 +217,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--model", help="for score: the folder of a saved model")
     option("--every", metavar="INTERVAL", help="keep running, as in '1 minute'; by default catch up and stop")
     option("--files-per-batch", type=int)
+
+    queries = ready_made_queries()
+    listing = "\n".join(f"  {name}: {query.__doc__.splitlines()[0]}" for name, query in queries.items())
+    command("query", _query, f"queries:\n{listing}")("--name", choices=queries, metavar="NAME", required=True)
     return parser
 
 

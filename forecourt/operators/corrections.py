@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.joins import Lookup
 from forecourt.sources.schemas import SALES_COLUMNS
 
 SALE_VALUES = tuple(name for name in SALES_COLUMNS if name != "sale_id")
@@ -48,3 +49,15 @@ def merge(table: DataFrame, feed: DataFrame) -> DataFrame:
         " AS change_kind",
         "if(latest.feed_id IS NULL, NULL, booked) AS booked",
     )
+
+
+def merge_again(merged: DataFrame, feed: DataFrame) -> DataFrame:
+    """Like ``merge``, for a table that holds each sale once already.
+
+    If the feed's ids are few enough to broadcast, only the sales that it names are shuffled.
+    """
+    named = Lookup.of(feed.select("sale_id").distinct().withColumn("_named", F.lit(True)))
+    if not named.fits_broadcast:
+        return merge(merged, feed)
+    others = named.attach(merged, ["sale_id"]).where("_named IS NULL").drop("_named")
+    return others.unionByName(merge(named.attach(merged, ["sale_id"], "inner"), feed))

@@ -3,12 +3,17 @@
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.measures import error_measures, r_squared
 from forecourt.operators.ordering import exact_quantiles
-from forecourt.runtime import in_parallel
+from forecourt.runtime import in_parallel, small_table
+
+DENSITY_POINTS = 200
+
+_DENSITY_CELLS = 2**14
 
 
 def accuracy(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -58,3 +63,22 @@ def histogram(table: DataFrame, name: str) -> DataFrame:
         edge(F.col("id") + 1).alias("upper_bound"),
         F.col("sum(hits)").alias("row_count"),
     )
+
+
+def density(table: DataFrame, name: str, points: int = DENSITY_POINTS) -> DataFrame:
+    """The smooth curve over a histogram: a Gaussian kernel ``density`` at even steps across the values.
+
+    The bandwidth follows Scott's rule. All values are first counted in fine cells, each standing at the
+    mean of its values, so the smoothing costs the same for any number of rows. Values without any spread
+    have no density.
+    """
+    schema = f"{name} double, density double"
+    count, low, high, deviation = table.agg(F.count(name), F.min(name), F.max(name), F.stddev(name)).first()
+    if low == high:
+        return small_table(table.sparkSession, [], schema)
+    cells = table.where(F.isnotnull(name)).groupBy(F.width_bucket(name, F.lit(low), F.lit(high), _DENSITY_CELLS))
+    _, places, counts = np.array(cells.agg(F.avg(name), F.count("*")).collect()).T
+    bandwidth = deviation * count**-0.2
+    shares = counts / (count * bandwidth * math.sqrt(2 * math.pi))
+    curve = [(at, shares @ np.exp(-0.5 * ((at - places) / bandwidth) ** 2)) for at in np.linspace(low, high, points)]
+    return small_table(table.sparkSession, curve, schema)

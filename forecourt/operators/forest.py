@@ -14,7 +14,7 @@ from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.encoding import ModelInputs, levels
@@ -133,7 +133,9 @@ def _best_splits(blocks: DataFrame, trees: list[Tree], depth: int) -> DataFrame:
     tests = cells.agg(*[F.sum(F.sum(name)).over(passing).alias(name) for name in ("weight", "total")])
 
     # At most 2 ** depth rows per tree, whatever the size of the data.
-    sums = [(number, node, *own) for number, tree in enumerate(trees) for node, own in tree.sums.items() if node >> depth]
+    sums = [
+        (number, node, *tree.sums[node]) for number, tree in enumerate(trees) for node in tree.sums if node >= 2**depth
+    ]
     nodes = small_table(blocks.sparkSession, sums, "tree int, node int, node_weight double, node_total double")
     gain = split_gain(*map(F.col, ("weight", "total", "node_weight", "node_total")))
     rated = tests.join(F.broadcast(nodes), ["tree", "node"]).where("weight < node_weight").withColumn("gain", gain)

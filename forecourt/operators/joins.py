@@ -56,10 +56,16 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     row's values, so a retried task sends each row to the same place. Identical rows share a salt,
     and are left to the splitting of skewed partitions by adaptive execution.
     """
-    sizes = facts.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+    # Packed in a struct, a null key equals itself, so a mass of null keys is spread like any other.
+    group = F.struct(*keys).alias("_group")
+    sizes = facts.groupBy(group).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
     hot = F.broadcast(checkpoint(sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(SALTED_KEYS)))
     salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(table: DataFrame, salt: Column) -> DataFrame:
+        return table.select("*", group).join(hot, "_group", "left").withColumn("_salt", salt).drop("_group", "_salts")
+
     hashable = [quoted(name) for name, kind in facts.dtypes if "map<" not in kind]
-    spread = facts.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*hashable), salts))
-    copied = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.drop("_salts").join(copied.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    spread = salted(facts, F.pmod(F.xxhash64(*hashable), salts))
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -105,11 +105,15 @@ def dealer_kpis(sales: DataFrame) -> DataFrame:
 def top_models(sales: DataFrame, count: int = 3) -> DataFrame:
     """Each brand's ``count`` models with the most revenue, and their share of all the brand's revenue."""
     models = totals(sales.where("brand IS NOT NULL"), "brand", "model")
-    brand = Window.partitionBy("brand")
-    position = F.row_number().over(brand.orderBy(F.isnull("model"), F.desc("revenue"), "model"))
-    share = percent(F.col("revenue"), F.sum("revenue").over(brand))
-    ranked = models.select("brand", position.alias("position"), "model", "revenue", "units", share.alias("share_pct"))
-    return ranked.where(F.isnotnull("model") & (F.col("position") <= count))
+    levels = models.groupingSets([["brand", "model"], ["brand"]], "brand", "model").agg(
+        F.expr("grouping(model) = 1 AS is_total"), F.sum("revenue").alias("revenue"), F.sum("units").alias("units")
+    )
+    # The brand's total ranks ahead of its models, so each task passes on just the first few rows of a brand.
+    order = Window.partitionBy("brand").orderBy(F.desc("is_total"), F.desc("revenue"), "model")
+    ranked = levels.where("is_total OR model IS NOT NULL").withColumn("rank", F.row_number().over(order))
+    share = percent(F.col("revenue"), F.first("revenue").over(order))
+    top = ranked.where(F.col("rank") <= count + 1).withColumn("share_pct", share).where("NOT is_total")
+    return top.selectExpr("brand", "rank - 1 AS position", "model", "revenue", "units", "share_pct")
 
 
 def ranked_value_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:

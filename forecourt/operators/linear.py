@@ -99,7 +99,8 @@ class LinearModel:
 
         residual = np.append(-coefficients, 1.0)
         effects = entities.select(category_key("entity").alias("_key"), dot(F.col("mean"), residual).alias("_effect"))
-        return cls(inputs, scaler, indicators, coefficients.tolist(), float(centre @ residual), Lookup.of_stored(effects))
+        intercept = float(centre @ residual)
+        return cls(inputs, scaler, indicators, coefficients.tolist(), intercept, Lookup.of_stored(effects))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted``, and whether training had ``all_seen`` of the row's categories.

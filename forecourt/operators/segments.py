@@ -1,7 +1,7 @@
 """Segmenting channels by their buying behaviour, and describing any grouping of them."""
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -44,7 +44,8 @@ class SegmentModel:
         centres = [] if clustering is None else clustering.centres.tolist()
         centres.sort(key=lambda centre: (-centre[_REVENUE_AXIS], centre))
         numbered = [f"Segment {number}" for number in range(1, len(centres) + 1)]
-        return cls(scaler, centres, numbered if len(centres) > len(VALUE_LABELS) else list(VALUE_LABELS[: len(centres)]))
+        labels = numbered if len(centres) > len(VALUE_LABELS) else list(VALUE_LABELS[: len(centres)])
+        return cls(scaler, centres, labels)
 
     def assign(self, features: DataFrame) -> DataFrame:
         """Add each channel's ``point``, its nearest ``segment`` from 0, and that one's ``segment_label``."""
@@ -130,11 +131,17 @@ class ChannelSpace:
         return placed.select(*CHANNEL, *columns), clustering
 
 
-def profile(channels: DataFrame, label: str) -> DataFrame:
-    """The size and the mean features of each group of channels, with a ``position`` by mean revenue."""
-    groups = channels.groupBy(label).agg(F.count("*").alias("channels"), *[F.avg(name).alias(name) for name in BEHAVIOUR])
-    position = F.row_number().over(Window.orderBy(F.desc("total_revenue"), label))
-    return groups.select(label, position.alias("position"), "channels", *BEHAVIOUR)
+def profile(channels: DataFrame, label: str, expected: Sequence[str] = ()) -> DataFrame:
+    """The size and the mean features of each group of channels, with a ``position`` by mean revenue.
+
+    An ``expected`` label without channels still gets its row, after the others and in the given order.
+    """
+    listed = small_table(channels.sparkSession, enumerate(expected), f"listed int, {label} string")
+    groups = channels.unionByName(listed, allowMissingColumns=True).groupBy(label)
+    means = [F.avg(name).alias(name) for name in BEHAVIOUR]
+    measured = groups.agg(F.count("dealer").alias("channels"), F.max("listed").alias("listed"), *means)
+    position = F.row_number().over(Window.orderBy(F.desc("total_revenue"), "listed", label))
+    return measured.select(label, position.alias("position"), "channels", *BEHAVIOUR)
 
 
 def value_label(position: str) -> Column:

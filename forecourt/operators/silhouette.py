@@ -8,6 +8,7 @@ uses squared distances, which gives other values and can favour another number o
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +19,11 @@ from pyspark.sql.types import DoubleType, LongType, StringType
 
 from forecourt.operators.points import SQUARED_NORM, as_matrix, squared_distances, weighted_sample, with_priority
 from forecourt.operators.reshape import cells
-from forecourt.runtime import collect_bounded
+from forecourt.runtime import TooManyRows, collect_bounded
 
 # Spark trims each group to its first rows inside every task, ahead of the shuffle, for limits up to 1000.
 ANCHORS_PER_GROUP = 1000
-MAX_GROUPS = 200
+MAX_GROUPS = 64
 
 # The points along each side of a tile: small enough to occupy all cores, and never more than a task holds.
 MIN_BLOCK_POINTS, MAX_BLOCK_POINTS = 1024, 32_768
@@ -62,7 +63,8 @@ class _Groups:
         top = members.withColumn("rank", rank).where(F.col("rank") <= ANCHORS_PER_GROUP).toArrow()
 
         names = [(group.column_name, group.value) for group in found]
-        of_group = [top.filter((pc.field("column_name") == name) & (pc.field("value") == label)) for name, label in names]
+        grouping, label = pc.field("column_name"), pc.field("value")
+        of_group = [top.filter((grouping == group.column_name) & (label == group.value)) for group in found]
         samples, weights = zip(*[weighted_sample(rows, ANCHORS_PER_GROUP) for rows in of_group], strict=True)
         # All groupings rank by the same priorities, so their anchors overlap and are measured once.
         anchors, places = np.unique(np.vstack(samples), axis=0, return_inverse=True)
@@ -107,23 +109,32 @@ def mean_silhouettes(
     """The ``members`` and estimated mean ``silhouette`` of each ``label`` of each ``grouping`` column.
 
     Every point is scored, but against a fixed number of anchors per group, so the work is linear in
-    the points. Groups smaller than ``ANCHORS_PER_GROUP`` are measured exactly. Labels must not be
-    null; a grouping with a single label has a null silhouette.
+    the points. Groups smaller than ``ANCHORS_PER_GROUP`` are measured exactly, and so is everything
+    if there are over ``MAX_GROUPS`` groups. Labels must not be null; a grouping with a single label has
+    a null silhouette.
     """
-    groups = _Groups.measure(points, keys, groupings, width, seed)
+    points = points.select(*keys, "point", *[F.col(name).cast("string") for name in groupings])
+    try:
+        groups = _Groups.measure(points, keys, groupings, width, seed)
+    except TooManyRows:
+        return reduce(lambda left, right: left.union(right), [_exact_means(points, keys, name) for name in groupings])
     schema = pa.schema({"grouping": pa.string(), "label": pa.string(), "members": pa.int64(), "score": pa.float64()})
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_pylist(list(groups.silhouette_sums(batch)), schema)
 
-    labelled = points.select("point", *[F.col(name).cast("string") for name in groupings])
-    sums = labelled.mapInArrow(per_task, "grouping string, label string, members bigint, score double")
+    sums = points.drop(*keys).mapInArrow(per_task, "grouping string, label string, members bigint, score double")
     return sums.groupBy("grouping", "label").agg(
         F.sum("members").alias("members"), (F.sum("score") / F.sum("members")).alias("silhouette")
     )
 
 
+def _exact_means(points: DataFrame, keys: Sequence[str], grouping: str) -> DataFrame:
+    groups = exact_silhouettes(points, keys, grouping).groupBy(F.lit(grouping), grouping)
+    return groups.agg(F.count("*"), F.avg("silhouette")).toDF("grouping", "label", "members", "silhouette")
+
+
 def exact_silhouettes(points: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
     """Each point's exact ``silhouette`` and its ``nearest_group``; both are null if there is one group.
 

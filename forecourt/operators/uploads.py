@@ -92,7 +92,8 @@ class Uploads:
         named = lines.select("file_id", "line_no", *self._fields_as(list(SALES_COLUMNS)), "reason", "line_text")
         mistyped = F.expr(" OR ".join(f"{name} NOT RLIKE r'{PLAIN_DECIMAL}'" for name in SALES_AMOUNTS))
         checked = named.withColumn("reason", F.coalesce("reason", F.when(mistyped, "bad_number")))
-        return checked.withColumns({name: F.expr(f"double(if(reason IS NULL, {name}, NULL))") for name in SALES_AMOUNTS})
+        amounts = {name: F.expr(f"double(if(reason IS NULL, {name}, NULL))") for name in SALES_AMOUNTS}
+        return checked.withColumns(amounts)
 
     def text_lines(self) -> tuple[DataFrame, list[str]]:
         """Like ``sales_lines`` for files of any content: one text column per name that some header has.
@@ -104,8 +105,8 @@ class Uploads:
         headers = [name for name, _ in sorted(found, key=lambda header: header[::-1])]
         columns = _unique_names(headers)
         reason = F.coalesce("reason", F.when(_header_names("line_text") == F.col("names"), "repeated_header"))
-        lines = self._data_lines(headers)
-        return lines.select("file_id", "line_no", *self._fields_as(columns), reason.alias("reason"), "line_text"), columns
+        lines = self._data_lines(headers).withColumn("reason", reason)
+        return lines.select("file_id", "line_no", *self._fields_as(columns), "reason", "line_text"), columns
 
     def column_roles(self) -> DataFrame:
         """Each file's columns with the type that all their values allow, and the role that follows."""

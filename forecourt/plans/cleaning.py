@@ -131,6 +131,12 @@ def clean_sales_day_first(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_cleaning(export, DAY_FIRST_SALES_SETTINGS, new_folder(spark, "clean-sales")).cleaned
 
 
+def clean_sales_missing_as_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales export cleaned without guessing at categories: a missing one becomes the category ``Nan``."""
+    settings = replace(SALES_SETTINGS, missing_as_category=True)
+    return clean(read_table(spark, data_dir, "vehicle_sales_raw"), settings).rows
+
+
 def clean_stock_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inventory export cleaned by the same job, with its rules taken from the rule table."""
     rules = validity.rules_for(read_table(spark, data_dir, "validity_rules"), "dealer_stock_raw")

@@ -65,11 +65,13 @@ def cells(table: str, names: Sequence[str], keep: str = "") -> str:
 
 
 def commonest(table: str, value: str, condition: str = "true") -> str:
-    ranked = f"SELECT {value} FROM {table} WHERE {value} IS NOT NULL AND {condition} GROUP BY 1 ORDER BY count(*) DESC, 1"
-    return f"coalesce(({ranked} LIMIT 1), 'Unknown')"
+    values = f"SELECT {value} FROM {table} WHERE {value} IS NOT NULL AND {condition}"
+    return f"coalesce(({values} GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1), 'Unknown')"
 
 
-EXPORT = without_markers("vehicle_sales_raw", ("sale_id", "sale_date", *SALES_CATEGORIES), ("unit_price", "discount_pct"))
+EXPORT = without_markers(
+    "vehicle_sales_raw", ("sale_id", "sale_date", *SALES_CATEGORIES), ("unit_price", "discount_pct")
+)
 STOCK = without_markers("dealer_stock_raw", ("stock_id", *STOCK_DATES, *STOCK_TEXTS), ("unit_cost", "stock_value"))
 
 TITLE_CASE = f"if(avg(length(@)) OVER (PARTITION BY part) < 25, {category_case('@')}, @) AS @"
@@ -125,7 +127,8 @@ def snapshot(
             SELECT part, count(*) AS row_count, {len(columns)} AS column_count,
                 sum({each(columns, "(@ IS NULL)::INT", " + ")})::BIGINT AS missing_cells,
                 count(*) - count(DISTINCT row({", ".join(columns)})) AS duplicate_rows,
-                (SELECT coalesce(sum(findings), 0) FROM judged WHERE judged.part = own.part)::BIGINT AS inconsistent_text
+                (SELECT coalesce(sum(findings), 0) FROM judged WHERE judged.part = own.part)::BIGINT
+                    AS inconsistent_text
             FROM {table} own GROUP BY part
         )
         SELECT *, 100 * missing_cells / (column_count * row_count) AS exact_pct, round(exact_pct, 2) AS missing_pct,
@@ -158,6 +161,11 @@ _STOCK_STEPS = cleaning_steps(
 
 CLEANED_SALES = f"WITH {SALES_STEPS} SELECT * EXCLUDE (part) FROM cleaned"
 CLEANED_SALES_DAY_FIRST = f"WITH {DAY_FIRST_STEPS} SELECT * EXCLUDE (part) FROM cleaned"
+CLEANED_SALES_WITH_MISSING_CATEGORY = f"""
+WITH labelled AS (SELECT * REPLACE ({each(SALES_CATEGORIES, "coalesce(@, 'Nan') AS @")}) FROM {EXPORT}),
+{cleaning_steps("labelled")}
+SELECT * EXCLUDE (part) FROM cleaned
+"""
 CLEANED_STOCK = f"WITH {_STOCK_STEPS} SELECT * EXCLUDE (part) FROM cleaned"
 
 _AUDIT_ENTRIES = [
@@ -207,8 +215,10 @@ SELECT
     unnest(['Rows', 'Missing Cells', 'Missing %', 'Duplicate Rows', 'Inconsistent Text Entries', 'Data Quality Score'])
         AS metric,
     unnest([1, 2, 3, 4, 5, 6]) AS position,
-    unnest([b.row_count, b.missing_cells, b.missing_pct, b.duplicate_rows, b.inconsistent_text, b.score]) AS before_value,
-    unnest([a.row_count, a.missing_cells, a.missing_pct, a.duplicate_rows, a.inconsistent_text, a.score]) AS after_value
+    unnest([b.row_count, b.missing_cells, b.missing_pct, b.duplicate_rows, b.inconsistent_text, b.score])
+        AS before_value,
+    unnest([a.row_count, a.missing_cells, a.missing_pct, a.duplicate_rows, a.inconsistent_text, a.score])
+        AS after_value
 FROM {snapshot("loaded")} b JOIN {snapshot("cleaned")} a USING (part)
 """
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.measures import total
-from forecourt.operators.corrections import as_versions, latest_versions, merge, opening_table
+from forecourt.operators.corrections import as_versions, latest_versions, merge, merge_again, opening_table
 from forecourt.runtime import collect_bounded, new_folder, stage
 from forecourt.sources.month_folders import MonthFolders, month_of_sale
 from forecourt.sources.schemas import SALES_COLUMNS
@@ -20,9 +20,10 @@ def run_upsert(sales: DataFrame, feed: DataFrame, store_dir: str) -> DataFrame:
     The earlier table stays readable until the merged one is complete.
     """
     store = Store(feed.sparkSession, store_dir)
-    table = opening_table(sales) if store.last_number() < 0 else store.latest("sales")
+    is_new = store.last_number() < 0
+    merged = merge(opening_table(sales), feed) if is_new else merge_again(store.latest("sales"), feed)
     with store.commit() as draft:
-        return draft.table("sales", merge(table, feed))
+        return draft.table("sales", merged)
 
 
 def store_by_month(sales: DataFrame, store_dir: str) -> MonthFolders:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import month_start
 from forecourt.operators.encoding import Encoder, ModelInputs
-from forecourt.operators.evaluation import accuracy, histogram
+from forecourt.operators.evaluation import accuracy, density, histogram
 from forecourt.operators.forest import ForestModel, ForestSettings
 from forecourt.operators.history import modelling_rows, plausible_sales, precheck
 from forecourt.operators.linear import LinearModel
@@ -108,8 +108,8 @@ def score_quotes(model: Model, quotes: DataFrame) -> DataFrame:
 def run_training(sales: DataFrame, output_dir: str, settings: ForestSettings | None = None) -> DataFrame:
     """Train and compare both models, save the better one in ``model``, and return their metrics.
 
-    Also writes its test ``predictions`` and the reports ``precheck``, ``nulls_by_column``, ``metrics``
-    and ``feature_importance``.
+    Also writes its test ``predictions`` and the reports ``precheck``, ``nulls_by_column``, ``metrics``,
+    ``feature_importance`` and ``residual_histogram``.
     """
     out = OutputFolder(sales.sparkSession, output_dir)
 
@@ -121,6 +121,7 @@ def run_training(sales: DataFrame, output_dir: str, settings: ForestSettings | N
             lambda: out.report("metrics", comparison.metrics, "model_name"),
             lambda: out.table("predictions", comparison.scores),
             lambda: out.report("feature_importance", top_features(comparison.forest, train), "position"),
+            lambda: out.csv("residual_histogram", histogram(comparison.scores, "residual")),
             lambda: save_model(out.spark, comparison.best, out.path("model")),
         )[0]
 
@@ -140,7 +141,8 @@ def run_scoring(quotes: DataFrame, model_dir: str, output_dir: str) -> DataFrame
 
 def booked_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The split of the booked sales. Their rows with one id are copies, so only needed columns are read."""
-    return split_history(read_table(spark, data_dir, "vehicle_sales").select(INPUTS.key, *INPUTS.columns, INPUTS.target))
+    sales = read_table(spark, data_dir, "vehicle_sales")
+    return split_history(sales.select(INPUTS.key, *INPUTS.columns, INPUTS.target))
 
 
 def _linear_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,6 +213,11 @@ def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return bins.select("bin", "model_name", "lower_bound", "upper_bound", "row_count")
 
 
+def linear_residual_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smoothed distribution of the linear model's errors, to see how far from a bell curve they are."""
+    return density(stage(_linear_scores(spark, data_dir).select("residual")), "residual")
+
+
 def score_quotes_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted revenue of new quotes, by the better model after saving and reloading it."""
     model_dir = new_folder(spark, "revenue-model")

@@ -12,6 +12,7 @@ from forecourt.operators.segments import (
     CLUSTER_COUNTS,
     SEED,
     SEGMENTS,
+    VALUE_LABELS,
     ChannelSpace,
     SegmentModel,
     fuel_shares,
@@ -142,7 +143,7 @@ def segments_best_k(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and the average buying behaviour of each segment."""
     space = _space(spark, data_dir)
-    segments = profile(space.segment().assign(space.points), "segment_label")
+    segments = profile(space.segment().assign(space.points), "segment_label", VALUE_LABELS)
     return OutputFolder.fresh(spark, "segment-profile").report("segment_profile", segments, "position")
 
 
@@ -158,15 +159,17 @@ def sales_with_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale of a channel, tagged with that channel's segment."""
     space = _space(spark, data_dir)
     labels = Lookup.of(space.segment().assign(space.points).select(*CHANNEL, "segment_label"))
-    sales = read_table(spark, data_dir, "vehicle_sales").select("sale_id", "sale_date", *CHANNEL, "fuel_type", "revenue")
-    return OutputFolder.fresh(spark, "tagged-sales").table("sales", labels.attach(sales, CHANNEL, "inner"))
+    sales = read_table(spark, data_dir, "vehicle_sales")
+    tagged = labels.attach(sales.select("sale_id", "sale_date", *CHANNEL, "fuel_type", "revenue"), CHANNEL, "inner")
+    return OutputFolder.fresh(spark, "tagged-sales").table("sales", tagged)
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's segment year by year, under a model fitted on the first year and then saved."""
     dated = read_table(spark, data_dir, "vehicle_sales").where("sale_date IS NOT NULL")
     keys = (*CHANNEL, "sale_year")
-    yearly = stage(channels.features(dated.withColumn("sale_year", F.year("sale_date")), keys).select(*keys, *BEHAVIOUR))
+    by_year = channels.features(dated.withColumn("sale_year", F.year("sale_date")), keys)
+    yearly = stage(by_year.select(*keys, *BEHAVIOUR))
     first_year = yearly.where(F.col("sale_year") == yearly.agg(F.min("sale_year")).first()[0])
 
     model_path = OutputFolder.fresh(spark, "segment-migration").path(MODEL_FILE)

@@ -32,7 +32,8 @@ FROM ({CHANNEL_FEATURES}) WHERE avg_discount IS NOT NULL GROUP BY region
 GROUP_PROFILE = f"""
 WITH means AS (
     SELECT group_code, count(*) AS channels, {each(BEHAVIOUR, "avg(@) AS @")}
-    FROM ({CHANNEL_FEATURES}) JOIN channel_groups USING (dealer, region) WHERE group_code IS NOT NULL GROUP BY group_code
+    FROM ({CHANNEL_FEATURES}) JOIN channel_groups USING (dealer, region)
+    WHERE group_code IS NOT NULL GROUP BY group_code
 )
 SELECT group_code, (row_number() OVER (ORDER BY total_revenue DESC, group_code))::INT AS position,
     ['High-Value', 'Mid-Value', 'Low-Value'][position] AS value_label, * EXCLUDE (group_code)

@@ -105,6 +105,12 @@ def csv_load_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_load(read_table(spark, data_dir, "export_lines"), new_folder(spark, "uploads"))
 
 
+def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploaded lines that cannot be loaded, each with its reason, for the senders to correct."""
+    lines = Uploads(read_table(spark, data_dir, "export_lines")).sales_lines()
+    return _quarantine(_parsed_once(lines.drop(*SALES_COLUMNS)))
+
+
 def csv_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every uploaded line, file by file, with header drift and files sent twice."""
     return Uploads(read_table(spark, data_dir, "export_lines")).manifest()
@@ -168,9 +174,14 @@ def clean_each_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = OutputFolder.fresh(spark, "clean-files").table("cleaned", cleaned.rows)
 
     def side(snapshot: DataFrame, when: str) -> DataFrame:
-        measures = snapshot.select("file_id", "row_count", "missing_cells", "duplicate_rows", "inconsistent_text", "score")
-        names = [f"{name}_{when}" for name in ("rows", "missing", "duplicates", "inconsistent", "score")]
-        return measures.toDF("file_id", *names)
+        return snapshot.selectExpr(
+            "file_id",
+            f"row_count AS rows_{when}",
+            f"missing_cells AS missing_{when}",
+            f"duplicate_rows AS duplicates_{when}",
+            f"inconsistent_text AS inconsistent_{when}",
+            f"score AS score_{when}",
+        )
 
     before, after = cleaned.quality(rounded=False)
     revenue = rows.groupBy("file_id").agg(total("revenue").alias("revenue_after"))

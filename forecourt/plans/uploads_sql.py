@@ -29,9 +29,9 @@ body AS (
 judged AS (
     SELECT *, CASE
         WHEN line_text = '' THEN 'empty'
-        WHEN len(string_split(line_text, '"')) % 2 = 0 THEN 'quotes'
-        WHEN len(fields) <> len(names) THEN 'count'
-        WHEN {each(SALES_AMOUNTS, f"NOT regexp_full_match(@, {_DECIMAL})", " OR ")} THEN 'number'
+        WHEN len(string_split(line_text, '"')) % 2 = 0 THEN 'bad_quotes'
+        WHEN len(fields) <> len(names) THEN 'bad_field_count'
+        WHEN {each(SALES_AMOUNTS, f"NOT regexp_full_match(@, {_DECIMAL})", " OR ")} THEN 'bad_number'
         ELSE 'loaded'
     END AS outcome
     FROM (SELECT *, {_BY_HEADER} FROM body)
@@ -44,13 +44,18 @@ accepted AS (
 
 LOADED_SALES = f"WITH {_LINES} SELECT * FROM accepted"
 
+REJECTED_LINES = f"""
+WITH {_LINES} SELECT file_id, line_no, outcome AS reason, line_text FROM judged WHERE outcome LIKE 'bad%'
+"""
+
 FILE_MANIFEST = f"""
 WITH {_LINES},
 contents AS (SELECT file_id, list(line_text ORDER BY line_no) AS content FROM export_lines GROUP BY file_id),
 resent AS (SELECT file_id, nullif(min(file_id) OVER (PARTITION BY content), file_id) AS same_as_file FROM contents)
 SELECT file_id, count(outcome) AS data_lines, count(*) FILTER (outcome = 'empty') AS empty_lines,
-    count(*) FILTER (outcome = 'quotes') AS bad_quotes, count(*) FILTER (outcome = 'count') AS bad_field_count,
-    count(*) FILTER (outcome = 'number') AS bad_number, count(*) FILTER (outcome = 'loaded') AS loaded,
+    count(*) FILTER (outcome = 'bad_quotes') AS bad_quotes,
+    count(*) FILTER (outcome = 'bad_field_count') AS bad_field_count,
+    count(*) FILTER (outcome = 'bad_number') AS bad_number, count(*) FILTER (outcome = 'loaded') AS loaded,
     len(list_filter({_EXPECTED}, lambda name: NOT list_contains(headers.names, name)))::INT AS absent_columns,
     len(list_filter(headers.names, lambda name: NOT list_contains({_EXPECTED}, name)))::INT AS unknown_columns,
     same_as_file
@@ -63,7 +68,7 @@ WITH {_LINES},
 declared AS (SELECT file_id, generate_subscripts(names, 1)::INT AS position, unnest(names) AS column_name FROM headers),
 seen AS (
     SELECT file_id, line_no, generate_subscripts(fields, 1) AS position, unnest(fields) AS value
-    FROM judged WHERE outcome IN ('loaded', 'number')
+    FROM judged WHERE outcome IN ('loaded', 'bad_number')
 )
 SELECT file_id, position::INT AS position, column_name, count(value) AS filled, count(line_no) - filled AS missing,
     CASE

@@ -12,6 +12,10 @@ from forecourt.sources import filesystem
 from forecourt.sources.outputs import OutputFolder
 
 
+def _number(commit: str) -> int:
+    return int(commit.split("-")[0])
+
+
 class Store:
     """A folder of numbered commits, for one writer at a time and any number of readers.
 
@@ -31,7 +35,7 @@ class Store:
     def last_number(self) -> int:
         """The number of the latest commit, or -1 before the first."""
         commits = self._commits()
-        return int(commits[-1].split("-")[0]) if commits else -1
+        return _number(commits[-1]) if commits else -1
 
     @contextmanager
     def commit(self, number: int | None = None) -> Iterator[OutputFolder]:
@@ -44,9 +48,9 @@ class Store:
         """A table that each commit writes anew. With a schema, it is empty before the first commit."""
         return self._read(self._commits()[-1:], table, schema)
 
-    def accumulated(self, table: str, schema: StructType | None = None) -> DataFrame:
-        """A table that each commit adds rows to. With a schema, it is empty before the first commit."""
-        return self._read(self._commits(), table, schema)
+    def accumulated(self, table: str, schema: StructType | None = None, since: int = 0) -> DataFrame:
+        """The rows that the commits from number ``since`` on added to a table. With a schema, maybe none."""
+        return self._read([name for name in self._commits() if _number(name) >= since], table, schema)
 
     def latest_text(self, name: str) -> str:
         """A text file that each commit writes anew."""
@@ -66,7 +70,7 @@ class Store:
     def retire_own_commits(self, keep: int) -> None:
         """Remove the commits that this very object made, except among the latest ``keep``.
 
-        Only for stores that are read with ``latest``. Commits of earlier runs always stay.
+        Only for stores whose older commits are no longer read. Commits of earlier runs always stay.
         """
         for name in self._commits()[:-keep]:
             self._own.release(f"{self.root}/_commits/{name}")

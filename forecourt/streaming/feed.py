@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from forecourt.functions.dates import month_start
 from forecourt.functions.measures import percent, total
@@ -14,11 +13,14 @@ from forecourt.sources.outputs import OutputFolder
 from forecourt.sources.schemas import SALES_COLUMNS
 from forecourt.sources.store import Store
 from forecourt.streaming.arrivals import count_arrivals, first_arrivals
-from forecourt.streaming.runner import StreamJob, table_stream
+from forecourt.streaming.runner import SNAPSHOTS, StreamJob, table_stream
 
 # A message is late if it is sent more than this many days after the sale.
 LATE_DAYS = 7
 
+# Once in this many batches the ledger is carried forward in full, so that older commits need not be read.
+LEDGER_SPAN = 50
+
 _MESSAGE_COUNTS = ("messages", "missing_cells", "invalid_messages", "late_messages")
 
 
@@ -28,7 +30,7 @@ def message_archive(feed: DataFrame) -> StreamJob:
     def publish(batch: DataFrame, draft: OutputFolder, _: Store) -> None:
         draft.table("messages", first_arrivals(batch))
 
-    return StreamJob(count_arrivals(feed), "update", publish, "messages", appends=True)
+    return StreamJob(count_arrivals(feed), "update", publish, "messages")
 
 
 def monthly_revenue(feed: DataFrame) -> StreamJob:
@@ -38,12 +40,21 @@ def monthly_revenue(feed: DataFrame) -> StreamJob:
     replaced. The summary moves by the difference, so it is never summed anew from the history.
     """
 
+    def newest(versions: DataFrame, name: str) -> DataFrame:
+        return versions.groupBy("sale_id").agg(F.max("version").alias(name))
+
     def publish(batch: DataFrame, draft: OutputFolder, store: Store) -> None:
         version = F.struct(*VERSION, month_start("sale_date").alias("month"), "region", "units_sold", "revenue")
-        offered = batch.groupBy("sale_id").agg(F.max(version).alias("version"))
-        known = store.accumulated("ledger", offered.schema).join(offered, "sale_id", "left_semi")
-        standing = known.groupBy("sale_id").agg(F.max("version").alias("replaced"))
-        winners = offered.join(standing, "sale_id", "left").where("replaced IS NULL OR version > replaced")
+        last = store.last_number()
+        carries_forward = (last + 1) % LEDGER_SPAN == 0
+        messages = batch.select("sale_id", version.alias("version"))
+        ledger = store.accumulated("ledger", messages.schema, since=last - last % LEDGER_SPAN)
+
+        offered = newest(messages.union(ledger) if carries_forward else messages, "version")
+        standing = newest(ledger.join(offered, "sale_id", "left_semi"), "replaced")
+        winners = offered.join(standing, "sale_id", "left")
+        if not carries_forward:
+            winners = winners.where("replaced IS NULL OR version > replaced")
 
         entries = draft.table("ledger", winners).selectExpr("stack(2, 1L, version, -1L, replaced) AS (sign, sale)")
         changes = entries.selectExpr(
@@ -57,7 +68,7 @@ def monthly_revenue(feed: DataFrame) -> StreamJob:
         summary = store.latest("summary", changes.schema).union(changes).groupBy("month", "region").agg(*sums)
         draft.table("summary", summary.where("transactions > 0"))
 
-    return StreamJob(feed, "append", publish, "summary")
+    return StreamJob(feed, "append", publish, "summary", keep=LEDGER_SPAN + SNAPSHOTS)
 
 
 def quality_monitor(feed: DataFrame) -> StreamJob:
@@ -76,19 +87,19 @@ def quality_monitor(feed: DataFrame) -> StreamJob:
         invalid.cast("int").alias("invalid_messages"),
         (F.datediff(sent_day, "sale_date") > LATE_DAYS).cast("int").alias("late_messages"),
     )
-    stored = StructType.fromDDL(", ".join(["sent_day date", *[f"{name} bigint" for name in ("deliveries", *_MESSAGE_COUNTS)]]))
 
     def publish(batch: DataFrame, draft: OutputFolder, store: Store) -> None:
-        changes = batch.where("feed_id IS NULL OR is_new").selectExpr(
-            "sent_day", "if(feed_id IS NULL, arrivals, 0) AS deliveries", *_MESSAGE_COUNTS
-        )
-        messages, missing, *others = [total(name).alias(name) for name in _MESSAGE_COUNTS]
-        missing_pct = percent(missing, messages * len(SALES_COLUMNS)).alias("missing_pct")
-        days = store.latest("report", stored).unionByName(changes).groupBy("sent_day")
-        draft.table("report", days.agg(F.max("deliveries").alias("deliveries"), messages, missing, missing_pct, *others))
+        deliveries = F.expr("if(feed_id IS NULL, arrivals, 0) AS deliveries")
+        counts = [F.col(name).cast("bigint") for name in _MESSAGE_COUNTS]
+        changes = batch.where("feed_id IS NULL OR is_new").select("sent_day", deliveries, *counts)
+        distinct, missing, *others = [total(name).alias(name) for name in _MESSAGE_COUNTS]
+        missing_pct = percent(missing, distinct * len(SALES_COLUMNS)).alias("missing_pct")
+        delivered = F.max("deliveries").alias("deliveries")
+        days = store.latest("report", changes.schema).union(changes).groupBy("sent_day")
+        draft.table("report", days.agg(delivered, distinct, missing, missing_pct, *others))
 
     keys = messages.unionByName(feed.select(sent_day), allowMissingColumns=True)
-    return StreamJob(count_arrivals(keys), "update", publish, "report")
+    return StreamJob(count_arrivals(keys), "update", publish, "report", keep=SNAPSHOTS)
 
 
 def stream_dedup_feed(spark: SparkSession, data_dir: str) -> DataFrame:

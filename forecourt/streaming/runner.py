@@ -25,6 +25,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Of a table that each batch writes anew, this many versions stay, for readers who are still at an older one.
+SNAPSHOTS = 3
+
 _settings_lock = threading.Lock()
 
 
@@ -70,28 +73,30 @@ class StreamJob:
         mode: Its output mode.
         publish: Writes a batch to a new commit; it may read the store's earlier commits.
         table: The name of the table that the job is kept for.
-        appends: Whether each commit adds rows to that table rather than replacing it.
+        keep: If each commit holds that whole table, how many of the latest commits to keep. None if
+            each commit adds rows to it.
     """
 
     stream: DataFrame
     mode: str
     publish: Callable[[DataFrame, OutputFolder, Store], object]
     table: str
-    appends: bool = False
+    keep: int | None = None
 
     def start(self, store_dir: str, interval: str | None = None) -> StreamingQuery:
         """Start or resume. Without an ``interval`` such as "1 minute", stop once all files are read."""
         store = Store(self.stream.sparkSession, store_dir)
+        committed = store.last_number()
 
         def commit(batch: DataFrame, number: int) -> None:
-            if number <= store.last_number():
+            if number <= committed:
                 # Spark needs the batch to be read all the same, to bring its state up to date.
                 batch.write.format("noop").mode("append").save()
                 return
             with store.commit(number) as draft:
                 self.publish(batch, draft, store)
-            if self.mode == "complete":
-                store.retire_own_commits(keep=3)
+            if self.keep:
+                store.retire_own_commits(self.keep)
 
         writer = self.stream.writeStream.outputMode(self.mode).foreachBatch(commit)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
@@ -101,7 +106,7 @@ class StreamJob:
     def result(self, store_dir: str) -> DataFrame:
         """The stored table as it stands."""
         store = Store(self.stream.sparkSession, store_dir)
-        return store.accumulated(self.table) if self.appends else store.latest(self.table)
+        return store.latest(self.table) if self.keep else store.accumulated(self.table)
 
     def catch_up(self, store_dir: str | None = None) -> DataFrame:
         """Process all files that have arrived and return the stored table. By default the store is new."""

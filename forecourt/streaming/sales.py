@@ -21,7 +21,7 @@ from forecourt.sources.outputs import OutputFolder
 from forecourt.sources.store import Store
 from forecourt.sources.tables import read_table
 from forecourt.streaming.arrivals import count_arrivals, first_arrivals
-from forecourt.streaming.runner import StreamJob, table_stream
+from forecourt.streaming.runner import SNAPSHOTS, StreamJob, table_stream
 
 
 def live_kpis(sales: DataFrame) -> StreamJob:
@@ -30,7 +30,7 @@ def live_kpis(sales: DataFrame) -> StreamJob:
     def publish(totals: DataFrame, draft: OutputFolder, _: Store) -> None:
         draft.table("kpis", kpis.region_kpis(totals))
 
-    return StreamJob(kpis.totals(sales, "region", "brand"), "complete", publish, "kpis")
+    return StreamJob(kpis.totals(sales, "region", "brand"), "complete", publish, "kpis", keep=SNAPSHOTS)
 
 
 def live_channel_features(sales: DataFrame) -> StreamJob:
@@ -39,30 +39,41 @@ def live_channel_features(sales: DataFrame) -> StreamJob:
     def publish(facets: DataFrame, draft: OutputFolder, _: Store) -> None:
         draft.table("channel_features", channels.features_from_facets(facets))
 
-    return StreamJob(channels.facet_totals(sales), "complete", publish, "channel_features")
+    return StreamJob(channels.facet_totals(sales), "complete", publish, "channel_features", keep=SNAPSHOTS)
 
 
 def _as_categories(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return strip_columns(table, columns).withColumns({name: category_case(column(name)) for name in columns})
 
 
-def live_cleaning(export: DataFrame, history: DataFrame, settings: CleaningSettings = SALES_SETTINGS) -> StreamJob:
+def fixed_fill_values(history: DataFrame, store_dir: str, settings: CleaningSettings = SALES_SETTINGS) -> DataFrame:
+    """The fill values for a cleaning stream: learned from ``history`` once, and kept in its store.
+
+    A resumed stream therefore fills gaps as it did before, even if the history has grown since.
+    """
+    store = Store(history.sparkSession, f"{store_dir}/_fill_values")
+    if store.last_number() >= 0:
+        return store.latest("fill_values")
+    roles = settings.roles(history)
+    learned = fill_values(null_missing_markers(history), roles.numbers, roles.texts)
+    with store.commit() as draft:
+        return draft.table("fill_values", _as_categories(learned, ["fill_text"]))
+
+
+def live_cleaning(export: DataFrame, fills: DataFrame, settings: CleaningSettings = SALES_SETTINGS) -> StreamJob:
     """Clean hand-typed rows as they arrive, and store each distinct one once.
 
-    A stream has no whole to measure, so all text is title-cased, and gaps are filled with values that
-    are learned from ``history`` before the stream starts.
+    A stream has no whole to measure, so all text is title-cased, and gaps get ``fixed_fill_values``.
     """
     roles = settings.roles(export)
     rows = _as_categories(null_missing_markers(export), roles.texts)
     rows = count_arrivals(parse_dates(rows, roles.dates, settings.dates, settings.day_first))
-
-    fills = _as_categories(fill_values(null_missing_markers(history), roles.numbers, roles.texts), ["fill_text"])
     rows = impute(null_invalid_numbers(rows, settings.rules), roles.numbers, roles.texts, fills=fills)
 
     def publish(batch: DataFrame, draft: OutputFolder, _: Store) -> None:
         draft.table("cleaned", first_arrivals(batch))
 
-    return StreamJob(recompute(rows, settings.formulas), "update", publish, "cleaned", appends=True)
+    return StreamJob(recompute(rows, settings.formulas), "update", publish, "cleaned")
 
 
 def live_scoring(quotes: DataFrame, model_dir: str) -> StreamJob:
@@ -72,7 +83,7 @@ def live_scoring(quotes: DataFrame, model_dir: str) -> StreamJob:
     def publish(batch: DataFrame, draft: OutputFolder, _: Store) -> None:
         draft.table("scored_quotes", score_quotes(model, batch))
 
-    return StreamJob(quotes, "append", publish, "scored_quotes", appends=True)
+    return StreamJob(quotes, "append", publish, "scored_quotes")
 
 
 def stream_region_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +98,9 @@ def stream_channel_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-typed sales cleaned as a stream, with gaps filled from the booked history."""
-    history = read_table(spark, data_dir, "vehicle_sales")
-    return live_cleaning(table_stream(spark, data_dir, "vehicle_sales_raw"), history).catch_up()
+    store_dir = new_folder(spark, "cleaned")
+    fills = fixed_fill_values(read_table(spark, data_dir, "vehicle_sales"), store_dir)
+    return live_cleaning(table_stream(spark, data_dir, "vehicle_sales_raw"), fills).catch_up(store_dir)
 
 
 def stream_score_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,8 @@ class _Maker(random.Random):
         value = self.maybe(values)
         if value is None or self.random() < 0.55:
             return value
-        return self.choice([value.upper(), value.lower(), f"  {value} ", f"{value}\xa0", f"\t{value}\N{EM SPACE}", " ", "nan"])
+        padded = [f"  {value} ", f"{value}\xa0", f"\t{value}\N{EM SPACE}"]
+        return self.choice([value.upper(), value.lower(), *padded, " ", "nan"])
 
     def offer(self):
         categories = [self.maybe(values) for values in (BRANDS, MODELS, FUELS, REGIONS, DEALERS)]
@@ -65,7 +66,8 @@ class _Maker(random.Random):
 
     def typed_sale(self, sale_id):
         categories = [self.typed(values) for values in (BRANDS, MODELS, FUELS, REGIONS, DEALERS)]
-        numbers = [[-1, 0, 1, 2, 3, 8], [NAN, 0.0, -0.0, 0.5, 1.5, 2.5, 999.0], [NAN, -5.0, 0.0, -0.0, 7.0], [0, 1, 3, 999]]
+        prices, discounts = [NAN, 0.0, -0.0, 0.5, 1.5, 2.5, 999.0], [NAN, -5.0, 0.0, -0.0, 7.0]
+        numbers = [[-1, 0, 1, 2, 3, 8], prices, discounts, [0, 1, 3, 999]]
         return (sale_id, self.maybe(DATE_TEXTS), *categories, *map(self.maybe, numbers))
 
     def retyped(self, row):
@@ -79,12 +81,14 @@ class _Maker(random.Random):
     def csv_lines(self, names, count):
         def line(fields):
             text = io.StringIO()
-            csv.writer(text, quoting=self.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]), lineterminator="").writerow(fields)
+            quoting = self.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+            csv.writer(text, quoting=quoting, lineterminator="").writerow(fields)
             return text.getvalue()
 
         lines = [self.choice(["", "\N{BYTE ORDER MARK}"]) + line(names)]
         for _ in range(count):
-            sale = dict(zip(SALES_HEADERS.values(), self.typed_sale(self.maybe(["U1", "u1 ", "U2", "U3"])), strict=True))
+            values = self.typed_sale(self.maybe(["U1", "u1 ", "U2", "U3"]))
+            sale = dict(zip(SALES_HEADERS.values(), values, strict=True))
             good = line([self.choice([sale.get(name)] * 30 + ["NA", "#N/A", "1e3", " 5"]) for name in names])
             lines.append(self.choice([good] * 14 + ["", good + ",", good + '"', good[:9], lines[0], lines[-1]]))
         return lines
@@ -109,7 +113,8 @@ def write_odd_tables(data_dir) -> None:
     start = datetime(2026, 1, 10, 23, 30)
     reported = [make.sale(make.choice([f"S{number // 2}", f"N{number // 2}", "HOT"])) for number in range(120)]
     reported += [sales[300], ("moves", date(2026, 1, 3), *sales[-1][2:])]
-    messages = [(number, start + timedelta(hours=make.choice([0, 1, 50])), *sale) for number, sale in enumerate(reported)]
+    moments = [start + timedelta(hours=hours) for hours in (0, 1, 50)]
+    messages = [(number, make.choice(moments), *sale) for number, sale in enumerate(reported)]
     write_table(data_dir, "sale_feed", make.with_repeats(messages))
 
     quotes = [(number, start, *make.offer()) for number in range(60)]

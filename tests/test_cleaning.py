@@ -93,7 +93,8 @@ def test_groups_are_cleaned_as_if_alone(spark):
     long = "a remark that is long enough to be free text"
     rows = [(1, "red", 1), (1, "RED ", 4), (1, "red", 9), (1, None, None), (2, long, None), (3, None, 7)]
     cleaned = clean(small_table(spark, rows, "part int, note string, size int"), CleaningSettings(), by=["part"])
-    expected = [(1, "Red", 1.0), (1, "RED", 4.0), (1, "Red", 9.0), (1, "Red", 4.0), (2, long, None), (3, "Unknown", 7.0)]
+    first = [(1, "Red", 1.0), (1, "RED", 4.0), (1, "Red", 9.0), (1, "Red", 4.0)]
+    expected = [*first, (2, long, None), (3, "Unknown", 7.0)]
     assert_same_rows(cleaned.rows, expected)
 
 
@@ -132,10 +133,11 @@ def test_types_are_inferred_from_every_value(spark):
 
 
 def test_free_form_dates_of_the_inventory(spark, sample_dir):
-    layouts = ["%Y-%m-%d", "%d-%m-%Y", "%d/%m/%Y", "%m-%d-%Y", "%m/%d/%Y", "%Y/%m/%d", "%d.%m.%y", "%d %b %Y", "%B %d, %Y"]
+    layouts = ["%Y-%m-%d", "%d-%m-%Y", "%d/%m/%Y", "%m-%d-%Y", "%m/%d/%Y"]
+    layouts += ["%Y/%m/%d", "%d.%m.%y", "%d %b %Y", "%B %d, %Y", "%Y-%m-%d %H:%M:%S"]
 
     def expected(text):
-        for layout in [*layouts, "%Y-%m-%d %H:%M:%S"]:
+        for layout in layouts:
             try:
                 return datetime.strptime((text or "").strip(), layout)
             except ValueError:

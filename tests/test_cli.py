@@ -39,7 +39,13 @@ def test_a_stream_catches_up_and_stops(spark, odd_dir, tmp_path):
     assert Store(spark, tmp_path).accumulated("messages").count() == 122
 
 
-@pytest.mark.parametrize("arguments", [["clean", "a", "b", "--rule", "positive"], ["stream", "a", "b", "--job", "score"]])
-def test_incomplete_options_are_refused(spark, arguments):
+def test_a_ready_made_query_by_name(spark, odd_dir, tmp_path):
+    main(["query", odd_dir, str(tmp_path), "--name", "monthly_revenue_dense"])
+    assert spark.read.parquet(f"{tmp_path}/monthly_revenue_dense.parquet").count() == 66
+
+
+@pytest.mark.parametrize("line", ["clean --rule positive", "stream --job score", "query --name nothing"])
+def test_incomplete_options_are_refused(spark, tmp_path, line):
+    command, *options = line.split()
     with pytest.raises(SystemExit):
-        main(arguments)
+        main([command, str(tmp_path), f"{tmp_path}/out", *options])

@@ -48,11 +48,11 @@ def test_a_median_between_two_partitions(spark, many_partitions):
 
 @pytest.fixture
 def lopsided_facts(spark):
-    return spark.range(6000).selectExpr("CASE WHEN id % 2 = 0 THEN 0 WHEN id % 97 > 0 THEN id % 50 END AS key", "id")
+    return spark.range(6000).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id % 50 END AS key", "id")
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
-def test_a_lookup_too_large_to_broadcast_spreads_its_hot_key(spark, lopsided_facts, many_partitions, monkeypatch, how):
+def test_a_lookup_too_large_to_broadcast_spreads_hot_keys(spark, lopsided_facts, many_partitions, monkeypatch, how):
     labels = spark.range(40).selectExpr("id AS key", "concat('label ', id) AS label")
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
@@ -62,7 +62,7 @@ def test_a_lookup_too_large_to_broadcast_spreads_its_hot_key(spark, lopsided_fac
     assert not lookup.fits_broadcast
     assert "SortMergeJoin" in physical_plan(joined)
     assert_same_rows(joined, lopsided_facts.join(labels, "key", how))
-    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("label"))
+    per_task = joined.groupBy(F.spark_partition_id()).count()
     assert max(rows for _, rows in per_task.collect()) < 1500
 
 

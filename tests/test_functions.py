@@ -113,7 +113,8 @@ def test_only_the_exact_null_words_are_null(spark):
 
 def test_percent_bucket_can_be_reproduced_elsewhere(spark):
     keys = random_texts("Sé0123456789", count=200)
-    assert evaluate(spark, percent_bucket, keys) == [int(hashlib.md5(key.encode()).hexdigest()[:8], 16) % 100 for key in keys]
+    expected = [int(hashlib.md5(key.encode()).hexdigest()[:8], 16) % 100 for key in keys]
+    assert evaluate(spark, percent_bucket, keys) == expected
 
 
 def test_uniform_draws_are_even_and_independent_between_seeds(spark):

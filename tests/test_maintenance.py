@@ -32,7 +32,8 @@ def test_a_correction_that_is_taken_back_leaves_the_sale_unchanged(spark, tmp_pa
 def test_a_failed_merge_leaves_the_earlier_table_readable(spark, tmp_path):
     sales = sales_table(spark, [dict(sale_id="a", revenue=5)])
     run_upsert(sales, message(spark, 1, sale_id="b", revenue=6), tmp_path)
-    broken = message(spark, 2, sale_id="a", units_sold=0).repartition(2).selectExpr("* EXCEPT (revenue)", "1 div units_sold AS revenue")
+    correction = message(spark, 2, sale_id="a", units_sold=0).repartition(2)
+    broken = correction.selectExpr("* EXCEPT (revenue)", "1 div units_sold AS revenue")
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         run_upsert(sales, broken, tmp_path)
     assert_same_rows(Store(spark, tmp_path).latest("sales").select("sale_id", "revenue"), [("a", 5), ("b", 6)])

@@ -27,6 +27,7 @@ from tests.support import assert_matches_sql
 STATEMENTS = {
     cleaning.clean_sales_job: cleaning_sql.CLEANED_SALES,
     cleaning.clean_sales_day_first: cleaning_sql.CLEANED_SALES_DAY_FIRST,
+    cleaning.clean_sales_missing_as_category: cleaning_sql.CLEANED_SALES_WITH_MISSING_CATEGORY,
     cleaning.clean_stock_job: cleaning_sql.CLEANED_STOCK,
     cleaning.cleaning_audit_log: cleaning_sql.AUDIT_LOG,
     cleaning.quality_summary_report: cleaning_sql.QUALITY_SUMMARY,
@@ -51,6 +52,7 @@ STATEMENTS = {
     profiling.rule_violation_counts: profiling_sql.RULE_VIOLATIONS,
     profiling.column_fill_values: profiling_sql.FILL_PREVIEW,
     uploads.csv_load_typed: uploads_sql.LOADED_SALES,
+    uploads.csv_rejected_lines: uploads_sql.REJECTED_LINES,
     uploads.csv_file_manifest: uploads_sql.FILE_MANIFEST,
     uploads.csv_column_roles: uploads_sql.COLUMN_ROLES,
     uploads.csv_export_round_trip: uploads_sql.EXPORTED_STOCK,

@@ -6,7 +6,17 @@ import pytest
 
 from forecourt.operators import trend
 from forecourt.operators.months import fill_calendar
-from forecourt.plans import cleaning, dashboard, forecasting, maintenance, profiling, revenue_model, segmentation, uploads
+from forecourt.operators.segments import VALUE_LABELS
+from forecourt.plans import (
+    cleaning,
+    dashboard,
+    forecasting,
+    maintenance,
+    profiling,
+    revenue_model,
+    segmentation,
+    uploads,
+)
 from forecourt.runtime import small_table
 from tests.support import assert_same_rows, physical_plan, read_report, sales_table
 
@@ -41,7 +51,8 @@ def test_a_skipped_month_is_no_step_in_time_unless_the_calendar_is_filled(monthl
 
 
 def test_a_constant_series_has_no_r_squared(monthly):
-    assert_same_rows(trend.fit_trend(monthly, ["name"]).select("name", "r2").distinct(), [("gappy", 1.0), ("single", None)])
+    fits = trend.fit_trend(monthly, ["name"]).select("name", "r2").distinct()
+    assert_same_rows(fits, [("gappy", 1.0), ("single", None)])
 
 
 @pytest.mark.parametrize(
@@ -56,6 +67,7 @@ def test_a_constant_series_has_no_r_squared(monthly):
         (forecasting.revenue_forecast_job, []),
         (maintenance.monthly_folder_refresh, []),
         (segmentation.channel_segmentation_job, []),
+        (segmentation.segment_profile, [(name, n, 0, *[None] * 7) for n, name in enumerate(VALUE_LABELS, 1)]),
         (segmentation.refine_channel_groups, []),
         (uploads.csv_file_manifest, []),
     ],
@@ -65,6 +77,10 @@ def test_empty_tables(spark, empty_dir, query, expected):
     assert_same_rows(query(spark, empty_dir), expected)
 
 
+def test_top_models_are_trimmed_inside_each_task(spark, sample_dir):
+    assert "row_number(), 4, Partial" in physical_plan(dashboard.top_models_per_brand(spark, sample_dir))
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, sample_dir):
     plan = physical_plan(forecasting.monthly_trend_fit(spark, sample_dir))
     (pushed,) = [line for line in plan.splitlines() if line.startswith("PushedFilters")]

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.operators import forest, joins
-from forecourt.operators.evaluation import accuracy, histogram
+from forecourt.operators.evaluation import accuracy, density, histogram
 from forecourt.operators.forest import ForestModel, ForestSettings
 from forecourt.operators.linear import LinearModel
 from forecourt.operators.trees import Tree, bootstrap_weights
@@ -156,9 +156,11 @@ def test_bootstrap_counts_are_poisson_and_independent_between_trees():
 
 def test_constant_revenue_gives_flat_models_and_the_linear_one_wins(spark):
     sale = dict(units_sold=1, unit_price=5, discount_pct=0, revenue=5)
-    train, test = (sales_table(spark, [sale | {"sale_id": name, "dealer": name} for name in ids]) for ids in ("ab", "c"))
+    sales = sales_table(spark, [sale | {"sale_id": name, "dealer": name} for name in "abc"])
+    train, test = sales.where("dealer < 'c'"), sales.where("dealer = 'c'")
     comparison = revenue_model.compare_models(train, test)
-    expected = [("Linear Regression", 2, 1, 0, None, 0.0, 0.0, 0.0, True), ("Random Forest", 2, 1, 0, None, 0.0, 0.0, 0.0, False)]
+    flawless = (2, 1, 0, None, 0.0, 0.0, 0.0)
+    expected = [("Linear Regression", *flawless, True), ("Random Forest", *flawless, False)]
     assert_same_rows(comparison.metrics, expected)
 
 
@@ -202,3 +204,13 @@ def test_histogram_agrees_with_numpy(spark, values):
 @pytest.mark.parametrize("values, expected", [([3.0, 3.0, None], [(1, 3.0, 3.0, 2)]), ([], [])])
 def test_histogram_without_a_range(spark, values, expected):
     assert_same_rows(histogram(small_table(spark, [[value] for value in values], "x double"), "x"), expected)
+
+
+def test_density_agrees_with_a_kernel_on_every_residual(spark, odd_dir):
+    residuals = revenue_model.linear_revenue_scores(spark, odd_dir).toPandas().residual.to_numpy()
+    places, found = np.array(revenue_model.linear_residual_density(spark, odd_dir).collect()).T
+    bandwidth = residuals.std(ddof=1) * len(residuals) ** -0.2
+    kernels = np.exp(-0.5 * ((places[:, None] - residuals) / bandwidth) ** 2) / (bandwidth * np.sqrt(2 * np.pi))
+    assert places == pytest.approx(np.linspace(residuals.min(), residuals.max(), 200))
+    assert found == pytest.approx(kernels.mean(axis=1), rel=1e-5)
+    assert density(spark.range(3).selectExpr("1D AS x"), "x").isEmpty()

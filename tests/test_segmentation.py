@@ -119,7 +119,8 @@ def test_the_job_writes_its_reports_and_a_model_that_reproduces_it(spark, odd_di
 def test_all_reports_by_segment_use_the_same_segments(spark, odd_dir, segmented):
     groups = segmented.groupby("segment_label")
     means = groups[FEATURES].mean()
-    expected = [(name, n, int(groups.size()[name]), *means.loc[name].tolist()) for n, name in enumerate(VALUE_LABELS, 1)]
+    sizes = groups.size().to_dict()
+    expected = [(name, n, sizes[name], *means.loc[name].tolist()) for n, name in enumerate(VALUE_LABELS, 1)]
     assert_same_rows(segmentation.segment_profile(spark, odd_dir), expected)
 
     labels = segmented.set_index(KEYS).segment_label.to_dict()
@@ -204,6 +205,14 @@ def test_exact_silhouettes_add_up_over_many_tiles(spark, monkeypatch):
     assert found.silhouette.to_numpy() == pytest.approx(silhouettes(points, labels)[0], abs=1e-9)
 
 
+def test_too_many_groups_for_anchors_are_measured_exactly(spark, monkeypatch):
+    random = np.random.default_rng(1)
+    table = point_table(spark, random.normal(size=(30, 3)), random.choice(list("abc"), 30))
+    by_anchors = silhouette.mean_silhouettes(table, ["id"], ["label"], 3, seed=1)
+    monkeypatch.setattr(silhouette, "MAX_GROUPS", 2)
+    assert_same_rows(silhouette.mean_silhouettes(table, ["id"], ["label"], 3, seed=1), by_anchors)
+
+
 @pytest.mark.parametrize(
     "labels, expected",
     [("aaaa", [(None, None)] * 4), ("aacb", [("b", 0.0), ("b", 0.0), ("a", 0.0), ("a", 0.0)])],
@@ -211,7 +220,8 @@ def test_exact_silhouettes_add_up_over_many_tiles(spark, monkeypatch):
 )
 def test_silhouettes_of_identical_points(spark, labels, expected):
     table = point_table(spark, [[0.1, 77.7]] * 4, labels)
-    assert_same_rows(silhouette.exact_silhouettes(table, ["id"], "label").select("nearest_group", "silhouette"), expected)
+    exact = silhouette.exact_silhouettes(table, ["id"], "label")
+    assert_same_rows(exact.select("nearest_group", "silhouette"), expected)
     means = silhouette.mean_silhouettes(table, ["id"], ["label"], 2, seed=1)
     assert {row.silhouette for row in means.collect()} == {expected[0][1]}
 

@@ -31,9 +31,9 @@ def test_csv_round_trip_keeps_numbers_and_times_exactly(spark, tmp_path):
 
 
 def test_sales_csv_is_read_by_header_names_in_any_order(spark, tmp_path):
-    header = "Dealer,Sale ID,Date,Brand,Model,Fuel Type,Region,Units Sold,Unit Price (INR),Discount (%),Revenue (INR),Note"
+    header = "Dealer,Sale ID,Date,Brand,Model,Fuel Type,Region,Units Sold,Unit Price (INR),Discount (%),Revenue (INR)"
     line = '"A, ""B""",S1,2026-01-31,X,NA,CNG,,2,100,7.5,185,x'
-    (tmp_path / "sales.csv").write_text(f"{header}\r\n{line}\r\n", encoding="utf-8-sig")
+    (tmp_path / "sales.csv").write_text(f"{header},Note\r\n{line}\r\n", encoding="utf-8-sig")
     sales = read_path(spark, str(tmp_path / "sales.csv"), SCHEMAS["vehicle_sales"])
     assert_same_rows(sales, [("S1", date(2026, 1, 31), "X", None, "CNG", None, 'A, "B"', 2.0, 100.0, 7.5, 185.0)])
 

@@ -1,6 +1,7 @@
 """Each streaming job ends with the same table whatever the batches, and wherever it is stopped."""
 
 from dataclasses import replace
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -60,9 +61,17 @@ def test_stops_and_batch_borders_do_not_matter(spark, odd_dir, tmp_path, table,
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
-def test_cleaning_recognises_copies_across_batches(spark, odd_dir, tmp_path):
+def test_corrections_find_their_sale_after_the_ledger_is_carried_forward(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(feed, "LEDGER_SPAN", 2)
+    summary = run_with_stops(spark, odd_dir, "sale_feed", feed.monthly_revenue, tmp_path)
+    assert_matches_sql(summary, feed_sql.CURRENT_MONTHLY_REVENUE, odd_dir)
+
+
+def test_cleaning_recognises_copies_across_batches_and_keeps_its_fill_values(spark, odd_dir, tmp_path):
     history = read_table(spark, odd_dir, "vehicle_sales")
-    cleaned = run_with_stops(spark, odd_dir, "vehicle_sales_raw", lambda rows: sales.live_cleaning(rows, history), tmp_path)
+    sales.fixed_fill_values(history, tmp_path / "store")
+    fills = sales.fixed_fill_values(history.where("sale_id = 'lone'"), tmp_path / "store")
+    cleaned = run_with_stops(spark, odd_dir, "vehicle_sales_raw", partial(sales.live_cleaning, fills=fills), tmp_path)
     assert_matches_sql(cleaned, sales_sql.SALES_CLEANED_FROM_HISTORY, odd_dir)
 
 
@@ -70,5 +79,5 @@ def test_streamed_quotes_score_as_in_one_batch(spark, odd_dir, tmp_path):
     model = ForestModel.fit(booked_split(spark, odd_dir)[0], INPUTS, ForestSettings(trees=3, max_depth=2))
     model_dir = str(tmp_path / "model")
     save_model(spark, model, model_dir)
-    scored = run_with_stops(spark, odd_dir, "sale_quotes", lambda quotes: sales.live_scoring(quotes, model_dir), tmp_path)
+    scored = run_with_stops(spark, odd_dir, "sale_quotes", partial(sales.live_scoring, model_dir=model_dir), tmp_path)
     assert_same_rows(scored, score_quotes(model, read_table(spark, odd_dir, "sale_quotes")))

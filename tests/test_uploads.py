@@ -24,7 +24,8 @@ def lines_of(spark, *files):
 
 def test_rejected_lines_are_quarantined_with_their_reason(spark, tmp_path):
     header = "Units Sold,Sale ID,Note,Sale ID"
-    lines = lines_of(spark, [header, '2,"a,""b""",x,other', "", '1,"a,x,y', "1,a", "1e3,a,x,y", 'NA,5" by 6",x,y', header])
+    body = ['2,"a,""b""",x,other', "", '1,"a,x,y', "1,a", "1e3,a,x,y", 'NA,5" by 6",x,y', header]
+    lines = lines_of(spark, [header, *body])
     loaded = uploads.run_load(lines, tmp_path).select("line_no", "sale_id", "units_sold", "brand")
     assert_same_rows(loaded, [(2, 'a,"b"', 2.0, None), (7, '5" by 6"', None, None)])
     assert_same_rows(
@@ -89,7 +90,8 @@ def test_a_restarted_run_reuses_its_finished_stages(spark, tmp_path, monkeypatch
 
 
 def test_uploads_of_unknown_content_are_cleaned_without_settings(spark, tmp_path):
-    staff = ["Staff ID,DOB,Team,Pay", *[f"e{number},23.04.90,sales,100" for number in range(20)], "x1,1.2.91, SALES,1oo"]
+    tidy = [f"e{number},23.04.90,sales,100" for number in range(20)]
+    staff = ["Staff ID,DOB,Team,Pay", *tidy, "x1,1.2.91, SALES,1oo"]
     more = ["Pay,team,Staff ID,DOB", "NA,ops,x2,7 March 1992", "Pay,team,Staff ID,DOB", "too,short"]
     write_table(tmp_path, "export_lines", numbered(staff, more))
     cleaned = uploads.clean_any_csv_job(spark, str(tmp_path))
