@@ -1,10 +1,10 @@
 """Finding and removing repeated rows. Null equals null throughout."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.measures import total
-from forecourt.functions.names import quoted
+from forecourt.functions.measures import total, varies
+from forecourt.functions.names import column, quoted
 
 COPIES = "_copies"
 
@@ -30,9 +30,11 @@ def removal_counts(counted: DataFrame) -> DataFrame:
 def conflicting_versions(table: DataFrame, id_column: str) -> DataFrame:
     """The ids that have several different rows: their ``row_count``, ``versions`` and ``differing_columns``."""
     compared = [name for name in table.columns if name != id_column]
-    # Inside an array a null is a value like any other, and takes part in min and max.
-    boxed = {name: F.array(quoted(name)) for name in compared}
-    differing = [F.when(F.min(value) != F.max(value), name) for name, value in boxed.items()]
+
+    def differs(value: Column) -> Column:
+        return varies(value) | varies(value.isNull())
+
+    differing = [F.when(differs(column(name)), name) for name in compared]
     per_id = count_copies(table).groupBy(quoted(id_column))
     return per_id.agg(
         F.sum(COPIES).alias("row_count"),

@@ -76,25 +76,22 @@ def merge_equal_rows(tracked: DataFrame, step: str) -> DataFrame:
 
 
 def with_statistics(
-    table: DataFrame, source: DataFrame, by: Sequence[str], measures: Mapping[str, Column]
+    table: DataFrame, statistics: DataFrame, by: Sequence[str], fields: Mapping[str, str]
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """Aggregate ``source`` per ``by`` group and let each row of ``table`` see its group's ``statistic``.
+    """Let each row of ``table`` see its group's statistics, given as one row per group and ``column_name``.
 
-    Without groups the statistics enter the plan as constants, which are returned too.
+    ``fields`` says which field of those rows each column needs. Returns the table and each column's
+    statistic: a plain value without groups, else a column that was joined to the table.
     """
-    if not measures:
-        return table, {}
-    statistics = source.groupBy(*by).agg(*[measure.alias(_STATISTIC + name) for name, measure in measures.items()])
-    if by:
-        return Lookup.of(statistics).attach(table, by), {}
-    row = statistics.first()
-    constants = {name: F.lit(row[name]).cast(kind) for name, kind in statistics.dtypes}
-    return table.withColumns(constants), dict(zip(measures, row, strict=True))
-
-
-def statistic(name: str) -> Column:
-    """The value that ``with_statistics`` attached for the column ``name``."""
-    return column(_STATISTIC + name)
+    if not by:
+        rows = {row.column_name: row for row in statistics.collect()}
+        return table, {name: rows[name][field] if name in rows else None for name, field in fields.items()}
+    picks = [
+        F.max(F.when(F.col("column_name") == name, F.col(field))).alias(_STATISTIC + name)
+        for name, field in fields.items()
+    ]
+    joined = Lookup.of(statistics.groupBy(*by).agg(*picks)).attach(table, by)
+    return joined, {name: column(_STATISTIC + name) for name in fields}
 
 
 def untracked(tracked: DataFrame) -> DataFrame:

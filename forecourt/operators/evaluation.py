@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.measures import error_measures, r_squared
-from forecourt.operators.ordering import exact_quantiles
+from forecourt.operators.quantiles import exact_quantiles
 from forecourt.runtime import in_parallel, small_table
 
 DENSITY_POINTS = 200
@@ -40,12 +40,12 @@ def histogram(table: DataFrame, name: str) -> DataFrame:
 
     A bin holds the values from its ``lower_bound`` up to its ``upper_bound``, which only the last includes.
     """
-    (count, low, high), quartiles = in_parallel(
+    (count, low, high), (lower, upper) = in_parallel(
         table.sparkSession,
         lambda: table.agg(F.count(name), F.min(name), F.max(name)).fillna(0).first(),
-        lambda: exact_quantiles(table, [name], {"lower": 0.25, "upper": 0.75}).first(),
+        lambda: exact_quantiles(table, [name], [0.25, 0.75]).get(name, [0.0, 0.0]),
     )
-    bins = _bin_count(count, high - low, quartiles.upper - quartiles.lower if count else 0.0)
+    bins = _bin_count(count, high - low, upper - lower)
     width = (high - low) / bins if high > low else 1.0
 
     def edge(number: Column) -> Column:

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.measures import leader
 from forecourt.functions.names import column
-from forecourt.operators.edits import Edit, rewrite, statistic, with_statistics
-from forecourt.operators.ordering import exact_quantiles
+from forecourt.operators.edits import Edit, rewrite, with_statistics
+from forecourt.operators.ordering import group_medians
+from forecourt.operators.quantiles import exact_quantiles
 from forecourt.operators.reshape import per_column, value_counts
 from forecourt.operators.roles import CATEGORICAL, Roles, role_of
 from forecourt.operators.spelling import FREE_TEXT_LENGTH, mean_length, strip_columns
+from forecourt.runtime import in_parallel, small_table
 
 # What fills a text column that has no value at all.
 UNKNOWN = "Unknown"
@@ -26,9 +28,12 @@ def fill_values(
     """
     commonest = leader("value", "row_count").alias("fill_text")
     modes = value_counts(table, texts, by).groupBy(*by, "column_name").agg(commonest)
-    if not numbers:
-        return modes.withColumn("fill_number", F.lit(None).cast("double"))
-    return modes.unionByName(exact_quantiles(table, numbers, {"fill_number": 0.5}, by), allowMissingColumns=True)
+    if by:
+        medians = group_medians(table, numbers, by).withColumnRenamed("median", "fill_number")
+        return modes.unionByName(medians, allowMissingColumns=True)
+    medians, found = in_parallel(table.sparkSession, lambda: exact_quantiles(table, numbers, [0.5]), modes.collect)
+    fills = [(name, median, None) for name, (median,) in medians.items()] + [(name, None, text) for name, text in found]
+    return small_table(table.sparkSession, fills, "column_name string, fill_number double, fill_text string")
 
 
 def impute(
@@ -44,18 +49,19 @@ def impute(
     Numbers become doubles, as a median may lie between two whole numbers. A number column without
     any value stays null; a text column without any becomes ``Unknown``.
     """
+    fields = dict.fromkeys(numbers, "fill_number") | dict.fromkeys(texts, "fill_text")
+    if not fields:
+        return table
     fills = fill_values(table, numbers, texts, by) if fills is None else fills
-    sources = dict.fromkeys(numbers, "fill_number") | dict.fromkeys(texts, "fill_text")
-    picks = {name: F.max(F.when(F.col("column_name") == name, F.col(source))) for name, source in sources.items()}
-    table, constants = with_statistics(table, fills, by, picks)
+    table, fill_of = with_statistics(table, fills, by, fields)
 
-    def edit(name: str, fallback: str | None) -> Edit:
-        value, fill = column(name), F.coalesce(statistic(name), F.lit(fallback))
-        shown = fallback if name in constants and constants[name] is None else constants.get(name)
-        return Edit(F.coalesce(value, fill), F.isnull(value) & F.isnotnull(fill), shown)
+    def edit(name: str, kind: str, fallback: str | None) -> Edit:
+        value, fill = column(name), F.coalesce(F.lit(fill_of[name]), F.lit(fallback)).cast(kind)
+        constant = fallback if fill_of[name] is None else fill_of[name]
+        return Edit(F.coalesce(value, fill), F.isnull(value) & F.isnotnull(fill), None if by else constant)
 
-    table = rewrite(table, "median", {name: edit(name, None) for name in numbers}, track)
-    return rewrite(table, "mode", {name: edit(name, UNKNOWN) for name in texts}, track)
+    table = rewrite(table, "median", {name: edit(name, "double", None) for name in numbers}, track)
+    return rewrite(table, "mode", {name: edit(name, "string", UNKNOWN) for name in texts}, track)
 
 
 def fill_preview(table: DataFrame) -> DataFrame:

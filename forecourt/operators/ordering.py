@@ -1,12 +1,11 @@
-"""Exact ranks and quantiles of groups of any size.
+"""Exact ranks and medians of groups of any size.
 
-A window over a whole group runs in one task, and Spark's exact ``percentile`` holds all of a
-group's values in one. Here the rows are cut into consecutive slices by range partitioning instead.
-Each slice is ordered on its own, and only one subtotal per slice is needed to place it in its group.
-Group keys must not be null.
+A window over a whole group runs in one task. Here the rows are cut into consecutive slices by range
+partitioning instead. Each slice is ordered on its own, and one subtotal per slice is all it takes to
+place it in its group. Group keys must not be null.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,29 +39,13 @@ def with_position(
     return rows.join(spans, [*by, "_slice"]).select(*table.columns, (F.col("_offset") + within).alias(name))
 
 
-def exact_quantiles(
-    table: DataFrame, columns: Sequence[str], fractions: Mapping[str, float], by: Sequence[str] = ()
-) -> DataFrame:
-    """Linearly interpolated quantiles of the non-null values, named by the keys of ``fractions``.
-
-    There is one row per ``by`` group and ``column_name`` that has values.
-    """
+def group_medians(table: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """The exact ``median`` per ``by`` group and ``column_name`` that has values, for any number of groups."""
     keys = [*by, "column_name"]
     counts, spans = _slices(value_counts(table, columns, by, "double"), keys, ["value"], F.col("row_count"))
-    places = {name: (F.col("_total") - 1) * float(fraction) for name, fraction in fractions.items()}
-    wanted = F.exists(
-        F.array(*places.values()),
-        lambda place: (F.ceil(place) >= F.col("_offset")) & (place < F.col("_offset") + F.col("_weight")),
-    )
+    # Laid end to end, the middle one or two values are those that touch the group's half-way mark.
+    central = spans.where("_total BETWEEN 2 * _offset AND 2 * (_offset + _weight)")
     running = F.sum("row_count").over(Window.partitionBy(*keys, "_slice").orderBy("value"))
-    placed = counts.join(spans.where(wanted), [*keys, "_slice"]).withColumn("_end", F.col("_offset") + running)
-
-    def value_at(place: Column) -> Column:
-        return F.min(F.when(F.col("_end") > place, F.col("value")))
-
-    def interpolated(place: Column) -> Column:
-        low, high, share = value_at(F.floor(place)), value_at(F.ceil(place)), place % 1
-        return F.when(low == high, low).otherwise(low * (1 - share) + high * share)
-
-    quantiles = [interpolated(place).alias(name) for name, place in places.items()]
-    return placed.groupBy(*keys, "_total").agg(*quantiles).drop("_total")
+    placed = counts.join(central, [*keys, "_slice"]).withColumn("_end", F.col("_offset") + running)
+    middle = placed.where("_total BETWEEN 2 * (_end - row_count) AND 2 * _end")
+    return middle.groupBy(*keys).agg(F.avg("value").alias("median"))

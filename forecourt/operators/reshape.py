@@ -22,12 +22,12 @@ def value_counts(table: DataFrame, columns: Sequence[str], by: Sequence[str] = (
     return filled.groupBy(*by, "column_name", "value").agg(F.count("*").alias("row_count"))
 
 
-def per_column(table: DataFrame, measures: Mapping[str, Sequence[Column]]) -> DataFrame:
-    """Aggregate the whole table in one pass into one row per ``column_name``.
+def per_column(table: DataFrame, measures: Mapping[str, Sequence[Column]], by: Sequence[str] = ()) -> DataFrame:
+    """Aggregate the table in one pass into one row per ``by`` group and ``column_name``.
 
     ``measures`` gives each column's aggregates, which must agree in their names and types.
     """
     if not measures:
         raise ValueError("There are no columns to measure")
     rows = [F.struct(F.lit(name).alias("column_name"), *aggregates) for name, aggregates in measures.items()]
-    return table.agg(F.array(*rows).alias("columns")).select(F.inline("columns"))
+    return table.groupBy(*by).agg(F.array(*rows).alias("columns")).select(*by, F.inline("columns"))

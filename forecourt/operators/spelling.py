@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from forecourt.functions.measures import leader, percent
 from forecourt.functions.names import column
 from forecourt.functions.text import category_case, fold, strip
-from forecourt.operators.edits import Edit, rewrite, statistic, with_statistics
+from forecourt.operators.edits import Edit, rewrite, with_statistics
 from forecourt.operators.joins import Lookup
-from forecourt.operators.reshape import value_counts
+from forecourt.operators.reshape import per_column, value_counts
 
 # A column whose values average this many characters or more is free text, and keeps its case.
 FREE_TEXT_LENGTH = 25
@@ -33,11 +33,14 @@ def standardize_text(
 
     Only a change of case is tracked; stripping alone is not.
     """
-    measured, _ = with_statistics(table, table, by, {name: mean_length(name) for name in columns})
+    if not columns:
+        return table
+    lengths = per_column(table, {name: [mean_length(name).alias("length")] for name in columns}, by)
+    measured, length_of = with_statistics(table, lengths, by, dict.fromkeys(columns, "length"))
     edits = {}
     for name in columns:
         text = column(name)
-        cased = F.when(statistic(name) < FREE_TEXT_LENGTH, category_case(text)).otherwise(text)
+        cased = F.when(F.lit(length_of[name]) < FREE_TEXT_LENGTH, category_case(text)).otherwise(text)
         edits[name] = Edit(cased, cased != text)
     return rewrite(strip_columns(measured, columns), "text", edits, track)
 

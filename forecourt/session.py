@@ -9,6 +9,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job compiles more distinct stages than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -1,6 +1,7 @@
 """The building blocks that keep large and lopsided data spread over many tasks."""
 
 import random
+from itertools import zip_longest
 from types import SimpleNamespace
 
 import numpy as np
@@ -8,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt import runtime
-from forecourt.operators import joins
+from forecourt.operators import joins, quantiles
 from forecourt.operators.joins import Lookup
-from forecourt.operators.ordering import exact_quantiles, with_position
+from forecourt.operators.ordering import group_medians, with_position
+from forecourt.operators.quantiles import exact_quantiles
 from forecourt.runtime import TooManyRows, collect_bounded, small_table
 from tests.support import assert_same_rows, physical_plan
 
@@ -27,23 +29,43 @@ def test_positions_run_on_across_partitions(spark, many_partitions):
     assert_same_rows(with_position(table, [F.desc("points"), "id"], by=["team"]), expected)
 
 
-def test_quantiles_are_exact_across_partitions(spark, many_partitions):
+@pytest.fixture(scope="module")
+def samples():
     make = random.Random(4)
-    groups = {
+    return {
         "spread": [make.gauss(0, 1e6) for _ in range(1500)],
         "lopsided": [5.0] * 700 + [float(make.randint(-9, 9)) for _ in range(700)],
+        "crowded": [1e15 + number for number in range(500)] + [-1e300, 1e300, 1.001e15],
+        "tiny": [2.0**-number for number in range(200)],
         "single": [-3.0],
-        **{f"small{size}": [make.random() for _ in range(size)] for size in range(2, 40)},
+        **{f"small{size}": [make.random() for _ in range(size)] for size in range(2, 12)},
     }
-    rows = [(name, value) for name, values in groups.items() for value in [*values, None]] + [("void", None)]
-    fractions = {"least": 0, "quarter": 0.25, "median": 0.5, "most": 1}
-    found = exact_quantiles(small_table(spark, rows, "name string, x double"), ["x"], fractions, by=["name"])
-    expected = [(name, "x", *np.quantile(values, list(fractions.values())).tolist()) for name, values in groups.items()]
-    assert_same_rows(found, expected)
+
+
+def test_group_medians_are_exact_across_partitions(spark, samples, many_partitions):
+    rows = [(name, value) for name, values in samples.items() for value in [*values, None]] + [("void", None)]
+    found = group_medians(small_table(spark, rows, "name string, x double"), ["x"], by=["name"])
+    assert {row.name: row.median for row in found.collect()} == {name: np.median(x) for name, x in samples.items()}
 
 
 def test_a_median_between_two_partitions(spark, many_partitions):
-    assert exact_quantiles(spark.range(8), ["id"], {"median": 0.5}).first().median == 3.5
+    assert group_medians(spark.range(8), ["id"], by=[]).first().median == 3.5
+
+
+@pytest.mark.parametrize("buckets", [4096, 50])
+def test_quantiles_are_exact_however_the_values_crowd(spark, samples, monkeypatch, buckets):
+    monkeypatch.setattr(quantiles, "BUCKETS", buckets)
+    columns = samples | {"void": [float("nan")]}
+    table = small_table(spark, zip_longest(*columns.values()), ", ".join(f"{name} double" for name in columns))
+    found = exact_quantiles(table, list(columns), [0, 0.25, 0.5, 1])
+    assert set(found) == set(samples)
+    for name, values in samples.items():
+        assert found[name] == pytest.approx(np.quantile(values, [0, 0.25, 0.5, 1]), rel=1e-15, abs=0)
+
+
+def test_quantiles_between_infinities(spark):
+    table = small_table(spark, [[-np.inf], [-1.7e308], [0.0], [-0.0], [5e-324], [1.7e308], [np.inf]], "x double")
+    assert exact_quantiles(table, ["x"], [0, 0.5, 4 / 6, 1]) == {"x": [-np.inf, 0.0, 5e-324, np.inf]}
 
 
 @pytest.fixture
