@@ -22,6 +22,7 @@ from forecourt.plans import (
     segmentation,
     uploads,
 )
+from forecourt.runtime import remove_staged
 from forecourt.session import build_session
 from forecourt.sources.csv_files import read_csv_text
 from forecourt.sources.outputs import OutputFolder
@@ -179,7 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--rule", metavar="COLUMN=RULE", help="positive or non_negative; repeatable", **repeatable)
     option("--formula", metavar="COLUMN=SQL", help="how to recompute a derived column; repeatable", **repeatable)
     option("--spelling", choices=SPELLINGS, default="title")
-    option("--dates", choices=DATE_READERS, default="date")
+    option("--dates", choices=DATE_READERS, default="free_form")
     option("--day-first", action="store_true", help="read 09-04-2025 as 9 April")
     option("--missing-as-category", action="store_true", help="label missing text Nan instead of filling it")
     option("--multi-line", action="store_true", help="CSV fields may hold line breaks")
@@ -229,4 +230,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("forecourt").setLevel(logging.INFO)
-    args.run(build_session(args.master), args).show(truncate=40)
+    spark = build_session(args.master).newSession()
+    try:
+        args.run(spark, args).show(truncate=40)
+    finally:
+        remove_staged(spark)

@@ -82,7 +82,7 @@ class CleaningSettings:
 
 @dataclass(frozen=True)
 class Cleaned:
-    """A table after some or all of the steps. Its reports are plans that cost nothing until they are used.
+    """A table after some or all of the steps. Its reports are computed only when asked for.
 
     Attributes:
         source: The distinct input rows with their number of copies.

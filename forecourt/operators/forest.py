@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.functions.hashing import uniform
 from forecourt.operators.encoding import ModelInputs, levels
 from forecourt.operators.missing import MISSING_TEXT
 from forecourt.operators.trees import (
@@ -30,7 +31,7 @@ from forecourt.operators.trees import (
     split_gain,
     tally,
 )
-from forecourt.runtime import checkpoint, in_parallel, small_table
+from forecourt.runtime import checkpoint, small_table
 from forecourt.sources.outputs import OutputFolder
 
 # Rows that are stored and tallied together. More rows share one set of cells, at the price of memory.
@@ -51,15 +52,19 @@ class ForestSettings:
     seed: int = 42
 
 
-def _bin_edges(rows: DataFrame, inputs: ModelInputs, bins: int) -> list[list[float]]:
-    """Per number, edges that give bins of about equal size, each half-way between two sampled values."""
-    sample = rows.select(*inputs.numbers, "_hash").orderBy("_hash").limit(_EDGE_SAMPLE).toArrow()
+def _bin_edges(rows: DataFrame, count: int, inputs: ModelInputs, bins: int) -> list[list[float]]:
+    """Per number, the thresholds that trees may use, each half-way between two sampled values.
+
+    They are spaced half by rank and half by value, so that both crowded ranges and long tails get their share.
+    """
+    sampled = rows.where(uniform("_hash", seed="edges") < _EDGE_SAMPLE / count).select("_hash", *inputs.numbers)
     edges = []
-    for name in inputs.numbers:
-        distinct, counts = np.unique(sample[name].to_numpy(), return_counts=True)
+    for values in sampled.distinct().drop("_hash").toArrow().columns:
+        distinct, counts = np.unique(values.to_numpy(), return_counts=True)
         midpoints = (distinct[:-1] + distinct[1:]) / 2
         if len(distinct) > bins:
-            places = np.searchsorted(np.cumsum(counts), np.arange(1, bins) * len(sample) / bins)
+            progress = (np.cumsum(counts[:-1]) / len(values) + (midpoints - distinct[0]) / np.ptp(distinct)) / 2
+            places = np.searchsorted(progress, np.arange(1, bins) / bins)
             midpoints = midpoints[np.unique(np.minimum(places, len(midpoints) - 1))]
         edges.append(midpoints.tolist())
     return edges
@@ -161,11 +166,12 @@ class ForestModel:
             *[F.col(name).cast("double") for name in inputs.numbers],
             *inputs.texts,
             F.col(inputs.target).cast("double"),
-            F.xxhash64(F.lit(settings.seed), inputs.key).alias("_hash"),
+            F.xxhash64(F.lit(settings.seed), inputs.key, *inputs.columns, inputs.target).alias("_hash"),
         )
-        count, edges = in_parallel(train.sparkSession, rows.count, lambda: _bin_edges(rows, inputs, settings.bins))
+        count = rows.count()
         if not count:
             raise ValueError("There are no rows to train on")
+        edges = _bin_edges(rows, count, inputs, settings.bins)
         blocks = _blocks(rows, count, inputs, edges)
         trees = _planted(blocks, settings)
         for depth in range(settings.max_depth):

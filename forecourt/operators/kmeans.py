@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from forecourt.operators.points import (
     as_literal,
     as_matrix,
+    priority_floor,
     squared_distances,
     sum_over,
     weighted_sample,
@@ -148,8 +149,9 @@ def _starts(
 
 def _seeding_sample(points: DataFrame, keys: Sequence[str], variety: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """A weighted sample that holds ``variety`` distinct points if the table does."""
-    top = with_priority(points, keys, seed).orderBy(F.desc("priority")).limit(SEEDING_SAMPLE)
-    drawn = top.select("point", "importance", "priority").toArrow()
+    ranked = with_priority(points, keys, seed).select("point", "importance", "priority")
+    contenders = ranked.where(F.col("priority") >= priority_floor(points.count(), SEEDING_SAMPLE))
+    drawn = contenders.orderBy(F.desc("priority")).limit(SEEDING_SAMPLE).toArrow()
     if not len(drawn):
         return np.empty((0, 1)), np.empty(0)
     sample, weights = weighted_sample(drawn, SEEDING_SAMPLE)

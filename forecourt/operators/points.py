@@ -73,6 +73,14 @@ def with_priority(points: DataFrame, keys: Sequence[str], seed: int) -> DataFram
     return sized.withColumn("priority", F.col("importance") / uniform(*keys, seed=seed))
 
 
+def priority_floor(population: int, drawn: int) -> float:
+    """A priority that about twice ``drawn`` rows or more exceed.
+
+    Filtering by it first keeps every task from sending its own top rows to the one that picks the sample.
+    """
+    return population / (2 * drawn)
+
+
 def weighted_sample(top: pa.Table, drawn: int) -> tuple[np.ndarray, np.ndarray]:
     """From the ``drawn`` rows of highest priority, the sampled points and how many points each stands for.
 

@@ -9,9 +9,8 @@ from forecourt.functions.measures import total
 from forecourt.functions.text import fold, strip
 from forecourt.operators.duplicates import COPIES, count_copies
 from forecourt.operators.missing import nulls_in_row
-from forecourt.operators.reshape import cells
+from forecourt.operators.reshape import by_column_name, cells
 from forecourt.operators.roles import Roles
-from forecourt.runtime import small_table
 
 # Score points lost per percent of missing cells, per duplicate per row, and per inconsistent text per row.
 MISSING_PENALTY = 2
@@ -51,13 +50,8 @@ def text_inconsistency(table: DataFrame) -> DataFrame:
     A lone variant is a spelling that occurs once while the same value is also spelled otherwise.
     """
     texts = Roles.detect(table.schema).texts
-    every_column = small_table(table.sparkSession, [[name] for name in texts], "column_name string")
     findings = _text_findings(table.withColumn(COPIES, F.lit(1)), texts)
-    return (
-        findings.unionByName(every_column, allowMissingColumns=True)
-        .groupBy("column_name")
-        .agg(*[total(name).alias(name) for name in _TEXT_COUNTS])
-    )
+    return by_column_name(findings, texts).agg(*[total(name).alias(name) for name in _TEXT_COUNTS])
 
 
 def snapshot(table: DataFrame, by: Sequence[str] = (), rounded: bool = True) -> DataFrame:

@@ -1,11 +1,12 @@
 """Turning columns into rows and back, so that one shuffle serves any number of columns."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from forecourt.functions.names import quoted
+from forecourt.runtime import small_table
 
 
 def cells(table: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), kind: str = "string") -> DataFrame:
@@ -31,3 +32,9 @@ def per_column(table: DataFrame, measures: Mapping[str, Sequence[Column]], by: S
         raise ValueError("There are no columns to measure")
     rows = [F.struct(F.lit(name).alias("column_name"), *aggregates) for name, aggregates in measures.items()]
     return table.groupBy(*by).agg(F.array(*rows).alias("columns")).select(*by, F.inline("columns"))
+
+
+def by_column_name(rows: DataFrame, columns: Iterable[str]) -> GroupedData:
+    """Group by ``column_name`` such that each of ``columns`` has its group, even without any row."""
+    every = small_table(rows.sparkSession, [[name] for name in columns], "column_name string")
+    return rows.unionByName(every, allowMissingColumns=True).groupBy("column_name")

@@ -17,9 +17,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
 
-from forecourt.operators.points import SQUARED_NORM, as_matrix, squared_distances, weighted_sample, with_priority
+from forecourt.operators.points import (
+    SQUARED_NORM,
+    as_matrix,
+    priority_floor,
+    squared_distances,
+    weighted_sample,
+    with_priority,
+)
 from forecourt.operators.reshape import cells
-from forecourt.runtime import TooManyRows, collect_bounded
+from forecourt.runtime import TooManyRows, collect_bounded, small_table
 
 # Spark trims each group to its first rows inside every task, ahead of the shuffle, for limits up to 1000.
 ANCHORS_PER_GROUP = 1000
@@ -40,7 +47,16 @@ def _distance_sums(points: np.ndarray, others: np.ndarray, weights: np.ndarray)
 
 @dataclass(frozen=True)
 class _Groups:
-    """Groups of points, each known by its exact size and moments and by a weighted sample of anchors."""
+    """Groups of points, each known by its exact moments and by a weighted sample of anchors.
+
+    Attributes:
+        names: Each group's grouping and label.
+        sizes: Its number of points.
+        means: Its mean point.
+        spreads: Its mean squared distance to that mean.
+        anchors: The sampled points of all groups.
+        shares: The share of each group (column) that each anchor (row) stands for.
+    """
 
     names: list[tuple[str, str]]
     sizes: np.ndarray
@@ -49,33 +65,6 @@ class _Groups:
     anchors: np.ndarray
     shares: np.ndarray
 
-    @classmethod
-    def measure(cls, points: DataFrame, keys: Sequence[str], groupings: Sequence[str], width: int, seed: int):
-        members = cells(with_priority(points, keys, seed), groupings, ["point", "importance", "priority"])
-        mean = ", ".join(f"avg(point[{axis}])" for axis in range(width))
-        moments = members.groupBy("column_name", "value").agg(
-            F.count("*").alias("size"), F.expr(f"array({mean}) AS mean"), F.expr(f"avg({SQUARED_NORM}) AS norm")
-        )
-        found = sorted(collect_bounded(moments, MAX_GROUPS, "groups"))
-        if not found:
-            return None
-        rank = F.row_number().over(Window.partitionBy("column_name", "value").orderBy(F.desc("priority")))
-        top = members.withColumn("rank", rank).where(F.col("rank") <= ANCHORS_PER_GROUP).toArrow()
-
-        names = [(group.column_name, group.value) for group in found]
-        grouping, label = pc.field("column_name"), pc.field("value")
-        of_group = [top.filter((grouping == group.column_name) & (label == group.value)) for group in found]
-        samples, weights = zip(*[weighted_sample(rows, ANCHORS_PER_GROUP) for rows in of_group], strict=True)
-        # All groupings rank by the same priorities, so their anchors overlap and are measured once.
-        anchors, places = np.unique(np.vstack(samples), axis=0, return_inverse=True)
-        shares = np.zeros((len(anchors), len(names)))
-        owners = np.repeat(np.arange(len(names)), [len(sample) for sample in samples])
-        np.add.at(shares, (places, owners), np.concatenate([weight / weight.sum() for weight in weights]))
-
-        means = np.array([group.mean for group in found])
-        spreads = np.array([group.norm for group in found]) - (means**2).sum(axis=1)
-        return cls(names, np.array([group.size for group in found]), means, np.maximum(spreads, 0), anchors, shares)
-
     def mean_distances(self, points: np.ndarray) -> np.ndarray:
         """Each point's estimated mean distance to each group.
 
@@ -103,6 +92,39 @@ class _Groups:
             yield {"grouping": grouping, "label": label, "members": len(inside), "score": score}
 
 
+def _anchors(members: DataFrame, sizes: dict[tuple[str, str], int]) -> tuple[np.ndarray, np.ndarray]:
+    """The ``anchors`` and ``shares`` of groups whose sizes are known."""
+    floors = [(*name, priority_floor(size, ANCHORS_PER_GROUP)) for name, size in sizes.items()]
+    by_group = small_table(members.sparkSession, floors, "column_name string, value string, floor double")
+    contenders = members.join(by_group, ["column_name", "value"]).where("priority >= floor")
+    rank = F.row_number().over(Window.partitionBy("column_name", "value").orderBy(F.desc("priority")))
+    top = contenders.withColumn("rank", rank).where(F.col("rank") <= ANCHORS_PER_GROUP).toArrow()
+
+    drawn = [top.filter((pc.field("column_name") == name) & (pc.field("value") == label)) for name, label in sizes]
+    samples, weights = zip(*[weighted_sample(rows, ANCHORS_PER_GROUP) for rows in drawn], strict=True)
+    # All groupings rank by the same priorities, so their anchors overlap and are measured once.
+    anchors, places = np.unique(np.vstack(samples), axis=0, return_inverse=True)
+    owners = np.repeat(np.arange(len(sizes)), [len(sample) for sample in samples])
+    shares = np.zeros((len(anchors), len(sizes)))
+    np.add.at(shares, (places, owners), np.concatenate([weight / weight.sum() for weight in weights]))
+    return anchors, shares
+
+
+def _measure_groups(members: DataFrame, width: int) -> _Groups | None:
+    """Describe the groups of a table with one row per point and grouping; None if it has no rows."""
+    mean = ", ".join(f"avg(point[{axis}])" for axis in range(width))
+    moments = members.groupBy("column_name", "value").agg(
+        F.count("*").alias("size"), F.expr(f"array({mean}) AS mean"), F.expr(f"avg({SQUARED_NORM}) AS norm")
+    )
+    found = sorted(collect_bounded(moments, MAX_GROUPS, "groups"))
+    if not found:
+        return None
+    sizes = {(group.column_name, group.value): group.size for group in found}
+    means = np.array([group.mean for group in found])
+    spreads = np.maximum([group.norm for group in found] - (means**2).sum(axis=1), 0)
+    return _Groups(list(sizes), np.array(list(sizes.values())), means, spreads, *_anchors(members, sizes))
+
+
 def mean_silhouettes(
     points: DataFrame, keys: Sequence[str], groupings: Sequence[str], width: int, seed: int
 ) -> DataFrame:
@@ -114,8 +136,9 @@ def mean_silhouettes(
     a null silhouette.
     """
     points = points.select(*keys, "point", *[F.col(name).cast("string") for name in groupings])
+    members = cells(with_priority(points, keys, seed), groupings, keep=["point", "importance", "priority"])
     try:
-        groups = _Groups.measure(points, keys, groupings, width, seed)
+        groups = _measure_groups(members, width)
     except TooManyRows:
         return reduce(lambda left, right: left.union(right), [_exact_means(points, keys, name) for name in groupings])
     schema = pa.schema({"grouping": pa.string(), "label": pa.string(), "members": pa.int64(), "score": pa.float64()})

@@ -7,34 +7,40 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import month_label, month_start
 from forecourt.functions.hashing import row_hash
+from forecourt.functions.measures import total
 from forecourt.functions.names import column, quoted
 from forecourt.functions.text import fold
-from forecourt.operators.reshape import per_column
+from forecourt.operators.reshape import by_column_name, per_column
 from forecourt.operators.validity import null_invalid_numbers
 
 # A HyperLogLog sketch with 2**bits registers has a standard error of 1.04 / sqrt(2**bits).
-PROFILE_BITS = 17
+PROFILE_BITS = 16
 REACH_BITS = 14
 
 # The estimated median's rank is off by at most 1 / MEDIAN_ACCURACY of the values.
-MEDIAN_ACCURACY = 10_000
+MEDIAN_ACCURACY = 2_000
 
 WHOLE_ROW = "(row)"
 WHOLE_HISTORY = "all"
 
+# The sketches of a million tasks would swamp a single one, so they are first merged in this many shards.
+_MERGE_SHARDS = 1024
+
 
 def distinct_profile(table: DataFrame) -> DataFrame:
     """The ``filled`` cells and estimated distinct values of each column, and of whole rows as ``(row)``."""
 
     def measures(filled: Column, hashed: Column) -> list[Column]:
-        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, PROFILE_BITS))
-        return [filled.alias("filled"), F.least(estimate, filled).alias("distinct_estimate")]
+        return [filled.alias("filled"), F.hll_sketch_agg(hashed, PROFILE_BITS).alias("sketch")]
 
     values = {name: column(name) for name in table.columns}
     profile = {
         name: measures(F.count(value), F.when(F.isnotnull(value), F.xxhash64(value))) for name, value in values.items()
     }
-    return per_column(table, profile | {WHOLE_ROW: measures(F.count("*"), row_hash(*values.values()))})
+    profile[WHOLE_ROW] = measures(F.count("*"), row_hash(*values.values()))
+    shards = per_column(table.withColumn("_shard", F.spark_partition_id() % _MERGE_SHARDS), profile, ["_shard"])
+    estimate = F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch")), total("filled"))
+    return by_column_name(shards, profile).agg(total("filled").alias("filled"), estimate.alias("distinct_estimate"))
 
 
 def median_estimates(table: DataFrame, columns: Sequence[str], rules: Mapping[str, str]) -> DataFrame:

@@ -11,6 +11,7 @@ from forecourt.operators import kpis
 from forecourt.operators.cleaning import CleaningSettings, clean
 from forecourt.operators.date_columns import is_mostly_day_first
 from forecourt.operators.joins import Lookup
+from forecourt.operators.ordering import with_position
 from forecourt.operators.roles import Roles
 from forecourt.operators.uploads import Uploads
 from forecourt.plans.cleaning import SALES_SETTINGS, read_export, run_cleaning, run_csv_cleaning
@@ -24,7 +25,8 @@ from forecourt.sources.tables import read_table
 # In hand-typed uploads a column counts as numeric if this share of its values are numbers.
 UPLOAD_NUMBER_SHARE = 0.95
 
-_STAGE_DONE = "_DONE"
+# In a stage's folder, this file holds the fingerprint of the uploads for which the stage finished.
+_STAGE_DONE = "_FINISHED_FOR"
 
 
 def _quarantine(parsed: DataFrame) -> DataFrame:
@@ -66,7 +68,9 @@ def run_incremental_load(lines: DataFrame, store_dir: str, max_files: int | None
     store = Store(lines.sparkSession, store_dir)
     done = store.accumulated("files", StructType([lines.schema["file_id"]]))
     waiting = lines.select("file_id").distinct().join(done, "file_id", "left_anti")
-    chosen = Lookup.of(waiting if max_files is None else waiting.orderBy("file_id").limit(max_files))
+    if max_files is not None:
+        waiting = with_position(waiting, ["file_id"]).where(F.col("position") <= max_files).drop("position")
+    chosen = Lookup.of(waiting)
     if store.last_number() < 0 or not chosen.table.isEmpty():
         with store.commit() as draft:
             _load(chosen.attach(lines, ["file_id"], "inner"), draft)
@@ -77,15 +81,18 @@ def run_uploads_to_dashboard(lines: DataFrame, output_dir: str) -> DataFrame:
     """Load the uploads, clean them together, and return the dashboard's KPIs.
 
     The stages write to the folders ``load``, ``clean`` and ``dashboard``. Started again on the same
-    output folder, the run reuses the stages that had finished; so new uploads need a new folder.
+    output folder, the run reuses the stages that had finished, unless the uploads have changed since.
     """
     out = OutputFolder(lines.sparkSession, output_dir)
+    fingerprint = str(lines.agg(F.sum(F.xxhash64(*lines.columns).cast("decimal(20)"))).first()[0])
 
     def finished(name: str, table: str, work: Callable[[OutputFolder], object]) -> DataFrame:
         folder = OutputFolder(out.spark, out.path(name))
-        if not filesystem.exists(out.spark, folder.path(_STAGE_DONE)):
+        marker = folder.path(_STAGE_DONE)
+        if not filesystem.exists(out.spark, marker) or filesystem.read_text(out.spark, marker) != fingerprint:
+            filesystem.write_text(out.spark, marker, "")
             work(folder)
-            folder.text(_STAGE_DONE, "")
+            filesystem.write_text(out.spark, marker, fingerprint)
         return out.spark.read.parquet(folder.path(f"{table}.parquet"))
 
     sales = _identified(finished("load", "sales", lambda folder: _load(lines, folder)))

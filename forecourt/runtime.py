@@ -5,6 +5,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import Any
 
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import forecourt
+from forecourt.sources.filesystem import OwnPaths
 
 # The few functions that run inside tasks travel with the task, so executors need no install.
 cloudpickle.register_pickle_by_value(forecourt)
@@ -54,16 +56,26 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+@cache
+def _staged(spark: SparkSession) -> OwnPaths:
+    return OwnPaths(spark)
+
+
 def stage(table: DataFrame) -> DataFrame:
     """Compute ``table`` once into Parquet in the shared folder.
 
     For wide tables this beats ``checkpoint``: it is smaller, and readers fetch only their columns.
     """
-    path = new_folder(table.sparkSession, "stage")
+    path = _staged(table.sparkSession).claim(new_folder(table.sparkSession, "stage"))
     table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+def remove_staged(spark: SparkSession) -> None:
+    """Remove the tables that this session has staged. Call it once no result built on them is needed."""
+    _staged(spark).release_all()
+
+
 def collect_bounded(table: DataFrame, bound: int, what: str) -> list[Row]:
     """All rows of a table that should be small. Beyond ``bound`` it fails; it never truncates."""
     rows = table.coalesce(1).limit(bound + 1).collect()

@@ -18,7 +18,6 @@ _DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
 
@@ -31,6 +30,7 @@ def _plain_number(number: Column) -> Column:
 def write_csv(table: DataFrame, path: str, mode: str = "error", partition_by: Sequence[str] = ()) -> None:
     """Write CSV files with a header. Padding stays, null is an empty field and empty text is ``""``."""
     plain = {name: _plain_number(column(name)) for name, kind in table.dtypes if kind == "double"}
+    plain |= {name: column(name).cast("string") for name, kind in table.dtypes if kind == "timestamp_ntz"}
     writer = table.withColumns(plain).write.mode(mode).partitionBy(*partition_by)
     writer.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 

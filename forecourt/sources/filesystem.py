@@ -68,3 +68,8 @@ class OwnPaths:
             system, located = _locate(self._spark, path)
             system.delete(located, True)
             self._paths.remove(path)
+
+    def release_all(self) -> None:
+        """Remove every path that was claimed here."""
+        for path in list(self._paths):
+            self.release(path)

@@ -14,6 +14,7 @@ from forecourt.operators.joins import Lookup
 from forecourt.operators.ordering import group_medians, with_position
 from forecourt.operators.quantiles import exact_quantiles
 from forecourt.runtime import TooManyRows, collect_bounded, small_table
+from forecourt.sources import filesystem
 from tests.support import assert_same_rows, physical_plan
 
 
@@ -100,9 +101,12 @@ def test_collecting_beyond_the_bound_fails_rather_than_truncates(spark):
         collect_bounded(spark.range(6), 5, "rows")
 
 
-def test_intermediate_results_go_to_the_configured_folder(spark):
-    staged = runtime.stage(spark.range(3))
-    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in staged.inputFiles())
+def test_staged_tables_lie_in_the_configured_folder_until_their_session_removes_them(spark):
+    other = spark.newSession()
+    kept, removed = (runtime.stage(session.range(1)).inputFiles()[0] for session in (spark, other))
+    runtime.remove_staged(other)
+    assert spark.conf.get("spark.checkpoint.dir") in kept
+    assert (filesystem.exists(spark, kept), filesystem.exists(spark, removed)) == (True, False)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

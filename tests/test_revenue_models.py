@@ -124,7 +124,7 @@ def test_each_tree_makes_the_splits_that_brute_force_finds(quirky_sales, monkeyp
     monkeypatch.setattr(forest, "MAX_TASK_ROWS", task_rows)
     settings = ForestSettings(trees=3, max_depth=4)
     model = ForestModel.fit(quirky_sales, INPUTS, settings)
-    hashed = quirky_sales.withColumn("hash", F.xxhash64(F.lit(settings.seed), "sale_id"))
+    hashed = quirky_sales.withColumn("hash", F.xxhash64(F.lit(settings.seed), "sale_id", *INPUTS.columns, "revenue"))
     for tree in model.trees:
         rows = ForestModel(INPUTS, model.edges, [tree]).predict(hashed).toPandas()
         weights = next(bootstrap_weights(rows.hash.to_numpy(), [tree])).astype(float)

@@ -88,6 +88,9 @@ def test_a_restarted_run_reuses_its_finished_stages(spark, tmp_path, monkeypatch
     monkeypatch.setattr(uploads, "run_cleaning", stop)
     assert_same_rows(uploads.run_uploads_to_dashboard(lines, tmp_path), expected)
 
+    monkeypatch.undo()
+    assert uploads.run_uploads_to_dashboard(lines_of(spark, upload[:1]), tmp_path).first().transactions == 0
+
 
 def test_uploads_of_unknown_content_are_cleaned_without_settings(spark, tmp_path):
     tidy = [f"e{number},23.04.90,sales,100" for number in range(20)]
