@@ -21,19 +21,16 @@ BEHAVIOUR = (
 )
 
 
-def channel_sales(sales: DataFrame) -> DataFrame:
-    """The sales that name both a dealer and a region."""
-    return sales.where("dealer IS NOT NULL AND region IS NOT NULL")
-
-
-def facet_totals(sales: DataFrame, keys: Sequence[str] = CHANNEL) -> DataFrame:
-    """Each channel's sums and counts, once per fuel type (``is_fuel``) and once per brand.
+def facet_totals(sales: DataFrame, keys: Sequence[str] = CHANNEL, brands: bool = True) -> DataFrame:
+    """Each channel's sums and counts per fuel type (``is_fuel``) and, if wanted, once more per brand.
 
     Being plain sums they shrink inside each task, however large a channel is, and can be kept as the
     state of a stream. Distinct counts and the top fuel then follow from counting and comparing rows.
+    ``keys`` may add columns to the channel's own, such as a year.
     """
-    facets = channel_sales(sales).groupingSets([[*keys, "fuel_type"], [*keys, "brand"]], *keys, "fuel_type", "brand")
-    return facets.agg(
+    facets = ["fuel_type", "brand"] if brands else ["fuel_type"]
+    known = sales.where("dealer IS NOT NULL AND region IS NOT NULL")
+    return known.groupingSets([[*keys, facet] for facet in facets], *keys, *facets).agg(
         F.expr("grouping(fuel_type) = 0 AS is_fuel"),
         F.count("*").alias("transactions"),
         total("units_sold").alias("units"),
@@ -51,26 +48,28 @@ def features_from_facets(facets: DataFrame, keys: Sequence[str] = CHANNEL) -> Da
     def summed(name: str) -> Column:
         return F.expr(f"sum(if(is_fuel, {name}, 0))")
 
-    features = facets.groupBy(*keys).agg(
+    counted = [name for name in ("fuel_type", "brand") if name in facets.columns]
+    channels = facets.groupBy(*keys).agg(
         summed("revenue").alias("total_revenue"),
         summed("units").alias("total_units"),
         summed("transactions").alias("num_transactions"),
         F.try_divide(summed("price_sum"), summed("price_count")).alias("avg_unit_price"),
         F.try_divide(summed("discount_sum"), summed("discount_count")).alias("avg_discount"),
-        F.count("fuel_type").alias("fuel_type_diversity"),
-        F.count("brand").alias("brand_diversity"),
+        *[F.count(name).alias(f"{name}_diversity") for name in counted],
         (summed("revenue") / summed("transactions")).alias("avg_order_value"),
         leader("fuel_type", "revenue").alias("top_fuel_type"),
     )
-    return features.where("fuel_type_diversity > 0").withColumn("customer", F.concat_ws(" - ", *CHANNEL))
+    return channels.where("fuel_type_diversity > 0").withColumn("customer", F.concat_ws(" - ", *CHANNEL))
 
 
-def features(sales: DataFrame, keys: Sequence[str] = CHANNEL) -> DataFrame:
-    """Volume, frequency, price level, discounts, variety and favourite fuel of each channel.
+def features(sales: DataFrame) -> DataFrame:
+    """Volume, frequency, price level, discounts, variety and favourite fuel of each channel."""
+    return features_from_facets(facet_totals(sales))
 
-    ``keys`` may add columns to the channel's own, such as a year.
-    """
-    return features_from_facets(facet_totals(sales, keys), keys)
+
+def behaviour(sales: DataFrame, keys: Sequence[str] = CHANNEL) -> DataFrame:
+    """Only the features by which channels are compared. They need no totals by brand, so less is shuffled."""
+    return features_from_facets(facet_totals(sales, keys, brands=False), keys).select(*keys, *BEHAVIOUR)
 
 
 def discount_response(channels: DataFrame, by: str = "region") -> DataFrame:

@@ -13,8 +13,11 @@ def count_copies(table: DataFrame, name: str = COPIES) -> DataFrame:
     """Each distinct row once, with the number of times it occurs.
 
     One shuffle thus gives both the rows to keep and the number removed. Copies are counted within
-    each task first, so a row repeated a billion times crosses the network once per task.
+    each task first, so a row repeated a billion times crosses the network once per task. A table
+    that has been counted already is returned as it is.
     """
+    if name in table.columns:
+        return table
     return table.groupBy(*map(quoted, table.columns)).agg(F.count("*").alias(name))
 
 

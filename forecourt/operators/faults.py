@@ -84,5 +84,5 @@ def inject_faults(sales: DataFrame, rates: FaultRates | None = None, seed: int =
     for name, (number, share) in rates.impossible.items():
         faulty[name] = _sometimes(f"impossible {name}", [(share, F.lit(number))], F.col(name))
     as_typed = {name: F.col(name).cast("double") for name in ("unit_price", "discount_pct")}
-    shuffled = rows.withColumns(faulty).withColumns(as_typed).repartition("_row").sortWithinPartitions("_row")
-    return shuffled.select(*sales.columns)
+    # Dropping repeats has already dealt the rows out by hash, so a local sort completes the shuffling.
+    return rows.withColumns(faulty).withColumns(as_typed).sortWithinPartitions("_row").select(*sales.columns)

@@ -11,6 +11,7 @@ from forecourt.operators.missing import nulls_in_row
 
 # Returns, empty sales and sales with a missing amount fail this; give-aways pass.
 PLAUSIBLE = "units_sold > 0 AND unit_price > 0 AND revenue >= 0"
+USABLE = f"{PLAUSIBLE} AND discount_pct IS NOT NULL"
 
 TEST_PERCENT = 20
 
@@ -20,13 +21,18 @@ def plausible_sales(sales: DataFrame) -> DataFrame:
     return sales.where(PLAUSIBLE).distinct()
 
 
-def modelling_rows(sales: DataFrame, test_percent: int = TEST_PERCENT) -> DataFrame:
-    """The plausible sales that have a discount, each with its ``bucket`` and its ``split``, train or test.
+def with_split(sales: DataFrame, test_percent: int = TEST_PERCENT) -> DataFrame:
+    """Add each sale's ``bucket`` and its ``split``: train, test, or null if models cannot use it.
 
     A sale's side depends on its id alone, so it stays the same as the history grows.
     """
-    rows = plausible_sales(sales.where("discount_pct IS NOT NULL")).withColumn("bucket", percent_bucket("sale_id"))
-    return rows.withColumn("split", F.when(F.col("bucket") < test_percent, "test").otherwise("train"))
+    side = F.when(F.col("bucket") < test_percent, "test").otherwise("train")
+    return sales.withColumn("bucket", percent_bucket("sale_id")).withColumn("split", F.when(F.expr(USABLE), side))
+
+
+def modelling_rows(sales: DataFrame) -> DataFrame:
+    """The distinct sales that models can use, ``with_split``."""
+    return with_split(sales.where(USABLE).distinct())
 
 
 def precheck(sales: DataFrame) -> DataFrame:
@@ -36,7 +42,7 @@ def precheck(sales: DataFrame) -> DataFrame:
     copies = F.col(COPIES)
     return count_copies(sales).agg(
         total(copies).alias("input_rows"),
-        total(copies * nulls_in_row(sales.columns)).alias("missing_cells"),
+        total(copies * nulls_in_row(sales.drop(COPIES).columns)).alias("missing_cells"),
         total(copies - 1).alias("duplicate_rows"),
         (F.count("*") - F.count_if(kept)).alias("failed_rows"),
         F.count_if(kept).alias("kept_rows"),

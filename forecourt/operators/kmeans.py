@@ -161,6 +161,11 @@ def _seeding_sample(points: DataFrame, keys: Sequence[str], variety: int, seed:
     return sample, weights
 
 
+def _merit(clustering: Clustering) -> tuple[int, float]:
+    """Sorts better clusterings first: those without empty clusters, then by inertia."""
+    return int((clustering.sizes == 0).sum()), clustering.inertia
+
+
 def fit(
     points: DataFrame, keys: Sequence[str], cluster_counts: Iterable[int], seed: int, starts: int = STARTS
 ) -> dict[int, Clustering]:
@@ -177,17 +182,14 @@ def fit(
     possible = sorted({min(k, distinct) for k in cluster_counts})
     runs = _starts(points.sparkSession, sample, weights, [(k, n) for k in possible for n in range(starts)], seed)
 
-    # One pass over all points judges every start; only each count's best goes on, if it still moves.
-    best, unsettled = {}, {}
-    tried = sorted(zip(_iterate(points, runs), runs, strict=True), key=lambda run: _merit(run[0]))
-    for step, start in tried:
-        if best.setdefault(len(start), step) is step and _movement(start, step.centres) > TOLERANCE:
-            unsettled[len(start)] = step.centres
-    for k, settled in zip(unsettled, settle(points, list(unsettled.values())), strict=True):
+    # One pass over all points rates every start. Only each count's best goes on, if it still moves.
+    steps = _iterate(points, runs)
+    best, moving = {}, {}
+    for k in possible:
+        winner = min((run for run in range(len(runs)) if len(runs[run]) == k), key=lambda run: _merit(steps[run]))
+        best[k] = steps[winner]
+        if _movement(runs[winner], best[k].centres) > TOLERANCE:
+            moving[k] = best[k].centres
+    for k, settled in zip(moving, settle(points, list(moving.values())), strict=True):
         best[k] = min(settled, best[k], key=_merit)
-    return dict(sorted(best.items()))
-
-
-def _merit(clustering: Clustering) -> tuple[int, float]:
-    """Sorts better clusterings first: those without empty clusters, then by inertia."""
-    return int((clustering.sizes == 0).sum()), clustering.inertia
+    return best

@@ -8,7 +8,7 @@ few dozen equations, and each dealer's effect is then its mean residual, kept as
 
 import json
 from dataclasses import asdict, dataclass
-from typing import ClassVar
+from typing import ClassVar, NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,38 +21,64 @@ from forecourt.operators.scaling import Scaler
 from forecourt.runtime import checkpoint, collect_bounded, in_parallel
 from forecourt.sources.outputs import OutputFolder
 
+# The most values that the categories other than the entity may have between them.
 MAX_LEVELS = 1000
 
-Level = tuple[str, str | None]
+# Variation below this share of the largest is rounding noise.
+_NEGLIGIBLE = 1e-12
 
+Level = tuple[str, str | None]
 
-def _features(scaler: Scaler, indicators: list[Level]) -> list[Column]:
-    """The scaled numbers, then one 0/1 column per (column, value)."""
-    flags = [F.equal_null(name, F.lit(value)).cast("double") for name, value in indicators]
-    return [*map(scaler.z_score, scaler.means), *flags]
 
+class _EntityMoments(NamedTuple):
+    """Of the entities' mean rows: their products weighted by size, their plain mean, and their scatter about it."""
 
-def _solve(products: np.ndarray, scale: float) -> tuple[np.ndarray, np.ndarray]:
-    """Solve normal equations whose last row and column belong to the target.
+    between: np.ndarray
+    centre: np.ndarray
+    scatter: np.ndarray
 
-    Returns the shortest solution and, as columns, the directions along which it fits just as well.
-    """
-    strengths, directions = np.linalg.eigh(products[:-1, :-1])
-    fixed = strengths > 1e-12 * scale
-    return directions[:, fixed] @ (directions[:, fixed].T @ products[:-1, -1] / strengths[fixed]), directions[:, ~fixed]
 
+def _design(train: DataFrame, inputs: ModelInputs, scaler: Scaler, indicators: list[Level]) -> DataFrame:
+    """The ``entity``, then as ``x0``, ``x1`` and so on: the scaled numbers, the indicators and the target."""
+    flags = [F.equal_null(name, F.lit(value)) for name, value in indicators]
+    values = [*map(scaler.z_score, inputs.numbers), *flags, F.col(inputs.target)]
+    numbered = [value.cast("double").alias(f"x{index}") for index, value in enumerate(values)]
+    return train.select(F.col(inputs.entity).alias("entity"), *numbered)
 
-def _entity_products(entities: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of the entities' means: their products weighted by size, their plain mean, and their scatter around it."""
 
+def _entity_moments(entities: DataFrame, width: int) -> _EntityMoments:
     def measure(matrix: np.ndarray) -> np.ndarray:
         sizes, means = matrix[:, :1], matrix[:, 1:]
         return np.stack([(means * sizes).T @ means, means.T @ means])
 
+    # With a leading 1 in each mean, the products also hold the number of entities and the sum of their means.
     points = entities.selectExpr("concat(array(double(size), 1D), mean) AS point")
     weighted, plain = sum_over(points, measure, (2, width + 1, width + 1))
     count, sums = plain[0, 0], plain[0, 1:]
-    return weighted[1:, 1:], sums / count, plain[1:, 1:] - np.outer(sums, sums) / count
+    return _EntityMoments(weighted[1:, 1:], sums / count, plain[1:, 1:] - np.outer(sums, sums) / count)
+
+
+def _residual_weights(coefficients: np.ndarray) -> np.ndarray:
+    """The vector whose inner product with a row of the design is its target minus its fitted part."""
+    return np.append(-coefficients, 1.0)
+
+
+def _solve(overall: np.ndarray, moments: _EntityMoments) -> np.ndarray:
+    """The coefficients, from the cross products of the design's rows and the moments of its entities.
+
+    Indicators overlap, so many solutions fit equally well. This is the one whose coefficients and entity
+    effects are smallest together, which treats an unseen value as an average one.
+    """
+    within = overall - moments.between
+    strengths, directions = np.linalg.eigh(within[:-1, :-1])
+    is_fixed = strengths > _NEGLIGIBLE * np.diag(overall)[:-1].max()
+    fixed, free = directions[:, is_fixed], directions[:, ~is_fixed]
+    fitting = fixed @ (fixed.T @ within[:-1, -1] / strengths[is_fixed])
+
+    # Moving along the free directions leaves the fit alone and trades coefficients against entity effects.
+    curvature = free.T @ (free + moments.scatter[:-1, :-1] @ free)
+    slope = free.T @ moments.scatter[:-1] @ _residual_weights(fitting)
+    return fitting + free @ np.linalg.solve(curvature, slope)
 
 
 @dataclass(frozen=True)
@@ -80,9 +106,8 @@ class LinearModel:
         if not found:
             raise ValueError("There are no rows to train on")
         indicators = sorted(map(tuple, found), key=lambda level: (level[0], level[1] is None, level[1]))
-        names = [f"x{index}" for index in range(len(inputs.numbers) + len(indicators) + 1)]
-        design = train.select(inputs.entity, *_features(scaler, indicators), F.col(inputs.target).cast("double"))
-        design = design.toDF("entity", *names)
+        design = _design(train, inputs, scaler, indicators)
+        names = design.columns[1:]
 
         mean = F.expr(f"array({', '.join(f'sum({name}) / count(*)' for name in names)}) AS mean")
         overall, entities = in_parallel(
@@ -90,16 +115,12 @@ class LinearModel:
             lambda: cross_products(design.select(F.array(*names).alias("point")), len(names)),
             lambda: checkpoint(design.groupBy("entity").agg(F.count("*").alias("size"), mean)),
         )
-        between, centre, scatter = _entity_products(entities, len(names))
-        coefficients, free = _solve(overall - between, scale=np.diag(overall)[:-1].max())
-        # Indicators overlap, so many solutions fit equally well. Take the one whose coefficients and
-        # entity effects are smallest together: it treats an unseen value as an average one.
-        pull = scatter[:-1] @ np.append(-coefficients, 1.0)
-        coefficients += free @ np.linalg.solve(free.T @ (free + scatter[:-1, :-1] @ free), free.T @ pull)
-
-        residual = np.append(-coefficients, 1.0)
+        moments = _entity_moments(entities, len(names))
+        coefficients = _solve(overall, moments)
+
+        residual = _residual_weights(coefficients)
         effects = entities.select(category_key("entity").alias("_key"), dot(F.col("mean"), residual).alias("_effect"))
-        intercept = float(centre @ residual)
+        intercept = float(moments.centre @ residual)
         return cls(inputs, scaler, indicators, coefficients.tolist(), intercept, Lookup.of_stored(effects))
 
     def predict(self, rows: DataFrame) -> DataFrame:

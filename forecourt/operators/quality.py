@@ -60,11 +60,9 @@ def snapshot(table: DataFrame, by: Sequence[str] = (), rounded: bool = True) ->
     ``table`` may be the result of ``count_copies``, which saves shuffling its rows again.
     """
     columns = [name for name in table.columns if name not in (*by, COPIES)]
-    is_counted = COPIES in table.columns
-    distinct = table if is_counted else count_copies(table)
-    weighted = table if is_counted else table.withColumn(COPIES, F.lit(1))
+    weighted = table if COPIES in table.columns else table.withColumn(COPIES, F.lit(1))
 
-    of_rows = distinct.withColumn("_nulls", nulls_in_row(columns)).selectExpr(
+    of_rows = count_copies(table).withColumn("_nulls", nulls_in_row(columns)).selectExpr(
         *by, f"{COPIES} AS row_count", f"{COPIES} * _nulls AS missing_cells", f"{COPIES} - 1 AS duplicate_rows"
     )
     findings = _text_findings(weighted, Roles.detect(table.schema, exclude=by).texts, by)

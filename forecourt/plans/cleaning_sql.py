@@ -22,14 +22,17 @@ def each(names: Sequence[str], template: str, separator: str = ", ") -> str:
 
 
 def strip(text: str) -> str:
+    """The text without outer white space."""
     return rf"regexp_replace({text}, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')"
 
 
 def fold(text: str) -> str:
+    """The text stripped and in lower case."""
     return f"lower({strip(text)})"
 
 
 def category_case(text: str) -> str:
+    """The text with each run of letters capitalised, unless it is a short acronym."""
     runs = rf"regexp_extract_all({text}, '\pL+|\PL+')"
     titled = f"array_to_string(list_transform({runs}, lambda run: upper(run[1]) || lower(run[2:])), '')"
     return rf"if(length({text}) <= 4 AND NOT regexp_matches({text}, '\p{{Ll}}'), {text}, {titled})"
@@ -43,16 +46,19 @@ def read_date(text: str, layouts: Sequence[str] = MONTH_FIRST) -> str:
 
 
 def read_timestamp(text: str) -> str:
+    """The text as a month-first date with an optional time."""
     shaped = rf"regexp_full_match({strip(text)}, '{_DAY_SHAPE}( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?')"
     time = f"coalesce(try_cast({strip(text)}[12:] AS TIME), TIME '00:00:00')"
     return f"if({shaped}, {read_date(f'{strip(text)}[:10]')} + {time}, NULL)"
 
 
 def half_even(number: str) -> str:
+    """The nearest whole number, the even one of two."""
     return f"if(abs(({number}) % 1) = 0.5, 2 * round(({number}) / 2), round({number}))"
 
 
 def without_markers(table: str, texts: Sequence[str], doubles: Sequence[str] = ()) -> str:
+    """The table with NaN and the text ``nan`` as null."""
     nulled = [f"nullif({name}, 'nan') AS {name}" for name in texts]
     nulled += [f"if(isnan({name}), NULL, {name}) AS {name}" for name in doubles]
     return f"(SELECT * REPLACE ({', '.join(nulled)}) FROM {table})"
@@ -65,6 +71,7 @@ def cells(table: str, names: Sequence[str], keep: str = "") -> str:
 
 
 def commonest(table: str, value: str, condition: str = "true") -> str:
+    """The most frequent ``value`` among the rows that meet the condition, or Unknown."""
     values = f"SELECT {value} FROM {table} WHERE {value} IS NOT NULL AND {condition}"
     return f"coalesce(({values} GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1), 'Unknown')"
 

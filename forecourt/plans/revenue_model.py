@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import month_start
+from forecourt.operators.duplicates import count_copies
 from forecourt.operators.encoding import Encoder, ModelInputs
 from forecourt.operators.evaluation import accuracy, density, histogram
 from forecourt.operators.forest import ForestModel, ForestSettings
-from forecourt.operators.history import modelling_rows, plausible_sales, precheck
+from forecourt.operators.history import modelling_rows, plausible_sales, precheck, with_split
 from forecourt.operators.linear import LinearModel
 from forecourt.operators.missing import null_counts
 from forecourt.runtime import checkpoint, in_parallel, new_folder, stage
@@ -39,10 +40,8 @@ class Comparison:
     forest: ForestModel
 
 
-def split_history(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The training rows and the test rows, stored so that fitting can read them many times."""
-    rows = stage(modelling_rows(sales).select(INPUTS.key, *INPUTS.columns, INPUTS.target, "split"))
-    return rows.where("split = 'train'"), rows.where("split = 'test'")
+def _sides(history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return history.where("split = 'train'"), history.where("split = 'test'")
 
 
 def score(model: Model, test: DataFrame) -> DataFrame:
@@ -112,9 +111,11 @@ def run_training(sales: DataFrame, output_dir: str, settings: ForestSettings | N
     ``feature_importance`` and ``residual_histogram``.
     """
     out = OutputFolder(sales.sparkSession, output_dir)
+    history = stage(with_split(count_copies(sales)))
+    train, test = _sides(history)
+    counted = history.drop("bucket", "split")
 
     def train_and_report() -> DataFrame:
-        train, test = split_history(sales)
         comparison = compare_models(train, test, settings)
         return in_parallel(
             out.spark,
@@ -128,8 +129,8 @@ def run_training(sales: DataFrame, output_dir: str, settings: ForestSettings | N
     return in_parallel(
         out.spark,
         train_and_report,
-        lambda: out.report("precheck", precheck(sales)),
-        lambda: out.report("nulls_by_column", null_counts(sales)),
+        lambda: out.report("precheck", precheck(counted)),
+        lambda: out.report("nulls_by_column", null_counts(counted)),
     )[0]
 
 
@@ -140,9 +141,12 @@ def run_scoring(quotes: DataFrame, model_dir: str, output_dir: str) -> DataFrame
 
 
 def booked_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The split of the booked sales. Their rows with one id are copies, so only needed columns are read."""
+    """The booked sales' training rows and test rows, stored so that fitting can read them many times.
+
+    Booked rows with one id are copies, so the models' own columns are enough to tell repeats.
+    """
     sales = read_table(spark, data_dir, "vehicle_sales")
-    return split_history(sales.select(INPUTS.key, *INPUTS.columns, INPUTS.target))
+    return _sides(stage(modelling_rows(sales.select(INPUTS.key, *INPUTS.columns, INPUTS.target)).drop("bucket")))
 
 
 def _linear_scores(spark: SparkSession, data_dir: str) -> DataFrame:

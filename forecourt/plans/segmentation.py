@@ -83,12 +83,12 @@ def _axes_table(spark: SparkSession, axes: PrincipalAxes) -> DataFrame:
     return small_table(spark, rows, "component int, feature string, loading double, explained_variance_ratio double")
 
 
-def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return channels.features(read_table(spark, data_dir, "vehicle_sales"))
+def _behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return channels.behaviour(read_table(spark, data_dir, "vehicle_sales"))
 
 
 def _space(spark: SparkSession, data_dir: str) -> ChannelSpace:
-    return ChannelSpace.of(stage(_features(spark, data_dir).select(*CHANNEL, *BEHAVIOUR)))
+    return ChannelSpace.of(stage(_behaviour(spark, data_dir)))
 
 
 def _groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +107,8 @@ def channel_segmentation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each channel buys: volume, frequency, price level, discounts, variety and favourite fuel."""
-    return OutputFolder.fresh(spark, "channel-features").table("channel_features", _features(spark, data_dir))
+    features = channels.features(read_table(spark, data_dir, "vehicle_sales"))
+    return OutputFolder.fresh(spark, "channel-features").table("channel_features", features)
 
 
 def scaled_channel_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +150,7 @@ def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_fuel_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each segment's revenue that goes to each fuel type, beside that fuel's whole revenue."""
-    facets = stage(channels.facet_totals(read_table(spark, data_dir, "vehicle_sales")))
+    facets = stage(channels.facet_totals(read_table(spark, data_dir, "vehicle_sales"), brands=False))
     space = ChannelSpace.of(stage(channels.features_from_facets(facets).select(*CHANNEL, *BEHAVIOUR)))
     shares = fuel_shares(facets, space.segment().assign(space.points), "segment_label").drop("transactions")
     return shares.withColumn("fuel_revenue", F.sum("revenue").over(Window.partitionBy("fuel_type")))
@@ -168,8 +169,7 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's segment year by year, under a model fitted on the first year and then saved."""
     dated = read_table(spark, data_dir, "vehicle_sales").where("sale_date IS NOT NULL")
     keys = (*CHANNEL, "sale_year")
-    by_year = channels.features(dated.withColumn("sale_year", F.year("sale_date")), keys)
-    yearly = stage(by_year.select(*keys, *BEHAVIOUR))
+    yearly = stage(channels.behaviour(dated.withColumn("sale_year", F.year("sale_date")), keys))
     first_year = yearly.where(F.col("sale_year") == yearly.agg(F.min("sale_year")).first()[0])
 
     model_path = OutputFolder.fresh(spark, "segment-migration").path(MODEL_FILE)
@@ -183,12 +183,12 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discount_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region, how channel revenue goes with the average discount given."""
-    return channels.discount_response(_features(spark, data_dir))
+    return channels.discount_response(_behaviour(spark, data_dir))
 
 
 def group_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-kept groups, named High, Mid and Low value by their mean revenue, with their mean features."""
-    groups = profile(_features(spark, data_dir).join(_groups(spark, data_dir), list(CHANNEL)), "group_code")
+    groups = profile(_behaviour(spark, data_dir).join(_groups(spark, data_dir), list(CHANNEL)), "group_code")
     return groups.select("group_code", "position", value_label("position").alias("value_label"), "channels", *BEHAVIOUR)
 
 
