@@ -36,8 +36,9 @@ class Lookup:
         return cls(table, size <= BROADCAST_BYTES)
 
     def part(self, condition: Column, *columns: str) -> "Lookup":
-        """Some rows and columns (as SQL) of this lookup, which need no measuring of their own."""
-        return Lookup(self.table.where(condition).selectExpr(*columns), self.fits_broadcast)
+        """Some rows and columns (as SQL) of this lookup. They may fit a broadcast even if the whole does not."""
+        table = self.table.where(condition).selectExpr(*columns)
+        return Lookup(table, True) if self.fits_broadcast else Lookup.of_stored(table)
 
     def attach(self, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
         """Add the lookup's columns to ``facts`` by a ``left`` or ``inner`` join. Null keys match nothing."""
@@ -53,8 +54,7 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     """A shuffle join that spreads each of the heaviest keys over as many tasks as its rows need.
 
     Only those keys' lookup rows are copied; all other keys join as usual. The salt comes from the
-    row's values, so a retried task sends each row to the same place. Identical rows share a salt,
-    and are left to the splitting of skewed partitions by adaptive execution.
+    number of the row's partition: that spreads identical rows too, and a retried task draws it again.
     """
     # Packed in a struct, a null key equals itself, so a mass of null keys is spread like any other.
     group = F.struct(*keys).alias("_group")
@@ -65,7 +65,6 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     def salted(table: DataFrame, salt: Column) -> DataFrame:
         return table.select("*", group).join(hot, "_group", "left").withColumn("_salt", salt).drop("_group", "_salts")
 
-    hashable = [quoted(name) for name, kind in facts.dtypes if "map<" not in kind]
-    spread = salted(facts, F.pmod(F.xxhash64(*hashable), salts))
+    spread = salted(facts, F.pmod(F.xxhash64(F.spark_partition_id()), salts))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")

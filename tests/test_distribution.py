@@ -71,7 +71,8 @@ def test_quantiles_between_infinities(spark):
 
 @pytest.fixture
 def lopsided_facts(spark):
-    return spark.range(6000).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id % 50 END AS key", "id")
+    """A third of the rows are copies of one row, and another third have a null key."""
+    return spark.range(6000, numPartitions=40).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id % 50 END AS key")
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
@@ -89,6 +90,12 @@ def test_a_lookup_too_large_to_broadcast_spreads_hot_keys(spark, lopsided_facts,
     assert max(rows for _, rows in per_task.collect()) < 1500
 
 
+def test_a_small_part_of_a_large_lookup_is_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    whole = Lookup.of(spark.range(1000))
+    assert [whole.part(F.col("id") < limit, "id").fits_broadcast for limit in (10, 900)] == [True, False]
+
+
 def test_a_small_lookup_is_broadcast_and_leaves_the_facts_in_place(spark, lopsided_facts):
     plan = physical_plan(Lookup.of(spark.range(40).selectExpr("id AS key", "1 AS x")).attach(lopsided_facts, ["key"]))
     assert "BroadcastHashJoin" in plan

@@ -2,6 +2,7 @@
 
 import pytest
 
+from forecourt.operators import joins
 from forecourt.plans import (
     cleaning,
     cleaning_sql,
@@ -100,3 +101,14 @@ def test_on_sample_and_odd_tables(spark, sample_dir, odd_dir, query):
         assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
 
     in_parallel(spark, lambda: check(sample_dir), lambda: check(odd_dir))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [cleaning.canonical_spelling, uploads.csv_load_typed, revenue_model.encode_quote_features],
+    ids=lambda query: query.__name__,
+)
+def test_when_no_lookup_fits_a_broadcast(spark, odd_dir, monkeypatch, query):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
+    assert_matches_sql(query(spark, odd_dir), STATEMENTS[query], odd_dir)
