@@ -54,7 +54,8 @@ def rewrite(table: DataFrame, step: str, edits: Mapping[str, Edit], track: bool)
         for name, edit in edits.items()
         if track
     ]
-    kept = [name for name in table.columns if name not in {_STATISTIC + edited for edited in edits}]
+    spent = {_STATISTIC + name for name in edits}
+    kept = [name for name in table.columns if name not in spent]
     return table.select(*[edits[name].value.alias(name) if name in edits else quoted(name) for name in kept], *marks)
 
 

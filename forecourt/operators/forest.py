@@ -22,6 +22,7 @@ from forecourt.operators.encoding import ModelInputs, levels
 from forecourt.operators.missing import MISSING_TEXT
 from forecourt.operators.trees import (
     CELL_SCHEMA,
+    Block,
     Rows,
     Split,
     Tree,
@@ -37,7 +38,7 @@ from forecourt.sources.outputs import OutputFolder
 # Rows that are stored and tallied together. More rows share one set of cells, at the price of memory.
 BLOCK_ROWS = 200_000
 
-MIN_TASK_ROWS, MAX_TASK_ROWS = 20_000, 1_000_000
+MIN_TASK_ROWS, MAX_TASK_ROWS = 100_000, 1_000_000
 
 _EDGE_SAMPLE = 20_000
 
@@ -84,7 +85,8 @@ def _merged(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
 def _blocks(rows: DataFrame, count: int, inputs: ModelInputs, edges: list[list[float]]) -> DataFrame:
     """The rows sorted by entity, encoded, and stored as Arrow blocks that later passes need not convert.
 
-    Partitions are of equal size: an entity too large for one spans several.
+    Partitions are of equal size: an entity too large for one spans several. If there are too few to occupy
+    all cores, each block is stored once per ``shard`` of the trees.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,15 +101,23 @@ def _blocks(rows: DataFrame, count: int, inputs: ModelInputs, edges: list[list[f
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(math.ceil(count / MAX_TASK_ROWS), min(cores, math.ceil(count / MIN_TASK_ROWS)))
     arranged = rows.repartitionByRange(tasks, inputs.entity, "_hash").sortWithinPartitions(inputs.entity)
-    return checkpoint(arranged.mapInArrow(pack, "block binary"))
+    shards = max(1, cores // tasks)
+    blocks = arranged.mapInArrow(pack, "block binary").selectExpr(
+        "block", f"explode(sequence(0, {shards - 1})) AS shard", f"{shards} AS shards"
+    )
+    slot = F.spark_partition_id() * shards + F.col("shard")
+    spread = blocks.withColumn("slot", slot).repartitionById(tasks * shards, "slot")
+    return checkpoint(spread if shards > 1 else blocks)
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Rows, np.ndarray, np.ndarray]]:
-    """The inputs, the targets and the row hashes of each block."""
+def _unpacked(batches: Iterator[pa.RecordBatch], trees: list[Tree]) -> Iterator[tuple[Block, dict[int, Tree]]]:
+    """Each block, with the trees of its shard by their numbers."""
     for batch in batches:
-        for packed in batch["block"]:
-            *features, target, hashes = pa.ipc.open_stream(packed.as_py()).read_next_batch().columns
-            yield Rows(features), target.to_numpy(), hashes.to_numpy()
+        for stored in batch.to_pylist():
+            *features, target, hashes = pa.ipc.open_stream(stored["block"]).read_next_batch().columns
+            numbered = list(enumerate(trees))[stored["shard"] :: stored["shards"]]
+            if numbered:
+                yield Block(Rows(features), target.to_numpy(), hashes.to_numpy()), dict(numbered)
 
 
 def _planted(blocks: DataFrame, settings: ForestSettings) -> list[Tree]:
@@ -116,9 +126,10 @@ def _planted(blocks: DataFrame, settings: ForestSettings) -> list[Tree]:
     trees = [Tree(int(salt) | 1) for salt in salts]
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, target, hashes in _unpacked(batches):
-            sums = np.array([(drawn.sum(), drawn @ target) for drawn in bootstrap_weights(hashes, trees)])
-            yield pa.record_batch({"tree": np.arange(len(trees)), "weight": sums[:, 0], "total": sums[:, 1]})
+        for block, shard in _unpacked(batches, trees):
+            samples = bootstrap_weights(block.hashes, shard.values())
+            weights, totals = np.array([(drawn.sum(), drawn @ block.target) for drawn in samples]).T
+            yield pa.record_batch({"tree": list(shard), "weight": weights, "total": totals})
 
     partial = blocks.mapInArrow(per_task, "tree bigint, weight double, total double")
     roots = sorted(partial.groupBy("tree").sum("weight", "total").collect())
@@ -129,8 +140,8 @@ def _best_splits(blocks: DataFrame, trees: list[Tree], depth: int) -> DataFrame:
     """The test that removes the most squared error at each node of ``depth``; ties go to the first input."""
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _unpacked(batches):
-            yield from tally(*block, trees, depth)
+        for block, shard in _unpacked(batches, trees):
+            yield from tally(block, shard, depth)
 
     cells = blocks.mapInArrow(per_task, CELL_SCHEMA).groupBy("tree", "node", "feature", "level", "bin")
     # A text value is a partition of one row, so the same running sum gives the passing side of both kinds.

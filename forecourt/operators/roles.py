@@ -17,8 +17,9 @@ DATE_HINTS = ("date", "dob", "timestamp")
 
 DATE, NUMERIC, CATEGORICAL = "date", "numeric", "categorical"
 
-_WHOLE_NUMBER = r"\A\s*[-+]?\d{1,18}\s*\z"
-_NUMBER = r"\A\s*[-+]?(\d++(\.\d*)?|\.\d+)([eE][-+]?\d+)?\s*\z"
+_WHOLE_NUMBER = r"\A\s*[-+]?\d{1,15}\s*\z"
+# A run of more than 15 digits is a code: filling gaps makes numbers doubles, which would change its digits.
+_NUMBER = r"\A\s*+[-+]?+(?!\d{16,}\s*\z)(\d++(\.\d*)?|\.\d+)([eE][-+]?\d+)?\s*\z"
 
 
 def role_of(field: StructField) -> str:

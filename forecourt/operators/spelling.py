@@ -1,5 +1,6 @@
 """Bringing the spellings of text values together."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,10 +12,14 @@ from forecourt.functions.text import category_case, fold, strip
 from forecourt.operators.edits import Edit, rewrite, with_statistics
 from forecourt.operators.joins import Lookup
 from forecourt.operators.reshape import per_column, value_counts
+from forecourt.runtime import checkpoint
 
 # A column whose values average this many characters or more is free text, and keeps its case.
 FREE_TEXT_LENGTH = 25
 
+# Up to this many of a column's respellings enter the plan as a constant; more are joined.
+INLINE_SPELLINGS = 32
+
 
 def mean_length(name: str) -> Column:
     """The mean number of characters of a column's stripped values."""
@@ -72,19 +77,37 @@ def spelling_variants(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _short_lists(families: DataFrame, columns: Sequence[str]) -> dict[str, dict[str, str]]:
+    """The commonest spellings by folded value, for the columns that have few enough of them."""
+    sizes = dict(families.groupBy("column_name").count().collect())
+    lists = {name: {} for name in columns if sizes.get(name, 0) <= INLINE_SPELLINGS}
+    for family in families.where(F.col("column_name").isin(list(lists))).collect():
+        lists[family.column_name][family.folded] = family.commonest
+    return lists
+
+
 def canonical_spelling(
     table: DataFrame, columns: Sequence[str], by: Sequence[str] = (), track: bool = False
 ) -> DataFrame:
     """Strip the columns and give values that differ only in case their commonest spelling.
 
-    Unlike title case this keeps ``XUV700`` and turns ``cng`` into ``CNG``. Blank text becomes null.
+    Unlike title case this keeps ``VXQ450`` and turns ``cng`` into ``CNG``. Blank text becomes null.
     """
     table = table.withColumns({name: F.nullif(strip(column(name)), F.lit("")) for name in columns})
-    families = Lookup.of(_families(value_counts(table, columns, by), by))
-    for name in columns:
-        of_column = families.part(F.col("column_name") == name, *by, "folded AS _folded", "commonest AS _commonest")
-        matched = of_column.attach(table.withColumn("_folded", F.lower(column(name))), [*by, "_folded"])
-        respelled = F.coalesce("_commonest", column(name))
-        edit = Edit(respelled, respelled != column(name))
-        table = rewrite(matched, "text", {name: edit}, track).drop("_folded", "_commonest")
-    return table
+    families = checkpoint(_families(value_counts(table, columns, by), by))
+    short_lists = {} if by else _short_lists(families, columns)
+    edits, joined = {}, []
+    for number, name in enumerate(columns):
+        folded = F.lower(column(name))
+        if name in short_lists:
+            spellings = F.from_json(F.lit(json.dumps(short_lists[name])), "map<string, string>")
+            commonest = F.try_element_at(spellings, folded)
+        else:
+            commonest = f"_commonest{number}"
+            joined.append(commonest)
+            own = families.where(F.col("column_name") == name)
+            lookup = Lookup.of_stored(own.selectExpr(*by, "folded AS _folded", f"commonest AS {commonest}"))
+            table = lookup.attach(table.withColumn("_folded", folded), [*by, "_folded"])
+        respelled = F.coalesce(commonest, column(name))
+        edits[name] = Edit(respelled, respelled != column(name))
+    return rewrite(table, "text", edits, track).drop("_folded", *joined)

@@ -5,7 +5,7 @@ pass a node's test go to the second.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -92,6 +92,14 @@ class Rows:
         return nodes
 
 
+class Block(NamedTuple):
+    """Training rows with their targets, and the hashes from which their bootstrap counts are drawn."""
+
+    rows: Rows
+    target: np.ndarray
+    hashes: np.ndarray
+
+
 def mean_prediction(rows: Rows, trees: Sequence[Tree]) -> np.ndarray:
     """The mean over the trees of the mean target at each row's leaf."""
     summed = np.zeros(rows.count)
@@ -101,7 +109,7 @@ def mean_prediction(rows: Rows, trees: Sequence[Tree]) -> np.ndarray:
     return summed / len(trees)
 
 
-def bootstrap_weights(row_hashes: np.ndarray, trees: Sequence[Tree]) -> Iterator[np.ndarray]:
+def bootstrap_weights(row_hashes: np.ndarray, trees: Iterable[Tree]) -> Iterator[np.ndarray]:
     """For each tree, how often its bootstrap sample holds each row.
 
     The counts are Poisson(1) draws made from the row's hash and the tree's salt. They are the same in
@@ -130,20 +138,18 @@ def _bundles(widths: Sequence[int], limit: int) -> list[list[int]]:
     return bundles
 
 
-def _histograms(
-    rows: Rows, target: np.ndarray, row_hashes: np.ndarray, trees: Sequence[Tree], nodes: int
-) -> Iterator[tuple[int, int, np.ndarray]]:
-    """Each tree's number, each input's number, and their weights and totals by code and by open node."""
-    bundles = []
+def _histograms(block: Block, trees: Mapping[int, Tree], nodes: int) -> Iterator[tuple[Tree, int, np.ndarray]]:
+    """Each tree, each input's number, and their weights and totals by code and by open node."""
+    rows, bundles = block.rows, []
     for members in _bundles(rows.widths, rows.count // (8 * nodes)):
         shape = [rows.widths[feature] for feature in members]
         bundles.append((members, shape, np.ravel_multi_index([rows.codes[m] for m in members], shape) * nodes))
 
-    for number, (tree, drawn) in enumerate(zip(trees, bootstrap_weights(row_hashes, trees), strict=True)):
+    for tree, drawn in zip(trees.values(), bootstrap_weights(block.hashes, trees.values()), strict=True):
         leaves = rows.leaves(tree)
         counted = np.flatnonzero((drawn > 0) & (leaves >= nodes))
         node, weights = leaves.take(counted) - np.intp(nodes), drawn.take(counted).astype(float)
-        amounts = weights, weights * target.take(counted)
+        amounts = weights, weights * block.target.take(counted)
         for members, shape, offsets in bundles:
             cells = offsets.take(counted)
             cells += node
@@ -151,7 +157,7 @@ def _histograms(
             table = table.reshape(2, *shape, nodes)
             for feature in members:
                 others = tuple(axis for axis, member in enumerate(members, 1) if member != feature)
-                yield number, feature, table.sum(axis=others) if others else table
+                yield tree, feature, table.sum(axis=others) if others else table
 
 
 def _contenders(weight: np.ndarray, total: np.ndarray, node_weight: np.ndarray, node_total: np.ndarray) -> np.ndarray:
@@ -169,19 +175,17 @@ def _contenders(weight: np.ndarray, total: np.ndarray, node_weight: np.ndarray,
     return kept
 
 
-def tally(
-    rows: Rows, target: np.ndarray, row_hashes: np.ndarray, trees: Sequence[Tree], depth: int
-) -> Iterator[pa.RecordBatch]:
+def tally(block: Block, trees: Mapping[int, Tree], depth: int) -> Iterator[pa.RecordBatch]:
     """The sample weight and target sum per tree, node at ``depth``, input and bin or level, in ``CELL_SCHEMA``.
 
     The last input is the entity, by which the rows must be sorted.
     """
-    nodes = 2**depth
+    rows, nodes = block.rows, 2**depth
     found = [[] for _ in rows.codes]
-    for tree, feature, sums in _histograms(rows, target, row_hashes, trees, nodes):
+    for tree, feature, sums in _histograms(block, trees, nodes):
         kept = sums[0] > 0
         if feature == len(found) - 1:
-            kept &= _contenders(*sums, *trees[tree].sums_by_node(2 * nodes)[:, nodes:])
+            kept &= _contenders(*sums, *tree.sums_by_node(2 * nodes)[:, nodes:])
         cells = np.flatnonzero(kept)
         found[feature].append((cells, *sums.reshape(2, -1).take(cells, axis=1)))
 
@@ -191,7 +195,7 @@ def tally(
         is_text = feature in rows.levels
         yield pa.record_batch(
             {
-                "tree": np.repeat(np.arange(len(trees), dtype=np.int32), [len(own[0]) for own in by_tree]),
+                "tree": np.repeat(np.array(list(trees), np.int32), [len(own[0]) for own in by_tree]),
                 "node": node + nodes,
                 "feature": np.full_like(code, feature),
                 "bin": np.zeros_like(code) if is_text else code,

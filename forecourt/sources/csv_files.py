@@ -36,7 +36,10 @@ def write_csv(table: DataFrame, path: str, mode: str = "error", partition_by: Se
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read back what ``write_csv`` wrote, value for value."""
+    """Read back what ``write_csv`` wrote, value for value.
+
+    The exception is a null in a table of just one column: that is a blank line, which readers skip.
+    """
     # Spark turns any field equal to nullValue into null. With one that no field equals, only the
     # unquoted empty field is null and "" stays empty text.
     options = {**_DIALECT, "lineSep": "\n", "multiLine": "true", "nullValue": uuid.uuid4().hex}
@@ -46,8 +49,12 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> Data
 def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read CSV files of any shape as text columns named by the header, with null words as null.
 
-    All files must share one header. Set ``multi_line`` only where fields hold line breaks: it keeps
-    Spark from splitting a large file among tasks.
+    A single file may have empty or repeated names, which get numbers. Several files must share one header
+    without such names. Set ``multi_line`` only where fields hold line breaks: it keeps Spark from splitting
+    a large file among tasks.
     """
-    table = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False).csv(path)
+    reader = spark.read.options(**_DIALECT, multiLine=multi_line)
+    table = reader.csv(path)
+    if len(table.inputFiles()) > 1:
+        table = reader.schema(table.schema).option("enforceSchema", False).csv(path)
     return table.select([without_null_word(column(name)).alias(name) for name in table.columns])

@@ -25,6 +25,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A backlog is worked off in batches of at most this size, so that a stop loses little work.
+BATCH_BYTES = 256 * 1024**3
+
 # Of a table that each batch writes anew, this many versions stay, for readers who are still at an older one.
 SNAPSHOTS = 3
 
@@ -33,13 +36,11 @@ _settings_lock = threading.Lock()
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that lie or will arrive at ``path``, a folder or a single file."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
     if filesystem.is_file(spark, path):
         # The file source takes only folders and patterns, so name the file by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    return reader.parquet(path)
+    return spark.readStream.schema(schema).options(**limit).parquet(path)
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -105,6 +105,22 @@ def test_a_table_may_lack_any_of_the_roles(spark, schema, value):
     assert ("Data Quality Score", 6, 50.0, 100.0) in cleaned.summary().collect()
 
 
+def test_each_group_has_its_own_commonest_spelling(spark):
+    rows = [(1, "Red", 1), (1, "Red", 2), (1, "RED", 3), (2, "RED", 1), (2, "RED", 2), (2, "Red", 3)]
+    table = small_table(spark, rows, "part int, colour string, size int")
+    cleaned = clean(table, CleaningSettings(spelling="commonest"), by=["part"])
+    assert_same_rows(cleaned.rows.select("part", "colour").distinct(), [(1, "Red"), (2, "RED")])
+
+
+def test_columns_may_have_any_name(spark):
+    names = ["column_name", "value", "count", "a.b", "c`d", "it's {x}", "e:f", "select"]
+    table = small_table(spark, [[" ab"] * 8, [None] * 8], ", ".join(f"c{n} string" for n in range(8))).toDF(*names)
+    cleaned = clean(table, CleaningSettings())
+    assert [row.asDict() for row in cleaned.rows.collect()] == [dict.fromkeys(names, "Ab")] * 2
+    assert [entry.column_name for entry in cleaned.audit().collect()] == [None, *names, *names]
+    assert ("Inconsistent Text Entries", 5, 8.0, 0.0) in cleaned.summary().collect()
+
+
 def test_cleaning_again_only_merges_rows_that_filling_made_equal(spark, odd_dir):
     once = clean(read_table(spark, odd_dir, "vehicle_sales_raw"), SALES_SETTINGS).rows
     assert_same_rows(clean(once, SALES_SETTINGS).rows, once.distinct())
@@ -132,6 +148,11 @@ def test_types_are_inferred_from_every_value(spark):
     assert ("typo", "bigint", "numeric", 20, 1) in findings.collect()
 
 
+def test_long_digit_codes_stay_text(spark):
+    typed, _ = infer_types(small_table(spark, [("9" * 15, "9" * 16)], "amount string, code string"))
+    assert typed.dtypes == [("amount", "bigint"), ("code", "string")]
+
+
 def test_free_form_dates_of_the_inventory(spark, sample_dir):
     layouts = ["%Y-%m-%d", "%d-%m-%Y", "%d/%m/%Y", "%m-%d-%Y", "%m/%d/%Y"]
     layouts += ["%Y/%m/%d", "%d.%m.%y", "%d %b %Y", "%B %d, %Y", "%Y-%m-%d %H:%M:%S"]

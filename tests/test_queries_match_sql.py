@@ -1,8 +1,10 @@
 """Every query whose result SQL can state gives the same columns, types and rows as DuckDB does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from forecourt.operators import joins
+from forecourt.operators import joins, spelling
 from forecourt.plans import (
     cleaning,
     cleaning_sql,
@@ -21,7 +23,6 @@ from forecourt.plans import (
     uploads,
     uploads_sql,
 )
-from forecourt.runtime import in_parallel
 from forecourt.streaming import feed, feed_sql, sales, sales_sql
 from tests.support import assert_matches_sql
 
@@ -95,12 +96,23 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_on_sample_and_odd_tables(spark, sample_dir, odd_dir, query):
-    def check(data_dir):
-        assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, odd_dir):
+    """The outcome of each selected comparison. They run side by side, since one alone leaves most cores idle."""
+    folders = {"sample": sample_dir, "odd": odd_dir}
+
+    def compare(query, tables):
+        assert_matches_sql(query(spark, folders[tables]), STATEMENTS[query], folders[tables])
 
-    in_parallel(spark, lambda: check(sample_dir), lambda: check(odd_dir))
+    selected = [test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames]
+    with ThreadPoolExecutor(5) as pool:
+        return {(case["query"], case["tables"]): pool.submit(compare, **case) for case in selected}
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(comparisons, query, tables):
+    comparisons[query, tables].result()
 
 
 @pytest.mark.parametrize(
@@ -111,4 +123,5 @@ def test_on_sample_and_odd_tables(spark, sample_dir, odd_dir, query):
 def test_when_no_lookup_fits_a_broadcast(spark, odd_dir, monkeypatch, query):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
+    monkeypatch.setattr(spelling, "INLINE_SPELLINGS", 0)
     assert_matches_sql(query(spark, odd_dir), STATEMENTS[query], odd_dir)

@@ -38,6 +38,11 @@ def test_sales_csv_is_read_by_header_names_in_any_order(spark, tmp_path):
     assert_same_rows(sales, [("S1", date(2026, 1, 31), "X", None, "CNG", None, 'A, "B"', 2.0, 100.0, 7.5, 185.0)])
 
 
+def test_a_header_may_have_empty_and_repeated_names(spark, tmp_path):
+    (tmp_path / "one.csv").write_text(",a,a\n0,x,y\n")
+    assert read_csv_text(spark, str(tmp_path)).first().asDict() == {"_c0": "0", "a1": "x", "a2": "y"}
+
+
 def test_csv_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n")
     (tmp_path / "two.csv").write_text("b,a\n2,1\n")
