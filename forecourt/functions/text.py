@@ -19,11 +19,11 @@ _NEEDS_NO_CASING = rf"\A(?:(?:[A-Z]\p{{Ll}}*+(?!\p{{L}})|\P{{L}}++)*+|\P{{Ll}}{{
 def strip(text: Column | str) -> Column:
     """Remove outer white space of any kind; Spark's own ``trim`` knows only the space.
 
-    Most values have none, and looking at their two ends is far cheaper than trimming them.
+    Most values begin and end in a visible ASCII character, which is far cheaper to check than to trim.
     """
-    spaces = F.lit(WHITE_SPACE)
-    is_padded = F.contains(spaces, F.substring(text, 1, 1)) | F.contains(spaces, F.substring(text, -1, 1))
-    return F.coalesce(F.when(is_padded, F.btrim(text, spaces)), text)
+    text = F.col(text) if isinstance(text, str) else text
+    is_bare = text.between("!", "~") & F.substring(text.cast("binary"), -1, 1).between(b"!", b"~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def fold(text: Column | str) -> Column:

@@ -175,4 +175,4 @@ def _with_original(files: DataFrame) -> DataFrame:
     """The files that share their ``fingerprint`` with another, and the lowest such id as ``original``."""
     files = checkpoint(files)
     shared = files.groupBy("fingerprint").agg(F.min("file_id").alias("original"), F.count("*").alias("files"))
-    return files.join(shared.where("files > 1"), "fingerprint")
+    return Lookup.of(shared.where("files > 1")).attach(files, ["fingerprint"], "inner")

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import forecourt
-from forecourt.sources.filesystem import OwnPaths
+from forecourt.sources.filesystem import OwnPaths, lies_within
 
 # The few functions that run inside tasks travel with the task, so executors need no install.
 cloudpickle.register_pickle_by_value(forecourt)
@@ -38,10 +38,13 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     context = spark.sparkContext
     with _folder_lock:
-        if context.getCheckpointDir() is None:
-            if not configured and not context.master.startswith("local"):
+        current = context.getCheckpointDir()
+        if configured and not (current and lies_within(spark, [current], configured)):
+            context.setCheckpointDir(configured)
+        elif not current:
+            if not context.master.startswith("local"):
                 raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="forecourt-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="forecourt-"))
     return configured or context.getCheckpointDir()
 
 

@@ -1,5 +1,8 @@
 """Markers and small text files, on whichever file system the session can reach."""
 
+from collections.abc import Iterable
+from urllib.parse import unquote, urlsplit
+
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +17,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def lies_within(spark: SparkSession, paths: Iterable[str], folder: str) -> bool:
+    """Whether any of the fully qualified ``paths`` is ``folder`` itself or lies below it."""
+    system, located = _locate(spark, folder)
+    prefix = system.makeQualified(located).toUri().getPath().rstrip("/") + "/"
+    return any(f"{unquote(urlsplit(path).path)}/".startswith(prefix) for path in paths)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file."""
     system, located = _locate(spark, path)

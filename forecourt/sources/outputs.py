@@ -41,16 +41,22 @@ class OutputFolder:
         """The path of an entry of this folder."""
         return f"{self.root}/{name}"
 
+    def _target(self, name: str, rows: DataFrame) -> str:
+        path = self.path(name)
+        if filesystem.exists(self.spark, path) and filesystem.lies_within(self.spark, rows.inputFiles(), path):
+            raise ValueError(f"{path} is an input of this job; name another output folder")
+        return path
+
     def table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a table of any size as Parquet."""
-        path = self.path(f"{name}.parquet")
+        path = self._target(f"{name}.parquet", rows)
         rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
         log.info("Wrote %s", path)
         return self.spark.read.schema(rows.schema).parquet(path).select(*map(quoted, rows.columns))
 
     def csv(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a table of any size as CSV files with a header."""
-        path = self.path(f"{name}.csv")
+        path = self._target(f"{name}.csv", rows)
         write_csv(rows, path, "overwrite", partition_by)
         log.info("Wrote %s", path)
         return read_written_csv(self.spark, path, rows.schema).select(*map(quoted, rows.columns))

@@ -55,6 +55,14 @@ def test_a_rerun_replaces_earlier_outputs(spark, tmp_path):
     assert OutputFolder(spark, tmp_path).table("numbers", spark.range(3)).count() == 3
 
 
+def test_an_output_never_replaces_its_own_input(spark, tmp_path):
+    out = OutputFolder(spark, tmp_path / "with space")
+    numbers = out.table("numbers", spark.range(10))
+    with pytest.raises(ValueError, match="is an input"):
+        out.table("numbers", numbers.where("id > 5"))
+    assert numbers.count() == 10
+
+
 def test_a_folder_with_other_files_is_not_taken_as_output(spark, tmp_path):
     (tmp_path / "cleaned.csv").write_text("precious")
     with pytest.raises(FileExistsError):
