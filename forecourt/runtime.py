@@ -3,8 +3,10 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import Any
 
@@ -23,6 +25,7 @@ cloudpickle.register_pickle_by_value(forecourt)
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _folder_lock = threading.Lock()
+_open_scopes: ContextVar[tuple[OwnPaths, ...]] = ContextVar("open_scopes", default=())
 
 
 class TooManyRows(ValueError):
@@ -64,24 +67,39 @@ def _staged(spark: SparkSession) -> OwnPaths:
     return OwnPaths(spark)
 
 
-def stage(table: DataFrame) -> DataFrame:
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables staged within this block when it ends, except those staged as its result."""
+    scope = OwnPaths(spark)
+    token = _open_scopes.set((*_open_scopes.get(), scope))
+    try:
+        yield
+    finally:
+        _open_scopes.reset(token)
+        scope.release_all()
+
+
+def stage(table: DataFrame, result: bool = False) -> DataFrame:
     """Compute ``table`` once into Parquet in the shared folder.
 
-    For wide tables this beats ``checkpoint``: it is smaller, and readers fetch only their columns.
+    For wide tables this beats ``checkpoint``: it is smaller, and readers fetch only their columns. The table
+    lasts as long as the innermost ``staging_scope``; a ``result`` outlasts it and belongs to the one around it.
     """
-    path = _staged(table.sparkSession).claim(new_folder(table.sparkSession, "stage"))
+    spark = table.sparkSession
+    scopes = _open_scopes.get()[:-1] if result else _open_scopes.get()
+    path = (scopes[-1] if scopes else _staged(spark)).claim(new_folder(spark, "stage"))
     table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
 
 
 def remove_staged(spark: SparkSession) -> None:
-    """Remove the tables that this session has staged. Call it once no result built on them is needed."""
+    """Remove the tables staged outside any scope. Call it once no result built on them is needed."""
     _staged(spark).release_all()
 
 
 def collect_bounded(table: DataFrame, bound: int, what: str) -> list[Row]:
     """All rows of a table that should be small. Beyond ``bound`` it fails; it never truncates."""
-    rows = table.coalesce(1).limit(bound + 1).collect()
+    rows = table.limit(bound + 1).collect()
     if len(rows) > bound:
         raise TooManyRows(f"Expected at most {bound} {what}")
     return rows
@@ -97,5 +115,5 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that none waits on another's last tasks."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
