@@ -107,3 +107,15 @@ def to_binary(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """An Arrow column with the raw bytes of each sequence."""
     offsets = pa.array(offsets_of(lengths) * values.itemsize, pa.int32())
     return pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets.buffers()[1], pa.py_buffer(values)])
+
+
+def from_binary(column: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The values of an Arrow column of raw bytes, laid end to end."""
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def by_destination(destinations: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order that brings equal destinations together, keeping their sequence; then those and their sizes."""
+    order = np.argsort(destinations.astype(np.min_scalar_type(destinations.max(initial=0))), kind="stable")
+    starts, sizes = runs(destinations[order])
+    return order, destinations[order[starts]].astype(np.int64), sizes
