@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.llm import packing, token_files, warc
+from forecourt.llm import decontamination, jaccard, packing, substrings, token_files, warc
+from forecourt.llm.shingles import Resemblance
 from forecourt.llm.tables import read_corpus_table
 from forecourt.llm.tokens import Vocabulary
 from forecourt.runtime import new_folder
@@ -36,3 +37,22 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary = Vocabulary.load("word_bpe_49k.json", end_id=1, by_word=True)
     token_files.write_token_files(read_corpus_table(spark, data_dir, "documents"), folder, vocabulary)
     return token_files.read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to earlier 50-word passages, with a digest of the words that stay."""
+    cut = substrings.cut_repeated_passages(read_corpus_table(spark, data_dir, "documents"), window=50)
+    words = F.trim(F.regexp_replace(F.coalesce("kept.text", F.lit("")), r"[ \t-\r]{2,}|[\t-\r]", " "))
+    return cut.select("doc_id", "kept.n_words", "kept.n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it holds benchmark items."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    leaks = decontamination.find_leaks(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    return decontamination.contamination_report(docs, leaks)
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where documents are linked that share 90% of their three-word shingles."""
+    return jaccard.near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), Resemblance(3, 90))
