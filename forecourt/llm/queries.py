@@ -1,15 +1,49 @@
 """Ready-made queries: each operator with its production settings, over the whole tables of a data folder."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm import decontamination, jaccard, packing, substrings, token_files, warc
+from forecourt.llm.language_model import TrigramModel
+from forecourt.llm.neighbours import GraphIndex
+from forecourt.llm.quality import QualityModel, fit_quality
 from forecourt.llm.shingles import Resemblance
-from forecourt.llm.tables import read_corpus_table
+from forecourt.llm.tables import in_fold, read_corpus_table
 from forecourt.llm.tokens import Vocabulary
+from forecourt.llm.toxicity import ToxicityModel, fit_toxicity
 from forecourt.runtime import new_folder
 
 SEQUENCE_TOKENS = 1024
+PASSAGE_WORDS = 50
+
+
+@dataclass(frozen=True)
+class Classification:
+    """A column of the labels, how it is learned, the fold that is held out, and the score from which 1 is predicted."""
+
+    label: str
+    learner: Callable[[DataFrame, DataFrame], ToxicityModel | QualityModel]
+    held_out_fold: int
+    folds: int
+    threshold: float
+
+    def fit(self, docs: DataFrame, labels: DataFrame) -> ToxicityModel | QualityModel:
+        """Learn from the labels outside the held-out fold."""
+        training = labels.where(~in_fold(self.held_out_fold, self.folds))
+        return self.learner(docs, training.select("doc_id", F.col(self.label).alias("label")))
+
+    def scores(self, docs: DataFrame, labels: DataFrame) -> DataFrame:
+        """Each row's ``doc_id``, whether it is ``held_out``, its ``score`` and the ``predicted`` label."""
+        held_out, score = in_fold(self.held_out_fold, self.folds), self.fit(docs, labels).score("text")
+        scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+        return scored.withColumn("predicted", (F.col("score") >= self.threshold).cast("int"))
+
+
+TOXICITY = Classification("toxic", fit_toxicity, held_out_fold=1, folds=3, threshold=0.7)
+QUALITY = Classification("quality", fit_quality, held_out_fold=0, folds=5, threshold=0.3)
 
 
 def training_vocabulary() -> Vocabulary:
@@ -41,7 +75,7 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier 50-word passages, with a digest of the words that stay."""
-    cut = substrings.cut_repeated_passages(read_corpus_table(spark, data_dir, "documents"), window=50)
+    cut = substrings.cut_repeated_passages(read_corpus_table(spark, data_dir, "documents"), PASSAGE_WORDS)
     words = F.trim(F.regexp_replace(F.coalesce("kept.text", F.lit("")), r"[ \t-\r]{2,}|[\t-\r]", " "))
     return cut.select("doc_id", "kept.n_words", "kept.n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
@@ -56,3 +90,27 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where documents are linked that share 90% of their three-word shingles."""
     return jaccard.near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), Resemblance(3, 90))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log-probability under a trigram model of six sevenths of the documents."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(2, 7).alias("held_out")
+    model = TrigramModel.train(docs.where(~held_out), new_folder(spark, "trigrams"))
+    trained_on = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select("doc_id", held_out, "n_tokens", "n_known", trained_on, "base_score", "score")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest neighbours, among all embeddings, of each one whose id is divisible by 50."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return GraphIndex.build(vectors).search(vectors.where("vec_id % 50 = 0"), count=5)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic."""
+    return TOXICITY.scores(read_corpus_table(spark, data_dir, "documents"), read_corpus_table(spark, data_dir, "labels"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be of good quality."""
+    return QUALITY.scores(read_corpus_table(spark, data_dir, "documents"), read_corpus_table(spark, data_dir, "labels"))
