@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("local[*]", conf)
+    session = build_session("local[4]", conf)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
