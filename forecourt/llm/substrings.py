@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import covered, find, from_lists, mix, owners, ranges, runs, to_binary, to_lists
 from forecourt.llm.count_min import CountMin
-from forecourt.llm.tables import ids_and_texts, materialize
+from forecourt.llm.tables import ids_and_texts, materialize, maybe_among
 from forecourt.llm.words import Words, in_portions, sequence_hashes, text_portions, utf8_bytes
 from forecourt.runtime import staging_scope
 
@@ -136,7 +136,7 @@ def cut_repeated_passages(
     texts = ids_and_texts(docs).dropna()
     with staging_scope(docs.sparkSession):
         suspects = suspect_windows(texts, window, sketch)
-        holders = _first_holders(texts.join(suspects, "doc_id"), window)
+        holders = _first_holders(maybe_among(texts, suspects).join(suspects, "doc_id"), window)
         verdicts = materialize(suspects.join(holders, "doc_id", "left"), result=True)
 
     @F.arrow_udf(_RESULT)

@@ -45,6 +45,16 @@ def labelled_sample(labels: DataFrame, bound: int) -> DataFrame:
     return F.broadcast(each.orderBy(F.xxhash64("doc_id"), "doc_id").limit(bound))
 
 
+def maybe_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``wanted``, and some others. It spares a join the rest's texts.
+
+    The ids are hashed into a bitmap of 64 million bits, whose size bounds the broadcast however many there are.
+    """
+    word, bit = F.shiftrightunsigned(F.xxhash64("doc_id"), 44), F.expr("shiftleft(1L, int(xxhash64(doc_id) & 63))")
+    bitmap = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    return docs.join(bitmap, (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop the shuffle files of each action in this block as soon as it ends.
