@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.dates import month_start
 from forecourt.functions.measures import leader, total, varies
 
 CHANNEL = ("dealer", "region")
+IN_A_CHANNEL = "dealer IS NOT NULL AND region IS NOT NULL"
 
 # The features by which channels are compared.
 BEHAVIOUR = (
@@ -29,8 +31,17 @@ def facet_totals(sales: DataFrame, keys: Sequence[str] = CHANNEL, brands: bool =
     ``keys`` may add columns to the channel's own, such as a year.
     """
     facets = ["fuel_type", "brand"] if brands else ["fuel_type"]
-    known = sales.where("dealer IS NOT NULL AND region IS NOT NULL")
-    return known.groupingSets([[*keys, facet] for facet in facets], *keys, *facets).agg(
+    return _totals(sales.where(IN_A_CHANNEL), [[*keys, facet] for facet in facets])
+
+
+def facet_and_month_totals(sales: DataFrame) -> DataFrame:
+    """From one scan, the ``facet_totals`` (also of the sales outside any channel) and a row per ``month``."""
+    dated = sales.withColumn("month", month_start("sale_date"))
+    return _totals(dated, [[*CHANNEL, "fuel_type"], [*CHANNEL, "brand"], ["month"]])
+
+
+def _totals(sales: DataFrame, groupings: list[list[str]]) -> DataFrame:
+    return sales.groupingSets(groupings, *dict.fromkeys(sum(groupings, []))).agg(
         F.expr("grouping(fuel_type) = 0 AS is_fuel"),
         F.count("*").alias("transactions"),
         total("units_sold").alias("units"),

@@ -1,40 +1,42 @@
 """K-means that advances many clusterings with each pass over the points.
 
 Ten starts for each of six cluster counts are sixty fits. MLlib runs them one after another, each
-with dozens of passes, and cannot start from given centres. Here the starts are prepared in parallel
-on a weighted sample, and then share their passes over all the points until the centres settle.
+with dozens of passes, and cannot start from given centres. Here all starts draw on one set of
+k-means|| candidates (Bahmani et al., 2012), and then share their passes over all the points until
+each of them has settled.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.hashing import uniform
 from forecourt.operators.points import (
+    SQUARED_NORM,
     as_literal,
     as_matrix,
-    priority_floor,
     squared_distances,
     sum_over,
-    weighted_sample,
-    with_priority,
 )
-from forecourt.runtime import small_table
 
 STARTS = 10
 MAX_ITERATIONS = 300
-SEEDING_SAMPLE = 10_000
 
 # Centres have settled once their squared movements add up to no more than this.
-TOLERANCE = 1e-8
+TOLERANCE = 1e-4
+
+# Seeding takes at least so many rounds, each of which draws about so many candidates from all points.
+SEEDING_ROUNDS = 2
+OVERSAMPLING = 256
 
 # Squared distances that agree to this many parts count as equal, so rounding noise breaks no tie.
 _TIE_SCALE = 1e10
 
-_CANDIDATES = 3
+_TRIALS_PER_CENTRE = 3
 
 
 @dataclass(frozen=True)
@@ -83,15 +85,15 @@ def _moved(centres: np.ndarray, tally: np.ndarray) -> Clustering:
     return Clustering(means, sizes, max(float(costs.sum() - saved), 0.0))
 
 
-def _iterate(points: DataFrame, runs: Sequence[np.ndarray]) -> list[Clustering]:
-    """One step of Lloyd's algorithm for every set of centres in ``runs``, in a single pass."""
+def _tallies(points: DataFrame, runs: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """The ``_tally`` of all points for every set of centres in ``runs``, in a single pass."""
     ends = np.cumsum([len(centres) for centres in runs])
     tallies = sum_over(
         points,
         lambda matrix: np.vstack([_tally(matrix, np.ones(len(matrix)), centres) for centres in runs]),
         (ends[-1], runs[0].shape[1] + 2),
     )
-    return [_moved(centres, tally) for centres, tally in zip(runs, np.split(tallies, ends[:-1]), strict=True)]
+    return np.split(tallies, ends[:-1])
 
 
 def _movement(before: np.ndarray, after: np.ndarray) -> float:
@@ -106,64 +108,70 @@ def settle(
     for iteration in range(1, max_iterations + 1):
         if not moving:
             break
-        steps = dict(zip(moving, _iterate(points, list(moving.values())), strict=True))
+        tallies = _tallies(points, list(moving.values()))
+        steps = {run: _moved(moving[run], tally) for run, tally in zip(moving, tallies, strict=True)}
         results |= {run: replace(step, iterations=iteration) for run, step in steps.items()}
         moving = {run: step.centres for run, step in steps.items() if _movement(moving[run], step.centres) > tolerance}
     return [results[run] for run in range(len(runs))]
 
 
-def _start(sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Centres chosen by greedy k-means++ (Arthur and Vassilvitskii, 2007) and settled on the sample."""
-    chosen = [random.choice(len(sample), p=weights / weights.sum())]
-    costs = squared_distances(sample[chosen], sample)[0] * weights
+def _draw(points: DataFrame, keys: Sequence[str], cost: Column, total_cost: float, seed: str) -> np.ndarray:
+    """Distinct points, each row drawn with a chance in proportion to its cost."""
+    drawn = points.where(uniform(*keys, seed=seed) * total_cost < OVERSAMPLING * cost).select("point").toArrow()
+    return np.unique(as_matrix(drawn), axis=0)
+
+
+def _cost(candidates: np.ndarray) -> Column:
+    """The squared distance from the row's point to the nearest candidate."""
+
+    @F.arrow_udf("double")
+    def nearest(points: pa.Array) -> pa.Array:
+        return pa.array(squared_distances(candidates, as_matrix(pa.table({"point": points}))).min(axis=0))
+
+    return nearest("point")
+
+
+def _candidates(points: DataFrame, keys: Sequence[str], variety: int, seed: int) -> Clustering | None:
+    """Seed candidates, each moved to the mean of the points nearest to it and weighed by their number.
+
+    There are ``variety`` of them or more, unless there are fewer distinct points.
+    """
+    # Standardised points have their mean at the origin, so the first round measures from there.
+    cost = F.expr(f"1 + {SQUARED_NORM}")
+    total_cost, drawn, found = points.agg(F.sum(cost)).first()[0], [], None
+    while total_cost and (len(drawn) < SEEDING_ROUNDS or len(found.sizes) < variety):
+        drawn.append(_draw(points, keys, cost, total_cost, f"{seed}/{len(drawn)}"))
+        candidates = np.vstack(drawn)
+        (tally,) = _tallies(points, [candidates])
+        held = tally[:, 0] > 0
+        found, cost = _moved(candidates[held], tally[held]), _cost(candidates)
+        total_cost = float(tally[:, 1].sum()) if (tally[:, 1] * _TIE_SCALE > tally[:, 0]).any() else 0
+    return found
+
+
+def _start(candidates: Clustering, k: int, random: np.random.Generator) -> np.ndarray:
+    """The candidates reclustered into ``k`` centres, from a greedy k-means++ choice among them."""
+    means, weights = candidates.centres, candidates.sizes
+    chosen = [random.choice(len(means), p=weights / weights.sum())]
+    costs = squared_distances(means[chosen], means)[0] * weights
     while len(chosen) < k:
-        candidates = random.choice(len(sample), size=_CANDIDATES, p=costs / costs.sum())
-        outcomes = np.minimum(costs, squared_distances(sample[candidates], sample) * weights)
+        trials = random.choice(len(means), size=_TRIALS_PER_CENTRE, p=costs / costs.sum())
+        outcomes = np.minimum(costs, squared_distances(means[trials], means) * weights)
         best = outcomes.sum(axis=1).argmin()
-        chosen.append(candidates[best])
+        chosen.append(trials[best])
         costs = outcomes[best]
 
-    centres = sample[chosen]
+    centres = means[chosen]
     for _ in range(MAX_ITERATIONS):
-        previous, centres = centres, _moved(centres, _tally(sample, weights, centres)).centres
+        previous, centres = centres, _moved(centres, _tally(means, weights, centres)).centres
         if np.array_equal(previous, centres):
             break
     return centres
 
 
-def _starts(
-    spark: SparkSession, sample: np.ndarray, weights: np.ndarray, wanted: list[tuple[int, int]], seed: int
-) -> list[np.ndarray]:
-    """The starting centres for each (k, start number), worked out by the executors side by side."""
-
-    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            runs = zip(batch["k"].to_pylist(), batch["number"].to_pylist(), strict=True)
-            found = [_start(sample, weights, k, np.random.default_rng([seed, k, number])) for k, number in runs]
-            yield batch.append_column("centres", pa.array([centres.tolist() for centres in found]))
-
-    runs = small_table(spark, wanted, "k int, number int")
-    rows = runs.mapInArrow(per_task, "k int, number int, centres array<array<double>>").collect()
-    return [np.array(row.centres) for row in sorted(rows)]
-
-
-def _seeding_sample(points: DataFrame, keys: Sequence[str], variety: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """A weighted sample that holds ``variety`` distinct points if the table does."""
-    ranked = with_priority(points, keys, seed).select("point", "importance", "priority")
-    contenders = ranked.where(F.col("priority") >= priority_floor(points.count(), SEEDING_SAMPLE))
-    drawn = contenders.orderBy(F.desc("priority")).limit(SEEDING_SAMPLE).toArrow()
-    if not len(drawn):
-        return np.empty((0, 1)), np.empty(0)
-    sample, weights = weighted_sample(drawn, SEEDING_SAMPLE)
-    if len(drawn) == SEEDING_SAMPLE and len(np.unique(sample, axis=0)) < variety:
-        rare = as_matrix(points.select("point").distinct().orderBy("point").limit(variety).toArrow())
-        return np.vstack([sample, rare]), np.concatenate([weights, np.ones(len(rare))])
-    return sample, weights
-
-
 def _merit(clustering: Clustering) -> tuple[int, float]:
     """Sorts better clusterings first: those without empty clusters, then by inertia."""
-    return int((clustering.sizes == 0).sum()), clustering.inertia
+    return int((clustering.sizes == 0).sum()), float(f"{clustering.inertia:.10g}")
 
 
 def fit(
@@ -175,21 +183,12 @@ def fit(
     the result depends on the seed alone, not on partitioning or on the other numbers asked for.
     """
     cluster_counts = sorted(cluster_counts)
-    sample, weights = _seeding_sample(points, keys, cluster_counts[-1], seed)
-    if not len(sample):
-        return {}
-    distinct = len(np.unique(sample, axis=0))
-    possible = sorted({min(k, distinct) for k in cluster_counts})
-    runs = _starts(points.sparkSession, sample, weights, [(k, n) for k in possible for n in range(starts)], seed)
-
-    # One pass over all points rates every start. Only each count's best goes on, if it still moves.
-    steps = _iterate(points, runs)
-    best, moving = {}, {}
-    for k in possible:
-        winner = min((run for run in range(len(runs)) if len(runs[run]) == k), key=lambda run: _merit(steps[run]))
-        best[k] = steps[winner]
-        if _movement(runs[winner], best[k].centres) > TOLERANCE:
-            moving[k] = best[k].centres
-    for k, settled in zip(moving, settle(points, list(moving.values())), strict=True):
-        best[k] = min(settled, best[k], key=_merit)
-    return best
+    narrow = points.select(*keys, "point").persist()
+    try:
+        candidates = _candidates(narrow, keys, cluster_counts[-1], seed)
+        possible = sorted({min(k, len(candidates.sizes)) for k in cluster_counts}) if candidates else []
+        runs = [_start(candidates, k, np.random.default_rng([seed, k, n])) for k in possible for n in range(starts)]
+        settled = settle(narrow, runs)
+    finally:
+        narrow.unpersist()
+    return {k: min((found for found in settled if len(found.sizes) == k), key=_merit) for k in possible}

@@ -19,8 +19,6 @@ ALL_REGIONS = "All Regions"
 SUMMARY_DIMENSIONS = ("month", "brand", "region", "fuel_type")
 MEASURES = ("transactions", "units", "revenue")
 
-_MAX_CATEGORIES = 10_000
-
 
 def totals(sales: DataFrame, *keys: Column | str) -> DataFrame:
     """The ``transactions``, ``units`` and ``revenue`` of each combination of the keys, nulls included."""
@@ -135,12 +133,13 @@ def revenue_pivot(sales: DataFrame, key: str, category: str, columns: Mapping[st
     return wide.withColumns({f"{name}_pct": percent(F.col(name), row_total) for name in conditions})
 
 
-def revenue_shares(cells: DataFrame, key: str, category: str) -> DataFrame:
+def revenue_shares(cells: DataFrame, key: str, category: str, max_categories: int = 10_000) -> DataFrame:
     """Complete a stored table of totals to all combinations of its keys and categories, with ``share_pct``.
 
-    Absent combinations get zeros, and the shares of each key add up to 100.
+    Absent combinations get zeros, and the shares of each key add up to 100. Every key gets a row per
+    category, so more than ``max_categories`` are refused.
     """
-    found = collect_bounded(cells.select(category).distinct(), _MAX_CATEGORIES, f"values of {category}")
+    found = collect_bounded(cells.select(category).distinct(), max_categories, f"values of {category}")
     categories = F.lit([row[0] for row in found]).cast("array<string>")
     grid = cells.select(key).distinct().withColumn(category, F.explode(categories))
     return (

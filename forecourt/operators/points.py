@@ -44,20 +44,26 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return squared
 
 
-def sum_over(points: DataFrame, measure: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
-    """Add up ``measure`` of every batch of points. Each task shuffles just one array of this ``shape``."""
+def sum_over_batches(
+    table: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """Add up ``measure`` of every batch of rows. Each task shuffles the non-zero cells of one array of this ``shape``."""
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        amounts = sum((measure(as_matrix(batch)) for batch in batches), np.zeros(shape))
-        yield pa.record_batch({"cell": np.arange(amounts.size), "amount": amounts.ravel()})
+        amounts = sum(map(measure, batches), np.zeros(shape))
+        yield pa.record_batch({"cell": np.flatnonzero(amounts), "amount": amounts[amounts != 0]})
 
-    partial = points.select("point").mapInArrow(per_task, "cell bigint, amount double")
+    summed = table.mapInArrow(per_task, "cell bigint, amount double").groupBy("cell").sum("amount").toArrow()
     amounts = np.zeros(shape)
-    for cell, amount in partial.groupBy("cell").sum("amount").collect():
-        amounts.flat[cell] = amount
+    amounts.put(*(column.to_numpy() for column in summed.columns))
     return amounts
 
 
+def sum_over(points: DataFrame, measure: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+    """Like ``sum_over_batches``, for a ``measure`` of the matrix of a batch's points."""
+    return sum_over_batches(points.select("point"), lambda batch: measure(as_matrix(batch)), shape)
+
+
 def cross_products(points: DataFrame, width: int) -> np.ndarray:
     """The sum of every point's outer product with itself."""
     return sum_over(points, lambda matrix: matrix.T @ matrix, (width, width))
@@ -73,7 +79,7 @@ def with_priority(points: DataFrame, keys: Sequence[str], seed: int) -> DataFram
     return sized.withColumn("priority", F.col("importance") / uniform(*keys, seed=seed))
 
 
-def priority_floor(population: int, drawn: int) -> float:
+def priority_floor(population: Column, drawn: int) -> Column:
     """A priority that about twice ``drawn`` rows or more exceed.
 
     Filtering by it first keeps every task from sending its own top rows to the one that picks the sample.

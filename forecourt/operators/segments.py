@@ -24,7 +24,6 @@ CLUSTER_COUNTS = range(2, 8)
 VALUE_LABELS = ("High-Value", "Mid-Value", "Low-Value")
 
 _REVENUE_AXIS = BEHAVIOUR.index("total_revenue")
-_MAX_GROUPS = 1000
 
 # Sums taken in another order move a centre by less than this; any change of members moves it more.
 _ROUNDING_NOISE = 1e-22
@@ -111,16 +110,19 @@ class ChannelSpace:
         schema = "k int, channels bigint, inertia double, silhouette double, is_best boolean"
         return small_table(self.points.sparkSession, rows, schema)
 
-    def refine(self, groups: DataFrame, label: str) -> tuple[DataFrame, kmeans.Clustering | None]:
+    def refine(
+        self, groups: DataFrame, label: str, max_groups: int = 1000
+    ) -> tuple[DataFrame, kmeans.Clustering | None]:
         """Run k-means from the means of given groups until no channel changes its group.
 
         Returns every channel's ``old_group``, ``new_group`` and ``distance`` to its centre, and the
-        final clustering. Without any grouped channel there are no rows and no clustering.
+        final clustering. Without any grouped channel there are no rows and no clustering. Every task
+        holds all centres, so more than ``max_groups`` are refused.
         """
         points = checkpoint(self.points.join(groups, list(CHANNEL), "left").select(*CHANNEL, label, "point"))
         mean = F.array(*[F.avg(F.col("point")[axis]) for axis in range(len(BEHAVIOUR))])
         means = points.where(F.isnotnull(label)).groupBy(label).agg(mean)
-        starts = dict(sorted(collect_bounded(means, _MAX_GROUPS, "groups")))
+        starts = dict(sorted(collect_bounded(means, max_groups, "groups")))
         centres, clustering = np.array(list(starts.values())).reshape(-1, len(BEHAVIOUR)), None
         if starts:
             (clustering,) = kmeans.settle(points, [centres], tolerance=_ROUNDING_NOISE)

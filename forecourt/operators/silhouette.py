@@ -6,17 +6,17 @@ uses squared distances, which gives other values and can favour another number o
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
+from forecourt.operators.joins import Lookup
 from forecourt.operators.points import (
     SQUARED_NORM,
     as_matrix,
@@ -26,103 +26,88 @@ from forecourt.operators.points import (
     with_priority,
 )
 from forecourt.operators.reshape import cells
-from forecourt.runtime import TooManyRows, collect_bounded, small_table
+from forecourt.runtime import checkpoint
 
 # Spark trims each group to its first rows inside every task, ahead of the shuffle, for limits up to 1000.
 ANCHORS_PER_GROUP = 1000
-MAX_GROUPS = 64
+GROUPS_PER_TILE = 64
 
 # The points along each side of a tile: small enough to occupy all cores, and never more than a task holds.
 MIN_BLOCK_POINTS, MAX_BLOCK_POINTS = 1024, 32_768
 
 _DISTANCES_AT_ONCE = 1 << 17
+_MAX_TASKS = 100_000
+_GROUP = ("column_name", "value")
 
 
-def _distance_sums(points: np.ndarray, others: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """For each point and each column of ``weights``, the weighted sum of its distances to ``others``."""
+def _distances(points: np.ndarray, others: np.ndarray) -> Iterator[np.ndarray]:
+    """The distances from the points to ``others``, a few rows of the matrix at a time."""
     step = max(1, _DISTANCES_AT_ONCE // len(others))
-    parts = (points[start : start + step] for start in range(0, len(points), step))
-    return np.vstack([np.sqrt(squared_distances(part, others)) @ weights for part in parts])
+    return (np.sqrt(squared_distances(points[start : start + step], others)) for start in range(0, len(points), step))
 
 
-@dataclass(frozen=True)
-class _Groups:
-    """Groups of points, each known by its exact moments and by a weighted sample of anchors.
+def _point_blocks(points: DataFrame, most: int) -> int:
+    """Into how many blocks to deal the points: up to ``most`` to occupy the cores, more if they would be too large."""
+    count = points.count()
+    return max(math.ceil(count / MAX_BLOCK_POINTS), min(count // MIN_BLOCK_POINTS + 1, most))
 
-    Attributes:
-        names: Each group's grouping and label.
-        sizes: Its number of points.
-        means: Its mean point.
-        spreads: Its mean squared distance to that mean.
-        anchors: The sampled points of all groups.
-        shares: The share of each group (column) that each anchor (row) stands for.
-    """
 
-    names: list[tuple[str, str]]
-    sizes: np.ndarray
-    means: np.ndarray
-    spreads: np.ndarray
-    anchors: np.ndarray
-    shares: np.ndarray
-
-    def mean_distances(self, points: np.ndarray) -> np.ndarray:
-        """Each point's estimated mean distance to each group.
-
-        The mean squared distance is known exactly from the moments. Scaling by how far the anchors
-        miss that cancels most of their sampling error.
-        """
-        anchor_means = self.shares.T @ self.anchors
-        anchor_spreads = (self.shares * squared_distances(self.anchors, anchor_means)).sum(axis=0)
-        exact = squared_distances(points, self.means) + self.spreads
-        sampled = squared_distances(points, anchor_means) + anchor_spreads
-        is_estimate = (self.sizes >= ANCHORS_PER_GROUP) & (sampled > 0)
-        correction = np.sqrt(np.divide(exact, sampled, out=np.ones_like(exact), where=is_estimate))
-        return _distance_sums(points, self.anchors, self.shares) * correction
-
-    def silhouette_sums(self, batch: pa.RecordBatch) -> Iterator[dict]:
-        """Per group, the number of the batch's points in it and the sum of their silhouettes."""
-        distances = self.mean_distances(as_matrix(batch))
-        for own, (grouping, label) in enumerate(self.names):
-            inside = distances[pc.equal(batch[grouping], label).to_numpy(zero_copy_only=False)]
-            rivals = [other for other, name in enumerate(self.names) if name[0] == grouping and other != own]
-            size, score = self.sizes[own], 0.0 if rivals else None
-            if rivals and size > 1:
-                a, b = inside[:, own] * size / (size - 1), inside[:, rivals].min(axis=1)
-                score = float(np.divide(b - a, np.maximum(a, b), out=np.zeros_like(a), where=a != b).sum())
-            yield {"grouping": grouping, "label": label, "members": len(inside), "score": score}
-
-
-def _anchors(members: DataFrame, sizes: dict[tuple[str, str], int]) -> tuple[np.ndarray, np.ndarray]:
-    """The ``anchors`` and ``shares`` of groups whose sizes are known."""
-    floors = [(*name, priority_floor(size, ANCHORS_PER_GROUP)) for name, size in sizes.items()]
-    by_group = small_table(members.sparkSession, floors, "column_name string, value string, floor double")
-    contenders = members.join(by_group, ["column_name", "value"]).where("priority >= floor")
-    rank = F.row_number().over(Window.partitionBy("column_name", "value").orderBy(F.desc("priority")))
-    top = contenders.withColumn("rank", rank).where(F.col("rank") <= ANCHORS_PER_GROUP).toArrow()
-
-    drawn = [top.filter((pc.field("column_name") == name) & (pc.field("value") == label)) for name, label in sizes]
-    samples, weights = zip(*[weighted_sample(rows, ANCHORS_PER_GROUP) for rows in drawn], strict=True)
-    # All groupings rank by the same priorities, so their anchors overlap and are measured once.
-    anchors, places = np.unique(np.vstack(samples), axis=0, return_inverse=True)
-    owners = np.repeat(np.arange(len(sizes)), [len(sample) for sample in samples])
-    shares = np.zeros((len(anchors), len(sizes)))
-    np.add.at(shares, (places, owners), np.concatenate([weight / weight.sum() for weight in weights]))
-    return anchors, shares
-
-
-def _measure_groups(members: DataFrame, width: int) -> _Groups | None:
-    """Describe the groups of a table with one row per point and grouping; None if it has no rows."""
+def _in_tiles(
+    down: tuple[DataFrame, Sequence[str], int],
+    across: tuple[DataFrame, Sequence[str], int],
+    per_tile: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType,
+) -> DataFrame:
+    """Deal two tables into blocks, each by its keys and number, and apply ``per_tile`` to every pair of blocks."""
+    names, tasks = ("tile_row", "tile_column"), min(down[2] * across[2], _MAX_TASKS)
+
+    def dealt(table: DataFrame, keys: Sequence[str], blocks: int, others: int, order: int):
+        own = F.pmod(F.xxhash64(*keys), F.lit(blocks)).cast("int")
+        row, column = (own, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))[::order]
+        placed = table.select("*", row.alias(names[0]), column.alias(names[1]))
+        return placed.toDF(*placed.columns).repartition(tasks, *names).groupBy(*names)
+
+    empty = to_arrow_schema(schema).empty_table()
+
+    def if_filled(left: pa.Table, right: pa.Table) -> pa.Table:
+        return per_tile(left, right) if len(left) and len(right) else empty
+
+    return dealt(*down, across[2], 1).cogroup(dealt(*across, down[2], -1)).applyInArrow(if_filled, schema)
+
+
+def _silhouette(a: str, b: str) -> Column:
+    return F.expr(f"if({b} IS NULL, NULL, coalesce(try_divide({b} - {a}, greatest({a}, {b})), 0D))")
+
+
+def _anchors(members: DataFrame, width: int) -> tuple[DataFrame, int]:
+    """Each group's anchors, with its exact ``size``, ``mean`` and mean squared ``norm``; and the number of groups."""
     mean = ", ".join(f"avg(point[{axis}])" for axis in range(width))
-    moments = members.groupBy("column_name", "value").agg(
-        F.count("*").alias("size"), F.expr(f"array({mean}) AS mean"), F.expr(f"avg({SQUARED_NORM}) AS norm")
+    moments = Lookup.of(
+        members.groupBy(*_GROUP).agg(
+            F.count("*").alias("size"), F.expr(f"array({mean}) AS mean"), F.expr(f"avg({SQUARED_NORM}) AS norm")
+        )
     )
-    found = sorted(collect_bounded(moments, MAX_GROUPS, "groups"))
-    if not found:
-        return None
-    sizes = {(group.column_name, group.value): group.size for group in found}
-    means = np.array([group.mean for group in found])
-    spreads = np.maximum([group.norm for group in found] - (means**2).sum(axis=1), 0)
-    return _Groups(list(sizes), np.array(list(sizes.values())), means, spreads, *_anchors(members, sizes))
+    floor = priority_floor(F.col("size"), ANCHORS_PER_GROUP)
+    contenders = moments.attach(members, _GROUP, "inner").where(F.col("priority") >= floor)
+    rank = F.row_number().over(Window.partitionBy(*_GROUP).orderBy(F.desc("priority")))
+    return contenders.withColumn("rank", rank).where(F.col("rank") <= ANCHORS_PER_GROUP), moments.table.count()
+
+
+def _mean_distances(points: np.ndarray, anchors: pa.Table) -> np.ndarray:
+    """Each point's estimated mean distance to the group of these anchors.
+
+    The mean squared distance is known exactly from the group's moments. Scaling by how far the anchors miss
+    that cancels most of their sampling error.
+    """
+    sample, weights = weighted_sample(anchors, ANCHORS_PER_GROUP)
+    shares = weights / weights.sum()
+    estimate = np.concatenate([distances @ shares for distances in _distances(points, sample)])
+    if len(anchors) < ANCHORS_PER_GROUP:
+        return estimate
+    means = np.stack([anchors["mean"][0].as_py(), shares @ sample])
+    norms = np.array([anchors["norm"][0].as_py(), shares @ (sample**2).sum(axis=1)])
+    exact, sampled = (squared_distances(points, means) + np.maximum(norms - (means**2).sum(axis=1), 0)).T
+    return estimate * np.sqrt(np.divide(exact, sampled, out=np.ones_like(exact), where=sampled > 0))
 
 
 def mean_silhouettes(
@@ -130,34 +115,41 @@ def mean_silhouettes(
 ) -> DataFrame:
     """The ``members`` and estimated mean ``silhouette`` of each ``label`` of each ``grouping`` column.
 
-    Every point is scored, but against a fixed number of anchors per group, so the work is linear in
-    the points. Groups smaller than ``ANCHORS_PER_GROUP`` are measured exactly, and so is everything
-    if there are over ``MAX_GROUPS`` groups. Labels must not be null; a grouping with a single label has
-    a null silhouette.
+    Every point is scored, but against a fixed number of anchors per group, so the work is linear in the points.
+    Groups smaller than ``ANCHORS_PER_GROUP`` are measured exactly. The anchors stay a table, and a task meets one
+    block of points with one block of groups, so there may be any number of groups. Labels must not be null; a
+    grouping with a single label has a null silhouette.
     """
     points = points.select(*keys, "point", *[F.col(name).cast("string") for name in groupings])
     members = cells(with_priority(points, keys, seed), groupings, keep=["point", "importance", "priority"])
-    try:
-        groups = _measure_groups(members, width)
-    except TooManyRows:
-        return reduce(lambda left, right: left.union(right), [_exact_means(points, keys, name) for name in groupings])
-    schema = pa.schema({"grouping": pa.string(), "label": pa.string(), "members": pa.int64(), "score": pa.float64()})
-
-    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_pylist(list(groups.silhouette_sums(batch)), schema)
-
-    sums = points.drop(*keys).mapInArrow(per_task, "grouping string, label string, members bigint, score double")
-    return sums.groupBy("grouping", "label").agg(
-        F.sum("members").alias("members"), (F.sum("score") / F.sum("members")).alias("silhouette")
+    anchors, groups = _anchors(members, width)
+
+    def per_tile(scored: pa.Table, held: pa.Table) -> pa.Table:
+        matrix, parts = as_matrix(scored), []
+        for grouping in groupings:
+            own, rival = np.full(len(scored), np.nan), np.full(len(scored), np.nan)
+            of_grouping = held.filter(pc.field("column_name") == grouping)
+            for label in pc.unique(of_grouping["value"]):
+                group = of_grouping.filter(pc.equal(of_grouping["value"], label))
+                distances, size = _mean_distances(matrix, group), group["size"][0].as_py()
+                inside = pc.equal(scored[grouping], label).to_numpy()
+                own[inside] = distances[inside] * size / (size - 1) if size > 1 else np.nan
+                rival[~inside] = np.fmin(rival, distances)[~inside]
+            found = {"grouping": pa.repeat(grouping, len(scored)), "label": scored[grouping]}
+            found |= {"a": pa.array(own, from_pandas=True), "b": pa.array(rival, from_pandas=True)}
+            parts.append(pa.table({name: scored[name] for name in keys} | found))
+        return pa.concat_tables(parts)
+
+    sides = StructType.fromDDL("grouping string, label string, a double, b double")
+    down = points, keys, _point_blocks(points, points.sparkSession.sparkContext.defaultParallelism)
+    across = anchors, _GROUP, groups // GROUPS_PER_TILE + 1
+    partial = _in_tiles(down, across, per_tile, StructType([*points.select(*keys).schema, *sides]))
+    each = partial.groupBy(*keys, "grouping", "label").agg(F.min("a").alias("a"), F.min("b").alias("b"))
+    return each.groupBy("grouping", "label").agg(
+        F.count("*").alias("members"), F.avg(_silhouette("a", "b")).alias("silhouette")
     )
 
 
-def _exact_means(points: DataFrame, keys: Sequence[str], grouping: str) -> DataFrame:
-    groups = exact_silhouettes(points, keys, grouping).groupBy(F.lit(grouping), grouping)
-    return groups.agg(F.count("*"), F.avg("silhouette")).toDF("grouping", "label", "members", "silhouette")
-
-
 def exact_silhouettes(points: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
     """Each point's exact ``silhouette`` and its ``nearest_group``; both are null if there is one group.
 
@@ -166,34 +158,27 @@ def exact_silhouettes(points: DataFrame, keys: Sequence[str], label: str) -> Dat
     group sizes. A task reduces its tile to one sum per point and group, and no pair becomes a row.
     """
     rows = points.select(*keys, label, "point")
-    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-    blocks = max(math.ceil(count / MAX_BLOCK_POINTS), min(count // MIN_BLOCK_POINTS + 1, math.isqrt(16 * cores)))
-    own_block = F.pmod(F.xxhash64(*keys), F.lit(blocks)).cast("int")
-    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    down = rows.select("*", own_block.alias("tile_row"), every_block.alias("tile_column"))
-    across = rows.select(label, "point", every_block.alias("tile_row"), own_block.alias("tile_column"))
-    across = across.toDF("other_group", "point", "tile_row", "tile_column")
+    blocks = _point_blocks(rows, math.isqrt(4 * rows.sparkSession.sparkContext.defaultParallelism))
 
     def per_tile(scored: pa.Table, others: pa.Table) -> pa.Table:
-        groups = pc.dictionary_encode(others["other_group"].combine_chunks())
-        membership = np.eye(len(groups.dictionary))[groups.indices.to_numpy()]
-        point, group = np.divmod(np.arange(len(scored) * len(groups.dictionary)), max(1, len(groups.dictionary)))
-        sums = _distance_sums(as_matrix(scored), as_matrix(others), membership) if len(point) else np.empty(0)
+        others = others.sort_by(label)
+        groups, sizes = pc.value_counts(others[label]).flatten()
+        starts = np.cumsum(sizes) - sizes.to_numpy()
+        sums = [np.add.reduceat(part, starts, axis=1) for part in _distances(as_matrix(scored), as_matrix(others))]
+        point, group = np.divmod(np.arange(len(scored) * len(groups)), len(groups))
         return pa.table(
             {
                 **{name: scored[name].take(point) for name in (*keys, label)},
-                "other_group": groups.dictionary.take(group),
-                "distance_sum": sums.ravel(),
-                "members": membership.sum(axis=0).astype(np.int64)[group],
+                "other_group": groups.take(group),
+                "distance_sum": np.concatenate(sums).ravel(),
+                "members": sizes.take(group),
             }
         )
 
     schema = rows.drop("point").schema.add("other_group", StringType())
     schema = schema.add("distance_sum", DoubleType()).add("members", LongType())
-    tile, tasks = ("tile_row", "tile_column"), min(blocks**2, 4 * cores)
-    tiles = down.repartition(tasks, *tile).groupBy(*tile).cogroup(across.repartition(tasks, *tile).groupBy(*tile))
     per_group = (
-        tiles.applyInArrow(per_tile, schema)
+        _in_tiles((rows, keys, blocks), (rows, keys, blocks), per_tile, schema)
         .groupBy(*keys, label, "other_group")
         .agg(F.sum("distance_sum").alias("distance_sum"), F.sum("members").alias("members"))
     )
@@ -204,9 +189,5 @@ def exact_silhouettes(points: DataFrame, keys: Sequence[str], label: str) -> Dat
         F.max(F.when(is_own, F.expr("try_divide(distance_sum, members - 1)"))).alias("a"),
         F.min(F.when(~is_own, rival)).alias("rival"),
     )
-    return sides.selectExpr(
-        *keys,
-        label,
-        "rival.other_group AS nearest_group",
-        "if(rival IS NULL, NULL, coalesce(try_divide(rival.b - a, greatest(a, rival.b)), 0D)) AS silhouette",
-    )
+    nearest = F.col("rival.other_group").alias("nearest_group")
+    return sides.select(*keys, label, nearest, _silhouette("a", "rival.b").alias("silhouette"))

@@ -20,7 +20,7 @@ from forecourt.operators.segments import (
     value_label,
 )
 from forecourt.operators.silhouette import exact_silhouettes, mean_silhouettes
-from forecourt.runtime import checkpoint, in_parallel, new_folder, small_table, stage
+from forecourt.runtime import checkpoint, in_parallel, new_folder, small_table, stage, staging_scope
 from forecourt.sources.outputs import OutputFolder
 from forecourt.sources.tables import read_table
 
@@ -35,13 +35,15 @@ def run_segmentation(sales: DataFrame, output_dir: str, k: int | None = SEGMENTS
     ``pca_axes``, ``segment_profile``, ``segment_fuel_share``, ``revenue_by_fuel`` and ``revenue_by_month``.
     """
     out = OutputFolder(sales.sparkSession, output_dir)
-    return in_parallel(
-        out.spark, lambda: _write_segments(sales, out, k, seed), lambda: _write_purchase_patterns(sales, out)
-    )[0]
+    with staging_scope(out.spark):
+        totals = stage(channels.facet_and_month_totals(sales))
+        facets = totals.where(channels.IN_A_CHANNEL)
+        return in_parallel(
+            out.spark, lambda: _write_segments(facets, out, k, seed), lambda: _write_purchase_patterns(totals, out)
+        )[0]
 
 
-def _write_segments(sales: DataFrame, out: OutputFolder, k: int | None, seed: int) -> DataFrame:
-    facets = stage(channels.facet_totals(sales))
+def _write_segments(facets: DataFrame, out: OutputFolder, k: int | None, seed: int) -> DataFrame:
     space = ChannelSpace.of(out.table("channel_features", channels.features_from_facets(facets)))
     clusterings, axes = in_parallel(
         out.spark,
@@ -64,8 +66,7 @@ def _write_segments(sales: DataFrame, out: OutputFolder, k: int | None, seed: in
     return segmented
 
 
-def _write_purchase_patterns(sales: DataFrame, out: OutputFolder) -> None:
-    cube = checkpoint(kpis.dashboard_cube(sales))
+def _write_purchase_patterns(cube: DataFrame, out: OutputFolder) -> None:
     out.report("revenue_by_fuel", kpis.roll_up(cube, "fuel_type"), F.desc("revenue"), "fuel_type")
     out.report("revenue_by_month", by_month_end(fill_calendar(kpis.roll_up(cube, "month"))), "month_end")
 

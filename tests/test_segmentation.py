@@ -1,5 +1,8 @@
 """Clustering, principal axes and silhouettes against brute force in NumPy."""
 
+import re
+from unittest import mock
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -11,7 +14,7 @@ from forecourt.plans import segmentation
 from forecourt.plans.segmentation_sql import CHANNEL_FEATURES
 from forecourt.runtime import checkpoint, small_table
 from forecourt.sources.tables import read_table
-from tests.support import assert_same_rows, connect, read_report, sales_table
+from tests.support import assert_same_rows, connect, physical_plan, read_report, sales_table
 
 KEYS, FEATURES = list(CHANNEL), list(BEHAVIOUR)
 
@@ -205,12 +208,16 @@ def test_exact_silhouettes_add_up_over_many_tiles(spark, monkeypatch):
     assert found.silhouette.to_numpy() == pytest.approx(silhouettes(points, labels)[0], abs=1e-9)
 
 
-def test_too_many_groups_for_anchors_are_measured_exactly(spark, monkeypatch):
-    random = np.random.default_rng(1)
-    table = point_table(spark, random.normal(size=(30, 3)), random.choice(list("abc"), 30))
-    by_anchors = silhouette.mean_silhouettes(table, ["id"], ["label"], 3, seed=1)
-    monkeypatch.setattr(silhouette, "MAX_GROUPS", 2)
-    assert_same_rows(silhouette.mean_silhouettes(table, ["id"], ["label"], 3, seed=1), by_anchors)
+def test_the_estimate_has_one_plan_for_three_groups_and_for_two_hundred(spark):
+    points, plans = np.random.default_rng(1).normal(size=(1500, 3)), []
+    for groups in (3, 200):
+        labels = np.argsort(np.argsort(points[:, 0])) * groups // len(points)
+        estimate = silhouette.mean_silhouettes(point_table(spark, points, labels), ["id"], ["label"], 3, seed=1)
+        plans.append(re.findall(r"^\(\d+\) (\w+)", physical_plan(estimate), re.MULTILINE))
+        exact, _ = silhouettes(points, labels)
+        expected = [("label", str(n), int((labels == n).sum()), float(exact[labels == n].mean())) for n in range(groups)]
+        assert_same_rows(estimate, expected)
+    assert plans[0] == plans[1]
 
 
 @pytest.mark.parametrize(
@@ -244,14 +251,17 @@ def test_estimated_silhouettes_of_large_groups(spark, crowd):
     assert_same_rows(estimate, expected, tolerance=0.01)
 
 
-def test_a_small_seeding_sample_still_finds_the_giants_and_settles_on_all_points(spark, crowd, monkeypatch):
-    monkeypatch.setattr(kmeans, "SEEDING_SAMPLE", 100)
-    points, kind = crowd
+def test_seeding_finds_three_giants_among_many_points_and_every_start_settles_on_all_of_them(spark, crowd):
+    small, kind = crowd
+    many = np.concatenate([np.tile(np.flatnonzero(kind < 2), 5), np.flatnonzero(kind == 2)])
+    points, kind = small[many] + np.random.default_rng(4).normal(0, 0.05, (len(many), 4)), kind[many]
     labels, _ = lloyd(points, means_of(points, kind))
     table = point_table(spark, points, kind)
-    found = kmeans.fit(table, ["id"], [3], seed=1)[3]
-    assert sorted(found.sizes) == sorted(np.bincount(labels))
-    assert found.inertia == pytest.approx(inertia_of(points, labels))
+    with mock.patch.object(kmeans, "settle", wraps=kmeans.settle) as settle:
+        found = kmeans.fit(table, ["id"], [3], seed=1)[3]
+    assert len(settle.call_args.args[1]) == kmeans.STARTS
+    assert (found.sizes.min(), found.sizes.sum()) == (3, 30_003)
+    assert found.inertia == pytest.approx(inertia_of(points, labels), rel=1e-5)
     assert kmeans.fit(table.repartition(3), ["id"], [2, 3], seed=1)[3].inertia == pytest.approx(found.inertia)
 
 
