@@ -17,11 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.hashing import uniform
 from forecourt.operators.encoding import ModelInputs, levels
 from forecourt.operators.missing import MISSING_TEXT
+from forecourt.operators.quantiles import fine_histograms
 from forecourt.operators.trees import (
-    CELL_SCHEMA,
+    TALLY_SCHEMA,
     Block,
     Rows,
     Split,
@@ -35,13 +35,9 @@ from forecourt.operators.trees import (
 from forecourt.runtime import checkpoint, small_table
 from forecourt.sources.outputs import OutputFolder
 
-# Rows that are stored and tallied together. More rows share one set of cells, at the price of memory.
-BLOCK_ROWS = 200_000
-
+# A task's rows are stored and tallied as one block. More rows share one set of cells, at the price of memory.
 MIN_TASK_ROWS, MAX_TASK_ROWS = 100_000, 1_000_000
 
-_EDGE_SAMPLE = 20_000
-
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -53,33 +49,17 @@ class ForestSettings:
     seed: int = 42
 
 
-def _bin_edges(rows: DataFrame, count: int, inputs: ModelInputs, bins: int) -> list[list[float]]:
-    """Per number, the thresholds that trees may use, each half-way between two sampled values.
+def _bin_edges(lows: np.ndarray, highs: np.ndarray, counts: np.ndarray, bins: int) -> list[float]:
+    """The thresholds that trees may use for a number, each half-way between two buckets of its fine histogram.
 
     They are spaced half by rank and half by value, so that both crowded ranges and long tails get their share.
     """
-    sampled = rows.where(uniform("_hash", seed="edges") < _EDGE_SAMPLE / count).select("_hash", *inputs.numbers)
-    edges = []
-    for values in sampled.distinct().drop("_hash").toArrow().columns:
-        distinct, counts = np.unique(values.to_numpy(), return_counts=True)
-        midpoints = (distinct[:-1] + distinct[1:]) / 2
-        if len(distinct) > bins:
-            progress = (np.cumsum(counts[:-1]) / len(values) + (midpoints - distinct[0]) / np.ptp(distinct)) / 2
-            places = np.searchsorted(progress, np.arange(1, bins) / bins)
-            midpoints = midpoints[np.unique(np.minimum(places, len(midpoints) - 1))]
-        edges.append(midpoints.tolist())
-    return edges
-
-
-def _merged(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    held = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= size:
-            yield pa.concat_batches(held)
-            held = []
-    if held:
-        yield pa.concat_batches(held)
+    midpoints = (highs[:-1] + lows[1:]) / 2
+    if len(counts) > bins:
+        progress = (np.cumsum(counts[:-1]) / counts.sum() + (midpoints - lows[0]) / (highs[-1] - lows[0])) / 2
+        places = np.searchsorted(progress, np.arange(1, bins) / bins)
+        midpoints = midpoints[np.unique(np.minimum(places, len(midpoints) - 1))]
+    return midpoints.tolist()
 
 
 def _blocks(rows: DataFrame, count: int, inputs: ModelInputs, edges: list[list[float]]) -> DataFrame:
@@ -90,7 +70,8 @@ def _blocks(rows: DataFrame, count: int, inputs: ModelInputs, edges: list[list[f
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _merged(batches, BLOCK_ROWS):
+        if held := list(batches):
+            batch = pa.concat_batches(held)
             *features, target, hashes = batch.columns
             block = pa.record_batch([*encode(features, edges), target, hashes], batch.schema.names)
             packed = pa.BufferOutputStream()
@@ -141,9 +122,12 @@ def _best_splits(blocks: DataFrame, trees: list[Tree], depth: int) -> DataFrame:
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, shard in _unpacked(batches, trees):
-            yield from tally(block, shard, depth)
+            yield tally(block, shard, depth)
 
-    cells = blocks.mapInArrow(per_task, CELL_SCHEMA).groupBy("tree", "node", "feature", "level", "bin")
+    # The only shuffle of a level: everything after it works within one tree and node.
+    tallies = blocks.mapInArrow(per_task, TALLY_SCHEMA).repartition("tree", "node")
+    cells = tallies.select("tree", "node", F.inline(F.arrays_zip("feature", "level", "bin", "weight", "total")))
+    cells = cells.groupBy("tree", "node", "feature", "level", "bin")
     # A text value is a partition of one row, so the same running sum gives the passing side of both kinds.
     passing = Window.partitionBy("tree", "node", "feature", "level").orderBy(F.desc("bin"))
     tests = cells.agg(*[F.sum(F.sum(name)).over(passing).alias(name) for name in ("weight", "total")])
@@ -179,10 +163,10 @@ class ForestModel:
             F.col(inputs.target).cast("double"),
             F.xxhash64(F.lit(settings.seed), inputs.key, *inputs.columns, inputs.target).alias("_hash"),
         )
-        count = rows.count()
+        count, histograms = fine_histograms(rows, inputs.numbers)
         if not count:
             raise ValueError("There are no rows to train on")
-        edges = _bin_edges(rows, count, inputs, settings.bins)
+        edges = [_bin_edges(*histogram, settings.bins) for histogram in histograms]
         blocks = _blocks(rows, count, inputs, edges)
         trees = _planted(blocks, settings)
         for depth in range(settings.max_depth):

@@ -4,6 +4,8 @@ A coefficient per dealer would put a vector as long as the dealer list into ever
 4096 features MLlib no longer solves exactly. So the dealers are absorbed instead (the
 Frisch-Waugh-Lovell theorem): the other coefficients come from variation within dealers, a system of a
 few dozen equations, and each dealer's effect is then its mean residual, kept as a table.
+
+The equations are built from grouped counts and sums. No sale ever becomes a row of indicators.
 """
 
 import json
@@ -11,22 +13,26 @@ from dataclasses import asdict, dataclass
 from typing import ClassVar, NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.encoding import ModelInputs, category_key, levels
 from forecourt.operators.joins import Lookup
-from forecourt.operators.points import cross_products, dot, sum_over
+from forecourt.operators.points import as_literal, sum_over_batches
+from forecourt.operators.reshape import cells
 from forecourt.operators.scaling import Scaler
-from forecourt.runtime import checkpoint, collect_bounded, in_parallel
+from forecourt.runtime import checkpoint, collect_bounded, in_parallel, small_table
 from forecourt.sources.outputs import OutputFolder
 
-# The most values that the categories other than the entity may have between them.
-MAX_LEVELS = 1000
-
 # Variation below this share of the largest is rounding noise.
 _NEGLIGIBLE = 1e-12
 
+# A category with one value for all rows. Its indicator is the constant 1, in slot 0.
+_CONSTANT = "_constant"
+_GROUPS_AT_ONCE = 1024
+
 Level = tuple[str, str | None]
 
 
@@ -38,24 +44,87 @@ class _EntityMoments(NamedTuple):
     scatter: np.ndarray
 
 
-def _design(train: DataFrame, inputs: ModelInputs, scaler: Scaler, indicators: list[Level]) -> DataFrame:
-    """The ``entity``, then as ``x0``, ``x1`` and so on: the scaled numbers, the indicators and the target."""
-    flags = [F.equal_null(name, F.lit(value)) for name, value in indicators]
-    values = [*map(scaler.z_score, inputs.numbers), *flags, F.col(inputs.target)]
-    numbered = [value.cast("double").alias(f"x{index}") for index, value in enumerate(values)]
-    return train.select(F.col(inputs.entity).alias("entity"), *numbered)
+@dataclass(frozen=True)
+class _Design:
+    """Training rows as vectors with these slots: the constant, the scaled numbers, the indicators and the target."""
+
+    train: DataFrame
+    inputs: ModelInputs
+    scaler: Scaler
+    indicators: list[Level]
+
+    @property
+    def width(self) -> int:
+        return len(self.inputs.numbers) + len(self.indicators) + 2
+
+    def _amounts(self) -> dict[int, Column]:
+        scaled = dict(enumerate(map(self.scaler.z_score, self.inputs.numbers), 1))
+        return scaled | {self.width - 1: F.col(self.inputs.target).cast("double")}
+
+    def group_means(self, group: Column) -> DataFrame:
+        """Each ``group`` with its ``size``, and the ``slots`` and ``values`` of its mean vector that are in use."""
+        amounts, categories = self._amounts(), [_CONSTANT, *self.inputs.categories]
+        names = [f"x{slot}" for slot in amounts]
+        rows = self.train.select(group, F.lit(None), *self.inputs.categories, *amounts.values())
+        totals = cells(rows.toDF("group", *categories, *names), categories, keep=["group", *names])
+        totals = totals.groupBy("group", "column_name", category_key("value").alias("_key"))
+        numbered = [(0, (_CONSTANT, None)), *enumerate(self.indicators, len(self.inputs.numbers) + 1)]
+        slots = _by_level(self.train.sparkSession, [(*level, slot) for slot, level in numbered], "slot int")
+        per_slot = totals.agg(F.count("*").alias("n"), *[F.sum(name).alias(name) for name in names])
+        groups = per_slot.join(slots, ["column_name", "_key"]).groupBy("group").agg(
+            *[F.expr(f"sum(if(slot = 0, {name}, 0)) AS {name}") for name in ("n", *names)],
+            F.collect_list(F.struct("slot", "n")).alias("counted"),
+        )
+        return groups.selectExpr(
+            "group",
+            "n AS size",
+            f"concat(counted.slot, array({', '.join(map(str, amounts))})) AS slots",
+            f"transform(concat(counted.n, array({', '.join(names)})), total -> total / n) AS values",
+        )
 
+    def mean_products(self, groups: DataFrame) -> np.ndarray:
+        """The summed outer products of some ``group_means``: weighted by size, and plain."""
+        width = self.width
 
-def _entity_moments(entities: DataFrame, width: int) -> _EntityMoments:
-    def measure(matrix: np.ndarray) -> np.ndarray:
-        sizes, means = matrix[:, :1], matrix[:, 1:]
-        return np.stack([(means * sizes).T @ means, means.T @ means])
+        def measure(batch: pa.RecordBatch) -> np.ndarray:
+            products = np.zeros((2, width, width))
+            for some in (batch.slice(start, _GROUPS_AT_ONCE) for start in range(0, len(batch), _GROUPS_AT_ONCE)):
+                used, place = np.unique(some["slots"].flatten(), return_inverse=True)
+                means = np.zeros((len(some), len(used)))
+                means[pc.list_parent_indices(some["slots"]), place] = some["values"].flatten()
+                products[:, *np.ix_(used, used)] += (means.T * some["size"].to_numpy()) @ means, means.T @ means
+            return products
 
-    # With a leading 1 in each mean, the products also hold the number of entities and the sum of their means.
-    points = entities.selectExpr("concat(array(double(size), 1D), mean) AS point")
-    weighted, plain = sum_over(points, measure, (2, width + 1, width + 1))
-    count, sums = plain[0, 0], plain[0, 1:]
-    return _EntityMoments(weighted[1:, 1:], sums / count, plain[1:, 1:] - np.outer(sums, sums) / count)
+        return sum_over_batches(groups.drop("group"), measure, (2, width, width))
+
+    def row_products(self) -> np.ndarray:
+        """The summed outer products of all rows, without the constant.
+
+        Rows of equal categories have equal indicators, so their mean gives every product but those of two amounts.
+        """
+        amounts = self._amounts()
+        sums = [F.sum(one * other) for one in amounts.values() for other in amounts.values()]
+        (products, _), of_amounts = in_parallel(
+            self.train.sparkSession,
+            lambda: self.mean_products(self.group_means(F.struct(F.lit(0), *self.inputs.categories))),
+            self.train.agg(*sums).first,
+        )
+        products[np.ix_(list(amounts), list(amounts))] = np.reshape(of_amounts, (len(amounts), -1))
+        return products[1:, 1:]
+
+    def entity_moments(self) -> tuple[DataFrame, _EntityMoments]:
+        """The stored ``group_means`` of the entities, and their moments."""
+        entities = checkpoint(self.group_means(category_key(self.inputs.entity)))
+        # Through the constant, the products also hold the number of entities and the sum of their means.
+        weighted, plain = self.mean_products(entities)
+        count, sums = plain[0, 0], plain[0, 1:]
+        return entities, _EntityMoments(weighted[1:, 1:], sums / count, plain[1:, 1:] - np.outer(sums, sums) / count)
+
+
+def _by_level(spark: SparkSession, rows: list[tuple], field: str) -> DataFrame:
+    """One ``field`` per ``column_name`` and category ``_key``, for broadcast: a fit bounds the number of levels."""
+    table = small_table(spark, rows, f"column_name string, value string, {field}")
+    return F.broadcast(table.withColumn("_key", category_key("value")).drop("value"))
 
 
 def _residual_weights(coefficients: np.ndarray) -> np.ndarray:
@@ -95,31 +164,29 @@ class LinearModel:
     effects: Lookup
 
     @classmethod
-    def fit(cls, train: DataFrame, inputs: ModelInputs) -> "LinearModel":
-        """Fit on a stored table of training rows. Only sums are shuffled, never the rows."""
+    def fit(cls, train: DataFrame, inputs: ModelInputs, max_levels: int = 10_000) -> "LinearModel":
+        """Fit on a stored table of training rows. Only sums are shuffled, never the rows.
+
+        The equations take memory by the square of the values that the categories have between them, the entity
+        aside: 0.8 GB at the default ``max_levels``. More are refused unless that is raised.
+        """
         spark = train.sparkSession
         scaler, found = in_parallel(
             spark,
             lambda: Scaler.fit(train, inputs.numbers),
-            lambda: collect_bounded(levels(train, inputs.categories), MAX_LEVELS, f"values of {inputs.categories}"),
+            lambda: collect_bounded(levels(train, inputs.categories), max_levels, f"values of {inputs.categories}"),
         )
         if not found:
             raise ValueError("There are no rows to train on")
         indicators = sorted(map(tuple, found), key=lambda level: (level[0], level[1] is None, level[1]))
-        design = _design(train, inputs, scaler, indicators)
-        names = design.columns[1:]
-
-        mean = F.expr(f"array({', '.join(f'sum({name}) / count(*)' for name in names)}) AS mean")
-        overall, entities = in_parallel(
-            spark,
-            lambda: cross_products(design.select(F.array(*names).alias("point")), len(names)),
-            lambda: checkpoint(design.groupBy("entity").agg(F.count("*").alias("size"), mean)),
-        )
-        moments = _entity_moments(entities, len(names))
+        design = _Design(train, inputs, scaler, indicators)
+        overall, (entities, moments) = in_parallel(spark, design.row_products, design.entity_moments)
         coefficients = _solve(overall, moments)
 
         residual = _residual_weights(coefficients)
-        effects = entities.select(category_key("entity").alias("_key"), dot(F.col("mean"), residual).alias("_effect"))
+        by_slot = as_literal(np.append(0.0, residual))
+        terms = F.zip_with("slots", "values", lambda slot, value: by_slot[slot] * value)
+        effects = entities.select("group", F.aggregate(terms, F.lit(0.0), lambda a, b: a + b)).toDF("_key", "_effect")
         intercept = float(moments.centre @ residual)
         return cls(inputs, scaler, indicators, coefficients.tolist(), intercept, Lookup.of_stored(effects))
 
@@ -130,22 +197,18 @@ class LinearModel:
         """
         numbers = self.inputs.numbers
         terms = [self.scaler.z_score(name) * weight for name, weight in zip(numbers, self.coefficients, strict=False)]
-        effects = [self._category_effect(name) for name in self.inputs.categories]
+        effects = [f"_effect_of_{name}" for name in self.inputs.categories]
+        weights = [(*level, weight) for level, weight in zip(self.indicators, self.coefficients[len(numbers) :], strict=True)]
+        for name, effect in zip(self.inputs.categories, effects, strict=True):
+            known = _by_level(rows.sparkSession, [row for row in weights if row[0] == name], f"{effect} double")
+            rows = rows.withColumn("_key", category_key(name)).join(known.drop("column_name"), "_key", "left")
         terms += [F.coalesce(effect, F.lit(0.0)) for effect in effects]
         columns = {
             "predicted": sum(terms, F.coalesce("_effect", F.lit(self.intercept))),
-            "all_seen": sum(effects, F.col("_effect")).isNotNull(),
+            "all_seen": sum(map(F.col, effects), F.col("_effect")).isNotNull(),
         }
         matched = self.effects.attach(rows.withColumn("_key", category_key(self.inputs.entity)), ["_key"])
-        return matched.withColumns(columns).drop("_key", "_effect")
-
-    def _category_effect(self, name: str) -> Column:
-        """The coefficient of the row's value in the column ``name``, null if training lacked that value."""
-        weights = zip(self.indicators, self.coefficients[len(self.inputs.numbers) :], strict=True)
-        by_value = {value: weight for (column, value), weight in weights if column == name}
-        of_null = F.lit(by_value.pop(None, None))
-        known = F.create_map(*[F.lit(part) for entry in by_value.items() for part in entry]).cast("map<string,double>")
-        return F.when(F.isnull(name), of_null).otherwise(F.try_element_at(known, name))
+        return matched.withColumns(columns).drop("_key", "_effect", *effects)
 
     def save(self, out: OutputFolder) -> None:
         """Write ``model.json`` and the table ``effects``."""

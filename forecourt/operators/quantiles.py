@@ -9,6 +9,8 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ BUCKETS = 4096
 # The first pass knows no bounds and uses a logarithmic scale, which puts all doubles in under 23,000 buckets.
 _BUCKETS_PER_LOG = 16
 
+_PROBE = "struct<span: int, bucket: double, value: double>"
+
 
 class _Span(NamedTuple):
     """The values of a column from ``low`` to ``high``, both included."""
@@ -41,7 +45,7 @@ def _histograms(table: DataFrame, spans: Sequence[_Span]) -> dict[_Span, list[tu
     for number, span in enumerate(spans):
         value = column(span.name).cast("double")
         probes.append(F.when(value.between(span.low, span.high), F.struct(F.lit(number), span.bucket(value), value)))
-    typed = [probe.cast("struct<span: int, bucket: double, value: double>") for probe in probes]
+    typed = [probe.cast(_PROBE) for probe in probes]
     inside = table.select(F.inline(F.array(*typed))).where("span IS NOT NULL")
     buckets = inside.groupBy("span", "bucket").agg(F.min("value"), F.max("value"), F.count("*"))
     histograms = {span: [] for span in spans}
@@ -81,3 +85,23 @@ def exact_quantiles(table: DataFrame, columns: Sequence[str], fractions: Sequenc
         return low if low == high else low * (1 - share) + high * share
 
     return {name: [interpolated(name, place) for place in places[name]] for name in places}
+
+
+def fine_histograms(table: DataFrame, columns: Sequence[str]) -> tuple[int, list[tuple[np.ndarray, ...]]]:
+    """The number of rows, and per column the least value, greatest value and count of each of its buckets, in order.
+
+    Values share a bucket only if they do on both the linear and the logarithmic scale, so neither one far outlier
+    nor a narrow range blurs the rest. All values are counted, in at most some 27,000 buckets per column.
+    """
+    count, *ends = table.agg(F.count("*"), *[F.array(F.min(column(name)), F.max(column(name))) for name in columns]).first()
+    if not count or not columns:
+        return count, []
+    probes = []
+    for number, (name, (low, high)) in enumerate(zip(columns, ends, strict=True)):
+        value = column(name).cast("double")
+        linear = _Span(name, low, high).bucket(value) if low < high else 0
+        probes.append(F.struct(F.lit(number), _Span(name).bucket(value) + linear, value).cast(_PROBE))
+    buckets = table.select(F.inline(F.array(*probes))).groupBy("span", "bucket")
+    found = buckets.agg(F.min("value"), F.max("value"), F.count("*")).toArrow().sort_by("bucket")
+    each = [found.filter(pc.field("span") == number).columns[2:] for number in range(len(columns))]
+    return count, [tuple(values.to_numpy() for values in histogram) for histogram in each]

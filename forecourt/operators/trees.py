@@ -13,7 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CELL_SCHEMA = "tree int, node int, feature int, bin int, level string, weight double, total double"
+TALLY_SCHEMA = """tree int, node int,
+    feature array<int>, bin array<int>, level array<string>, weight array<double>, total array<double>"""
 
 _DRAW_BITS = 16
 
@@ -175,32 +176,30 @@ def _contenders(weight: np.ndarray, total: np.ndarray, node_weight: np.ndarray,
     return kept
 
 
-def tally(block: Block, trees: Mapping[int, Tree], depth: int) -> Iterator[pa.RecordBatch]:
-    """The sample weight and target sum per tree, node at ``depth``, input and bin or level, in ``CELL_SCHEMA``.
+def tally(block: Block, trees: Mapping[int, Tree], depth: int) -> pa.RecordBatch:
+    """One row per tree and node at ``depth``, listing the sample weight and target sum by input and bin or level.
 
     The last input is the entity, by which the rows must be sorted.
     """
     rows, nodes = block.rows, 2**depth
-    found = [[] for _ in rows.codes]
+    found = []
     for tree, feature, sums in _histograms(block, trees, nodes):
         kept = sums[0] > 0
-        if feature == len(found) - 1:
+        if feature == len(rows.codes) - 1:
             kept &= _contenders(*sums, *tree.sums_by_node(2 * nodes)[:, nodes:])
         cells = np.flatnonzero(kept)
-        found[feature].append((cells, *sums.reshape(2, -1).take(cells, axis=1)))
-
-    for feature, by_tree in enumerate(found):
-        cells, weight, total = map(np.concatenate, zip(*by_tree, strict=True))
-        code, node = np.divmod(cells.astype(np.int32), nodes)
-        is_text = feature in rows.levels
-        yield pa.record_batch(
-            {
-                "tree": np.repeat(np.array(list(trees), np.int32), [len(own[0]) for own in by_tree]),
-                "node": node + nodes,
-                "feature": np.full_like(code, feature),
-                "bin": np.zeros_like(code) if is_text else code,
-                "level": rows.levels[feature].take(code) if is_text else pa.nulls(len(code), pa.string()),
-                "weight": weight,
-                "total": total,
-            }
-        )
+        found.append((np.full(len(cells), feature, np.int32), cells, *sums.reshape(2, -1).take(cells, axis=1)))
+
+    feature, cells, weight, total = map(np.concatenate, zip(*found, strict=True))
+    tree = np.repeat(np.arange(len(found)) // len(rows.codes), [len(own[0]) for own in found])
+    code, node = np.divmod(cells, nodes)
+    order = np.argsort(tree * nodes + node, kind="stable")
+    held, starts = np.unique((tree * nodes + node)[order], return_index=True)
+    names = [rows.levels.get(own, pa.nulls(width, pa.string())) for own, width in enumerate(rows.widths)]
+    level = pa.concat_arrays(names).take(np.cumsum([0, *map(len, names)])[feature] + code)
+    bins = np.where(np.isin(feature, list(rows.levels)), 0, code).astype(np.int32)
+    listed = {"feature": feature, "bin": bins, "level": level, "weight": weight, "total": total}
+    offsets = pa.array(np.append(starts, len(order)), pa.int32())
+    keys = {"tree": np.array(list(trees), np.int32)[held // nodes], "node": (held % nodes + nodes).astype(np.int32)}
+    lists = {name: pa.ListArray.from_arrays(offsets, values.take(order)) for name, values in listed.items()}
+    return pa.record_batch(keys | lists)

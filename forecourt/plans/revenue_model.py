@@ -14,7 +14,7 @@ from forecourt.operators.forest import ForestModel, ForestSettings
 from forecourt.operators.history import modelling_rows, plausible_sales, precheck, with_split
 from forecourt.operators.linear import LinearModel
 from forecourt.operators.missing import null_counts
-from forecourt.runtime import checkpoint, in_parallel, new_folder, stage
+from forecourt.runtime import checkpoint, in_parallel, new_folder, stage, staging_scope
 from forecourt.sources import filesystem
 from forecourt.sources.outputs import OutputFolder
 from forecourt.sources.tables import read_table
@@ -111,7 +111,11 @@ def run_training(sales: DataFrame, output_dir: str, settings: ForestSettings | N
     ``feature_importance`` and ``residual_histogram``.
     """
     out = OutputFolder(sales.sparkSession, output_dir)
-    history = stage(with_split(count_copies(sales)))
+    with staging_scope(out.spark):
+        return _write_training(stage(with_split(count_copies(sales))), out, settings)
+
+
+def _write_training(history: DataFrame, out: OutputFolder, settings: ForestSettings | None) -> DataFrame:
     train, test = _sides(history)
     counted = history.drop("bucket", "split")
 

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,10 +10,10 @@ from forecourt.operators import forest, joins
 from forecourt.operators.evaluation import accuracy, density, histogram
 from forecourt.operators.forest import ForestModel, ForestSettings
 from forecourt.operators.linear import LinearModel
-from forecourt.operators.trees import Tree, bootstrap_weights
+from forecourt.operators.trees import Block, Rows, Split, Tree, bootstrap_weights, encode, tally
 from forecourt.plans import revenue_model
 from forecourt.plans.revenue_model import INPUTS, booked_split, load_model, run_scoring, run_training, save_model
-from forecourt.runtime import checkpoint, small_table
+from forecourt.runtime import checkpoint, in_parallel, small_table
 from forecourt.sources.tables import read_table
 from forecourt.streaming.sales import stream_score_quotes
 from tests.support import assert_same_rows, read_report, sales_table
@@ -84,6 +85,37 @@ def test_linear_model_recovers_the_effects_of_more_dealers_than_can_be_broadcast
     assert scored.selectExpr("max(abs(predicted - revenue))").first()[0] < 1e-3
 
 
+def test_linear_model_takes_two_thousand_brands(spark):
+    rows = spark.range(40_000).selectExpr(
+        "string(id) AS sale_id", "id % 7 AS units_sold", "id % 1013 AS unit_price", "id % 11 AS discount_pct",
+        "string(id % 2000) AS brand", "'CNG' AS fuel_type", "string(id % 3) AS region", "string(id % 17) AS dealer",
+        "40 * units_sold + 2 * unit_price + pmod(hash(brand), 900) + 30 * (id % 17) AS revenue",
+    )
+    scored = LinearModel.fit(rows, INPUTS).predict(rows)
+    assert scored.selectExpr("max(abs(predicted - revenue))").first()[0] < 1e-3
+
+
+def test_a_value_that_one_row_in_many_has_gets_its_own_thresholds(spark):
+    rows = spark.range(200_000).selectExpr(
+        "string(id) AS sale_id", "if(id = 77777, 5, id % 2 * 9) AS units_sold", "if(id = 3, 1e12, id % 3) AS unit_price",
+        "0 AS discount_pct", *[f"'x' AS {name}" for name in TEXTS], "id % 2 AS revenue",
+    )
+    model = ForestModel.fit(rows, INPUTS, ForestSettings(trees=1, max_depth=1))
+    assert model.edges == [[2.5, 7.0], [0.5, 1.5, 5e11 + 1], []]
+
+
+def test_a_task_emits_one_tally_per_tree_and_node():
+    numbers, names = pa.array(np.arange(1000.0)), pa.array(sorted("abcd" * 250))
+    hashes = np.random.default_rng(0).integers(2**63, size=1000)
+    block = Block(Rows(encode([numbers, names], [[250.5, 500.5, 750.5]])), np.arange(1000.0), hashes)
+    trees = {number: Tree(2 * number + 1, {1: (1000, 5e5)}) for number in (4, 9)}
+    for tree in trees.values():
+        tree.divide(1, Split(0, 2, 1.0), 500, 4e5)
+    found = tally(block, trees, depth=1).to_pylist()
+    assert [(row["tree"], row["node"]) for row in found] == [(4, 2), (4, 3), (9, 2), (9, 3)]
+    assert (found[1]["bin"], found[1]["level"]) == ([2, 3, 0, 0], [None, None, "c", "d"])
+
+
 @pytest.fixture(scope="module")
 def quirky_sales(spark):
     """Sales in which some dealers, the dominant one and the null one among them, sell at their own level."""
@@ -182,6 +214,11 @@ def test_the_job_picks_saves_and_reports_the_more_accurate_model(spark, sample_d
     assert {row.feature for row in top[:2]} == {"units_sold", "unit_price"}
     assert top[0].importance + top[1].importance > 0.8
 
+    booked = read_table(spark, sample_dir, "vehicle_sales").toPandas()
+    nulls = read_report(spark, tmp_path / "job", "nulls_by_column").select("column_name", "missing")
+    assert dict(nulls.collect()) == booked.isna().sum().to_dict()
+    assert_same_rows(read_report(spark, tmp_path / "job", "precheck"), revenue_model.history_precheck(spark, sample_dir))
+
     quotes = read_table(spark, sample_dir, "sale_quotes")
     scored = run_scoring(quotes, f"{tmp_path}/job/model", tmp_path / "scores").join(quotes, "quote_id")
     assert scored.where("scorable = (predicted_revenue IS NOT NULL)").count() == quotes.count()
@@ -189,6 +226,45 @@ def test_the_job_picks_saves_and_reports_the_more_accurate_model(spark, sample_d
     assert accuracy(scored.where("scorable").selectExpr(formula, "predicted_revenue AS predicted")).first().r2 > 0.85
 
 
+@pytest.fixture(scope="module")
+def forest_results(spark, sample_dir):
+    """The results of the queries that grow a whole forest, by name. They run side by side."""
+    names = "forest_revenue_scores", "forest_feature_importance", "residual_histogram", "score_quotes_saved_model"
+    runs = [lambda name=name: getattr(revenue_model, name)(spark, sample_dir).toPandas() for name in names]
+    return dict(zip(names, in_parallel(spark, *runs), strict=True))
+
+
+def test_the_forest_scores_every_held_out_sale_within_the_range_of_training(spark, sample_dir, forest_results):
+    train, test = (part.toPandas() for part in booked_split(spark, sample_dir))
+    scores = forest_results["forest_revenue_scores"].merge(test, on="sale_id", validate="one_to_one")
+    assert len(scores) == len(test) and (scores.actual == scores.revenue).all()
+    assert scores.predicted.between(train.revenue.min(), train.revenue.max()).all()
+    assert (scores.residual == scores.actual - scores.predicted).all()
+    assert (scores.residual**2).mean() <= 0.1 * scores.actual.var(ddof=0)
+
+
+def test_the_forest_ranks_units_and_price_first(forest_results):
+    top = forest_results["forest_feature_importance"].sort_values("position")
+    assert list(top.position) == list(range(1, 13)) and top.importance.is_monotonic_decreasing
+    assert set(top.feature[:2]) == {"units_sold", "unit_price"} and 0.95 < top.importance.sum() <= 1
+
+
+def test_the_histogram_counts_the_residuals_of_the_better_model(forest_results):
+    residuals, bins = forest_results["forest_revenue_scores"].residual, forest_results["residual_histogram"].sort_values("bin")
+    edges = max((np.histogram_bin_edges(residuals, rule) for rule in ("sturges", "fd")), key=len)
+    assert set(bins.model_name) == {"Random Forest"}
+    assert list(bins.lower_bound) == pytest.approx(edges[:-1])
+    assert list(bins.row_count) == np.histogram(residuals, edges)[0].tolist()
+
+
+def test_the_saved_model_scores_just_the_plausible_quotes(spark, sample_dir, forest_results):
+    quotes = read_table(spark, sample_dir, "sale_quotes").toPandas()
+    scored = quotes.merge(forest_results["score_quotes_saved_model"], how="outer", validate="one_to_one")
+    assert (scored.scorable == (scored.units_sold > 0) & (scored.unit_price > 0) & scored.discount_pct.notna()).all()
+    assert (scored.predicted_revenue.notna() == scored.scorable).all() and set(scored.model_name) == {"Random Forest"}
+    assert scored.predicted_revenue.corr(scored.eval("units_sold * unit_price * (1 - discount_pct / 100)")) > 0.92
+
+
 @pytest.mark.parametrize(
     "values",
     [np.random.default_rng(6).standard_t(2, 2000), np.arange(41) / 10, np.array([0.0] * 20 + [1.0, 9.0])],
