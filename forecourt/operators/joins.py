@@ -10,8 +10,11 @@ from forecourt.functions.names import quoted
 from forecourt.runtime import checkpoint
 
 BROADCAST_BYTES = 64 * 1024**2
+
+# A task's share of a heavy key is this many rows, or one in SALTED_KEYS of all rows if that is more. Fewer than
+# SALTED_KEYS keys can exceed such a share, so their list is small and yet complete.
 ROWS_PER_SALT = 1_000_000
-SALTED_KEYS = 10_000
+SALTED_KEYS = 100_000
 
 _CELL_BYTES = 16
 
@@ -51,15 +54,16 @@ class Lookup:
 
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """A shuffle join that spreads each of the heaviest keys over as many tasks as its rows need.
+    """A shuffle join that spreads every heavy key over as many tasks as its rows need.
 
     Only those keys' lookup rows are copied; all other keys join as usual. The salt comes from the
     number of the row's partition: that spreads identical rows too, and a retried task draws it again.
     """
     # Packed in a struct, a null key equals itself, so a mass of null keys is spread like any other.
     group = F.struct(*keys).alias("_group")
-    sizes = facts.groupBy(group).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
-    hot = F.broadcast(checkpoint(sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(SALTED_KEYS)))
+    share = max(ROWS_PER_SALT, facts.count() / SALTED_KEYS)
+    sizes = facts.groupBy(group).agg(F.ceil(F.count("*") / share).alias("_salts"))
+    hot = F.broadcast(checkpoint(sizes.where("_salts > 1")))
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(table: DataFrame, salt: Column) -> DataFrame:

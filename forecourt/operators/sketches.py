@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from forecourt.functions.hashing import row_hash
 from forecourt.functions.measures import total
 from forecourt.functions.names import column, quoted
 from forecourt.functions.text import fold
+from forecourt.operators.points import as_literal
 from forecourt.operators.reshape import by_column_name, per_column
 from forecourt.operators.validity import null_invalid_numbers
 
@@ -17,8 +19,9 @@ from forecourt.operators.validity import null_invalid_numbers
 PROFILE_BITS = 16
 REACH_BITS = 14
 
-# The estimated median's rank is off by at most 1 / MEDIAN_ACCURACY of the values.
-MEDIAN_ACCURACY = 2_000
+# A shard is summed up by this many evenly spaced quantiles. That moves the median's rank by at most half a step, and
+# their own inaccuracy by a quarter of one.
+MEDIAN_STEPS = 1_000
 
 WHOLE_ROW = "(row)"
 WHOLE_HISTORY = "all"
@@ -27,6 +30,10 @@ WHOLE_HISTORY = "all"
 _MERGE_SHARDS = 1024
 
 
+def _per_shard(table: DataFrame, measures: Mapping[str, Sequence[Column]]) -> DataFrame:
+    return per_column(table.withColumn("_shard", F.spark_partition_id() % _MERGE_SHARDS), measures, ["_shard"])
+
+
 def distinct_profile(table: DataFrame) -> DataFrame:
     """The ``filled`` cells and estimated distinct values of each column, and of whole rows as ``(row)``."""
 
@@ -38,22 +45,28 @@ def distinct_profile(table: DataFrame) -> DataFrame:
         name: measures(F.count(value), F.when(F.isnotnull(value), F.xxhash64(value))) for name, value in values.items()
     }
     profile[WHOLE_ROW] = measures(F.count("*"), row_hash(*values.values()))
-    shards = per_column(table.withColumn("_shard", F.spark_partition_id() % _MERGE_SHARDS), profile, ["_shard"])
+    shards = _per_shard(table, profile)
     estimate = F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch")), total("filled"))
     return by_column_name(shards, profile).agg(total("filled").alias("filled"), estimate.alias("distinct_estimate"))
 
 
 def median_estimates(table: DataFrame, columns: Sequence[str], rules: Mapping[str, str]) -> DataFrame:
     """Per column, its ``valid_values`` under the rules, the rows left ``to_fill`` and a ``median_estimate``."""
+    steps = as_literal((np.arange(MEDIAN_STEPS) + 0.5) / MEDIAN_STEPS)
     measures = {
         name: [
             F.count(column(name)).alias("valid_values"),
             F.count_if(F.isnull(column(name))).alias("to_fill"),
-            F.percentile_approx(column(name).cast("double"), 0.5, MEDIAN_ACCURACY).alias("median_estimate"),
+            F.percentile_approx(column(name).cast("double"), steps, 4 * MEDIAN_STEPS).alias("quantiles"),
         ]
         for name in columns
     }
-    return per_column(null_invalid_numbers(table, rules), measures)
+    shards = _per_shard(null_invalid_numbers(table, rules), measures)
+    quantiles = shards.select("*", F.posexplode_outer("quantiles").alias("step", "quantile"))
+    once = F.coalesce("step", F.lit(0)) == 0
+    counts = [total(F.when(once, F.col(name))).alias(name) for name in ("valid_values", "to_fill")]
+    median = F.percentile("quantile", 0.5, F.col("valid_values")).alias("median_estimate")
+    return by_column_name(quantiles, columns).agg(*counts, median)
 
 
 def frequent_values(table: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
@@ -62,17 +75,20 @@ def frequent_values(table: DataFrame, columns: Sequence[str], share: float = 0.0
     The sketch's counts are off by under a tenth of ``share``, so cutting half-way between the two
     limits keeps both promises.
     """
-    candidates = int(2 / share)
+    candidates, tracked = int(2 / share), int(40 / share)
     folded = table.select([fold(column(name)).alias(name) for name in columns])
     measures = {
         name: [
             F.count(column(name)).alias("filled"),
-            F.expr(f"approx_top_k({quoted(name)}, {candidates}, {20 * candidates}) AS top"),
+            F.expr(f"approx_top_k_accumulate({quoted(name)}, {tracked}) AS sketch"),
         ]
         for name in columns
     }
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {candidates}) AS top")
     return (
-        per_column(folded, measures)
+        _per_shard(folded, measures)
+        .groupBy("column_name")
+        .agg(F.sum("filled").alias("filled"), top)
         .select("column_name", "filled", F.inline("top").alias("category", "count_estimate"))
         .where(F.isnotnull("category") & (F.col("count_estimate") >= F.col("filled") * (0.75 * share)))
         .drop("filled")

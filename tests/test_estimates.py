@@ -9,6 +9,7 @@ from forecourt.plans import dashboard, profiling
 from forecourt.plans.cleaning import read_export
 from forecourt.sources.schemas import SALES_CATEGORIES
 from forecourt.sources.tables import read_table
+from tests.support import physical_plan
 
 
 def test_distinct_profile_of_odd_rows(spark, odd_dir):
@@ -32,7 +33,7 @@ def test_median_estimates_of_odd_rows(spark, odd_dir):
     export = read_export(spark, odd_dir).toPandas()
     floors = {"units_sold": 1e-9, "unit_price": 1e-9, "discount_pct": 0, "revenue": -np.inf}
     estimates = profiling.approx_fill_medians(spark, odd_dir).collect()
-    assert [row.column_name for row in estimates] == list(floors)
+    assert sorted(row.column_name for row in estimates) == sorted(floors)
     for name, valid_values, to_fill, estimate in estimates:
         valid = export[name][export[name] >= floors[name]]
         assert (valid_values, to_fill) == (len(valid), len(export) - len(valid))
@@ -70,3 +71,15 @@ def test_dealer_reach_counts_a_dealer_once_over_all_months(spark, odd_dir):
     exact = {row[:3]: row[3] for row in counted.collect()}
     estimated = {row[:3]: row[3] for row in dashboard.approx_dealer_reach(spark, odd_dir).collect()}
     assert estimated == pytest.approx(exact, rel=0.05)
+
+
+@pytest.mark.parametrize("query", [profiling.approx_fill_medians, profiling.approx_frequent_values])
+def test_no_single_task_merges_all_sketches(spark, odd_dir, query):
+    assert "SinglePartition" not in physical_plan(query(spark, odd_dir))
+
+
+def test_median_estimate_weighs_unequal_partitions_and_survives_having_no_values(spark):
+    lopsided = spark.range(90_000, numPartitions=1).union(spark.range(10**6, 10**6 + 10_000, numPartitions=7))
+    table = lopsided.withColumn("void", F.lit(None).cast("double"))
+    found = {row[0]: row[1:] for row in sketches.median_estimates(table, ["id", "void"], {}).collect()}
+    assert found == {"id": (100_000, 0, pytest.approx(50_000, abs=100)), "void": (0, 100_000, None)}
