@@ -31,11 +31,11 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFr
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token")
+    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(vocabulary))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary)
         for batch in in_portions(batches):
-            ids, totals = encoder.encode(batch["text"])
+            ids, totals = encoder.value.encode(batch["text"])
             counts = -(-totals // capacity)
             doc, piece = owners(counts), ranges(np.zeros_like(counts), counts)
             ends = totals[doc] - (counts[doc] - 1 - piece) * capacity

@@ -82,12 +82,13 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary, perc
     if not 0 < percentile <= 100:
         raise ValueError("The percentile must lie above 0 and at most at 100")
     files.require_empty(docs.sparkSession, folder)
+    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(vocabulary))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = in_portions(batches)
         if (first := next(rows, None)) is not None:
             name = f"tokens-{TaskContext.get().partitionId():08d}.pfor"
-            totals = _write_file(f"{folder}/{name}", chain([first], rows), Encoder(vocabulary), percentile)
+            totals = _write_file(f"{folder}/{name}", chain([first], rows), encoder.value, percentile)
             yield pa.RecordBatch.from_pylist([{"file": name, **totals}])
 
     ordered = ids_and_texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))

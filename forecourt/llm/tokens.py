@@ -9,12 +9,12 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from forecourt.llm.arrays import from_lists, offsets_of, portions, to_lists
-from forecourt.llm.words import utf8_bytes
+from forecourt.llm.words import is_letter, is_space, utf8_bytes
 
 # Columns of ids are binary, in this layout: what a training loader maps, and what checksums are taken of.
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_BYTES = 32 * 1024**2
+_REMEMBERED_BYTES = 48 * 1024**2
 _BYTES_PER_CALL = 4096
 
 # In UTF-8, white space is a byte up to 0x20 or starts with one of these four.
@@ -25,8 +25,9 @@ _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3
 class Vocabulary:
     """A tokenizer's JSON definition and the id that ends each document.
 
-    Set ``by_word`` if no token reaches across the space before a word, as in the usual byte-level and word-end
-    BPEs. Each distinct word is then encoded once per task, which gives the same ids several times faster.
+    Set ``by_word`` if no token reaches back across the white space before a word, or joins a letter to the full
+    stop or comma after it, as in the usual byte-level and word-end BPEs. Workers then remember the ids of the
+    words that they have met, which gives the same result several times faster.
     """
 
     definition: str
@@ -41,16 +42,14 @@ class Vocabulary:
 
 
 class Encoder:
-    """One task's tokenizer. The names of special tokens are ordinary text to it, so no document can forge one."""
+    """A tokenizer with a bounded memory of words. Broadcast it, and each worker keeps that memory from task to task.
+
+    The names of special tokens are ordinary text to it, so no document can forge one.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
-        # Spark already gives every core a task.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._vocabulary = vocabulary
-        self._tokenizer = Tokenizer.from_str(vocabulary.definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._tokenizer: Tokenizer | None = None
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -67,8 +66,10 @@ class Encoder:
         cut = np.zeros(len(data) + 1, bool)
         cut[bounds] = True
         if self._vocabulary.by_word:
-            spaces = np.flatnonzero(data[:-1] == ord(" "))
+            spaces = np.flatnonzero(is_space(data[:-1]))
             cut[spaces[~_MAY_START_SPACE[data[spaces + 1]]]] = True
+            before_marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+            cut[before_marks[is_letter(data[before_marks])] + 1] = True
         cuts = np.flatnonzero(cut)
         parts = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         return parts, np.searchsorted(cuts, bounds)
@@ -92,6 +93,11 @@ class Encoder:
         return self._known_ids.take(places)
 
     def _tokenize(self, parts: pa.Array) -> pa.Array:
+        if self._tokenizer is None:
+            self._tokenizer = Tokenizer.from_str(self._vocabulary.definition)
+            self._tokenizer.encode_special_tokens = True
+            self._tokenizer.no_truncation()
+            self._tokenizer.no_padding()
         strings = parts.to_numpy(zero_copy_only=False).tolist()
         encoding = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
         counts = np.bincount(np.array(encoding.word_ids, int), minlength=len(parts))

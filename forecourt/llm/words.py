@@ -40,12 +40,17 @@ def is_space(data: np.ndarray) -> np.ndarray:
     return (data == 0x20) | (data - np.uint8(0x09) <= 0x0D - 0x09)
 
 
+def is_letter(data: np.ndarray) -> np.ndarray:
+    """Which bytes are A-Z or a-z."""
+    return (data | 0x20) - np.uint8(ord("a")) < 26
+
+
 def is_alphanumeric(data: np.ndarray) -> np.ndarray:
     """Which bytes are A-Z, a-z, 0-9, or part of a character beyond ASCII other than common punctuation.
 
     That punctuation is U+0080 to U+00BF and U+2000 to U+207F: spaces, dashes, quotation marks and the like.
     """
-    inside = ((data | 0x20) - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10) | (data >= 0x80)
+    inside = is_letter(data) | (data - np.uint8(ord("0")) < 10) | (data >= 0x80)
     latin, general = np.flatnonzero(data == 0xC2), np.flatnonzero(data == 0xE2)
     general = general[data.take(general + 1, mode="clip") <= 0x81]
     inside.put(np.concatenate([latin, latin + 1, general, general + 1, general + 2]), False, mode="clip")
