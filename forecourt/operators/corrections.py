@@ -51,13 +51,14 @@ def merge(table: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-def merge_again(merged: DataFrame, feed: DataFrame) -> DataFrame:
-    """Like ``merge``, for a table that holds each sale once already.
+def merge_named(table: DataFrame, feed: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
+    """Like ``merge``, for a table that holds each sale once, except those whose ``sale_id`` is in ``repeated``.
 
-    If the feed's ids are few enough to broadcast, only the sales that it names are shuffled.
+    If these ids and the feed's are few enough to broadcast, only their sales are packed and shuffled.
     """
-    named = Lookup.of(feed.select("sale_id").distinct().withColumn("_named", F.lit(True)))
+    ids = feed.select("sale_id") if repeated is None else feed.select("sale_id").union(repeated)
+    named = Lookup.of(ids.distinct().withColumn("_named", F.lit(True)))
     if not named.fits_broadcast:
-        return merge(merged, feed)
-    others = named.attach(merged, ["sale_id"]).where("_named IS NULL").drop("_named")
-    return others.unionByName(merge(named.attach(merged, ["sale_id"], "inner"), feed))
+        return merge(table, feed)
+    others = named.attach(table, ["sale_id"]).where("_named IS NULL").drop("_named")
+    return others.unionByName(merge(named.attach(table, ["sale_id"], "inner"), feed))

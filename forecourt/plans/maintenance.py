@@ -1,56 +1,84 @@
 """Keeping stored sales current as new sales and corrections arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.dates import month_label
 from forecourt.functions.measures import total
-from forecourt.operators.corrections import as_versions, latest_versions, merge, merge_again, opening_table
-from forecourt.runtime import collect_bounded, new_folder, stage
-from forecourt.sources.month_folders import MonthFolders, month_of_sale
+from forecourt.operators.corrections import as_versions, latest_versions, merge_named, opening_table
+from forecourt.runtime import checkpoint, collect_bounded, new_folder, stage, staging_scope
+from forecourt.sources.partition_folders import PartitionFolders
 from forecourt.sources.schemas import SALES_COLUMNS
-from forecourt.sources.store import Store
 from forecourt.sources.tables import read_table
 
+UNKNOWN_MONTH = "unknown"
+
 _MAX_MONTHS = 12 * 10_000
 
 
-def run_upsert(sales: DataFrame, feed: DataFrame, store_dir: str) -> DataFrame:
-    """Merge the feed into the stored table ``sales``, which starts from the booked sales, and return it.
+def _month_of_sale() -> Column:
+    return F.coalesce(month_label("sale_date"), F.lit(UNKNOWN_MONTH)).alias("sale_month")
+
+
+def _id_bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("sale_id"), F.lit(buckets)).alias("id_bucket")
 
-    The earlier table stays readable until the merged one is complete.
-    """
-    store = Store(feed.sparkSession, store_dir)
-    is_new = store.last_number() < 0
-    merged = merge(opening_table(sales), feed) if is_new else merge_again(store.latest("sales"), feed)
-    with store.commit() as draft:
-        return draft.table("sales", merged)
 
+def _like(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    return rows.select([F.col(field.name).cast(field.dataType) for field in stored.schema])
 
-def store_by_month(sales: DataFrame, store_dir: str) -> MonthFolders:
+
+def run_upsert(sales: DataFrame, feed: DataFrame, store_dir: str, bucket_rows: int = 5_000_000) -> DataFrame:
+    """Merge the feed into the stored table, which starts from the booked ``sales``, and return that.
+
+    It is dealt by id into folders of about ``bucket_rows`` booked sales, and a later merge reads and rewrites only
+    those that its feed touches. The earlier table stays readable until the merged rows are safely stored.
+    """
+    folders = PartitionFolders(feed.sparkSession, store_dir, "id_bucket")
+    if folders.exists():
+        folders.finish()
+        buckets = folders.properties()["buckets"]
+        touched = [row[0] for row in collect_bounded(feed.select(_id_bucket(buckets)).distinct(), buckets, "buckets")]
+        stored = folders.read(touched)
+        folders.replace(_like(merge_named(stored.drop("id_bucket"), feed).select("*", _id_bucket(buckets)), stored), touched)
+    else:
+        buckets = sales.count() // bucket_rows + 1
+        repeated = sales.groupBy("sale_id").count().where("count > 1").drop("count")
+        folders.create(merge_named(opening_table(sales), feed, repeated).select("*", _id_bucket(buckets)), buckets=buckets)
+    return folders.read().drop("id_bucket")
+
+
+def store_by_month(sales: DataFrame, store_dir: str) -> PartitionFolders:
     """Open the month folders at ``store_dir``, filling them with the distinct ``sales`` if they are new."""
-    folders = MonthFolders(sales.sparkSession, store_dir)
+    folders = PartitionFolders(sales.sparkSession, store_dir, "sale_month")
     if not folders.exists():
-        folders.replace(as_versions(sales.distinct()))
+        folders.create(as_versions(sales.distinct()).select("*", _month_of_sale()))
     return folders
 
 
-def run_month_refresh(folders: MonthFolders, feed: DataFrame) -> DataFrame:
-    """Apply the feed by rewriting only the months that its sales leave or enter.
+def run_month_refresh(folders: PartitionFolders, feed: DataFrame) -> DataFrame:
+    """Apply the feed by rewriting only the months that its sales leave or enter. A stopped refresh is finished first.
 
     Returns each month's rows and revenue before and after, read from the stored files, and whether it
     was ``touched``.
     """
-    before = folders.read()
-    changes = stage(latest_versions(feed))
-    left = before.join(changes, "sale_id", "left_semi").select("sale_month")
-    months = left.union(changes.select(month_of_sale())).distinct()
-    touched = [row.sale_month for row in collect_bounded(months, _MAX_MONTHS, "months")]
-    folders.replace(latest_versions(folders.read(touched).drop("sale_month").unionByName(changes)), touched)
-
-    def side(sales: DataFrame, name: str) -> DataFrame:
-        return sales.selectExpr("sale_month", f"1 AS rows_{name}", f"revenue AS revenue_{name}")
 
-    sides = side(before, "before").unionByName(side(folders.read(), "after"), allowMissingColumns=True)
+    def figures(when: str) -> DataFrame:
+        measures = F.count("*").alias(f"rows_{when}"), total("revenue").alias(f"revenue_{when}")
+        return checkpoint(folders.read().groupBy("sale_month").agg(*measures))
+
+    folders.finish()
+    before = figures("before")
+    with staging_scope(feed.sparkSession):
+        changes = stage(latest_versions(feed))
+        left = folders.read().join(changes, "sale_id", "left_semi").select("sale_month")
+        months = left.union(changes.select(_month_of_sale())).distinct()
+        touched = [row.sale_month for row in collect_bounded(months, _MAX_MONTHS, "months")]
+        stored = folders.read(touched)
+        merged = latest_versions(stored.drop("sale_month").unionByName(changes))
+        folders.replace(_like(merged.select("*", _month_of_sale()), stored), touched)
+
+    sides = before.unionByName(figures("after"), allowMissingColumns=True)
     sums = [total(name).alias(name) for name in ("rows_before", "rows_after", "revenue_before", "revenue_after")]
     return sides.groupBy("sale_month").agg(*sums).withColumn("touched", F.col("sale_month").isin(touched))
 

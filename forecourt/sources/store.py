@@ -1,7 +1,7 @@
 """Parquet tables that change over time, one all-or-nothing commit after another."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +11,19 @@ from forecourt.runtime import small_table
 from forecourt.sources import filesystem
 from forecourt.sources.outputs import OutputFolder
 
+# So many commits that each stand for equally many are merged into one.
+MERGED_AT_ONCE = 16
+
 
 def _number(commit: str) -> int:
     return int(commit.split("-")[0])
 
 
+def _span(commit: str) -> int:
+    """For how many numbers a commit stands, up to its own."""
+    return int(commit.split("-")[1])
+
+
 class Store:
     """A folder of numbered commits, for one writer at a time and any number of readers.
 
@@ -38,9 +46,9 @@ class Store:
         return _number(commits[-1]) if commits else -1
 
     @contextmanager
-    def commit(self, number: int | None = None) -> Iterator[OutputFolder]:
+    def commit(self, number: int | None = None, span: int = 1) -> Iterator[OutputFolder]:
         """Give a folder to write to, and publish it if the block ends without an error."""
-        name = f"{self.last_number() + 1 if number is None else number:010d}-{uuid.uuid4().hex}"
+        name = f"{self.last_number() + 1 if number is None else number:010d}-{span:010d}-{uuid.uuid4().hex}"
         yield OutputFolder(self.spark, self._own.claim(f"{self.root}/{name}"))
         filesystem.write_text(self.spark, self._own.claim(f"{self.root}/_commits/{name}"))
 
@@ -48,9 +56,33 @@ class Store:
         """A table that each commit writes anew. With a schema, it is empty before the first commit."""
         return self._read(self._commits()[-1:], table, schema)
 
-    def accumulated(self, table: str, schema: StructType | None = None, since: int = 0) -> DataFrame:
-        """The rows that the commits from number ``since`` on added to a table. With a schema, maybe none."""
-        return self._read([name for name in self._commits() if _number(name) >= since], table, schema)
+    def accumulated(self, table: str, schema: StructType | None = None) -> DataFrame:
+        """The rows that all commits added to a table. With a schema, maybe none."""
+        return self._read(self._standing(), table, schema)
+
+    def _standing(self) -> list[str]:
+        """The commits that no merged one stands for, newest first."""
+        standing = []
+        for name in reversed(self._commits()):
+            if not standing or _number(name) <= _number(standing[-1]) - _span(standing[-1]):
+                standing.append(name)
+        return standing
+
+    def compact(self, tables: Sequence[str], reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Merge the newest commits of accumulating tables, if enough of one span have gathered. Call it after each.
+
+        Both the folders that readers open and the times that a row is rewritten then grow only with the logarithm
+        of the commits. What one merge replaced stays for readers until the next, which removes it if it is its own.
+        """
+        standing = self._standing()
+        replaced = set(self._commits()) - set(standing)
+        while len(alike := [name for name in standing if _span(name) == _span(standing[0])]) >= MERGED_AT_ONCE:
+            merged = standing[: standing.index(alike[-1]) + 1]
+            with self.commit(_number(merged[0]), sum(map(_span, merged))) as draft:
+                for table in tables:
+                    draft.table(table, reduce(self._read(merged, table, None)))
+            self._retire(replaced)
+            standing = self._standing()
 
     def latest_text(self, name: str) -> str:
         """A text file that each commit writes anew."""
@@ -72,6 +104,9 @@ class Store:
 
         Only for stores whose older commits are no longer read. Commits of earlier runs always stay.
         """
-        for name in self._commits()[:-keep]:
+        self._retire(self._commits()[:-keep])
+
+    def _retire(self, commits: Iterable[str]) -> None:
+        for name in commits:
             self._own.release(f"{self.root}/_commits/{name}")
             self._own.release(f"{self.root}/{name}")

@@ -1,11 +1,13 @@
 """Stored sales end up the same however the feed is cut, repeated or interrupted."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
 from forecourt.plans import maintenance_sql
 from forecourt.plans.maintenance import run_month_refresh, run_upsert, store_by_month
+from forecourt.sources.partition_folders import PartitionFolders
 from forecourt.sources.schemas import SALES_COLUMNS
 from forecourt.sources.store import Store
 from forecourt.sources.tables import read_table
@@ -36,7 +38,31 @@ def test_a_failed_merge_leaves_the_earlier_table_readable(spark, tmp_path):
     broken = correction.selectExpr("* EXCEPT (revenue)", "1 div units_sold AS revenue")
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         run_upsert(sales, broken, tmp_path)
-    assert_same_rows(Store(spark, tmp_path).latest("sales").select("sale_id", "revenue"), [("a", 5), ("b", 6)])
+    assert_same_rows(spark.read.parquet(str(tmp_path)).select("sale_id", "revenue"), [("a", 5), ("b", 6)])
+
+
+def data_files(root):
+    return {file.relative_to(root) for file in Path(root).glob("*/*.parquet")}
+
+
+def stop(*_):
+    raise InterruptedError
+
+
+def test_a_small_second_merge_neither_reads_nor_rewrites_other_buckets(spark, tmp_path):
+    sales = sales_table(spark, [dict(sale_id=f"s{number}", revenue=1) for number in range(80)])
+    run_upsert(sales, message(spark, 1, sale_id="s1", revenue=2), tmp_path, bucket_rows=10)
+    own = spark.read.parquet(str(tmp_path)).where("sale_id = 's2'").first().id_bucket
+    others = {file: (tmp_path / file).read_bytes() for file in data_files(tmp_path) if file.parts[0] != f"id_bucket={own}"}
+    # Spoiled on purpose: reading any of these files would fail the merge.
+    for file, content in others.items():
+        (tmp_path / file).write_bytes(bytes(len(content)))
+    merged = run_upsert(sales, message(spark, 2, sale_id="s2", revenue=3), tmp_path)
+    assert len(others) == 8 and set(others) < data_files(tmp_path)
+    for file, content in others.items():
+        (tmp_path / file).write_bytes(content)
+    assert merged.selectExpr("count(*)", "sum(revenue)").first() == (80, 83)
+    assert not list(tmp_path.glob("_journal/**/*.parquet"))
 
 
 @pytest.fixture
@@ -46,8 +72,15 @@ def folders(spark, tmp_path):
     return store_by_month(sales_table(spark, sales * 2), tmp_path)
 
 
+AFTER_THE_MOVE = [("a", "2026-02", 7), ("b", "2026-02", 10), ("c", "2026-03", 10), ("d", "unknown", 10)]
+
+
+def plainly_read(folders):
+    return folders.spark.read.parquet(folders.root).select("sale_id", "sale_month", "revenue")
+
+
 def test_only_the_months_that_a_sale_leaves_or_enters_are_rewritten(spark, folders):
-    before = folders.folders()
+    before = data_files(folders.root)
     move = message(spark, 2, sale_id="a", sale_date=date(2026, 2, 1), revenue=7)
     assert_same_rows(
         run_month_refresh(folders, move),
@@ -58,24 +91,30 @@ def test_only_the_months_that_a_sale_leaves_or_enters_are_rewritten(spark, folde
             ("unknown", 1, 1, 10, 10, False),
         ],
     )
-    assert {month: folder == before[month] for month, folder in folders.folders().items()} == {
-        "2026-02": False,
-        "2026-03": True,
-        "unknown": True,
-    }
+    assert {file.parts[0] for file in before & data_files(folders.root)} == {"sale_month=2026-03", "sale_month=unknown"}
+    assert_same_rows(plainly_read(folders), AFTER_THE_MOVE)
 
     stored = folders.read().collect()
     run_month_refresh(folders, move)
     run_month_refresh(folders, message(spark, 1, sale_id="a", sale_date=date(2026, 3, 1), revenue=99))
+    assert_same_rows(plainly_read(folders), AFTER_THE_MOVE)
     assert_same_rows(folders.read(), stored)
 
 
 def test_a_refresh_that_stops_before_its_commit_changes_nothing(spark, folders, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
-
     stored = folders.read().collect()
     monkeypatch.setattr(Store, "commit", stop)
     with pytest.raises(InterruptedError):
         run_month_refresh(folders, message(spark, 2, sale_id="a", sale_date=date(2026, 2, 1)))
     assert_same_rows(folders.read(), stored)
+
+
+def test_a_refresh_that_stops_between_two_folders_is_finished_by_the_next(spark, folders, monkeypatch):
+    overwrite = PartitionFolders._overwrite_partitions
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(PartitionFolders, "_overwrite_partitions", lambda *arguments: stop(overwrite(*arguments)))
+        run_month_refresh(folders, message(spark, 2, sale_id="a", sale_date=date(2026, 2, 1), revenue=7))
+    assert_same_rows(folders.read().select("sale_id", "sale_month", "revenue"), AFTER_THE_MOVE)
+
+    run_month_refresh(store_by_month(sales_table(spark, []), folders.root), sales_table(spark, [], "sale_feed"))
+    assert_same_rows(plainly_read(folders), AFTER_THE_MOVE)
