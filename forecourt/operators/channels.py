@@ -53,6 +53,21 @@ def _totals(sales: DataFrame, groupings: list[list[str]]) -> DataFrame:
     )
 
 
+def facet_amounts(sales: DataFrame) -> DataFrame:
+    """What each single sale adds to ``facet_totals``: one row for its fuel type and one for its brand."""
+    return sales.where(IN_A_CHANNEL).selectExpr(
+        *CHANNEL,
+        "stack(2, true, fuel_type, NULL, false, NULL, brand) AS (is_fuel, fuel_type, brand)",
+        "1L AS transactions",
+        "coalesce(units_sold, 0) AS units",
+        "coalesce(revenue, 0) AS revenue",
+        "coalesce(double(unit_price), 0) AS price_sum",
+        "bigint(unit_price IS NOT NULL) AS price_count",
+        "coalesce(discount_pct, 0) AS discount_sum",
+        "bigint(discount_pct IS NOT NULL) AS discount_count",
+    )
+
+
 def features_from_facets(facets: DataFrame, keys: Sequence[str] = CHANNEL) -> DataFrame:
     """One row of features per channel that has sold some known fuel type, from ``facet_totals``."""
 

@@ -1,26 +1,25 @@
 """Jobs on the feed of new sales and corrections. No message is ever dropped for being late."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import month_start
 from forecourt.functions.measures import percent, total
-from forecourt.operators.corrections import VERSION
 from forecourt.operators.missing import nulls_in_row
 from forecourt.operators.validity import RULES
 from forecourt.plans.cleaning import SALES_SETTINGS
 from forecourt.sources.outputs import OutputFolder
 from forecourt.sources.schemas import SALES_COLUMNS
 from forecourt.sources.store import Store
-from forecourt.streaming.arrivals import count_arrivals, first_arrivals
+from forecourt.streaming.arrivals import count_arrivals
 from forecourt.streaming.runner import SNAPSHOTS, StreamJob, table_stream
+from forecourt.streaming.state import first_per_key, greatest_versions
 
 # A message is late if it is sent more than this many days after the sale.
 LATE_DAYS = 7
 
-# Once in this many batches the ledger is carried forward in full, so that older commits need not be read.
-LEDGER_SPAN = 50
-
+_AMOUNTS = "month date, region string, units_sold bigint, revenue bigint"
+_ORDER_DIGITS = 16
 _MESSAGE_COUNTS = ("messages", "missing_cells", "invalid_messages", "late_messages")
 
 
@@ -28,35 +27,29 @@ def message_archive(feed: DataFrame) -> StreamJob:
     """Store each message once, however often it is delivered."""
 
     def publish(batch: DataFrame, draft: OutputFolder, _: Store) -> None:
-        draft.table("messages", first_arrivals(batch))
+        draft.table("messages", batch)
+
+    return StreamJob(first_per_key(feed, "feed_id"), "append", publish, "messages")
+
 
-    return StreamJob(count_arrivals(feed), "update", publish, "messages")
+def _sortable(number: Column) -> Column:
+    """A 64-bit integer as text of a fixed length that sorts as the numbers do, null first."""
+    return F.lpad(F.coalesce(F.hex(number.bitwiseXOR(F.lit(-(2**63)))), F.lit("")), _ORDER_DIGITS, "0")
 
 
 def monthly_revenue(feed: DataFrame) -> StreamJob:
     """Keep revenue by month and region current, taking back a sale's old amounts when it is corrected.
 
-    Each commit adds to a ``ledger`` the versions that won in its batch, beside the versions they
-    replaced. The summary moves by the difference, so it is never summed anew from the history.
+    The state holds each sale's winning version. A batch yields the versions that won in it, beside those they
+    replaced, and the summary moves by the difference. No other sale is read.
     """
+    sent = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', sent_at)")
+    amounts = F.to_json(F.struct(month_start("sale_date").alias("month"), "region", "units_sold", "revenue"))
+    version = F.concat(_sortable(sent), _sortable(F.col("feed_id")), amounts).alias("version")
 
-    def newest(versions: DataFrame, name: str) -> DataFrame:
-        return versions.groupBy("sale_id").agg(F.max("version").alias(name))
-
-    def publish(batch: DataFrame, draft: OutputFolder, store: Store) -> None:
-        version = F.struct(*VERSION, month_start("sale_date").alias("month"), "region", "units_sold", "revenue")
-        last = store.last_number()
-        carries_forward = (last + 1) % LEDGER_SPAN == 0
-        messages = batch.select("sale_id", version.alias("version"))
-        ledger = store.accumulated("ledger", messages.schema, since=last - last % LEDGER_SPAN)
-
-        offered = newest(messages.union(ledger) if carries_forward else messages, "version")
-        standing = newest(ledger.join(offered, "sale_id", "left_semi"), "replaced")
-        winners = offered.join(standing, "sale_id", "left")
-        if not carries_forward:
-            winners = winners.where("replaced IS NULL OR version > replaced")
-
-        entries = draft.table("ledger", winners).selectExpr("stack(2, 1L, version, -1L, replaced) AS (sign, sale)")
+    def publish(winners: DataFrame, draft: OutputFolder, store: Store) -> None:
+        entries = winners.selectExpr("stack(2, 1L, version, -1L, replaced) AS (sign, sale)")
+        entries = entries.withColumn("sale", F.from_json(F.substr("sale", F.lit(2 * _ORDER_DIGITS + 1)), _AMOUNTS))
         changes = entries.selectExpr(
             "sale.month",
             "sale.region",
@@ -68,7 +61,8 @@ def monthly_revenue(feed: DataFrame) -> StreamJob:
         summary = store.latest("summary", changes.schema).union(changes).groupBy("month", "region").agg(*sums)
         draft.table("summary", summary.where("transactions > 0"))
 
-    return StreamJob(feed, "append", publish, "summary", keep=LEDGER_SPAN + SNAPSHOTS)
+    winners = greatest_versions(feed.select(F.col("sale_id").alias("key"), version))
+    return StreamJob(winners, "update", publish, "summary", keep=SNAPSHOTS)
 
 
 def quality_monitor(feed: DataFrame) -> StreamJob:

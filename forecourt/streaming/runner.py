@@ -75,7 +75,8 @@ class StreamJob:
         publish: Writes a batch to a new commit; it may read the store's earlier commits.
         table: The name of the table that the job is kept for.
         keep: If each commit holds that whole table, how many of the latest commits to keep. None if
-            each commit adds rows to it.
+            each commit adds rows to it; such commits are merged as they gather.
+        current: Picks from the added rows those that still hold. By default all do.
     """
 
     stream: DataFrame
@@ -83,6 +84,7 @@ class StreamJob:
     publish: Callable[[DataFrame, OutputFolder, Store], object]
     table: str
     keep: int | None = None
+    current: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def start(self, store_dir: str, interval: str | None = None) -> StreamingQuery:
         """Start or resume. Without an ``interval`` such as "1 minute", stop once all files are read."""
@@ -98,6 +100,8 @@ class StreamJob:
                 self.publish(batch, draft, store)
             if self.keep:
                 store.retire_own_commits(self.keep)
+            else:
+                store.compact([self.table], self.current)
 
         writer = self.stream.writeStream.outputMode(self.mode).foreachBatch(commit)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
@@ -107,7 +111,7 @@ class StreamJob:
     def result(self, store_dir: str) -> DataFrame:
         """The stored table as it stands."""
         store = Store(self.stream.sparkSession, store_dir)
-        return store.latest(self.table) if self.keep else store.accumulated(self.table)
+        return store.latest(self.table) if self.keep else self.current(store.accumulated(self.table))
 
     def catch_up(self, store_dir: str | None = None) -> DataFrame:
         """Process all files that have arrived and return the stored table. By default the store is new."""

@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from forecourt.functions.names import column
 from forecourt.functions.text import category_case
@@ -22,6 +23,7 @@ from forecourt.sources.store import Store
 from forecourt.sources.tables import read_table
 from forecourt.streaming.arrivals import count_arrivals, first_arrivals
 from forecourt.streaming.runner import SNAPSHOTS, StreamJob, table_stream
+from forecourt.streaming.state import running_totals
 
 
 def live_kpis(sales: DataFrame) -> StreamJob:
@@ -34,12 +36,20 @@ def live_kpis(sales: DataFrame) -> StreamJob:
 
 
 def live_channel_features(sales: DataFrame) -> StreamJob:
-    """Keep the channel feature table current. The state is each channel's totals per fuel type and brand."""
+    """Keep the channel feature table current. A batch writes only the channels that it has sales of.
+
+    The state is each channel's totals per fuel type and brand.
+    """
 
     def publish(facets: DataFrame, draft: OutputFolder, _: Store) -> None:
         draft.table("channel_features", channels.features_from_facets(facets))
 
-    return StreamJob(channels.facet_totals(sales), "complete", publish, "channel_features", keep=SNAPSHOTS)
+    def newest(rows: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*channels.CHANNEL).orderBy(F.desc("num_transactions")))
+        return rows.withColumn("age", age).where("age = 1").drop("age")
+
+    facets = running_totals(channels.facet_amounts(sales), channels.CHANNEL, ["is_fuel", "fuel_type", "brand"])
+    return StreamJob(facets, "update", publish, "channel_features", current=newest)
 
 
 def _as_categories(table: DataFrame, columns: Sequence[str]) -> DataFrame:

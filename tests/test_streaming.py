@@ -10,11 +10,12 @@ from pyspark.errors import StreamingQueryException
 from forecourt.operators.forest import ForestModel, ForestSettings
 from forecourt.plans import dashboard_sql, segmentation_sql
 from forecourt.plans.revenue_model import INPUTS, booked_split, save_model, score_quotes
+from forecourt.sources import store
 from forecourt.sources.schemas import SCHEMAS
 from forecourt.sources.tables import read_table, table_path
 from forecourt.streaming import feed, feed_sql, sales, sales_sql
-from forecourt.streaming.runner import STATE_SETTINGS, read_stream
-from tests.support import assert_matches_sql, assert_same_rows
+from forecourt.streaming.runner import STATE_SETTINGS, read_stream, table_stream
+from tests.support import assert_matches_sql, assert_same_rows, sales_table
 
 
 def run_with_stops(spark, data_dir, table, build, folder):
@@ -61,10 +62,23 @@ def test_stops_and_batch_borders_do_not_matter(spark, odd_dir, tmp_path, table,
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
-def test_corrections_find_their_sale_after_the_ledger_is_carried_forward(spark, odd_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(feed, "LEDGER_SPAN", 2)
-    summary = run_with_stops(spark, odd_dir, "sale_feed", feed.monthly_revenue, tmp_path)
-    assert_matches_sql(summary, feed_sql.CURRENT_MONTHLY_REVENUE, odd_dir)
+def test_a_small_batch_writes_only_its_own_channels_and_merging_keeps_the_newest(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MERGED_AT_ONCE", 2)
+    inbox, store_dir = tmp_path / "inbox", tmp_path / "store"
+    inbox.mkdir()
+    job = sales.live_channel_features(read_stream(spark, str(inbox), SCHEMAS["vehicle_sales"]))
+    for dealers, fuel, revenue in [("abc", "CNG", 2**60 + 1), ("b", "Diesel", 1)]:
+        rows = [dict(dealer=dealer, region="r", fuel_type=fuel, revenue=revenue) for dealer in dealers]
+        sales_table(spark, rows).write.mode("append").parquet(str(inbox))
+        features = job.catch_up(store_dir).select("dealer", "total_revenue", "fuel_type_diversity", "top_fuel_type")
+    assert_same_rows(features, [("a", 2**60 + 1, 1, "CNG"), ("b", 2**60 + 2, 2, "CNG"), ("c", 2**60 + 1, 1, "CNG")])
+    assert [len(pq.read_table(table)) for table in sorted(store_dir.glob("0*/*.parquet"))] == [3, 1, 3]
+
+
+def test_the_archive_remembers_only_the_ids_of_messages(spark, odd_dir, tmp_path):
+    feed.message_archive(table_stream(spark, odd_dir, "sale_feed")).catch_up(tmp_path)
+    state = spark.read.format("statestore").load(f"{tmp_path}/_progress")
+    assert state.schema["key"].dataType.names == ["feed_id"]
 
 
 def test_cleaning_recognises_copies_across_batches_and_keeps_its_fill_values(spark, odd_dir, tmp_path):
