@@ -14,6 +14,7 @@ from forecourt.operators.segments import SEED, SEGMENTS
 from forecourt.operators.trend import HORIZON
 from forecourt.plans import (
     cleaning,
+    csv_intake,
     dashboard,
     forecasting,
     maintenance,
@@ -24,7 +25,6 @@ from forecourt.plans import (
 )
 from forecourt.runtime import remove_staged
 from forecourt.session import build_session
-from forecourt.sources.csv_files import read_csv_text
 from forecourt.sources.outputs import OutputFolder
 from forecourt.sources.schemas import SCHEMAS
 from forecourt.sources.tables import is_csv, read_path
@@ -50,8 +50,7 @@ def _clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         missing_as_category=args.missing_as_category,
     )
     if is_csv(args.input):
-        text = read_csv_text(spark, args.input, args.multi_line)
-        return cleaning.run_csv_cleaning(text, settings, args.output, args.number_share).summary
+        return cleaning.run_csv_cleaning(spark, args.input, settings, args.output).summary
     return cleaning.run_cleaning(spark.read.parquet(args.input), settings, args.output).summary
 
 
@@ -93,6 +92,22 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return uploads.run_incremental_load(lines, args.output, args.max_files).latest("files")
 
 
+def _read_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Read CSV files of any schemas into one table of fields, setting malformed records aside."""
+    return csv_intake.run_csv_reading(spark, args.input, args.output)
+
+
+def _load_sales(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load the sales exports among CSV files into a dated table, setting unreadable records aside."""
+    return csv_intake.run_sales_load(spark, args.input, args.output)
+
+
+def _clean_uploads(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Clean uploaded lines of any shapes, each header layout on its own."""
+    lines = read_path(spark, args.input, SCHEMAS["export_lines"])
+    return uploads.run_cleaning_any_uploads(lines, args.output, args.number_share)
+
+
 def _uploads_to_dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load, clean and report on uploaded files, reusing the stages that an earlier attempt finished."""
     return uploads.run_uploads_to_dashboard(read_path(spark, args.input, SCHEMAS["export_lines"]), args.output)
@@ -139,7 +154,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The library's public functions from a session and a data folder to a DataFrame, by name."""
-    plans = cleaning, profiling, uploads, maintenance, dashboard, segmentation, forecasting, revenue_model
+    plans = cleaning, profiling, uploads, csv_intake, maintenance, dashboard, segmentation, forecasting, revenue_model
     signature = {"spark": SparkSession, "data_dir": str, "return": DataFrame}
     return {
         name: function
@@ -183,8 +198,6 @@ def _parser() -> argparse.ArgumentParser:
     option("--dates", choices=DATE_READERS, default="free_form")
     option("--day-first", action="store_true", help="read 09-04-2025 as 9 April")
     option("--missing-as-category", action="store_true", help="label missing text Nan instead of filling it")
-    option("--multi-line", action="store_true", help="CSV fields may hold line breaks")
-    option("--number-share", type=float, default=1.0, help="the share of numbers that makes a CSV column numeric")
 
     command("messy", _messy)("--seed", type=int, default=SEED)
     command("dashboard", _dashboard)("--region", help="report on this region only")
@@ -205,6 +218,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--by", nargs="+", default=[], metavar="COLUMN", help="forecast each series of these columns")
     option("--horizon", type=int, default=HORIZON, help="months ahead")
 
+    command("read-csv", _read_csv)
+    command("load-sales", _load_sales)
+    option = command("clean-uploads", _clean_uploads)
+    option("--number-share", type=float, default=uploads.UPLOAD_NUMBER_SHARE, help="what makes a column numeric")
     command("load", _load)("--max-files", type=int, help="stop after this many files")
     command("uploads-to-dashboard", _uploads_to_dashboard)
 

@@ -9,6 +9,13 @@ NULL_WORDS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None", "#N/
 INTEGER = r"\A-?\d+\z"
 PLAIN_DECIMAL = r"\A-?\d+(\.\d+)?\z"
 
+# The types that a column of a file can be found to have, narrowest first. Anything else is text.
+FIELD_TYPES = {
+    "boolean": r"\A(?i:true|false)\z",
+    "integer": r"\A[-+]?\d+\z",
+    "decimal": r"\A[-+]?(\d++(\.\d*)?|\.\d+)([eE][-+]?\d+)?\z",
+}
+
 # Possessive quantifiers keep matching linear in time and flat on the stack for lines of any length.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf',((?:"{_QUOTED_TEXT}"?)?[^,]*)'
@@ -27,6 +34,11 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(quoted_fields, _unquote)).otherwise(F.split(line, ","))
 
 
+def leaves_quote_open(line: Column) -> Column:
+    """Whether the line ends inside a quoted field."""
+    return line.rlike(rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z')
+
+
 def has_odd_quotes(line: Column) -> Column:
     """Whether some double quote in the line lacks a partner."""
     return line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)

@@ -4,6 +4,7 @@ Spark's pattern parsers throw and catch an exception for each value that does no
 layout after another is slow. These functions rearrange the text to ISO order and convert it once.
 """
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -47,6 +48,35 @@ def parse_timestamp(text: Column, day_first: bool = False) -> Column:
     return _in_iso_order(text, day_first, f"({_CLOCK})?").try_cast("timestamp_ntz")
 
 
+# The layouts in which a whole file may write its dates, in order of preference.
+FILE_LAYOUTS = (
+    "yyyy-M-d", "yyyy/M/d", "M/d/yyyy", "M-d-yyyy", "M.d.yyyy", "d/M/yyyy", "d-M-yyyy", "d.M.yyyy",
+    "d-MMM-yyyy", "d MMM yyyy", "MMMM d, yyyy",
+)
+_LAYOUT_PARTS = {
+    "yyyy": r"(?<y>(?!0000)\d{4})",
+    "MMMM": "(?<m>[A-Za-z]+)",
+    "MMM": "(?<m>[A-Za-z]{3})",
+    "M": r"(?<m>\d\d?)",
+    "d": r"(?<d>\d\d?)",
+}
+
+
+def parse_in_layout(text: Column, layout: str) -> Column:
+    """Read a day in just this one of the ``FILE_LAYOUTS``. Month names are English, in any case."""
+    pattern = "".join(_LAYOUT_PARTS.get(part, re.escape(part)) for part in re.split("([yMd]+)", layout))
+
+    def day_of(parts: Column) -> Column:
+        year, month, day = (F.get(parts, index) for index in range(3))
+        if "MMM" in layout:
+            names = [name if "MMMM" in layout else name[:3] for name in MONTH_NAMES]
+            month = F.array_position(F.split(F.lit(" ".join(names)), " "), F.lower(month))
+        return F.concat(year, F.lit("-"), month, F.lit("-"), day).try_cast("date")
+
+    fitting = F.regexp_extract(text, rf"\A{pattern}\z", 0)
+    return _once(F.split(F.regexp_replace(fitting, pattern, "${y} ${m} ${d}"), " "), day_of)
+
+
 # Words and marks that say nothing about the day: weekdays, ordinal endings, fillers and time zones.
 _NOISE = (
     (r"\A(mon|tues?|wed(nes)?|thu(rs?)?|fri|sat(ur)?|sun)(day)?\b\W*", ""),

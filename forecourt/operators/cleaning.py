@@ -149,5 +149,5 @@ def clean(table: DataFrame, settings: CleaningSettings, by: Sequence[str] = ())
     standardized = standardize(table, settings, by)
     rules = {name: rule for name, rule in settings.rules.items() if name in roles.numbers}
     rows = null_invalid_numbers(standardized.tracked, rules, track=True)
-    rows = impute(rows, roles.numbers, roles.texts, by, track=True)
+    rows = impute(rows, roles.numbers, roles.texts + roles.flags, by, track=True)
     return replace(standardized, tracked=recompute(rows, settings.formulas, track=True))

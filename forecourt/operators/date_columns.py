@@ -37,12 +37,16 @@ def parse_dates(
     return rewrite(table, "dates", edits, track)
 
 
+def mostly_day_first(dates: Column) -> Column:
+    """Whether more of a group's dates can only be day-first, like 23.04.25, than only month-first."""
+    day_first = F.count_if(strip(dates).rlike(rf"\A{_BEYOND_MONTHS}[-/.]\d\d?[-/.]\d\d"))
+    month_first = F.count_if(strip(dates).rlike(rf"\A\d\d?[-/.]{_BEYOND_MONTHS}[-/.]\d\d"))
+    return day_first > month_first
+
+
 def is_mostly_day_first(table: DataFrame, columns: Sequence[str]) -> bool:
-    """Whether more of the dates can only be day-first, like 23.04.25, than only month-first."""
-    text = strip("value")
-    day_first = F.count_if(text.rlike(rf"\A{_BEYOND_MONTHS}[-/.]\d\d?[-/.]\d\d"))
-    month_first = F.count_if(text.rlike(rf"\A\d\d?[-/.]{_BEYOND_MONTHS}[-/.]\d\d"))
-    return cells(table, columns).agg(day_first > month_first).first()[0]
+    """``mostly_day_first`` for all values of the columns together."""
+    return cells(table, columns).agg(mostly_day_first(F.col("value"))).first()[0]
 
 
 def layout_profile(table: DataFrame, name: str) -> DataFrame:

@@ -47,7 +47,8 @@ def impute(
     """Fill the columns' nulls with their ``fill_values``, or with ``fills`` learned from another table.
 
     Numbers become doubles, as a median may lie between two whole numbers. A number column without
-    any value stays null; a text column without any becomes ``Unknown``.
+    any value stays null; a text column without any becomes ``Unknown``. ``texts`` may name
+    boolean columns too.
     """
     fields = dict.fromkeys(numbers, "fill_number") | dict.fromkeys(texts, "fill_text")
     if not fields:
@@ -61,7 +62,9 @@ def impute(
         return Edit(F.coalesce(value, fill), F.isnull(value) & F.isnotnull(fill), None if by else constant)
 
     table = rewrite(table, "median", {name: edit(name, "double", None) for name in numbers}, track)
-    return rewrite(table, "mode", {name: edit(name, "string", UNKNOWN) for name in texts}, track)
+    kinds = dict(table.dtypes)
+    modes = {name: edit(name, kinds[name], UNKNOWN if kinds[name] == "string" else None) for name in texts}
+    return rewrite(table, "mode", modes, track)
 
 
 def fill_preview(table: DataFrame) -> DataFrame:

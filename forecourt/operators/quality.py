@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.measures import total
+from forecourt.functions.names import quoted
 from forecourt.functions.text import fold, strip
-from forecourt.operators.duplicates import COPIES, count_copies
+from forecourt.operators.duplicates import COPIES
 from forecourt.operators.missing import nulls_in_row
 from forecourt.operators.reshape import by_column_name, cells
 from forecourt.operators.roles import Roles
@@ -54,30 +55,56 @@ def text_inconsistency(table: DataFrame) -> DataFrame:
     return by_column_name(findings, texts).agg(*[total(name).alias(name) for name in _TEXT_COUNTS])
 
 
+def _distinct_rows(table: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Each distinct row's copies and ``_nulls``. Rows not yet counted are told apart by 128 bits of hash alone."""
+    nulls = nulls_in_row(columns).alias("_nulls")
+    if COPIES in table.columns:
+        return table.select(*by, COPIES, nulls)
+    hashes = [f"xxhash64({', '.join(f'xxhash64({seed}, {quoted(name)})' for name in columns)})" for seed in (1, 2)]
+    return table.groupBy(*by, nulls, *map(F.expr, hashes)).agg(F.count("*").alias(COPIES))
+
+
 def snapshot(table: DataFrame, by: Sequence[str] = (), rounded: bool = True) -> DataFrame:
     """The quality measures and ``score`` of the table, or of each ``by`` group on its own.
 
-    ``table`` may be the result of ``count_copies``, which saves shuffling its rows again.
+    No whole row is shuffled. ``table`` may be the result of ``count_copies``.
     """
     columns = [name for name in table.columns if name not in (*by, COPIES)]
     weighted = table if COPIES in table.columns else table.withColumn(COPIES, F.lit(1))
+    findings = _text_findings(weighted, Roles.detect(table.schema, exclude=by).texts, by)
+    return _scored(_distinct_rows(table, columns, by), findings, by, F.lit(len(columns)), rounded)
+
 
-    of_rows = count_copies(table).withColumn("_nulls", nulls_in_row(columns)).selectExpr(
-        *by, f"{COPIES} AS row_count", f"{COPIES} * _nulls AS missing_cells", f"{COPIES} - 1 AS duplicate_rows"
+def snapshot_of_cells(table: DataFrame, row_key: Sequence[str], is_text: Column) -> DataFrame:
+    """Like ``snapshot``, for tables given as cells: a ``value`` per row and column ``index``, with the row's copies.
+
+    The first column of ``row_key`` says which table a row belongs to.
+    """
+    by = row_key[:1]
+    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "index", "value")).alias(f"_hash{seed}") for seed in (1, 2)]
+    sizes = F.count_if(F.isnull("value")).alias("_nulls"), F.count("*").cast("int").alias("_width")
+    rows = table.groupBy(*row_key, COPIES).agg(*sizes, *hashes)
+    distinct = rows.groupBy(*by, "_nulls", "_width", "_hash1", "_hash2").agg(F.sum(COPIES).alias(COPIES))
+    findings = _text_findings(table.where(is_text).withColumnRenamed("value", "text"), ["text"], [*by, "index"])
+    return _scored(distinct, findings, by, F.max("_width"), rounded=True)
+
+
+def _scored(distinct: DataFrame, findings: DataFrame, by: Sequence[str], width: Column, rounded: bool) -> DataFrame:
+    of_rows = distinct.selectExpr(
+        "*", f"{COPIES} AS row_count", f"{COPIES} * _nulls AS missing_cells", f"{COPIES} - 1 AS duplicate_rows"
     )
-    findings = _text_findings(weighted, Roles.detect(table.schema, exclude=by).texts, by)
     of_text = findings.selectExpr(*by, "inconsistent AS inconsistent_text")
     counts = of_rows.unionByName(of_text, allowMissingColumns=True).groupBy(*by)
 
     rows = F.greatest("row_count", F.lit(1))
-    missing_pct = F.col("missing_cells") * 100.0 / (rows * len(columns))
+    missing_pct = F.col("missing_cells") * 100.0 / (rows * F.col("column_count"))
     missing_pct = F.round(missing_pct, 2) if rounded else missing_pct
     defects = F.col("duplicate_rows") * DUPLICATE_PENALTY + F.col("inconsistent_text") * INCONSISTENCY_PENALTY
     score = F.greatest(100 - missing_pct * MISSING_PENALTY - defects / rows, F.lit(0.0))
-    return counts.agg(*[total(name).alias(name) for name in _COUNTS]).select(
+    return counts.agg(*[total(name).alias(name) for name in _COUNTS], width.alias("column_count")).select(
         *by,
         "row_count",
-        F.lit(len(columns)).alias("column_count"),
+        "column_count",
         "missing_cells",
         missing_pct.alias("missing_pct"),
         "duplicate_rows",

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, NumericType, StringType, StructField, StructType
 
+from forecourt.functions.csv_fields import FIELD_TYPES
 from forecourt.functions.names import column
 from forecourt.operators.reshape import per_column
 from forecourt.runtime import small_table
@@ -17,9 +18,11 @@ DATE_HINTS = ("date", "dob", "timestamp")
 
 DATE, NUMERIC, CATEGORICAL = "date", "numeric", "categorical"
 
+ID_NAME = r"(?i)(^|[\W_])id$"
+
 _WHOLE_NUMBER = r"\A\s*[-+]?\d{1,15}\s*\z"
 # A run of more than 15 digits is a code: filling gaps makes numbers doubles, which would change its digits.
-_NUMBER = r"\A\s*+[-+]?+(?!\d{16,}\s*\z)(\d++(\.\d*)?|\.\d+)([eE][-+]?\d+)?\s*\z"
+NUMBER = r"\A\s*+[-+]?+(?!\d{16,}\s*\z)(\d++(\.\d*)?|\.\d+)([eE][-+]?\d+)?\s*\z"
 
 
 def role_of(field: StructField) -> str:
@@ -36,55 +39,54 @@ def role_by_name(name: Column | str, holds_text: Column) -> Column:
 
 @dataclass(frozen=True)
 class Roles:
-    """Column names by role, in table order. Columns of other types, such as booleans, are in none."""
+    """Column names by role, in table order. Categories are ``texts``, or ``flags`` if they are booleans."""
 
     dates: tuple[str, ...]
     numbers: tuple[str, ...]
     texts: tuple[str, ...]
+    flags: tuple[str, ...] = ()
 
     @classmethod
     def detect(cls, schema: StructType, exclude: Collection[str | None] = ()) -> "Roles":
         """Sort the columns of ``schema`` into roles, without reading any data."""
         fields = [(field, role_of(field)) for field in schema if field.name not in exclude]
+        categories = [field for field, role in fields if role == CATEGORICAL]
         return cls(
             dates=tuple(field.name for field, role in fields if role == DATE),
             numbers=tuple(field.name for field, role in fields if role == NUMERIC),
-            texts=tuple(
-                field.name for field, role in fields if role == CATEGORICAL and isinstance(field.dataType, StringType)
-            ),
+            texts=tuple(field.name for field in categories if isinstance(field.dataType, StringType)),
+            flags=tuple(field.name for field in categories if isinstance(field.dataType, BooleanType)),
         )
 
 
 def guess_id_column(names: Collection[str]) -> str | None:
     """The first name whose last word is "id", as in ``Sale ID`` or ``stock_id``."""
-    return next((name for name in names if re.search(r"(^|[\W_])id$", name, re.IGNORECASE)), None)
+    return next((name for name in names if re.search(ID_NAME, name)), None)
 
 
-def infer_types(
-    text: DataFrame, number_share: float = 1.0, keep_as_text: Collection[str | None] = ()
-) -> tuple[DataFrame, DataFrame]:
-    """Give the text columns of a CSV file their types, judging by every value.
+def infer_types(text: DataFrame, keep_as_text: Collection[str | None] = ()) -> tuple[DataFrame, DataFrame]:
+    """Give each text column of a CSV file the type that all its values have, so that none is lost.
 
-    A column is numeric if at least ``number_share`` of its values are numbers. Below 1, a few typing
-    errors no longer turn a column of prices into text; they become missing values. Returns the typed
-    table and one row per column with its ``data_type``, ``role`` and ``unreadable`` values.
+    Returns the typed table, and one row per column with its ``data_type``, ``role`` and ``filled`` cells.
     """
     measures = {
         name: [
             F.count(column(name)).alias("filled"),
-            F.count_if(column(name).rlike(_NUMBER)).alias("numbers"),
+            F.count_if(column(name).rlike(NUMBER)).alias("numbers"),
             F.count_if(column(name).rlike(_WHOLE_NUMBER)).alias("whole_numbers"),
+            F.count_if(column(name).rlike(FIELD_TYPES["boolean"])).alias("flags"),
         ]
         for name in text.columns
     }
     typed, findings = {}, []
-    for name, filled, numbers, whole_numbers in per_column(text, measures).collect():
+    for name, filled, numbers, whole_numbers, flags in per_column(text, measures).collect():
         role = role_of(text.schema[name])
-        if role == DATE or name in keep_as_text or numbers < number_share * filled:
-            findings.append((name, "string", role, filled, 0))
-            continue
-        kind = "bigint" if 0 < numbers == whole_numbers else "double"
-        typed[name] = F.when(column(name).rlike(_NUMBER), column(name)).cast(kind)
-        findings.append((name, kind, NUMERIC, filled, filled - numbers))
-    schema = "column_name string, data_type string, role string, filled bigint, unreadable bigint"
+        stays = role == DATE or name in keep_as_text
+        if stays or numbers < filled:
+            kind = "boolean" if flags == filled and not stays else "string"
+        else:
+            kind, role = "bigint" if 0 < numbers == whole_numbers else "double", NUMERIC
+        typed[name] = column(name).cast(kind)
+        findings.append((name, kind, role, filled))
+    schema = "column_name string, data_type string, role string, filled bigint"
     return text.withColumns(typed), small_table(text.sparkSession, findings, schema)

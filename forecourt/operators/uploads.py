@@ -11,7 +11,7 @@ from forecourt.functions.csv_fields import INTEGER, PLAIN_DECIMAL, has_odd_quote
 from forecourt.operators.joins import Lookup
 from forecourt.operators.ordering import with_position
 from forecourt.operators.roles import role_by_name
-from forecourt.runtime import checkpoint, collect_bounded
+from forecourt.runtime import checkpoint
 from forecourt.sources.schemas import SALES_AMOUNTS, SALES_COLUMNS, SALES_HEADERS
 
 # Why a line is not loaded, in the order of checking, each with its column in the manifest.
@@ -22,8 +22,6 @@ REASONS = {
     "bad_number": "bad_number",
 }
 
-MAX_COLUMNS = 2000
-
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 
@@ -31,35 +29,23 @@ def _header_names(line: Column | str) -> Column:
     return split_fields(F.regexp_replace(line, _BYTE_ORDER_MARK, ""))
 
 
-def _unique_names(headers: list[str]) -> list[str]:
-    """Column names for header names, which may be empty or differ in nothing but case."""
-    names, taken = {}, {"file_id", "line_no", "line_text", "reason"}
-    for header in sorted(headers):
-        name = header or "unnamed"
-        while name.lower() in taken:
-            name += "_"
-        taken.add(name.lower())
-        names[header] = name
-    return [names[header] for header in headers]
-
-
 class Uploads:
     """A table of lines together with each file's header."""
 
     def __init__(self, lines: DataFrame):
         self.lines = lines
-        first = lines.groupBy("file_id").agg(F.expr("min(struct(line_no, line_text)) AS first"))
-        names = _header_names("first.line_text").alias("names")
-        self.headers = Lookup.of(first.select("file_id", F.col("first.line_no").alias("header_no"), names))
+        first = Lookup.of(lines.groupBy("file_id").agg(F.min("line_no").alias("line_no")))
+        headers = first.attach(lines, ["file_id", "line_no"], "inner")
+        names = _header_names("line_text").alias("names")
+        self.headers = Lookup.of(headers.select("file_id", F.col("line_no").alias("header_no"), names))
 
-    def _data_lines(self, wanted: list[str]) -> DataFrame:
+    def _data_lines(self, places: Column, *of_header: Column) -> DataFrame:
         """The lines after the header, with their ``fields`` and any ``reason`` that their shape gives.
 
-        ``places`` holds the index among the fields of each ``wanted`` header name, or -1.
+        The indexes ``places`` and any other columns ``of_header`` are worked out once per file, from its ``names``.
         """
-        names = F.lit(wanted).cast("array<string>")
-        places = F.transform(names, lambda name: (F.array_position("names", name) - 1).cast("int"))
-        headers = Lookup(self.headers.table.withColumn("places", places), self.headers.fits_broadcast)
+        described = self.headers.table.select("*", places.alias("places"), *of_header)
+        headers = Lookup(described, self.headers.fits_broadcast)
         line = F.col("line_text")
         reason = (
             F.when(line == "", "empty_line")
@@ -88,32 +74,36 @@ class Uploads:
         Columns are found by header name: absent ones are null, and unknown or repeated ones are ignored.
         Text keeps its case and padding.
         """
-        lines = self._data_lines(list(SALES_HEADERS.values()))
+        wanted = F.lit(list(SALES_HEADERS.values()))
+        lines = self._data_lines(F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int")))
         named = lines.select("file_id", "line_no", *self._fields_as(list(SALES_COLUMNS)), "reason", "line_text")
         mistyped = F.expr(" OR ".join(f"{name} NOT RLIKE r'{PLAIN_DECIMAL}'" for name in SALES_AMOUNTS))
         checked = named.withColumn("reason", F.coalesce("reason", F.when(mistyped, "bad_number")))
         amounts = {name: F.expr(f"double(if(reason IS NULL, {name}, NULL))") for name in SALES_AMOUNTS}
         return checked.withColumns(amounts)
 
-    def text_lines(self) -> tuple[DataFrame, list[str]]:
-        """Like ``sales_lines`` for files of any content: one text column per name that some header has.
+    def by_layout(self) -> tuple[DataFrame, DataFrame]:
+        """Like ``sales_lines`` for files of any content, and the ``names`` of each ``layout``.
 
-        Also returns the names of those columns. A header repeated within its file gets a ``reason`` too.
+        A layout is a header's names in alphabetical order, and each line's ``fields`` are put in that order. A
+        header repeated within its file gets a ``reason`` too.
         """
-        named = self.headers.table.select(F.posexplode("names").alias("position", "name"))
-        found = collect_bounded(named.groupBy("name").agg(F.avg("position")), MAX_COLUMNS, "header names")
-        headers = [name for name, _ in sorted(found, key=lambda header: header[::-1])]
-        columns = _unique_names(headers)
+        ordered = F.sort_array(F.transform("names", lambda name, index: F.struct(name, index.alias("index"))))
+        layout = F.xxhash64(F.sort_array("names")).alias("layout")
+        lines = self._data_lines(ordered["index"], layout)
         reason = F.coalesce("reason", F.when(_header_names("line_text") == F.col("names"), "repeated_header"))
-        lines = self._data_lines(headers).withColumn("reason", reason)
-        return lines.select("file_id", "line_no", *self._fields_as(columns), "reason", "line_text"), columns
+        fields = F.transform("places", lambda place: without_null_word(F.get("fields", place))).alias("fields")
+        return (
+            lines.select("layout", "file_id", "line_no", fields, reason.alias("reason"), "line_text"),
+            self.headers.table.select(layout, F.sort_array("names").alias("names")).distinct(),
+        )
 
     def column_roles(self) -> DataFrame:
         """Each file's columns with the type that all their values allow, and the role that follows."""
         fields = F.posexplode(F.when(F.isnull("reason"), F.col("fields"))).alias("index", "field")
         value = without_null_word(F.col("field"))
         seen = (
-            self._data_lines([])
+            self._data_lines(F.array())
             .select("file_id", fields)
             .groupBy("file_id", "index")
             .agg(

@@ -16,7 +16,8 @@ from forecourt.operators.faults import FaultRates, inject_faults
 from forecourt.operators.imputation import impute
 from forecourt.operators.missing import columns_with_gaps, null_counts, null_missing_markers
 from forecourt.operators.roles import guess_id_column, infer_types
-from forecourt.runtime import in_parallel, new_folder, stage
+from forecourt.runtime import in_parallel, new_folder, stage, staging_scope
+from forecourt.sources.csv_records import CsvFiles
 from forecourt.sources.outputs import OutputFolder
 from forecourt.sources.schemas import SALES_AMOUNTS, SALES_CATEGORIES
 from forecourt.sources.tables import read_table, with_export_headers
@@ -48,28 +49,36 @@ def run_cleaning(table: DataFrame, settings: CleaningSettings, output_dir: str)
     ``missing_by_column.csv``.
     """
     out = OutputFolder(table.sparkSession, output_dir)
-    cleaned = clean(table, settings)
-    (audit, summary), *_ = in_parallel(
-        out.spark,
-        lambda: _write_audit_and_summary(cleaned, out),
-        lambda: out.csv("cleaned", cleaned.rows),
-        lambda: out.report("missing_by_column", columns_with_gaps(cleaned.source), "position"),
-    )
-    return CleaningOutputs(cleaned.rows, audit, summary)
-
-
-def run_csv_cleaning(
-    text: DataFrame, settings: CleaningSettings, output_dir: str, number_share: float = 1.0
-) -> CleaningOutputs:
-    """Clean the text columns of a CSV file whose schema is unknown.
-
-    Types are inferred as in ``infer_types`` and written to ``column_types.csv``, beside the outputs
-    of ``run_cleaning``. Without an id column in the settings, one is guessed from the names.
+    with staging_scope(out.spark):
+        cleaned = clean(table, settings)
+        (audit, summary), rows, _ = in_parallel(
+            out.spark,
+            lambda: _write_audit_and_summary(cleaned, out),
+            lambda: out.csv("cleaned", cleaned.rows),
+            lambda: out.report("missing_by_column", columns_with_gaps(cleaned.source), "position"),
+        )
+    return CleaningOutputs(rows, audit, summary)
+
+
+def run_csv_cleaning(spark: SparkSession, path: str, settings: CleaningSettings, output_dir: str) -> CleaningOutputs:
+    """Clean CSV files with one header whose schema is unknown.
+
+    Beside the outputs of ``run_cleaning`` it writes the inferred ``column_types.csv`` and the table ``quarantine`` of
+    malformed records. A column is numeric only if all its values are, so typing it loses none. Without an id
+    column in the settings, one is guessed from the names.
     """
-    settings = replace(settings, id_column=settings.id_column or guess_id_column(text.columns))
-    typed, column_types = infer_types(text, number_share, keep_as_text=[settings.id_column])
-    OutputFolder(text.sparkSession, output_dir).report("column_types", column_types)
-    return run_cleaning(typed, settings, output_dir)
+    out = OutputFolder(spark, output_dir)
+    with staging_scope(spark):
+        files = CsvFiles.read(spark, path)
+        text = files.table()
+        settings = replace(settings, id_column=settings.id_column or guess_id_column(text.columns))
+        typed, column_types = infer_types(text, keep_as_text=[settings.id_column])
+        return in_parallel(
+            spark,
+            lambda: run_cleaning(typed, settings, output_dir),
+            lambda: out.report("column_types", column_types),
+            lambda: out.table("quarantine", files.rejected()),
+        )[0]
 
 
 def run_messy_export(sales: DataFrame, output_dir: str, rates: FaultRates | None = None, seed: int = 42) -> DataFrame:

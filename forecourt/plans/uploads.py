@@ -8,14 +8,13 @@ from pyspark.sql.types import StructType
 
 from forecourt.functions.measures import total
 from forecourt.operators import kpis
+from forecourt.operators.any_shape import clean_any_shape
 from forecourt.operators.cleaning import CleaningSettings, clean
-from forecourt.operators.date_columns import is_mostly_day_first
 from forecourt.operators.joins import Lookup
 from forecourt.operators.ordering import with_position
-from forecourt.operators.roles import Roles
 from forecourt.operators.uploads import Uploads
-from forecourt.plans.cleaning import SALES_SETTINGS, read_export, run_cleaning, run_csv_cleaning
-from forecourt.runtime import in_parallel, new_folder, stage
+from forecourt.plans.cleaning import SALES_SETTINGS, read_export, run_cleaning
+from forecourt.runtime import in_parallel, new_folder, stage, staging_scope
 from forecourt.sources import filesystem
 from forecourt.sources.outputs import OutputFolder
 from forecourt.sources.schemas import SALES_COLUMNS
@@ -40,13 +39,14 @@ def _parsed_once(lines: DataFrame) -> DataFrame:
 
 def _load(lines: DataFrame, out: OutputFolder) -> DataFrame:
     uploads = Uploads(lines)
-    parsed = _parsed_once(uploads.sales_lines())
-    return in_parallel(
-        out.spark,
-        lambda: out.table("sales", parsed.where("reason IS NULL").drop("reason", "line_text")),
-        lambda: out.table("quarantine", _quarantine(parsed)),
-        lambda: out.table("files", uploads.header_drift()),
-    )[0]
+    with staging_scope(out.spark):
+        parsed = _parsed_once(uploads.sales_lines())
+        return in_parallel(
+            out.spark,
+            lambda: out.table("sales", parsed.where("reason IS NULL").drop("reason", "line_text")),
+            lambda: out.table("quarantine", _quarantine(parsed)),
+            lambda: out.table("files", uploads.header_drift()),
+        )[0]
 
 
 def run_load(lines: DataFrame, output_dir: str) -> DataFrame:
@@ -74,6 +74,7 @@ def run_incremental_load(lines: DataFrame, store_dir: str, max_files: int | None
     if store.last_number() < 0 or not chosen.table.isEmpty():
         with store.commit() as draft:
             _load(chosen.attach(lines, ["file_id"], "inner"), draft)
+    store.compact(["sales", "quarantine", "files"])
     return store
 
 
@@ -103,6 +104,28 @@ def run_uploads_to_dashboard(lines: DataFrame, output_dir: str) -> DataFrame:
     return finished("dashboard", "kpis", lambda folder: folder.table("kpis", figures))
 
 
+def run_cleaning_any_uploads(lines: DataFrame, output_dir: str, number_share: float = UPLOAD_NUMBER_SHARE) -> DataFrame:
+    """Clean uploaded lines of any shapes as ``clean_any_shape`` does, and return the cleaned cells.
+
+    Writes the tables ``cleaned``, ``column_roles``, ``audit_log``, ``quality_summary``, ``quarantine`` (lines that
+    do not fit their header) and ``unreadable_numbers``.
+    """
+    out = OutputFolder(lines.sparkSession, output_dir)
+    with staging_scope(out.spark):
+        records, layouts = Uploads(lines).by_layout()
+        parsed = _parsed_once(records)
+        cleaned = clean_any_shape(parsed.where("reason IS NULL").drop("reason", "line_text"), layouts, number_share)
+        return in_parallel(
+            out.spark,
+            lambda: out.table("cleaned", cleaned.cells),
+            lambda: out.table("column_roles", cleaned.columns),
+            lambda: out.table("audit_log", cleaned.audit),
+            lambda: out.table("quality_summary", cleaned.quality),
+            lambda: out.table("quarantine", _quarantine(parsed)),
+            lambda: out.table("unreadable_numbers", cleaned.unreadable),
+        )[0]
+
+
 def _identified(loaded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return loaded.where("sale_id IS NOT NULL").select(*keep, *SALES_COLUMNS)
 
@@ -156,22 +179,8 @@ def csv_to_dashboard_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_any_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uploads cleaned with no knowledge of their content.
-
-    Columns come from the headers; types, roles, the id column and the order of day and month are all
-    inferred. Lines that do not fit their header are quarantined.
-    """
-    out = OutputFolder.fresh(spark, "clean-csv")
-    lines, columns = Uploads(read_table(spark, data_dir, "export_lines")).text_lines()
-    parsed = _parsed_once(lines)
-    text = parsed.where("reason IS NULL").drop(*[name for name in parsed.columns if name not in columns])
-    day_first, _ = in_parallel(
-        spark,
-        lambda: is_mostly_day_first(text, Roles.detect(text.schema).dates),
-        lambda: out.table("quarantine", _quarantine(parsed)),
-    )
-    settings = CleaningSettings(dates="free_form", day_first=day_first)
-    return run_csv_cleaning(text, settings, out.root, UPLOAD_NUMBER_SHARE).cleaned
+    """The uploads cleaned with no knowledge of their content, as one row per kept line and column of its file."""
+    return run_cleaning_any_uploads(read_table(spark, data_dir, "export_lines"), new_folder(spark, "clean-csv"))
 
 
 def clean_each_file_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forecourt.functions.csv_fields import without_null_word
 from forecourt.functions.names import column
 
 # A file whose fields may span lines is read by one task, so no written file grows beyond this.
@@ -44,17 +43,3 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> Data
     # unquoted empty field is null and "" stays empty text.
     options = {**_DIALECT, "lineSep": "\n", "multiLine": "true", "nullValue": uuid.uuid4().hex}
     return spark.read.schema(schema).options(**options).csv(path)
-
-
-def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Read CSV files of any shape as text columns named by the header, with null words as null.
-
-    A single file may have empty or repeated names, which get numbers. Several files must share one header
-    without such names. Set ``multi_line`` only where fields hold line breaks: it keeps Spark from splitting
-    a large file among tasks.
-    """
-    reader = spark.read.options(**_DIALECT, multiLine=multi_line)
-    table = reader.csv(path)
-    if len(table.inputFiles()) > 1:
-        table = reader.schema(table.schema).option("enforceSchema", False).csv(path)
-    return table.select([without_null_word(column(name)).alias(name) for name in table.columns])

@@ -46,6 +46,7 @@ SCHEMAS = {
     "sale_feed": _schema(dict(feed_id=_WHOLE, sent_at=_TIME, **_SALE)),
     "sale_quotes": _schema(dict(quote_id=_WHOLE, quoted_at=_TIME, **_OFFER)),
     "export_lines": _schema(dict(file_id=_WHOLE, line_no=IntegerType(), line_text=_TEXT)),
+    "upload_files": _schema(dict(file_id=_WHOLE, id_column=_TEXT, content=_TEXT)),
     "dealer_stock_raw": _schema(
         dict(
             stock_id=_TEXT,

@@ -1,11 +1,11 @@
 """Reading the standard tables with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forecourt.sources.csv_files import read_csv_text
-from forecourt.sources.schemas import SALES_AMOUNTS, SALES_HEADERS, SCHEMAS
+from forecourt.sources.csv_records import CsvFiles
+from forecourt.sources.sales_files import load_files
+from forecourt.sources.schemas import SALES_HEADERS, SCHEMAS
 
 CSV_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2")
 
@@ -29,14 +29,15 @@ def read_path(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Parquet or CSV data with a declared schema.
 
     CSV columns are found by their own names or by the header names of a sales export, in any order.
-    Their amounts are read as doubles, since a cleaned export may hold a median such as 7.5.
+    They are read as ``load_files`` describes. No record is left out in silence: one that it rejects is an error.
     """
     if not is_csv(path):
         return spark.read.schema(schema).parquet(path)
-    text = read_csv_text(spark, path).withColumnsRenamed({header: name for name, header in SALES_HEADERS.items()})
-    return text.select(
-        [F.col(field.name).cast("double" if field.name in SALES_AMOUNTS else field.dataType) for field in schema]
-    )
+    loaded = load_files(CsvFiles.read(spark, path), schema, own_names=True)
+    skipped = loaded.files.where("NOT is_used").selectExpr("file", "0L AS record_no", "'columns_missing' AS reason")
+    if faults := loaded.rejected.drop("text").union(skipped).take(3):
+        raise ValueError(f"Not all of {path} can be read, for instance {faults}; load-sales sets such records aside")
+    return loaded.rows.select(schema.names)
 
 
 def with_export_headers(sales: DataFrame) -> DataFrame:

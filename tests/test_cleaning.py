@@ -140,12 +140,10 @@ def test_roles_go_by_name_before_type(export):
 def test_types_are_inferred_from_every_value(spark):
     rows = [("007", " 1", "1", "1", None, "20250101")] * 19 + [("8", "-2", "2.5e1", "two", None, "20250102")]
     text = small_table(spark, rows, "id string, whole string, real string, typo string, void string, dob string")
-    strict, _ = infer_types(text, keep_as_text=["id"])
-    assert [kind for _, kind in strict.dtypes] == ["string", "bigint", "double", "string", "double", "string"]
-
-    lenient, findings = infer_types(text, number_share=0.95)
-    assert (8, -2, 25.0, None, None, "20250102") in lenient.collect()
-    assert ("typo", "bigint", "numeric", 20, 1) in findings.collect()
+    typed, findings = infer_types(text, keep_as_text=["id"])
+    assert [kind for _, kind in typed.dtypes] == ["string", "bigint", "double", "string", "double", "string"]
+    assert ("8", -2, 25.0, "two", None, "20250102") in typed.collect()
+    assert {("typo", "string", "categorical", 20), ("void", "double", "numeric", 0)} < set(findings.collect())
 
 
 def test_long_digit_codes_stay_text(spark):

@@ -1,20 +1,24 @@
 """The building blocks that keep large and lopsided data spread over many tasks."""
 
 import random
+import re
 from itertools import zip_longest
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from forecourt import runtime
-from forecourt.operators import joins, quantiles
+from forecourt.operators import joins, quality, quantiles
 from forecourt.operators.joins import Lookup
 from forecourt.operators.ordering import group_medians, with_position
 from forecourt.operators.quantiles import exact_quantiles
 from forecourt.runtime import TooManyRows, collect_bounded, small_table
 from forecourt.sources import filesystem
+from forecourt.sources.tables import read_table
 from tests.support import assert_same_rows, physical_plan
 
 
@@ -116,6 +120,28 @@ def test_staged_tables_lie_in_the_configured_folder_until_their_session_removes_
     assert (filesystem.exists(spark, kept), filesystem.exists(spark, removed)) == (True, False)
 
 
+def test_a_scope_removes_its_tables_and_hands_its_result_to_the_scope_around_it(spark):
+    with runtime.staging_scope(spark):
+        with runtime.staging_scope(spark):
+            tables = runtime.in_parallel(spark, lambda: runtime.stage(spark.range(1)), lambda: runtime.stage(spark.range(1), result=True))
+            files = [table.inputFiles()[0] for table in tables]
+        assert [filesystem.exists(spark, file) for file in files] == [False, True]
+    assert not filesystem.exists(spark, files[1])
+
+
+def test_collecting_a_few_rows_leaves_the_work_spread_over_its_tasks(spark):
+    tasks = spark.range(6, numPartitions=6).mapInArrow(
+        lambda _: [pa.record_batch({"task": [TaskContext.get().taskAttemptId()]})], "task long"
+    )
+    assert len(set(collect_bounded(tasks, 6, "tasks"))) == 6
+
+
+def test_a_quality_snapshot_shuffles_no_whole_row(spark, odd_dir):
+    plan = physical_plan(quality.snapshot(read_table(spark, odd_dir, "dealer_stock_raw")))
+    exchanges = [step for step in plan.split("\n\n") if re.match(r"\(\d+\) Exchange", step)]
+    assert exchanges and not any("remarks#" in step for step in exchanges)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -6,7 +6,8 @@ from datetime import date, datetime
 import pytest
 
 from forecourt.runtime import small_table
-from forecourt.sources.csv_files import read_csv_text
+from forecourt.sources import store as stores
+from forecourt.sources.csv_records import CsvFiles
 from forecourt.sources.outputs import OutputFolder
 from forecourt.sources.schemas import SCHEMAS
 from forecourt.sources.store import Store
@@ -40,14 +41,14 @@ def test_sales_csv_is_read_by_header_names_in_any_order(spark, tmp_path):
 
 def test_a_header_may_have_empty_and_repeated_names(spark, tmp_path):
     (tmp_path / "one.csv").write_text(",a,a\n0,x,y\n")
-    assert read_csv_text(spark, str(tmp_path)).first().asDict() == {"_c0": "0", "a1": "x", "a2": "y"}
+    assert CsvFiles.read(spark, str(tmp_path)).table().first().asDict() == {"_c0": "0", "a1": "x", "a2": "y"}
 
 
 def test_csv_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n")
     (tmp_path / "two.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(Exception, match="header does not conform|FAILED_READ_FILE"):
-        read_csv_text(spark, str(tmp_path)).collect()
+    with pytest.raises(ValueError, match="header does not conform"):
+        CsvFiles.read(spark, str(tmp_path)).table().collect()
 
 
 def test_a_rerun_replaces_earlier_outputs(spark, tmp_path):
@@ -95,3 +96,15 @@ def test_a_store_retires_only_commits_of_its_own(spark, tmp_path):
     store.retire_own_commits(keep=1)
     assert store.accumulated("numbers").count() == 101
     assert len(list(tmp_path.glob("0*"))) == 2
+
+
+def test_compaction_keeps_every_row_in_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "MERGED_AT_ONCE", 2)
+    store = Store(spark, tmp_path)
+    for count in range(1, 8):
+        commit_numbers(store, count)
+        store.compact(["numbers"])
+    rows = store.accumulated("numbers")
+    assert (rows.count(), store.last_number()) == (28, 6)
+    assert len({file.split("/")[-3] for file in rows.inputFiles()}) == 3
+    assert len(list(tmp_path.glob("0*"))) == 5

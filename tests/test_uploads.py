@@ -10,7 +10,6 @@ from forecourt.runtime import small_table
 from forecourt.sources.outputs import OutputFolder
 from forecourt.sources.schemas import SCHEMAS
 from forecourt.sources.tables import read_table
-from tests.odd_tables import write_table
 from tests.support import assert_same_rows
 
 
@@ -92,14 +91,47 @@ def test_a_restarted_run_reuses_its_finished_stages(spark, tmp_path, monkeypatch
     assert uploads.run_uploads_to_dashboard(lines_of(spark, upload[:1]), tmp_path).first().transactions == 0
 
 
-def test_uploads_of_unknown_content_are_cleaned_without_settings(spark, tmp_path):
+def test_each_layout_of_unknown_uploads_is_cleaned_on_its_own_and_nothing_is_lost(spark, tmp_path):
     tidy = [f"e{number},23.04.90,sales,100" for number in range(20)]
     staff = ["Staff ID,DOB,Team,Pay", *tidy, "x1,1.2.91, SALES,1oo"]
-    more = ["Pay,team,Staff ID,DOB", "NA,ops,x2,7 March 1992", "Pay,team,Staff ID,DOB", "too,short"]
-    write_table(tmp_path, "export_lines", numbered(staff, more))
-    cleaned = uploads.clean_any_csv_job(spark, str(tmp_path))
-    assert cleaned.count() == 22
+    reordered = ["Pay,Team,Staff ID,DOB", "100,sales,e0,23.04.90", "100.0,Sales,e1,1990-04-23"]
+    other = ["Pay,Staff ID,Active", "NA,x2,TRUE", "7,x3,", "Pay,Staff ID,Active", "too,short"]
+    cells = uploads.run_cleaning_any_uploads(lines_of(spark, staff, reordered, other), tmp_path)
+
+    def written(name, *columns):
+        return spark.read.parquet(f"{tmp_path}/{name}.parquet").select(*columns)
+
+    assert cells.count() == 21 * 4 + 2 * 3
+    values = "column_name", "text_value", "number_value", "date_value", "was_filled"
+    assert_same_rows(
+        cells.where("file_id = 3 OR line_no = 22").select("line_no", *values),
+        [
+            (22, "Staff ID", "x1", None, None, False),
+            (22, "DOB", None, None, datetime(1991, 2, 1), False),
+            (22, "Team", "Sales", None, None, False),
+            (22, "Pay", None, 100.0, None, True),
+            (2, "Staff ID", "x2", None, None, False),
+            (2, "Pay", None, 7.0, None, True),
+            (2, "Active", "true", None, None, False),
+            (3, "Staff ID", "x3", None, None, False),
+            (3, "Pay", None, 7.0, None, False),
+            (3, "Active", "true", None, None, True),
+        ],
+    )
+    assert written("unreadable_numbers", "file_id", "line_no", "column_name", "written").collect() == [(1, 22, "Pay", "1oo")]
+    assert_same_rows(written("quarantine", "line_no", "reason"), [(4, "repeated_header"), (5, "bad_field_count")])
+    of_staff = [("load", None, 23), ("dedup_raw", None, 1), ("unreadable", "Pay", 1), ("text", "Team", 21)]
+    of_staff += [("dedup_standardized", None, 1), ("median", "Pay", 1)]
+    of_other = [("load", None, 2), ("text", "Active", 1), ("median", "Pay", 1), ("mode", "Active", 1)]
+    assert_same_rows(written("audit_log", "step", "column_name", "affected"), of_staff + of_other)
     assert_same_rows(
-        cleaned.where("`Staff ID` LIKE 'x%'").select("Staff ID", "DOB", "Team", "team_", "Pay"),
-        [("x1", datetime(1991, 2, 1), "Sales", "Ops", 100.0), ("x2", datetime(1992, 3, 7), "Sales", "Ops", 100.0)],
+        written("quality_summary", "stage", "row_count", "column_count", "missing_cells", "duplicate_rows"),
+        [("before", 23, 4, 0, 1), ("after", 21, 4, 0, 0), ("before", 2, 3, 2, 0), ("after", 2, 3, 0, 0)],
     )
+
+
+def test_no_cleaned_line_gains_a_column_that_its_file_lacks(spark, odd_dir):
+    headers = Uploads(read_table(spark, odd_dir, "export_lines")).headers.table.collect()
+    lines = uploads.clean_any_csv_job(spark, odd_dir).toPandas().groupby(["file_id", "line_no"]).column_name.agg(sorted)
+    names = {header.file_id: sorted(header.names) for header in headers}
+    assert len(lines) > 150 and all(found == names[file_id] for (file_id, _), found in lines.items())
