@@ -1,32 +1,33 @@
 """Learning from labelled documents which words insult, in any language.
 
-A *term* is a word, or a stem that stands for all words that begin with it. A term is suspect if nearly all
-documents that hold it are toxic. Many are so by chance, or because they share documents with a real insult. So each
-toxic document votes for the one term that explains it best, and only terms with votes are kept.
+A *term* is a word, or a stem that stands for all longer words that begin with it. Each distinct word of a document
+is one *use* of its terms, and a term is suspect if its uses lie mostly in toxic documents. Many are so by chance,
+or because they share documents with a real insult. So each toxic document votes for the one term that explains it
+best, and only terms with votes are kept.
 """
 
-import math
 from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import distinct, find, is_new, mix, owners, ranked
 from forecourt.llm.tables import materialize
 from forecourt.llm.words import Words, in_portions
 
-STEM_BYTES = (4, 5, 6)
+STEM_BYTES = (4, 5, 6, 7, 8)
 STEM_MARK = b"*"
 
 # The most suspects that stand for election, strongest first. It bounds the broadcast and the model.
 MAX_SUSPECTS = 100_000
 
-_INSULT_PRECISION = 0.98
-_LEAST_PRECISION = 0.9
+_LEAST_PRECISION = 0.75
+_DEVIATIONS = 3
 _LEAST_DOCUMENTS = 3
 _PRIOR_DOCUMENTS = 0.5
+_COUNTS = ("documents", "toxic", "uses", "toxic_uses")
 
 
 def word_terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -38,7 +39,7 @@ def word_terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     example = np.zeros(len(whole), int)
     example[which] = np.arange(len(which))
     once = Words(words.data, words.starts[example], words.lengths[example], np.array([0, len(example)]))
-    stems = [mix(once.hashes(np.full(len(example), size))) * (once.lengths >= size) for size in STEM_BYTES]
+    stems = [mix(once.hashes(np.full(len(example), size))) * (once.lengths > size) for size in STEM_BYTES]
     return which, np.stack([whole, *stems]).view(np.int64)
 
 
@@ -56,8 +57,15 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for kind in hashes:
             terms, term_of = np.unique(kind, return_inverse=True)
             term, holder = np.divmod(distinct(term_of[word] * len(batch) + doc), len(batch))
-            counts = np.bincount(term, minlength=len(terms)), np.bincount(term[toxic[holder]], minlength=len(terms))
-            yield pa.record_batch([terms, *counts], ["term", "documents", "toxic"]).filter(terms != 0)
+            counted = term, term[toxic[holder]], term_of[word], term_of[word[toxic[doc]]]
+            counts = [np.bincount(each, minlength=len(terms)) for each in counted]
+            yield pa.record_batch([terms, *counts], ["term", *_COUNTS]).filter(terms != 0)
+
+
+def _sure_precision() -> Column:
+    """The lower end of Wilson's interval for the share of a term's uses that are toxic."""
+    toxic, uses, square = F.col("toxic_uses"), F.col("uses"), _DEVIATIONS**2
+    return (toxic + square / 2 - _DEVIATIONS * F.sqrt(toxic * (1 - toxic / uses) + square / 4)) / (uses + square)
 
 
 def _votes(toxic_texts: DataFrame, suspects: np.ndarray) -> DataFrame:
@@ -92,23 +100,22 @@ def learn_insults(examples: DataFrame, presumed: Mapping[bytes, float]) -> dict[
     if not 0 < toxic < documents:
         return dict(presumed)
     share, known = toxic / documents, dict(zip(term_hashes(list(presumed)).tolist(), presumed, strict=True))
-    counts = examples.mapInArrow(_count_terms, "term long, documents long, toxic long")
-    counts = counts.groupBy("term").agg(F.sum("documents").alias("documents"), F.sum("toxic").alias("toxic"))
-    # The log of how much likelier a term's labels are if it insults than if it means nothing.
-    gain, loss = math.log(_INSULT_PRECISION / share), math.log((1 - _INSULT_PRECISION) / (1 - share))
-    evidence = F.col("toxic") * gain + (F.col("documents") - F.col("toxic")) * loss
+    counts = examples.mapInArrow(_count_terms, ", ".join(f"{name} long" for name in ("term", *_COUNTS)))
+    counts = counts.groupBy("term").agg(*[F.sum(name).alias(name) for name in _COUNTS])
     is_known = F.col("term").isin(list(known))
-    is_precise = F.col("toxic") >= _LEAST_PRECISION * F.col("documents")
-    standing = materialize(counts.where(is_known | is_precise & (F.col("toxic") >= _LEAST_DOCUMENTS)))
-    suspects = standing.where(is_precise).orderBy(~is_known, -evidence, "term").limit(MAX_SUSPECTS).collect()
+    is_precise = F.col("toxic_uses") >= _LEAST_PRECISION * F.col("uses")
+    is_suspect = is_precise & (F.col("toxic") >= _LEAST_DOCUMENTS) & (F.col("sure") > share)
+    standing = materialize(counts.withColumn("sure", _sure_precision()).where(is_known | is_suspect))
+    suspects = standing.where(is_precise).orderBy(~is_known, F.desc("sure"), "term").limit(MAX_SUSPECTS).collect()
 
-    def probability(row, prior: float) -> float:
+    def probability(row: Row, prior: float) -> float:
         return (row.toxic + _PRIOR_DOCUMENTS * prior) / (row.documents + _PRIOR_DOCUMENTS)
 
     learned = dict(presumed)
-    for place, spelling, votes in _votes(examples.where("label"), np.array([row.term for row in suspects], int)).collect():
-        # One vote will do for a term that chance alone would hardly have kept from every clean document.
-        if votes >= _LEAST_DOCUMENTS or suspects[place].toxic * gain >= math.log(100 * documents):
+    elected = _votes(examples.where("label"), np.array([row.term for row in suspects], int))
+    for place, spelling, votes in elected.collect():
+        # One vote will do for a term that is surely nearer to always toxic than to the common share.
+        if votes >= _LEAST_DOCUMENTS or suspects[place].sure >= (1 + share) / 2:
             learned[bytes(spelling)] = probability(suspects[place], share)
     for row in standing.where(is_known).collect():
         learned[known[row.term]] = probability(row, presumed[known[row.term]])
