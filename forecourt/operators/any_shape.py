@@ -95,7 +95,8 @@ def _filled(cells: DataFrame) -> DataFrame:
     typed = cells.withColumns({"number": F.when(role == NUMERIC, value).cast("double"), "text": F.when(is_text, value)})
     filled = F.when(role == NUMERIC, F.col("number").cast("string")).when(is_text, F.col("text")).otherwise(value)
     completed = impute(typed, ["number"], ["text"], by=_COLUMN)
-    return completed.withColumns({"was_filled": value.isNull() & filled.isNotNull(), "value": filled}).drop("number", "text")
+    was_filled = value.isNull() & filled.isNotNull()
+    return completed.withColumns({"was_filled": was_filled, "value": filled}).drop("number", "text")
 
 
 def _audit(source: DataFrame, changes: DataFrame, merged: DataFrame, filled: DataFrame) -> DataFrame:
@@ -132,9 +133,11 @@ def clean_any_shape(records: DataFrame, layouts: DataFrame, number_share: float
     plans = Lookup.of(columns.groupBy("layout").agg(listed))
 
     def cells(rows: DataFrame, **arrays: str) -> DataFrame:
-        zipped = F.arrays_zip(F.col("columns").alias("column"), *[F.col(held).alias(name) for name, held in arrays.items()])
+        """One row per record and column, with the column's findings and its element of each of the ``arrays``."""
+        named = [F.col(held).alias(name) for name, held in {"column": "columns", **arrays}.items()]
         kept = rows.drop("fields", "values").columns
-        return plans.attach(rows, ["layout"], "inner").select(*kept, F.inline(zipped)).select(*kept, "column.*", *arrays)
+        elements = plans.attach(rows, ["layout"], "inner").select(*kept, F.inline(F.arrays_zip(*named)))
+        return elements.select(*kept, "column.*", *arrays)
 
     values = F.zip_with("fields", "columns", _standardized)
     standard = stage(plans.attach(source, ["layout"], "inner").withColumn("values", values).drop("columns"))
@@ -159,4 +162,5 @@ def clean_any_shape(records: DataFrame, layouts: DataFrame, number_share: float
         for name, side in (("before", cells(source, value="fields")), ("after", filled.withColumn(COPIES, F.lit(1))))
     )
     audit = _audit(source, changes, merged, filled)
-    return CleanedCells(result, columns, unreadable.select(*_RECORD, "column_name", "written"), audit, before.union(after))
+    set_aside = unreadable.select(*_RECORD, "column_name", "written")
+    return CleanedCells(result, columns, set_aside, audit, before.union(after))

@@ -198,7 +198,8 @@ class LinearModel:
         numbers = self.inputs.numbers
         terms = [self.scaler.z_score(name) * weight for name, weight in zip(numbers, self.coefficients, strict=False)]
         effects = [f"_effect_of_{name}" for name in self.inputs.categories]
-        weights = [(*level, weight) for level, weight in zip(self.indicators, self.coefficients[len(numbers) :], strict=True)]
+        of_indicators = zip(self.indicators, self.coefficients[len(numbers) :], strict=True)
+        weights = [(*level, weight) for level, weight in of_indicators]
         for name, effect in zip(self.inputs.categories, effects, strict=True):
             known = _by_level(rows.sparkSession, [row for row in weights if row[0] == name], f"{effect} double")
             rows = rows.withColumn("_key", category_key(name)).join(known.drop("column_name"), "_key", "left")

@@ -47,7 +47,7 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def sum_over_batches(
     table: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """Add up ``measure`` of every batch of rows. Each task shuffles the non-zero cells of one array of this ``shape``."""
+    """Add up ``measure`` of every batch. Each task shuffles the non-zero cells of one array of this ``shape``."""
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         amounts = sum(map(measure, batches), np.zeros(shape))

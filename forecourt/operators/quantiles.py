@@ -93,7 +93,8 @@ def fine_histograms(table: DataFrame, columns: Sequence[str]) -> tuple[int, list
     Values share a bucket only if they do on both the linear and the logarithmic scale, so neither one far outlier
     nor a narrow range blurs the rest. All values are counted, in at most some 27,000 buckets per column.
     """
-    count, *ends = table.agg(F.count("*"), *[F.array(F.min(column(name)), F.max(column(name))) for name in columns]).first()
+    extremes = [F.array(F.min(column(name)), F.max(column(name))) for name in columns]
+    count, *ends = table.agg(F.count("*"), *extremes).first()
     if not count or not columns:
         return count, []
     probes = []

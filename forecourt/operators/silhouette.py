@@ -26,7 +26,6 @@ from forecourt.operators.points import (
     with_priority,
 )
 from forecourt.operators.reshape import cells
-from forecourt.runtime import checkpoint
 
 # Spark trims each group to its first rows inside every task, ahead of the shuffle, for limits up to 1000.
 ANCHORS_PER_GROUP = 1000

@@ -40,11 +40,13 @@ def run_upsert(sales: DataFrame, feed: DataFrame, store_dir: str, bucket_rows: i
         buckets = folders.properties()["buckets"]
         touched = [row[0] for row in collect_bounded(feed.select(_id_bucket(buckets)).distinct(), buckets, "buckets")]
         stored = folders.read(touched)
-        folders.replace(_like(merge_named(stored.drop("id_bucket"), feed).select("*", _id_bucket(buckets)), stored), touched)
+        merged = merge_named(stored.drop("id_bucket"), feed)
+        folders.replace(_like(merged.select("*", _id_bucket(buckets)), stored), touched)
     else:
         buckets = sales.count() // bucket_rows + 1
         repeated = sales.groupBy("sale_id").count().where("count > 1").drop("count")
-        folders.create(merge_named(opening_table(sales), feed, repeated).select("*", _id_bucket(buckets)), buckets=buckets)
+        merged = merge_named(opening_table(sales), feed, repeated)
+        folders.create(merged.select("*", _id_bucket(buckets)), buckets=buckets)
     return folders.read().drop("id_bucket")
 
 

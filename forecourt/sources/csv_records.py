@@ -43,13 +43,15 @@ def _numbered_lines(source: DataFrame) -> DataFrame:
         F.col("value").alias("text"),
     )
     either_way = F.array(leaves_quote_open(text), leaves_quote_open(F.concat(F.lit('"'), text))).cast("array<int>")
-    lines = _followed(lines.withColumn("opens", F.when(text.contains('"'), either_way).otherwise(F.lit([0, 1]))), in_block)
+    opens = F.when(text.contains('"'), either_way).otherwise(F.lit([0, 1]))
+    lines = _followed(lines.withColumn("opens", opens), in_block)
     is_filled = ~text.isin("", "\r")
     ended = F.array(*[F.count_if((F.col("after")[start] == 0) & is_filled).over(in_block) for start in (0, 1)])
     lines = stage(lines.withColumns({"ended": ended, "is_last": F.lead("line").over(in_block).isNull()}))
 
     in_file = Window.partitionBy("file")
-    blocks = _followed(lines.where("is_last").selectExpr("file", "block", "after AS opens", "ended"), in_file.orderBy("block"))
+    last_lines = lines.where("is_last").selectExpr("file", "block", "after AS opens", "ended")
+    blocks = _followed(last_lines, in_file.orderBy("block"))
     own = F.col("ended")[F.col("before")[0]]
     blocks = blocks.select(
         "file",
@@ -114,7 +116,8 @@ class CsvFiles:
                 "file",
                 "record_no",
                 "fields",
-                "CASE WHEN NOT is_closed THEN 'unclosed_quote' WHEN size(fields) > size(names) THEN 'too_many_fields' END AS reason",
+                "CASE WHEN NOT is_closed THEN 'unclosed_quote'"
+                " WHEN size(fields) > size(names) THEN 'too_many_fields' END AS reason",
                 "if(reason IS NULL, NULL, text) AS text",
             )
             return cls(files, headers, stage(body, result=True))
@@ -129,7 +132,8 @@ class CsvFiles:
 
     def shapes(self) -> DataFrame:
         """The ``columns`` of each file, and its ``loaded`` and ``rejected`` records."""
-        counts = self.records.groupBy("file").agg(F.expr("count_if(reason IS NULL) AS loaded"), F.count("reason").alias("rejected"))
+        loaded, rejected = F.count_if(F.isnull("reason")).alias("loaded"), F.count("reason").alias("rejected")
+        counts = self.records.groupBy("file").agg(loaded, rejected)
         widths = self.headers.table.select("file", F.size("names").alias("columns"))
         return self.files.join(widths, "file", "left").join(counts, "file", "left").fillna(0)
 
@@ -154,7 +158,7 @@ class CsvFiles:
         )
 
     def table(self) -> DataFrame:
-        """The accepted records as text columns. The files must share one header; empty and repeated names get numbers."""
+        """The accepted records of files with one header, as text columns. Empty and repeated names get numbers."""
         found = self.headers.table.select("names").distinct().take(2)
         if len(found) != 1:
             raise ValueError(f"A header does not conform to the others: {found}" if found else "No file has a header")

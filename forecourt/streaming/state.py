@@ -32,14 +32,15 @@ def _reduced(stream: DataFrame, keys: Sequence[str], function: str) -> DataFrame
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups = pa.table(batch).group_by(keys, use_threads=False).aggregate([(name, function) for name in measures])
-            yield from groups.rename_columns({f"{name}_{function}": name for name in measures}).select(names).to_batches()
+            groups = pa.table(batch).group_by(keys, use_threads=False)
+            reduced = groups.aggregate([(name, function) for name in measures])
+            yield from reduced.rename_columns([*keys, *measures]).select(names).to_batches()
 
     return stream.mapInArrow(reduce, stream.schema)
 
 
 def greatest_versions(stream: DataFrame) -> DataFrame:
-    """From ``key`` and text ``version``, each version that is its key's greatest so far, beside the one ``replaced``."""
+    """From ``key`` and text ``version``, each that is its key's greatest so far, beside the one it ``replaced``."""
     columns = pd.Index(["version", "replaced"])
 
     def advance(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:

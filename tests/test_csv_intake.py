@@ -108,7 +108,8 @@ def test_the_uploaded_sales_are_dated_in_the_layout_of_their_file(spark, sample_
     for file_id, content in contents.items():
         header, records = accepted(content)
         if set(SALES_HEADERS.values()) <= set(header):
-            sales = {n: [fields[header.index(name)] for name in SALES_HEADERS.values()] for n, fields in records.items()}
+            places = list(map(header.index, SALES_HEADERS.values()))
+            sales = {number: [fields[place] for place in places] for number, fields in records.items()}
             layout = max([None, *LAYOUTS], key=lambda name: sum(bool(day(sale[1], name)) for sale in sales.values()))
             for number, (sale_id, written, *texts) in sales.items():
                 amounts = texts[5:]
@@ -155,7 +156,8 @@ def test_cleaning_a_file_keeps_line_breaks_fills_booleans_and_leaves_nothing_sta
     def staged():
         return [name for name in filesystem.list_names(spark, f"{shared_folder(spark)}/forecourt") if "stage" in name]
 
-    (tmp_path / "in.csv").write_text('id,note,amount,paid\n1,"Two\nLines",5,TRUE\n2,X,6,false,EXTRA\n3,X,8,\n4,X,,true\n')
+    lines = ["id,note,amount,paid", '1,"Two\nLines",5,TRUE', "2,X,6,false,EXTRA", "3,X,8,", "4,X,,true"]
+    (tmp_path / "in.csv").write_text("\n".join(lines))
     before = staged()
     outputs = run_csv_cleaning(spark, f"{tmp_path}/in.csv", CleaningSettings(), tmp_path / "out")
     assert staged() == before

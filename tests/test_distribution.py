@@ -2,6 +2,7 @@
 
 import random
 import re
+from functools import partial
 from itertools import zip_longest
 from types import SimpleNamespace
 
@@ -123,7 +124,8 @@ def test_staged_tables_lie_in_the_configured_folder_until_their_session_removes_
 def test_a_scope_removes_its_tables_and_hands_its_result_to_the_scope_around_it(spark):
     with runtime.staging_scope(spark):
         with runtime.staging_scope(spark):
-            tables = runtime.in_parallel(spark, lambda: runtime.stage(spark.range(1)), lambda: runtime.stage(spark.range(1), result=True))
+            staging = [partial(runtime.stage, spark.range(1), result=result) for result in (False, True)]
+            tables = runtime.in_parallel(spark, *staging)
             files = [table.inputFiles()[0] for table in tables]
         assert [filesystem.exists(spark, file) for file in files] == [False, True]
     assert not filesystem.exists(spark, files[1])

@@ -53,7 +53,8 @@ def test_a_small_second_merge_neither_reads_nor_rewrites_other_buckets(spark, tm
     sales = sales_table(spark, [dict(sale_id=f"s{number}", revenue=1) for number in range(80)])
     run_upsert(sales, message(spark, 1, sale_id="s1", revenue=2), tmp_path, bucket_rows=10)
     own = spark.read.parquet(str(tmp_path)).where("sale_id = 's2'").first().id_bucket
-    others = {file: (tmp_path / file).read_bytes() for file in data_files(tmp_path) if file.parts[0] != f"id_bucket={own}"}
+    untouched = [file for file in data_files(tmp_path) if file.parts[0] != f"id_bucket={own}"]
+    others = {file: (tmp_path / file).read_bytes() for file in untouched}
     # Spoiled on purpose: reading any of these files would fail the merge.
     for file, content in others.items():
         (tmp_path / file).write_bytes(bytes(len(content)))

@@ -97,7 +97,7 @@ def test_linear_model_takes_two_thousand_brands(spark):
 
 def test_a_value_that_one_row_in_many_has_gets_its_own_thresholds(spark):
     rows = spark.range(200_000).selectExpr(
-        "string(id) AS sale_id", "if(id = 77777, 5, id % 2 * 9) AS units_sold", "if(id = 3, 1e12, id % 3) AS unit_price",
+        "string(id) AS sale_id", "if(id = 777, 5, id % 2 * 9) AS units_sold", "if(id = 3, 1e12, id % 3) AS unit_price",
         "0 AS discount_pct", *[f"'x' AS {name}" for name in TEXTS], "id % 2 AS revenue",
     )
     model = ForestModel.fit(rows, INPUTS, ForestSettings(trees=1, max_depth=1))
@@ -217,7 +217,8 @@ def test_the_job_picks_saves_and_reports_the_more_accurate_model(spark, sample_d
     booked = read_table(spark, sample_dir, "vehicle_sales").toPandas()
     nulls = read_report(spark, tmp_path / "job", "nulls_by_column").select("column_name", "missing")
     assert dict(nulls.collect()) == booked.isna().sum().to_dict()
-    assert_same_rows(read_report(spark, tmp_path / "job", "precheck"), revenue_model.history_precheck(spark, sample_dir))
+    precheck = read_report(spark, tmp_path / "job", "precheck")
+    assert_same_rows(precheck, revenue_model.history_precheck(spark, sample_dir))
 
     quotes = read_table(spark, sample_dir, "sale_quotes")
     scored = run_scoring(quotes, f"{tmp_path}/job/model", tmp_path / "scores").join(quotes, "quote_id")
@@ -250,7 +251,8 @@ def test_the_forest_ranks_units_and_price_first(forest_results):
 
 
 def test_the_histogram_counts_the_residuals_of_the_better_model(forest_results):
-    residuals, bins = forest_results["forest_revenue_scores"].residual, forest_results["residual_histogram"].sort_values("bin")
+    residuals = forest_results["forest_revenue_scores"].residual
+    bins = forest_results["residual_histogram"].sort_values("bin")
     edges = max((np.histogram_bin_edges(residuals, rule) for rule in ("sturges", "fd")), key=len)
     assert set(bins.model_name) == {"Random Forest"}
     assert list(bins.lower_bound) == pytest.approx(edges[:-1])

@@ -215,7 +215,8 @@ def test_the_estimate_has_one_plan_for_three_groups_and_for_two_hundred(spark):
         estimate = silhouette.mean_silhouettes(point_table(spark, points, labels), ["id"], ["label"], 3, seed=1)
         plans.append(re.findall(r"^\(\d+\) (\w+)", physical_plan(estimate), re.MULTILINE))
         exact, _ = silhouettes(points, labels)
-        expected = [("label", str(n), int((labels == n).sum()), float(exact[labels == n].mean())) for n in range(groups)]
+        scores = [exact[labels == label] for label in range(groups)]
+        expected = [("label", str(label), len(own), float(own.mean())) for label, own in enumerate(scores)]
         assert_same_rows(estimate, expected)
     assert plans[0] == plans[1]
 

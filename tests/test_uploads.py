@@ -118,7 +118,7 @@ def test_each_layout_of_unknown_uploads_is_cleaned_on_its_own_and_nothing_is_los
             (3, "Active", "true", None, None, True),
         ],
     )
-    assert written("unreadable_numbers", "file_id", "line_no", "column_name", "written").collect() == [(1, 22, "Pay", "1oo")]
+    assert_same_rows(written("unreadable_numbers", "*").drop("layout"), [(1, 22, "Pay", "1oo")])
     assert_same_rows(written("quarantine", "line_no", "reason"), [(4, "repeated_header"), (5, "bad_field_count")])
     of_staff = [("load", None, 23), ("dedup_raw", None, 1), ("unreadable", "Pay", 1), ("text", "Team", 21)]
     of_staff += [("dedup_standardized", None, 1), ("median", "Pay", 1)]

@@ -48,7 +48,10 @@ TABLES = {
 }
 
 EXPECTED = {
-    "dealer_scorecard": [("Ace", 5, 1500, 15, 300.0, 2, "Brio", 1, 150.0), ("Bob", 2, -500, -2, -250.0, 1, "Alda", 2, -50.0)],
+    "dealer_scorecard": [
+        ("Ace", 5, 1500, 15, 300.0, 2, "Brio", 1, 150.0),
+        ("Bob", 2, -500, -2, -250.0, 1, "Alda", 2, -50.0),
+    ],
     "dealer_fuel_pivot": [
         ("Ace", 400, 0, 700, 0, 400, 400 / 15, 0.0, 700 / 15, 0.0, 400 / 15),
         ("Bob", 0, -500, 0, 0, 0, 0.0, 100.0, 0.0, 0.0, 0.0),
@@ -113,7 +116,8 @@ def data_dir(tmp_path_factory):
 @pytest.fixture(scope="module")
 def results(spark, data_dir):
     with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(lambda query: query(spark, data_dir).collect(), ready_made_queries()[name]) for name in EXPECTED}
+        queries = {name: ready_made_queries()[name] for name in EXPECTED}
+        return {name: pool.submit(lambda run: run(spark, data_dir).collect(), run) for name, run in queries.items()}
 
 
 def output_of(spark, data_dir, query, label):
@@ -137,7 +141,8 @@ def test_reports(spark, data_dir, query):
 
 
 def test_the_kept_scaling(spark, data_dir):
-    scaling = json.loads((output_of(spark, data_dir, "scaled_channel_features", "channel-scaling") / "scaling.json").read_text())
+    folder = output_of(spark, data_dir, "scaled_channel_features", "channel-scaling")
+    scaling = json.loads((folder / "scaling.json").read_text())
     assert scaling["means"]["total_revenue"] == pytest.approx((1100 + 400 - 500) / 3)
     assert scaling["deviations"]["num_transactions"] == pytest.approx(math.sqrt(14) / 3)
 
