@@ -58,10 +58,15 @@ STAGES = [
 ]
 
 
+def _after(spark: SparkSession, sf_dir: str, stages: list) -> DataFrame:
+    """The stored result of some stages. A stage's input and working tables are removed as soon as it ends."""
+    if not stages:
+        return read_corpus_table(spark, sf_dir, "documents")
+    *earlier, (_, apply) = stages
+    with staging_scope(spark):
+        return materialize(apply(spark, _after(spark, sf_dir, earlier), sf_dir), result=True)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each one's result is written as Parquet and read by the next."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        with staging_scope(spark):
-            docs = materialize(apply(spark, docs, sf_dir), result=True)
-    return docs
+    return _after(spark, sf_dir, STAGES)
