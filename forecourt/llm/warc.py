@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from forecourt.llm import files
-from forecourt.llm.files import create_file, open_file
 from forecourt.llm.tables import materialize
 from forecourt.llm.warc_format import (
     Malformed,
@@ -33,6 +32,7 @@ from forecourt.llm.warc_format import (
     sha1_base32,
 )
 from forecourt.runtime import staging_scope
+from forecourt.sources.task_files import create_file, open_file
 
 # The standard's name for a revisit whose payload equals that of an earlier record.
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -219,43 +219,49 @@ def _with_payload(record: dict) -> dict:
     return {**record, "payload": payload, "payload_digest": digest}
 
 
-def _segment_problem() -> Column:
-    numbers = F.col("parts.number")
+def _segment_problem(max_record_bytes: int) -> Column:
+    """What is wrong with a group of distinct segments, from counts and sums alone."""
+    count, length = F.count("*"), F.sum("length")
+    total_length = F.max_by("total_length", "number")
     return (
-        F.when(F.size(F.array_distinct(numbers)) < F.size(numbers), "conflicting segments")
-        .when(numbers != F.sequence(F.lit(1), F.size(numbers)).cast("array<long>"), "missing segment")
-        .when(F.isnull("total_length"), "missing last segment")
-        .when(F.col("total_length") != F.col("length"), "total length differs")
+        F.when(F.count_distinct("number") < F.count("number"), "conflicting segments")
+        .when((F.count("number") < count) | (F.min("number") != 1) | (F.max("number") != count), "missing segment")
+        .when(total_length.isNull(), "missing last segment")
+        .when(total_length != length, "total length differs")
+        .when(length > max_record_bytes, "too large for one row")
     )
 
 
-def _reassembled(segments: DataFrame) -> DataFrame:
-    """One record per origin. A group is one record's segments, each once however often it was stored."""
+def _reassembled(segments: DataFrame, max_record_bytes: int) -> DataFrame:
+    """One record per origin. Only verified segments are gathered, each once however often it was stored."""
     head = [name for name, _ in _HEAD if name != "record_id"]
     # A segment that names no record stands alone, rather than with all other such segments.
     origin = F.coalesce("origin_id", "record_id", F.md5("block")).alias("record_id")
-    each = segments.groupBy(origin, "number", "total_length", "block").agg(F.min(F.struct(*head)).alias("head"))
-    grouped = each.groupBy("record_id").agg(
+    distinct = segments.groupBy(origin, "number", "total_length", "block").agg(F.min(F.struct(*head)).alias("head"))
+    each = materialize(distinct.withColumn("length", F.octet_length("block")))
+    checked = each.groupBy("record_id").agg(
         F.min(F.struct("number", "head"))["head"].alias("head"),
-        F.sort_array(F.collect_list(F.struct("number", "block"))).alias("parts"),
-        F.max_by("total_length", "number").alias("total_length"),
-        F.sum(F.octet_length("block")).alias("length"),
+        F.count("*").alias("segments"),
+        _segment_problem(max_record_bytes).alias("problem"),
     )
-    checked = grouped.select("record_id", "head.*", F.col("parts.block").alias("blocks"), _segment_problem().alias("problem"))
+    sound = each.join(checked.where("problem IS NULL"), "record_id", "left_semi").groupBy("record_id")
+    ordered = sound.agg(F.sort_array(F.collect_list(F.struct("number", "block")))["block"].alias("blocks"))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        joined = ({"segments": len(row["blocks"]), "block": b"".join(row.pop("blocks")), **row} for row in _rows(batches))
+        joined = ({**row, "block": b"".join(row["blocks"] or [])} for row in _rows(batches))
         return _batches(map(_with_payload, joined), "payload", _RECORD)
 
-    return checked.mapInArrow(decode, from_arrow_schema(_RECORD))
+    records = checked.join(ordered, "record_id", "left").select("*", "head.*").drop("head")
+    return records.mapInArrow(decode, from_arrow_schema(_RECORD))
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, max_record_bytes: int = 1024**3) -> DataFrame:
     """One row per logical record of the ``.warc`` and ``.warc.gz`` files at ``path``.
 
     Beside the main header fields it has the ``payload``, its ``payload_digest`` and the number of ``segments``. A
     revisit has no payload, but the digest of the one that it refers to. Nothing damaged is passed on or silently
-    dropped: such a record has no payload and names its ``problem``.
+    dropped: such a record has no payload and names its ``problem``. So does one whose segments add up to more
+    than ``max_record_bytes``, since a payload has to fit one row.
     """
 
     def whole_records(listing: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -268,7 +274,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     found = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
     listing = files.one_task_each(found.select("path"))
     whole = listing.mapInArrow(whole_records, from_arrow_schema(_RECORD))
-    return whole.unionByName(_reassembled(listing.mapInArrow(segments, from_arrow_schema(_SEGMENT))))
+    scattered = listing.mapInArrow(segments, from_arrow_schema(_SEGMENT))
+    return whole.unionByName(_reassembled(scattered, max_record_bytes))
 
 
 def catalogue(records: DataFrame) -> DataFrame:

@@ -22,12 +22,14 @@ def digest(payload):
 
 
 def pages_table(spark, rows):
-    return small_table(spark, rows, "page_id long, url string, html string").withColumns(dict.fromkeys(CLASHING, F.lit(1)))
+    pages = small_table(spark, rows, "page_id long, url string, html string")
+    return pages.withColumns(dict.fromkeys(CLASHING, F.lit(1)))
 
 
 def record(block, **fields):
     head = "".join(f"WARC-{name.replace('_', '-')}: {value}\r\n" for name, value in fields.items())
-    return f"WARC/1.0\r\n{head}Content-Type: application/http\r\nContent-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+    head += f"Content-Type: application/http\r\nContent-Length: {len(block)}\r\n"
+    return f"WARC/1.0\r\n{head}\r\n".encode() + block + b"\r\n\r\n"
 
 
 def segments(name, total=len(RESPONSE)):
@@ -51,16 +53,17 @@ def test_pages_come_back_whole_from_segments_in_many_files(spark, tmp_path):
     payloads = {page_id: (html or "").encode() for page_id, _, html in rows}
     revisits = {7: 3, None: 3, 9001: 9000}
     responses = records.where("record_type = 'response'").collect()
-    assert {row.page_id: row.payload for row in responses} == {n: held for n, held in payloads.items() if n not in revisits}
+    assert {row.page_id: row.payload for row in responses} == {n: payloads[n] for n in payloads.keys() - revisits}
     assert max(row.segments for row in responses) > 40 and len(list(tmp_path.glob("out/*.warc.gz"))) > 5
     found = warc.catalogue(records).select("page_id", "payload_bytes", "payload_digest", "refers_to", "problem")
-    assert in_order(found.collect()) == in_order((n, len(held), digest(held), revisits.get(n), None) for n, held in payloads.items())
+    expected = [(page_id, len(held), digest(held), revisits.get(page_id), None) for page_id, held in payloads.items()]
+    assert in_order(found.collect()) == in_order(expected)
 
 
 def test_payloads_below_the_revisit_size_are_all_stored(spark, tmp_path):
     rows = [(1, "a", "xx"), (2, "b", "xx"), (3, "c", "xxx"), (4, "d", "xxx")]
     warc.write_warc(pages_table(spark, rows), str(tmp_path), warc.ArchiveLayout(revisit_from_bytes=3))
-    assert [row.page_id for row in warc.read_warc(spark, str(tmp_path)).collect() if row.record_type == "revisit"] == [4]
+    assert [row.page_id for row in warc.read_warc(spark, str(tmp_path)).collect() if row.refers_to_record] == [4]
 
 
 def test_no_pages_give_no_records_and_a_used_folder_is_refused(spark, tmp_path):
@@ -99,6 +102,8 @@ def test_scattered_segments_are_joined_and_each_kind_of_damage_is_named(spark, t
         "torn": "broken chunk framing",
         None: "rest of file unreadable: block cut short",
     }
+    bounded = warc.read_warc(spark, str(tmp_path), max_record_bytes=50).where("record_id = 'whole'").first()
+    assert (bounded.problem, bounded.segments) == ("too large for one row", 11)
 
 
 @pytest.mark.parametrize("body", [b"", b"zz\r\n", b"2\r\nabc\r\n0\r\n\r\n", b"2\r\nab\r\n", b"f" * 30 + b"\r\n"])
