@@ -34,7 +34,8 @@ def encode(values: np.ndarray) -> np.ndarray:
     low = _pack((values & (1 << width) - 1).view(np.uint64), np.arange(count) * width, _low_words(count, width))
     high = np.zeros(((count + (last >> width)) // 64 + 1) * 64, bool)
     high[(values >> width) + np.arange(count)] = True
-    return np.concatenate([np.array([count, width, last], np.uint64), low, np.packbits(high, bitorder="little").view(np.uint64)])
+    header = np.array([count, width, last], np.uint64)
+    return np.concatenate([header, low, np.packbits(high, bitorder="little").view(np.uint64)])
 
 
 def _nth_set_bit(words: np.ndarray, ranks: np.ndarray) -> np.ndarray:

@@ -48,7 +48,8 @@ def _index_shard(rows: pa.Table, shape: GraphShape) -> pa.Table:
     """One node per distinct vector, listing the ids that have it."""
     rows = rows.take(np.argsort(mix(rows["vec_id"].to_numpy().view(np.uint64))))
     ids, matrix = rows["vec_id"].to_numpy(), _matrix(rows["embedding"])
-    _, first, copy_of = np.unique(matrix.view(f"V{8 * matrix.shape[1]}").ravel(), return_index=True, return_inverse=True)
+    as_bytes = matrix.view(f"V{matrix[0].nbytes}").ravel()
+    _, first, copy_of = np.unique(as_bytes, return_index=True, return_inverse=True)
     node, first = np.argsort(np.argsort(first))[copy_of], np.sort(first)
     edges, entries = build_graph(_directions(matrix[first]), shape)
     order = np.lexsort((ids, node))
@@ -79,14 +80,16 @@ def _search_shard(queries: pa.Table, nodes: pa.Table, count: int, beam: int) ->
             scores = (asked[query] * stored[node]).sum(axis=1) / (asked_lengths[query] * stored_lengths[node])
             # Ties go to the smaller id, and one of a node's ids may be the query's own.
             taken = np.minimum(copies[node], count + 1)
-            query, other, scores = query.repeat(taken), ids[ranges(offsets_of(copies)[node], taken)], scores.repeat(taken)
+            query, scores = query.repeat(taken), scores.repeat(taken)
+            other = ids[ranges(offsets_of(copies)[node], taken)]
             order = np.lexsort((-scores, other, query))
             order = order[is_new(query[order], other[order]) & (asking[query[order]] != other[order])]
             order = order[np.lexsort((other[order], -scores[order], query[order]))]
             starts, sizes = runs(query[order])
             best = order[ranges(starts, np.minimum(sizes, count))]
             found.append((asking[query[best]], other[best], scores[best]))
-    return pa.table([np.concatenate(column) for column in zip(*found, strict=True)], names=["query_id", "vec_id", "score"])
+    columns = [np.concatenate(parts) for parts in zip(*found, strict=True)]
+    return pa.table(columns, names=["query_id", "vec_id", "score"])
 
 
 @dataclass(frozen=True)

@@ -74,7 +74,7 @@ def _sweep(demand: np.ndarray, prices: np.ndarray, rate: float) -> tuple[Counter
 
 
 def _rounded(fractional: Counter, demand: np.ndarray) -> dict[Configuration, int]:
-    """Whole uses of the configurations. Pieces that rounding down leaves over go, longest first, where they fit best."""
+    """Whole uses of the configurations. Pieces left over by rounding go, longest first, where they fit best."""
     capacity, left = len(demand) - 1, demand.tolist()
     by_room: dict[int, Counter] = defaultdict(Counter)
     rooms: list[int] = []

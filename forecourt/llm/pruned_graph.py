@@ -41,7 +41,8 @@ def beam_search(
     rows = np.arange(len(queries))[:, None]
     seen = np.zeros((len(queries), len(vectors) + 1), bool)
     seen[:, entries] = seen[:, NONE] = True
-    beam, nearness, _ = _best(np.tile(entries, (len(queries), 1)), np.einsum("qd,ed->qe", queries, vectors[entries]), width)
+    to_entries = np.einsum("qd,ed->qe", queries, vectors[entries])
+    beam, nearness, _ = _best(np.tile(entries, (len(queries), 1)), to_entries, width)
     is_open, followed = np.ones(beam.shape, bool), []
     while is_open.any():
         met = []
@@ -100,7 +101,9 @@ def _add_reverse_edges(vectors: np.ndarray, edges: np.ndarray, nodes: np.ndarray
         _set_edges(vectors, edges, crowded, np.hstack([edges[crowded], added]), shape)
 
 
-def _set_edges(vectors: np.ndarray, edges: np.ndarray, nodes: np.ndarray, proposed: np.ndarray, shape: GraphShape) -> None:
+def _set_edges(
+    vectors: np.ndarray, edges: np.ndarray, nodes: np.ndarray, proposed: np.ndarray, shape: GraphShape
+) -> None:
     edges[nodes, : shape.degree], edges[nodes, shape.degree :] = robust_prune(vectors, nodes, proposed, shape), NONE
 
 

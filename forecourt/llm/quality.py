@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from forecourt.llm.arrays import from_lists, mix, owners, runs, to_lists
 from forecourt.llm.boosting import BoostedTrees, Boosting, fit_trees
 from forecourt.llm.tables import ids_and_texts, labelled_sample
-from forecourt.llm.words import Words, sequence_hashes, text_portions, utf8_bytes
+from forecourt.llm.words import Words, is_letter, sequence_hashes, text_portions, utf8_bytes
 
 # Kinds of bytes whose share of a text is measured. All other ASCII bytes are symbols.
 _BYTE_KINDS = {
@@ -85,7 +85,7 @@ def _portion_statistics(texts: pa.Array) -> np.ndarray:
     found["mean_word_length"] = per_word(lengths)
     found["word_length_variance"] = per_word(lengths**2) - found["mean_word_length"] ** 2
     found["short_word_share"], found["long_word_share"] = per_word(lengths <= 3), per_word(lengths >= 20)
-    found["wordlike_share"] = per_word(((first_bytes | 0x20) - np.uint8(ord("a")) < 26) | (first_bytes >= 0x80))
+    found["wordlike_share"] = per_word(is_letter(first_bytes) | (first_bytes >= 0x80))
     found["repeated_word_share"], found["top_word_share"] = _repeats(hashes, text, count)
     found["repeated_pair_share"], found["repeated_five_share"] = repeated(2), repeated(5)
     found["repeated_line_share"] = _repeats(mix(np.add.reduceat(hashes, line_starts)), text[line_starts], count)[0]

@@ -35,8 +35,9 @@ class Classification:
         training = labels.where(~in_fold(self.held_out_fold, self.folds))
         return self.learner(docs, training.select("doc_id", F.col(self.label).alias("label")))
 
-    def scores(self, docs: DataFrame, labels: DataFrame) -> DataFrame:
-        """Each row's ``doc_id``, whether it is ``held_out``, its ``score`` and the ``predicted`` label."""
+    def scores(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Each document's ``doc_id``, whether it is ``held_out``, its ``score`` and the ``predicted`` label."""
+        docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
         held_out, score = in_fold(self.held_out_fold, self.folds), self.fit(docs, labels).score("text")
         scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
         return scored.withColumn("predicted", (F.col("score") >= self.threshold).cast("int"))
@@ -108,9 +109,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be toxic."""
-    return TOXICITY.scores(read_corpus_table(spark, data_dir, "documents"), read_corpus_table(spark, data_dir, "labels"))
+    return TOXICITY.scores(spark, data_dir)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be of good quality."""
-    return QUALITY.scores(read_corpus_table(spark, data_dir, "documents"), read_corpus_table(spark, data_dir, "labels"))
+    return QUALITY.scores(spark, data_dir)

@@ -13,7 +13,7 @@ from forecourt.llm.words import Words, sequence_hashes
 
 @dataclass(frozen=True)
 class Resemblance:
-    """Sets of ``shingle_words``-word shingles are linked if their intersection is ``percent`` of their union or more."""
+    """The words per shingle, and the least ``percent`` of their union that two linked sets have in common."""
 
     shingle_words: int = 5
     percent: int = 80

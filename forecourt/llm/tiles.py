@@ -31,7 +31,8 @@ def signatures(sets: ShingleSets) -> np.ndarray:
     """One bitmap per set, in which each shingle flips the bit that it hashes to (Sandes et al., 2020)."""
     words = -(-int(sets.sizes.max()) // 64)
     bitmaps = np.zeros(len(sets.sizes) * words, np.uint64)
-    np.bitwise_xor.at(bitmaps, owners(sets.sizes) * words + ((sets.values >> 6) % words).astype(int), 1 << sets.values % 64)
+    word, bit = ((sets.values >> 6) % words).astype(int), sets.values % 64
+    np.bitwise_xor.at(bitmaps, owners(sets.sizes) * words + word, 1 << bit)
     return bitmaps.reshape(-1, words)
 
 
@@ -53,7 +54,8 @@ def _links_in_tile(tile: pa.Table, rule: Resemblance, every_link: bool) -> pa.Ta
         others = others[rule.holds(overlap_bounds(bitmaps, sizes, one, others), sizes[one] + sizes[others])]
         while len(others):
             tried, others = others[:_VERIFIED_AT_ONCE], others[_VERIFIED_AT_ONCE:]
-            found = find(sets.values[offsets[one] : offsets[one + 1]], sets.values[ranges(offsets[tried], sizes[tried])])
+            theirs = sets.values[ranges(offsets[tried], sizes[tried])]
+            found = find(sets.values[offsets[one] : offsets[one + 1]], theirs)
             overlap = np.add.reduceat(found >= 0, offsets_of(sizes[tried])[:-1], dtype=int)
             both = sizes[one] + sizes[tried]
             linked = rule.holds(overlap, both)
@@ -97,7 +99,8 @@ class Tiling:
         slices = self._slices.selectExpr("cell.family", "cell.band", "sets", "struct(cell, number) AS one")
         lower = slices.withColumn("band", F.explode(F.array("band", F.col("band") + 1)))
         pairs = lower.join(slices.selectExpr("family", "band", "one AS other"), ["family", "band"])
-        tiles = pairs.where("one < other OR one = other AND sets > 1").where("(one.cell.group = other.cell.group) IS NOT TRUE")
+        unsettled = pairs.where("(one.cell.group = other.cell.group) IS NOT TRUE")
+        tiles = unsettled.where("one < other OR one = other AND sets > 1")
         return self._compare(tiles, F.col("one") != F.col("other"), every_link)
 
     def _compare(self, tiles: DataFrame, two_sided: Column, every_link: bool) -> DataFrame:

@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 from forecourt.llm import files, pfor
 from forecourt.llm.arrays import offsets_of, portions, to_binary
-from forecourt.llm.files import ArrayWriter, create_file, map_arrays
+from forecourt.llm.files import ArrayWriter, map_arrays
 from forecourt.llm.tables import ids_and_texts
 from forecourt.llm.tokens import ID_TYPE, Encoder, Vocabulary
 from forecourt.llm.words import in_portions
+from forecourt.sources.task_files import create_file
 
 MAGIC = b"PFORIDS1"
 
@@ -92,7 +93,8 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary, perc
             yield pa.RecordBatch.from_pylist([{"file": name, **totals}])
 
     ordered = ids_and_texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
-    files.write_manifest(ordered.mapInArrow(write, "file string, documents long, tokens long, block_bytes long"), folder)
+    written = ordered.mapInArrow(write, "file string, documents long, tokens long, block_bytes long")
+    files.write_manifest(written, folder)
 
 
 def read_token_files(spark: SparkSession, folder: str, ids_per_batch: int = 1024**2) -> DataFrame:

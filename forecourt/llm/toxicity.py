@@ -54,7 +54,9 @@ class ToxicityModel:
 
     def _clauses(self, texts: pa.Array) -> tuple[np.ndarray, list[bytes]]:
         """The text and the symbols of every clause that holds an insult or a verb of harm."""
-        lines = pc.binary_join_element_wise(pc.replace_substring_regex(texts.cast(pa.string()), "[“”„«»]", '"'), "", "\n")
+        plainly_quoted = pc.replace_substring_regex(texts.cast(pa.string()), "[“”„«»]", '"')
+        # With a line break after each text, no clause or quotation runs on into the next.
+        lines = pc.binary_join_element_wise(plainly_quoted, "", "\n")
         words = Words.alphanumeric(lines)
         which, hashes = word_terms(words)
         # A word that is listed whole is not read by its stems.
@@ -71,7 +73,8 @@ class ToxicityModel:
         marks = np.flatnonzero(quoted != (np.roll(quoted, 1) & (places != firsts[clause])))
         spelled = np.insert(symbols[places], marks, grammar.QUOTE).tobytes()
         offsets = offsets_of(sizes + np.bincount(clause[marks], minlength=len(sizes))).tolist()
-        return np.searchsorted(words.offsets, firsts, "right") - 1, [spelled[start:end] for start, end in pairwise(offsets)]
+        text = np.searchsorted(words.offsets, firsts, "right") - 1
+        return text, [spelled[start:end] for start, end in pairwise(offsets)]
 
     def score_texts(self, texts: pa.Array) -> np.ndarray:
         """For each text, the probability that at least one clause is abusive; 0 if it is null or has none."""

@@ -45,7 +45,10 @@ class Transducer:
                 for written, more, others in other.arcs[state[1]].get(middle, ()):
                     yield written, weight + more, (own, others)
 
-        return self.from_rule(self.alphabet, (0, 0), both, lambda pair: pair[0] in self.finals and pair[1] in other.finals)
+        def is_final(state: tuple[int, int]) -> bool:
+            return state[0] in self.finals and state[1] in other.finals
+
+        return self.from_rule(self.alphabet, (0, 0), both, is_final)
 
     def best_weight(self, symbols: Iterable[Hashable]) -> float | None:
         """The weight of the heaviest path that accepts ``symbols``, or None if there is none."""

@@ -15,11 +15,13 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.measures import total
 from forecourt.llm.arrays import GOLDEN, find, mix, offsets_of, owners, ranked, runs
-from forecourt.llm.files import ArrayWriter, create_file, map_arrays
+from forecourt.llm.files import ArrayWriter, map_arrays
 from forecourt.llm.tables import materialize
 from forecourt.llm.words import Words, in_portions
 from forecourt.runtime import staging_scope
+from forecourt.sources.task_files import create_file
 
 BOUNDARY = 0
 FIRST_RARE = 1 << 62
@@ -94,7 +96,7 @@ def count_common_words(texts: DataFrame, common_share: float) -> CommonWords:
     with staging_scope(texts.sparkSession):
         words = materialize(texts.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")))
         is_boundary = F.col("hash") == BOUNDARY
-        tokens, types, ends = words.agg(F.sum("n"), F.count("*"), F.sum(F.when(is_boundary, F.col("n")))).fillna(0).first()
+        tokens, types, ends = words.agg(total("n"), F.count("*"), total(F.when(is_boundary, F.col("n")))).first()
         common = words.where(~is_boundary & (F.col("n") >= common_share * tokens)).toArrow().sort_by("hash")
     counts = common["n"].to_numpy()
     order = np.argsort(-counts, kind="stable")
@@ -124,7 +126,7 @@ def unpack(packets: pa.Table) -> np.ndarray:
     """The trigrams of the rows of ``codes`` and ``hashes`` that ``pack`` made, in order."""
     decompressor, parts = zstandard.ZstdDecompressor(), [np.empty((3, 0), np.int64)]
     for codes, hashes in zip(packets["codes"].to_pylist(), packets["hashes"].to_pylist(), strict=True):
-        low, middle, high = (np.frombuffer(decompressor.decompress(plane), np.uint8).astype(np.int64) for plane in codes)
+        low, middle, high = (np.frombuffer(decompressor.decompress(plane), np.uint8).astype(int) for plane in codes)
         words = low | middle << 8 | high << 16
         words[words == _RARE_MARK] = np.frombuffer(hashes, np.int64)
         parts.append(words.reshape(3, -1))

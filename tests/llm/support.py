@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.runtime import small_table
 
 # Names that the operators use for their own working columns.
-CLASHING = "row kept key hash length score label count family cell number first windows text_hash payload digest".split()
+CLASHING = "row kept key hash length score label count family cell number first text_hash payload digest".split()
 
 
 def prose(count, seed, vocabulary=5000):

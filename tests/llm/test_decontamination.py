@@ -59,7 +59,8 @@ def test_similarities_equal_brute_force_and_the_default_radius_finds_nearly_all(
 
 def test_copies_are_found_whatever_their_layout_and_odd_rows_are_judged_by_their_text(spark):
     shouted = "Intro words: (" + ",\n".join(ITEMS[2]).upper() + ")."
-    leaky = [(1, shouted), (1, shouted), (None, " ".join(ITEMS[0] + ITEMS[1])), (2, " ".join(prose(9000, 2) + ITEMS[3]))]
+    leaky = [(1, shouted), (1, shouted), (None, " ".join(ITEMS[0] + ITEMS[1]))]
+    leaky += [(2, " ".join(prose(9000, 2) + ITEMS[3]))]
     clean = [(1, "another text under that id"), (None, "no id"), (3, " ".join(ITEMS[3][:30])), *odd_rows()]
     docs = documents(spark, leaky + clean)
     leaks = find_leaks(docs, benchmark(spark, [(7, None), (8, ""), (None, "one"), (9, " ".join(ITEMS[2]))]))

@@ -55,7 +55,8 @@ def test_the_join_finds_every_link_between_different_sets(spark, rows, rule, mon
     first = {held: doc_id for doc_id, held in sorted(sets.items(), reverse=True) if held}
     found = jaccard.similarity_join(documents(spark, rows), rule, SMALL_TASKS)
     assert in_order(found.members.collect()) == in_order((n, len(held), first.get(held, n)) for n, held in sets.items())
-    assert in_order(found.links.collect()) == in_order(all_links([(n, held) for held, n in first.items()], rule.percent))
+    representatives = [(doc_id, held) for held, doc_id in first.items()]
+    assert in_order(found.links.collect()) == in_order(all_links(representatives, rule.percent))
 
 
 @pytest.mark.parametrize("sizes", [SMALL_TASKS, jaccard.TaskSizes()], ids=["crowded cells", "one slice each"])

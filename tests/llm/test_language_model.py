@@ -35,7 +35,8 @@ class PlainModel:
     def probability(self, gram):
         if len(gram) == 1:
             return (self.common.get(gram[0], self.mean_rare) + 1) / (self.tokens + len(self.words) + 1)
-        return (self.counts[gram] + self.strength * self.probability(gram[1:])) / (self.counts[gram[:-1]] + self.strength)
+        prior = self.strength * self.probability(gram[1:])
+        return (self.counts[gram] + prior) / (self.counts[gram[:-1]] + self.strength)
 
     def figures(self, text):
         counts = [self.words.get(gram[-1], 0) for gram in self.grams(text)]
@@ -82,7 +83,8 @@ def test_scores_equal_the_plain_model_up_to_quantisation(spark, tmp_path, common
     TrigramModel.train(documents(spark, training), str(tmp_path), 5, common_share, shard_tokens)
     model, plain = TrigramModel.load(spark, str(tmp_path)), PlainModel([text for _, text in training], 5, common_share)
     assert model.train_tokens == plain.tokens
-    assert files.read_manifest(spark, str(tmp_path)).groupBy().sum("bigrams").first()[0] == sum(len(g) == 2 for g in plain.counts)
+    shards = files.read_manifest(spark, str(tmp_path)).collect()
+    assert sum(shard.bigrams for shard in shards) == sum(len(gram) == 2 for gram in plain.counts)
 
     found = {row.doc_id: row[1:] for row in model.score(documents(spark, [*rows, *[(None, "w1 new")] * 2])).collect()}
     expected = {n: plain.figures(text) for n, text in rows} | {None: tuple(2 * n for n in plain.figures("w1 new"))}
@@ -94,12 +96,14 @@ def test_scores_equal_the_plain_model_up_to_quantisation(spark, tmp_path, common
 
 def test_word_order_matters_to_the_model_but_not_to_the_base(spark, tmp_path):
     model = TrigramModel.train(documents(spark, [(n, f"the cat sat on mat {n}") for n in range(300)]), str(tmp_path))
-    fluent, jumbled = sorted(model.score(documents(spark, [(1, "the cat sat on mat"), (2, "on the mat sat cat")])).collect())
+    asked = documents(spark, [(1, "the cat sat on mat"), (2, "on the mat sat cat")])
+    fluent, jumbled = sorted(model.score(asked).collect())
     assert fluent.base_score == pytest.approx(jumbled.base_score)
     assert fluent.score > fluent.base_score > jumbled.score
 
 
 def test_empty_tables(spark, tmp_path):
     model = TrigramModel.train(documents(spark, []), str(tmp_path))
-    assert model.score(documents(spark, [(1, "a b"), (2, None)])).orderBy("doc_id").collect() == [(1, 3, 0, 0, 0), (2, 1, 0, 0, 0)]
+    scores = model.score(documents(spark, [(1, "a b"), (2, None)]))
+    assert sorted(scores.collect()) == [(1, 3, 0, 0, 0), (2, 1, 0, 0, 0)]
     assert model.score(documents(spark, [])).count() == 0

@@ -47,7 +47,7 @@ def test_recall_over_several_shards_with_a_third_of_the_rows_in_one_clump(spark)
     true = {(query, other) for query, row in cosines.items() for other in np.argsort(-row)[1:6]}
     assert len(found) == len(true)
     assert len(true & {(row.query_id, row.vec_id) for row in found}) >= 0.95 * len(true)
-    assert [row.score for row in found] == pytest.approx([cosines[row.query_id][row.vec_id] for row in found], abs=1e-14)
+    assert all(row.score == pytest.approx(cosines[row.query_id][row.vec_id], abs=1e-14) for row in found)
 
 
 def test_ties_go_to_smaller_ids_and_unusable_rows_take_no_part(spark):

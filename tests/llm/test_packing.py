@@ -30,12 +30,19 @@ def test_the_knapsack_equals_trying_every_filling():
     for room, filling in enumerate(fillings):
         tried = [chosen for chosen in combinations_with_replacement([0, 2, 4, 5, 7], 5) if sum(chosen) <= room]
         assert sum(filling) <= room
-        assert [values[room], prices[list(filling)].sum()] == pytest.approx([max(prices[list(c)].sum() for c in tried)] * 2)
+        best = max(prices[list(chosen)].sum() for chosen in tried)
+        assert [values[room], prices[list(filling)].sum()] == pytest.approx([best, best])
 
 
 @pytest.mark.parametrize(
     "histogram, fewest",
-    [({51: 6000, 27: 6000, 26: 6000, 23: 12000}, 9000), ({60: 10**11, 25: 10**11}, 10**11), ({34: 7}, 4), ({100: 3, 1: 1}, 4), ({}, 0)],
+    [
+        ({51: 6000, 27: 6000, 26: 6000, 23: 12000}, 9000),
+        ({60: 10**11, 25: 10**11}, 10**11),
+        ({34: 7}, 4),
+        ({100: 3, 1: 1}, 4),
+        ({}, 0),
+    ],
     ids=["best fit alone needs 11000", "prices far from lengths", "one length", "full pieces", "nothing"],
 )
 def test_plans_reach_and_prove_known_optima(histogram, fewest):

@@ -60,7 +60,8 @@ def test_archived_pages(spark, corpus_dir):
 
 
 def test_packed_pieces(spark, corpus_dir, texts):
-    ids, pieces = texts.map(plain_tokenizer(queries.training_vocabulary())), queries.packed_pieces(spark, corpus_dir).collect()
+    ids = texts.map(plain_tokenizer(queries.training_vocabulary()))
+    pieces = queries.packed_pieces(spark, corpus_dir).collect()
     assert all(row.ids_crc32 == checksum(ids[row.doc_id][row.start : row.start + row.length]) for row in pieces)
     assert all(row.length == 1024 for row in pieces if row.piece)
     lengths = sequence_lengths(pieces, 1024)
@@ -80,7 +81,8 @@ def test_language_model_scores(spark, corpus_dir, texts):
     assert [row[:2] for row in found] == [(doc_id, fold(doc_id, 7) == 2) for doc_id in texts.index]
     for row in found[::5]:
         *exact, score = plain.figures(texts[row.doc_id])
-        assert [row.n_tokens, row.n_known, row.base_score, row.train_tokens] == pytest.approx([*exact, plain.tokens], rel=1e-12)
+        assert [row.n_tokens, row.n_known, row.base_score] == pytest.approx(exact, rel=1e-12)
+        assert row.train_tokens == plain.tokens
         assert row.score == pytest.approx(score, rel=0.005)
     assert sum(row.score - row.base_score for row in found if row.held_out) > 0
 
@@ -94,7 +96,8 @@ def test_benchmark_contamination(spark, corpus_dir, texts):
 def test_nearest_embeddings(spark, corpus_dir):
     vectors = np.stack(table(corpus_dir, "embeddings").sort_values("vec_id").embedding).astype(float)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    true = {(n, rank, other) for n in range(0, len(vectors), 50) for rank, other in enumerate(np.argsort(-vectors @ vectors[n])[1:6], 1)}
+    nearest = {query: np.argsort(-vectors @ vectors[query])[1:6] for query in range(0, len(vectors), 50)}
+    true = {(query, rank, other) for query, others in nearest.items() for rank, other in enumerate(others, 1)}
     found = queries.nearest_embeddings(spark, corpus_dir).collect()
     assert len(found) == len(true) and len(true & {row[:3] for row in found}) >= 0.9 * len(true)
 

@@ -14,7 +14,8 @@ def brute_force(rows, window):
         words = words_of(text)
         return [tuple(words[start : start + window]) for start in range(len(words) - window + 1)]
 
-    first = {held: doc_id for doc_id, text in sorted(row for row in rows if None not in row)[::-1] for held in windows(text)}
+    latest_first = sorted((row for row in rows if None not in row), reverse=True)
+    first = {held: doc_id for doc_id, text in latest_first for held in windows(text)}
     for doc_id, text in rows:
         starts = [start for start, held in enumerate(windows(text)) if doc_id is not None and first[held] < doc_id]
         gone = {start + step for start in starts for step in range(window)}

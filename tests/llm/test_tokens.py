@@ -60,7 +60,8 @@ def test_outliers_go_to_the_exception_list_instead_of_widening_the_block():
 
 def test_files_give_back_every_document_in_order(spark, tmp_path, many_partitions):
     vocabulary = Vocabulary.load("word_bpe_49k.json", end_id=1, by_word=True)
-    rows = [(None, "no id"), (-4, "twice"), (-4, "twice"), *[(n, " ".join(prose(n, n))) for n in range(30)], *odd_rows()]
+    rows = [(None, "no id"), (-4, "twice"), (-4, "twice")]
+    rows += [(n, " ".join(prose(n, n))) for n in range(30)] + odd_rows()
     write_token_files(documents(spark, rows[::-1]), str(tmp_path), vocabulary)
 
     expected = list(map(plain_tokenizer(vocabulary), [text for _, text in rows]))
