@@ -6,7 +6,8 @@ shared tokens from their first common one on. So a set need only be tied to the
 and passages that many documents share, coming last, tie none together that are not mostly made of them.
 
 A *token* is a pair of shingles that are neighbours in the set's sorted array. Unrelated texts share common phrases,
-but hardly ever such a pair. Tokens travel to the shard that counts them in packets, not as rows of their own.
+but hardly ever such a pair. Tokens travel to the shard that counts them, and the counts to the bucket of their
+set, in packets rather than as rows of their own.
 """
 
 from collections.abc import Iterator
@@ -14,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm import arrays
@@ -30,6 +31,8 @@ HOT_HOLDERS = 1024
 HOT_TOKENS = 2**20
 
 _REPORTED_HOLDERS = 8
+_SHARDS_PER_BUCKET = 2
+_SHARED = np.dtype([("set_key", "i8"), ("spread", "i1"), ("anchor", "i8"), ("tokens", "i4")])
 _SET = """doc_id long, text_hash long, n_shingles long, set_key long, set_check long,
     frequent array<struct<token: long, holders: long, anchor: long>>"""
 
@@ -99,7 +102,7 @@ class _HotTokens:
         return cls(*(column.to_numpy() for column in hot.columns))
 
 
-def _shared_in_shard(packets: pa.Table, hot: _HotTokens) -> pa.Table:
+def _shared_in_shard(packets: pa.Table, hot: _HotTokens) -> np.ndarray:
     """How many tokens each set shares, by their place in the order: ``spread`` (bits of the count) and ``anchor``."""
     keys, holder = arrays.ranked(from_binary(packets["keys"], np.int64))
     holder = np.repeat(holder, from_binary(packets["counts"], np.uint32))
@@ -116,13 +119,27 @@ def _shared_in_shard(packets: pa.Table, hot: _HotTokens) -> pa.Table:
     anchors, listed = keys[holder[starts]], find(hot.tokens, tokens)
     holders[listed >= 0], anchors[listed >= 0] = hot.holders[listed[listed >= 0]], hot.anchors[listed[listed >= 0]]
     rows = pa.table({"set_key": keys[holder], "spread": np.frexp(holders)[1][token], "anchor": anchors[token]})
-    tallies = rows.filter(holders[token] > 1).group_by(rows.column_names, use_threads=False)
-    return tallies.aggregate([([], "count_all")]).rename_columns({"count_all": "tokens"})
+    groups = rows.filter(holders[token] > 1).group_by(rows.column_names, use_threads=False)
+    tallies = groups.aggregate([([], "count_all")])
+    return np.rec.fromarrays([column.to_numpy() for column in tallies.columns], _SHARED)
 
 
-def _shared_tokens(docs: DataFrame, sets: DataFrame, rule: Resemblance, shard_tokens: int) -> DataFrame:
+def _ties_in_bucket(packets: pa.Table, needs: pa.Table) -> pa.Table:
+    """Tie each set to the anchors of the tokens from which on it shares as many as ``needed``."""
+    needs = needs.sort_by([("set_key", "ascending"), ("needed", "ascending")])
+    shared = from_binary(packets["shared"], _SHARED)
+    shared = shared[np.lexsort((shared["anchor"], shared["spread"], shared["set_key"]))]
+    (starts, sizes), before = runs(shared["set_key"]), offsets_of(shared["tokens"])
+    behind = np.repeat(before[starts + sizes], sizes) - before[:-1]
+    tied = shared[behind >= needs["needed"].to_numpy()[find(needs["set_key"].to_numpy(), shared["set_key"])]]
+    ties = pa.table({name: np.ascontiguousarray(tied[name]) for name in ("set_key", "anchor")})
+    return ties.group_by(ties.column_names, use_threads=False).aggregate([])
+
+
+def _ties(docs: DataFrame, sets: DataFrame, rule: Resemblance, shard_tokens: int) -> DataFrame:
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
     shards = max(-(-total // shard_tokens), 1)
+    buckets = -(-shards // _SHARDS_PER_BUCKET)
     hot = docs.sparkSession.sparkContext.broadcast(_HotTokens.of(sets, total))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,10 +161,15 @@ def _shared_tokens(docs: DataFrame, sets: DataFrame, rule: Resemblance, shard_to
             )
 
     def count(packets: pa.Table) -> pa.Table:
-        return _shared_in_shard(packets, hot.value)
+        shared = _shared_in_shard(packets, hot.value)
+        order, bucket, sizes = arrays.by_destination(shared["set_key"] % buckets)
+        return pa.table({"bucket": bucket, "shared": to_binary(shared[order], sizes)})
 
     packets = docs.select("text").mapInArrow(send, "shard long, tokens binary, keys binary, counts binary")
-    return packets.groupBy("shard").applyInArrow(count, "set_key long, spread int, anchor long, tokens long")
+    answers = packets.groupBy("shard").applyInArrow(count, "bucket long, shared binary").groupBy("bucket")
+    needs = sets.select("set_key", _must_share(rule).alias("needed")).distinct()
+    needs = needs.withColumn("bucket", F.pmod("set_key", F.lit(buckets))).groupBy("bucket")
+    return answers.cogroup(needs).applyInArrow(_ties_in_bucket, "set_key long, anchor long")
 
 
 def families(docs: DataFrame, sets: DataFrame, rule: Resemblance, shard_tokens: int) -> DataFrame:
@@ -155,8 +177,5 @@ def families(docs: DataFrame, sets: DataFrame, rule: Resemblance, shard_tokens:
 
     A token's *anchor* is the least key among its holders; tying sets to anchors connects all that share the token.
     """
-    needs = sets.groupBy("set_key").agg(F.min(_must_share(rule)).alias("needed"))
-    behind = F.sum("tokens").over(Window.partitionBy("set_key").orderBy(F.desc("spread"), F.desc("anchor")))
-    shared = _shared_tokens(docs, sets, rule, shard_tokens).withColumn("behind", behind)
-    ties = materialize(shared.join(needs, "set_key").where("behind >= needed").select("set_key", "anchor").distinct())
+    ties = materialize(_ties(docs, sets, rule, shard_tokens))
     return with_component(ties.select("set_key").distinct(), "set_key", connected_components(ties), "family")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from forecourt.llm import families, tiles
 from forecourt.llm.components import connected_components, with_component
 from forecourt.llm.shingles import Resemblance
-from forecourt.llm.tables import ids_and_texts, materialize
+from forecourt.llm.tables import ids_and_texts, materialize, maybe_among
 from forecourt.runtime import staging_scope
 
 _DIGEST = ["set_key", "set_check", "n_shingles"]
@@ -53,7 +53,7 @@ def _members_and_candidates(docs: DataFrame, rule: Resemblance, sizes: TaskSizes
 
     related = distinct.join(families.families(texts, sets, rule, sizes.shard_tokens), "set_key")
     wanted = materialize(related.select("first.*", "n_shingles", "family"))
-    return members, materialize(texts.join(wanted, ["doc_id", "text_hash"]).distinct())
+    return members, materialize(maybe_among(texts, wanted).join(wanted, ["doc_id", "text_hash"]).distinct())
 
 
 def _tiling(candidates: DataFrame, rule: Resemblance, sizes: TaskSizes) -> tiles.Tiling:
@@ -81,7 +81,9 @@ def similarity_join(docs: DataFrame, rule: Resemblance = Resemblance(), sizes: T
         return Join(materialize(members, result=True), materialize(links, result=True))
 
 
-def near_duplicate_groups(docs: DataFrame, rule: Resemblance = Resemblance(), sizes: TaskSizes = TaskSizes()) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, rule: Resemblance = Resemblance(), sizes: TaskSizes = TaskSizes()
+) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, and as ``component_id`` the smallest id that links lead to."""
     with staging_scope(docs.sparkSession):
         members, candidates = _members_and_candidates(docs, rule, sizes)
