@@ -146,5 +146,6 @@ def cut_repeated_passages(
 
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"))
     carried = [F.col("row")[name].alias(name) for name in docs.drop(output).columns]
-    result = cut(F.col("row.text").cast("string"), "firsts", "windows", "owns").alias(output)
+    # Unless so marked, Spark would run it once more for a filter on its result.
+    result = cut.asNondeterministic()(F.col("row.text").cast("string"), "firsts", "windows", "owns").alias(output)
     return rows.join(verdicts, "doc_id", "left").select(*carried, result)
