@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.functions.csv_fields import FIELD_TYPES
-from forecourt.functions.dates import FILE_LAYOUTS, parse_in_layout
+from forecourt.functions.dates import FILE_LAYOUTS, ISO_DAY, parse_in_layout
 from forecourt.functions.text import strip
 from forecourt.operators.joins import Lookup
 from forecourt.runtime import checkpoint
@@ -45,21 +45,25 @@ def _read_dates(records: DataFrame) -> tuple[Lookup, Lookup]:
     return Lookup.of_stored(layouts), Lookup.of_stored(days)
 
 
-def _place(name: str, own_names: bool) -> Column:
-    labels = [SALES_HEADERS.get(name, name), name] if own_names else [SALES_HEADERS.get(name, name)]
+def _place(name: str, own_export: bool) -> Column:
+    labels = [SALES_HEADERS.get(name, name), name] if own_export else [SALES_HEADERS.get(name, name)]
     return F.coalesce(*[F.nullif(F.array_position("names", label), F.lit(0)) for label in labels]).cast("int")
 
 
-def load_files(files: CsvFiles, schema: StructType = SCHEMAS["vehicle_sales"], own_names: bool = False) -> LoadedFiles:
-    """Load the files whose header has every column, under its export name or, with ``own_names``, its own.
+def load_files(
+    files: CsvFiles, schema: StructType = SCHEMAS["vehicle_sales"], own_export: bool = False
+) -> LoadedFiles:
+    """Load the files whose header has every column under its export name.
 
     Of a repeated name the first counts. Amounts become doubles, since a cleaned export may hold a median such as
     7.5. A record is rejected if its date does not fit the file's layout or an amount is no number. Text stays as is.
+    With ``own_export``, what other jobs write is read too: plain column names, and a time after an ISO day.
     """
-    places = F.array(*[_place(name, own_names) for name in schema.names]).alias("places")
+    places = F.array(*[_place(name, own_export) for name in schema.names]).alias("places")
     used = Lookup.of(files.headers.table.select("file", places).where(F.forall("places", F.isnotnull)))
     texts = {name: field(F.col("places")[number] - 1) for number, name in enumerate(schema.names)}
-    texts["sale_date"] = strip(texts.get("sale_date", F.lit(None).cast("string")))
+    written = strip(texts.get("sale_date", F.lit(None).cast("string")))
+    texts["sale_date"] = F.regexp_replace(written, rf"\A({ISO_DAY}) [\d:.]+\z", "$1") if own_export else written
     records = used.attach(files.records, ["file"], "inner").withColumns(texts)
     layouts, days = _read_dates(records.where("reason IS NULL"))
 

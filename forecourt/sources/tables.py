@@ -33,7 +33,7 @@ def read_path(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """
     if not is_csv(path):
         return spark.read.schema(schema).parquet(path)
-    loaded = load_files(CsvFiles.read(spark, path), schema, own_names=True)
+    loaded = load_files(CsvFiles.read(spark, path), schema, own_export=True)
     skipped = loaded.files.where("NOT is_used").selectExpr("file", "0L AS record_no", "'columns_missing' AS reason")
     if faults := loaded.rejected.drop("text").union(skipped).take(3):
         raise ValueError(f"Not all of {path} can be read, for instance {faults}; load-sales sets such records aside")

@@ -3,7 +3,6 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -11,9 +10,8 @@ from pyspark.sql import DataFrame
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    parts = urlsplit(path)
-    if parts.scheme in ("", "file"):
-        return fs.LocalFileSystem(use_mmap=True), parts.path if parts.scheme else path
+    if path.startswith("file:") or ":/" not in path:
+        return fs.LocalFileSystem(use_mmap=True), path.removeprefix("file:").removeprefix("//")
     return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
 
 

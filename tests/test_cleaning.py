@@ -13,7 +13,7 @@ from forecourt.operators.roles import Roles, guess_id_column, infer_types
 from forecourt.plans import cleaning
 from forecourt.plans.cleaning import DAY_FIRST_SALES_SETTINGS, SALES_SETTINGS, run_cleaning, run_messy_export
 from forecourt.runtime import small_table
-from forecourt.sources.csv_files import read_csv_text
+from forecourt.sources.csv_records import CsvFiles
 from forecourt.sources.tables import read_table
 from tests.support import assert_same_rows, read_report
 
@@ -45,7 +45,7 @@ def test_all_steps_on_a_table_of_another_shape(spark, export, tmp_path):
         outputs.cleaned,
         [
             ("a ", date(2025, 9, 4), "CNG", 1.0, 0.5, 0.0, "Unknown", True),
-            ("b", date(2025, 4, 23), "Petrol", 2.0, 1.25, 2.0, "Unknown", None),
+            ("b", date(2025, 4, 23), "Petrol", 2.0, 1.25, 2.0, "Unknown", False),
             ("c", None, "Cng", 3.5, 1.25, 4.0, "Unknown", False),
             ("d", None, "CNG", 5.0, 1.25, 6.0, "Unknown", False),
             (None, None, "CNG", 6.0, 4.0, 24.0, "Unknown", False),
@@ -64,7 +64,8 @@ def test_all_steps_on_a_table_of_another_shape(spark, export, tmp_path):
         (10, "median", "Total", 1, 15.5, None),
         (11, "mode", "Fuel", 1, None, "CNG"),
         (12, "mode", "value", 5, None, "Unknown"),
-        (13, "recompute", "Total", 2, None, None),
+        (13, "mode", "paid", 1, None, "false"),
+        (14, "recompute", "Total", 2, None, None),
     ]
     *_, score = outputs.summary.collect()
     log = (tmp_path / "audit_log.txt").read_text().splitlines()
@@ -86,7 +87,7 @@ def test_commonest_spelling_and_day_first(export):
 def test_missing_text_can_stay_a_category_of_its_own(export):
     cleaned = clean(export, replace(SETTINGS, missing_as_category=True, formulas={"Total": F.col("Qty") * 2}))
     assert_same_rows(cleaned.rows.where("Qty = 6").select("Fuel", "value", "Total"), [("Nan", "Nan", 12.0)])
-    assert "mode" not in {entry.step for entry in cleaned.audit().collect()}
+    assert [entry.column_name for entry in cleaned.audit().collect() if entry.step == "mode"] == ["paid"]
 
 
 def test_groups_are_cleaned_as_if_alone(spark):
@@ -133,7 +134,7 @@ def test_unknown_settings_are_refused():
 
 def test_roles_go_by_name_before_type(export):
     roles = Roles.detect(export.withColumnRenamed("Qty", "Updates").schema, exclude=["Ref."])
-    assert roles == Roles(("Sale Date", "Updates"), ("Price (net)", "Total"), ("Fuel", "value"))
+    assert roles == Roles(("Sale Date", "Updates"), ("Price (net)", "Total"), ("Fuel", "value"), ("paid",))
     assert guess_id_column(["paid", "Valid", "Sale ID", "stock_id"]) == "Sale ID"
 
 
@@ -209,7 +210,7 @@ def test_faults_come_at_their_rates(spark, tidy_sales, tmp_path):
 
     assert_same_rows(inject_faults(tidy_sales.repartition(3)), messy)
     assert inject_faults(tidy_sales, seed=1).exceptAll(messy).count() > 10_000
-    written = read_csv_text(spark, str(tmp_path / "messy_sales.csv"))
+    written = CsvFiles.read(spark, str(tmp_path / "messy_sales.csv")).table()
     assert_same_rows(written.select("Sale ID", "Dealer"), messy.select("sale_id", "dealer"))
 
 
