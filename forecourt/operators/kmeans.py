@@ -29,8 +29,8 @@ MAX_ITERATIONS = 300
 # Centres have settled once their squared movements add up to no more than this.
 TOLERANCE = 1e-4
 
-# Seeding takes at least so many rounds, each of which draws about so many candidates from all points.
-SEEDING_ROUNDS = 2
+# Seeding takes at least so many draws from all points, each of about so many candidates.
+SEEDING_DRAWS = 2
 OVERSAMPLING = 256
 
 # Squared distances that agree to this many parts count as equal, so rounding noise breaks no tie.
@@ -136,10 +136,10 @@ def _candidates(points: DataFrame, keys: Sequence[str], variety: int, seed: int)
 
     There are ``variety`` of them or more, unless there are fewer distinct points.
     """
-    # Standardised points have their mean at the origin, so the first round measures from there.
+    # Standardised points have their mean at the origin, so the first draw measures from there.
     cost = F.expr(f"1 + {SQUARED_NORM}")
     total_cost, drawn, found = points.agg(F.sum(cost)).first()[0], [], None
-    while total_cost and (len(drawn) < SEEDING_ROUNDS or len(found.sizes) < variety):
+    while total_cost and (len(drawn) < SEEDING_DRAWS or len(found.sizes) < variety):
         drawn.append(_draw(points, keys, cost, total_cost, f"{seed}/{len(drawn)}"))
         candidates = np.vstack(drawn)
         (tally,) = _tallies(points, [candidates])

@@ -58,20 +58,24 @@ class _Design:
         return len(self.inputs.numbers) + len(self.indicators) + 2
 
     def _amounts(self) -> dict[int, Column]:
+        """What a row holds in the slots that are not indicators."""
         scaled = dict(enumerate(map(self.scaler.z_score, self.inputs.numbers), 1))
         return scaled | {self.width - 1: F.col(self.inputs.target).cast("double")}
 
-    def group_means(self, group: Column) -> DataFrame:
-        """Each ``group`` with its ``size``, and the ``slots`` and ``values`` of its mean vector that are in use."""
+    def _group_means(self, sums: DataFrame) -> DataFrame:
+        """Each ``group`` with its ``size``, and the ``slots`` and ``values`` of its mean vector that are in use.
+
+        ``sums`` has the group, the categories, a number of rows ``n`` and their amounts as ``x<slot>``.
+        """
         amounts, categories = self._amounts(), [_CONSTANT, *self.inputs.categories]
         names = [f"x{slot}" for slot in amounts]
-        rows = self.train.select(group, F.lit(None), *self.inputs.categories, *amounts.values())
-        totals = cells(rows.toDF("group", *categories, *names), categories, keep=["group", *names])
-        totals = totals.groupBy("group", "column_name", category_key("value").alias("_key"))
+        totals = cells(sums.withColumn(_CONSTANT, F.lit(None)), categories, keep=["group", "n", *names])
+        totals = totals.groupBy("group", "column_name", "value")
+        per_level = totals.agg(*[F.sum(name).alias(name) for name in ("n", *names)])
         numbered = [(0, (_CONSTANT, None)), *enumerate(self.indicators, len(self.inputs.numbers) + 1)]
         slots = _by_level(self.train.sparkSession, [(*level, slot) for slot, level in numbered], "slot int")
-        per_slot = totals.agg(F.count("*").alias("n"), *[F.sum(name).alias(name) for name in names])
-        groups = per_slot.join(slots, ["column_name", "_key"]).groupBy("group").agg(
+        per_slot = per_level.withColumn("_key", category_key("value")).join(slots, ["column_name", "_key"])
+        groups = per_slot.groupBy("group").agg(
             *[F.expr(f"sum(if(slot = 0, {name}, 0)) AS {name}") for name in ("n", *names)],
             F.collect_list(F.struct("slot", "n")).alias("counted"),
         )
@@ -82,8 +86,8 @@ class _Design:
             f"transform(concat(counted.n, array({', '.join(names)})), total -> total / n) AS values",
         )
 
-    def mean_products(self, groups: DataFrame) -> np.ndarray:
-        """The summed outer products of some ``group_means``: weighted by size, and plain."""
+    def _mean_products(self, groups: DataFrame) -> np.ndarray:
+        """The summed outer products of the groups' means: weighted by size, and plain."""
         width = self.width
 
         def measure(batch: pa.RecordBatch) -> np.ndarray:
@@ -103,20 +107,26 @@ class _Design:
         Rows of equal categories have equal indicators, so their mean gives every product but those of two amounts.
         """
         amounts = self._amounts()
-        sums = [F.sum(one * other) for one in amounts.values() for other in amounts.values()]
+        of_rows = [F.sum(one * other) for one in amounts.values() for other in amounts.values()]
+        sums = [F.sum(amount).alias(f"x{slot}") for slot, amount in amounts.items()]
+        kinds = self.train.groupBy(*self.inputs.categories)
+        kinds = kinds.agg(F.count("*").alias("n"), *sums, F.array(*of_rows).alias("products"))
+        kinds = checkpoint(kinds.withColumn("group", F.monotonically_increasing_id()))
         (products, _), of_amounts = in_parallel(
             self.train.sparkSession,
-            lambda: self.mean_products(self.group_means(F.struct(F.lit(0), *self.inputs.categories))),
-            self.train.agg(*sums).first,
+            lambda: self._mean_products(self._group_means(kinds)),
+            kinds.agg(*[F.sum(F.col("products")[place]) for place in range(len(of_rows))]).first,
         )
         products[np.ix_(list(amounts), list(amounts))] = np.reshape(of_amounts, (len(amounts), -1))
         return products[1:, 1:]
 
     def entity_moments(self) -> tuple[DataFrame, _EntityMoments]:
-        """The stored ``group_means`` of the entities, and their moments."""
-        entities = checkpoint(self.group_means(category_key(self.inputs.entity)))
+        """The stored means of the entities, and their moments."""
+        amounts = {f"x{slot}": amount for slot, amount in self._amounts().items()}
+        rows = self.train.withColumns({"group": F.col(self.inputs.entity), "n": F.lit(1), **amounts})
+        entities = checkpoint(self._group_means(rows))
         # Through the constant, the products also hold the number of entities and the sum of their means.
-        weighted, plain = self.mean_products(entities)
+        weighted, plain = self._mean_products(entities)
         count, sums = plain[0, 0], plain[0, 1:]
         return entities, _EntityMoments(weighted[1:, 1:], sums / count, plain[1:, 1:] - np.outer(sums, sums) / count)
 
@@ -186,7 +196,8 @@ class LinearModel:
         residual = _residual_weights(coefficients)
         by_slot = as_literal(np.append(0.0, residual))
         terms = F.zip_with("slots", "values", lambda slot, value: by_slot[slot] * value)
-        effects = entities.select("group", F.aggregate(terms, F.lit(0.0), lambda a, b: a + b)).toDF("_key", "_effect")
+        effect = F.aggregate(terms, F.lit(0.0), lambda a, b: a + b).alias("_effect")
+        effects = entities.select(category_key("group").alias("_key"), effect)
         intercept = float(moments.centre @ residual)
         return cls(inputs, scaler, indicators, coefficients.tolist(), intercept, Lookup.of_stored(effects))
 

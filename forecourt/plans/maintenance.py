@@ -13,6 +13,7 @@ from forecourt.sources.tables import read_table
 
 UNKNOWN_MONTH = "unknown"
 
+_LEAST_BUCKETS = 8
 _MAX_MONTHS = 12 * 10_000
 
 
@@ -31,7 +32,7 @@ def _like(rows: DataFrame, stored: DataFrame) -> DataFrame:
 def run_upsert(sales: DataFrame, feed: DataFrame, store_dir: str, bucket_rows: int = 5_000_000) -> DataFrame:
     """Merge the feed into the stored table, which starts from the booked ``sales``, and return that.
 
-    It is dealt by id into folders of about ``bucket_rows`` booked sales, and a later merge reads and rewrites only
+    It is dealt by id into folders of up to ``bucket_rows`` booked sales, and a later merge reads and rewrites only
     those that its feed touches. The earlier table stays readable until the merged rows are safely stored.
     """
     folders = PartitionFolders(feed.sparkSession, store_dir, "id_bucket")
@@ -43,7 +44,7 @@ def run_upsert(sales: DataFrame, feed: DataFrame, store_dir: str, bucket_rows: i
         merged = merge_named(stored.drop("id_bucket"), feed)
         folders.replace(_like(merged.select("*", _id_bucket(buckets)), stored), touched)
     else:
-        buckets = sales.count() // bucket_rows + 1
+        buckets = max(sales.count() // bucket_rows + 1, _LEAST_BUCKETS)
         repeated = sales.groupBy("sale_id").count().where("count > 1").drop("count")
         merged = merge_named(opening_table(sales), feed, repeated)
         folders.create(merged.select("*", _id_bucket(buckets)), buckets=buckets)
