@@ -27,7 +27,7 @@ def _advanced(edges: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """From two columns of linked nodes, each ``node`` with the smallest one that it reaches, its ``component``.
 
-    A node that is the smallest of its component has no row. The rounds grow with the logarithm of the longest path.
+    A node that is the smallest of its component has no row. The passes grow with the logarithm of the longest path.
     """
     one, other = links.columns
     spark = links.sparkSession

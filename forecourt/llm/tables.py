@@ -5,7 +5,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from forecourt.functions.names import column
 from forecourt.runtime import stage
 from forecourt.sources.tables import table_path
 
@@ -20,9 +22,10 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The corpus table ``name`` from a data folder. Embeddings keep the precision in which they are stored."""
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(table_path(data_dir, name))
+    """The declared columns that the corpus table ``name`` has. Embeddings stay as they are stored."""
+    table = spark.read.parquet(table_path(data_dir, name))
+    declared = StructType.fromDDL(SCHEMAS[name]) if name in SCHEMAS else table.schema
+    return table.select([column(field.name).cast(field.dataType) for field in declared if field.name in table.columns])
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:

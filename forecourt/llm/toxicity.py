@@ -5,6 +5,7 @@ is run through it. A text is toxic if any one of its clauses is. Scoring is one
 """
 
 import math
+import re
 from collections.abc import Mapping
 from functools import lru_cache
 from itertools import pairwise
@@ -24,6 +25,8 @@ from forecourt.runtime import staging_scope
 
 PRESUMED_INSULTS = {word.encode(): share for share, words in grammar.INSULT_WORDS.items() for word in words.split()}
 
+_FILLER = bytes([grammar.OTHER]) * grammar.REACH
+_LONG_FILLER = re.compile(re.escape(_FILLER) + b"+")
 _ENDS_CLAUSE = np.isin(np.arange(256), list(b".!?;\n"))
 
 
@@ -87,7 +90,7 @@ class ToxicityModel:
         scores = np.zeros(len(texts))
         for rows in text_portions(texts):
             text, clauses = self._clauses(texts[rows])
-            logs = [log_harmless(clause.strip(bytes([grammar.OTHER]))) for clause in clauses]
+            logs = [log_harmless(_LONG_FILLER.sub(_FILLER, clause.strip(_FILLER))) for clause in clauses]
             scores[rows] -= np.expm1(np.bincount(text, logs, rows.stop - rows.start))
         return scores
 
