@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm import elias_fano, files
 from forecourt.llm.arrays import GOLDEN, by_destination, from_binary, mix, offsets_of, owners, portions, runs, to_binary
-from forecourt.llm.files import ArrayWriter, create_file, map_arrays
+from forecourt.llm.files import ArrayWriter, map_arrays
 from forecourt.llm.ngram_trie import NgramTrie, count_paths, trie_arrays
 from forecourt.llm.tables import ids_and_texts
 from forecourt.llm.trigrams import (
@@ -36,15 +36,18 @@ from forecourt.llm.trigrams import (
 )
 from forecourt.llm.words import in_portions
 from forecourt.sources import filesystem
+from forecourt.sources.task_files import create_file
 
 _MAGIC = b"EFTRIE01"
 _WORDS, _SETTINGS = "common.words", "model.json"
 _PACKET = "shard long, codes array<binary>, hashes binary"
 _SUMS = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
+_PART = np.dtype([("doc_id", "i8"), ("lacks_id", "?"), *_SUMS.items()])
 
 # A scoring task takes the same documents through several shards, and so adds up their parts before the shuffle.
 _SHARDS_PER_TASK = 8
 _TOKENS_AT_ONCE = 2**18
+_DOCUMENTS_PER_BUCKET = 2048
 
 
 def _shard_file(shard: int) -> str:
@@ -61,8 +64,9 @@ def _shard_arrays(trigrams: np.ndarray, counts: np.ndarray, common: CommonWords,
     backoff = strength / (pairs.counts * (predicted != BOUNDARY) + strength)
     has_history = (previous != BOUNDARY)[pairs.parents][triples.parents]
     of_triple = of_pair[triples.parents] + triples.counts * has_history / strength
-    values = [{}, {"probability": np.log10(of_pair), "backoff": np.log10(backoff)}, {"probability": np.log10(of_triple)}]
-    return trie_arrays(vocabulary, [words, pairs, triples], values) | {"counts": elias_fano.encode(offsets_of(words.counts))}
+    of_pairs = {"probability": np.log10(of_pair), "backoff": np.log10(backoff)}
+    arrays = trie_arrays(vocabulary, [words, pairs, triples], [{}, of_pairs, {"probability": np.log10(of_triple)}])
+    return arrays | {"counts": elias_fano.encode(offsets_of(words.counts)), "strength": np.array([strength], float)}
 
 
 def _token_scores(trigrams: np.ndarray, arrays: dict, common: CommonWords) -> tuple[np.ndarray, np.ndarray]:
@@ -106,14 +110,29 @@ def _scoring_packets(docs: pa.RecordBatch, common: CommonWords, shards: int) ->
     return pa.record_batch(columns, ["shard", "codes", "hashes", "tokens", "doc_ids", "counts"])
 
 
-def _partial_sums(packets: pa.RecordBatch, arrays: dict, common: CommonWords) -> pa.RecordBatch:
+def _partial_sums(packets: pa.RecordBatch, arrays: dict, common: CommonWords) -> np.ndarray:
     """What one shard adds to each document's figures. Every token of a text is the previous one exactly once."""
     scores, counts = _token_scores(unpack(packets), arrays, common)
     signed = from_binary(packets["counts"], np.int32).astype(int)
     starts, base = offsets_of(np.abs(signed))[:-1], np.log10((counts + 1) / (common.totals.sum() + 1))
     sums = [np.add.reduceat(values, starts) for values in ((counts > 0).astype(int), base, scores)]
-    ids = pa.array(from_binary(packets["doc_ids"], np.int64), mask=signed < 0)
-    return pa.record_batch([ids, np.abs(signed), *sums], ["doc_id", *_SUMS])
+    return np.rec.fromarrays([from_binary(packets["doc_ids"], np.int64), signed < 0, np.abs(signed), *sums], _PART)
+
+
+def _added_up(parts: np.ndarray) -> np.ndarray:
+    """One part per document."""
+    parts = parts[np.lexsort((parts["lacks_id"], parts["doc_id"]))]
+    starts, _ = runs(parts["doc_id"], parts["lacks_id"])
+    totals = parts[starts]
+    for name in _SUMS:
+        totals[name] = np.add.reduceat(parts[name], starts)
+    return totals
+
+
+def _bucket_totals(packets: pa.Table) -> pa.Table:
+    totals = _added_up(from_binary(packets["parts"], _PART))
+    columns = {name: np.ascontiguousarray(totals[name]) for name in _PART.names}
+    return pa.table({"doc_id": pa.array(columns.pop("doc_id"), mask=columns.pop("lacks_id")), **columns})
 
 
 @dataclass(frozen=True)
@@ -148,9 +167,10 @@ class TrigramModel:
             name, counts = _shard_file(key[0].as_py()), from_binary(packets["counts"], np.uint32)
             arrays = _shard_arrays(unpack(packets), counts, CommonWords.load(f"{folder}/{_WORDS}"), strength)
             with create_file(f"{folder}/{name}") as stream:
-                ArrayWriter(stream, _MAGIC).finish(arrays | {"strength": np.array([strength], float)})
+                ArrayWriter(stream, _MAGIC).finish(arrays)
             sizes = {"bigrams": len(arrays["probability1"]), "trigrams": len(arrays["probability2"])}
-            return pa.Table.from_pylist([{"file": name, **sizes, "bytes": sum(each.nbytes for each in arrays.values())}])
+            sizes["bytes"] = sum(each.nbytes for each in arrays.values())
+            return pa.Table.from_pylist([{"file": name, **sizes}])
 
         # Paired with the list of all shards, one that gets no trigram has its file too.
         packets = texts.mapInArrow(send, f"{_PACKET}, counts binary").groupBy("shard")
@@ -170,7 +190,7 @@ class TrigramModel:
         ``score`` is the model's, and ``base_score`` that of exact add-one unigrams. A null or empty text is just
         its end. Rows that share an id, or have none, are added up as the parts of one document.
         """
-        folder, shards = self.folder, self.shards
+        folder, shards, buckets = self.folder, self.shards, docs.count() // _DOCUMENTS_PER_BUCKET + 1
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             common = CommonWords.load(f"{folder}/{_WORDS}")
@@ -179,15 +199,19 @@ class TrigramModel:
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             common = CommonWords.load(f"{folder}/{_WORDS}")
             for batch in batches:
+                found = []
                 for start, size in zip(*runs(batch["shard"].to_numpy()), strict=True):
                     packets = batch.slice(start, size)
                     arrays = map_arrays(f"{folder}/{_shard_file(packets['shard'][0].as_py())}", _MAGIC)
                     for some in portions(packets["tokens"].to_numpy(), _TOKENS_AT_ONCE):
-                        yield _partial_sums(packets[some], arrays, common)
+                        found.append(_partial_sums(packets[some], arrays, common))
+                parts = _added_up(np.concatenate(found))
+                order, bucket, sizes = by_destination(mix(parts["doc_id"].astype(np.uint64)) % buckets)
+                yield pa.record_batch({"bucket": bucket, "parts": to_binary(parts[order], sizes)})
 
         packets = ids_and_texts(docs).mapInArrow(send, f"{_PACKET}, tokens long, doc_ids binary, counts binary")
         # Rebalancing splits the packets of a much-asked shard among tasks, which all map the same file.
         routed = packets.withColumn("task", F.floor(F.col("shard") / _SHARDS_PER_TASK)).hint("rebalance", "task")
+        parts = routed.sortWithinPartitions("shard").mapInArrow(look_up, "bucket long, parts binary")
         schema = ", ".join(f"{name} {kind}" for name, kind in {"doc_id": "long", **_SUMS}.items())
-        parts = routed.sortWithinPartitions("shard").mapInArrow(look_up, schema)
-        return parts.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in _SUMS))
+        return parts.groupBy("bucket").applyInArrow(_bucket_totals, schema)

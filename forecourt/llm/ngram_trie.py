@@ -7,7 +7,8 @@ Level ``k`` lists the distinct paths of ``k + 1`` words in order, as these array
   found by one successor search for ``base + word``;
 - any named values of the nodes, each quantised to one byte.
 
-Words are non-negative 64-bit codes. The file numbers those that it holds from 1, in a sorted ``vocabulary``.
+Words are non-negative 64-bit codes. The file numbers those that it holds from 1, in a sorted vocabulary. Small
+codes are dense and large ones sparse, so each kind has a sequence of its own.
 """
 
 from collections.abc import Mapping, Sequence
@@ -20,6 +21,7 @@ from forecourt.llm.arrays import is_new, offsets_of, ranked
 from forecourt.llm.elias_fano import EliasFano
 
 _GRADES = 256
+_FIRST_LARGE_CODE = 2**32
 
 
 def quantise(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -49,11 +51,16 @@ def count_paths(paths: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, list
     return vocabulary, levels
 
 
+def _by_kind(codes: np.ndarray) -> list[np.ndarray]:
+    return np.split(codes, [np.searchsorted(codes, _FIRST_LARGE_CODE)])
+
+
 def trie_arrays(
     vocabulary: np.ndarray, levels: Sequence[Level], values: Sequence[Mapping[str, np.ndarray]]
 ) -> dict[str, np.ndarray]:
     """The arrays of a trie's file. ``values`` has, for each level, the named values of its nodes."""
-    arrays, contexts = {"vocabulary": elias_fano.encode(vocabulary)}, 1
+    small, large = map(elias_fano.encode, _by_kind(vocabulary))
+    arrays, contexts = {"small_codes": small, "large_codes": large}, 1
     for depth, (level, named) in enumerate(zip(levels, values, strict=True)):
         gaps = np.where(is_new(level.parents), level.words + 1, np.diff(level.words, prepend=0))
         # The leading 0 is the base of the first context; every other one's is the label before its first child.
@@ -74,15 +81,24 @@ class NgramTrie:
     def walk(self, paths: np.ndarray) -> list[np.ndarray]:
         """For paths with one row of word codes per level, the node that each reaches on every level, or -1."""
         codes, which = ranked(paths.ravel())
-        places, is_known = EliasFano(self._arrays["vocabulary"]).successor(codes)
         reached = [np.zeros(paths.shape[1], int)]
-        for depth, words in enumerate(((places + 1) * is_known)[which].reshape(paths.shape)):
+        for depth, words in enumerate(self._numbers(codes)[which].reshape(paths.shape)):
             alive = np.flatnonzero((reached[-1] >= 0) & (words > 0))
             steps, step_of = np.unique(reached[-1][alive] << 32 | words[alive], return_inverse=True)
             reached.append(np.full(paths.shape[1], -1))
             reached[-1][alive] = self._children(depth, steps >> 32, steps & 0xFFFFFFFF)[step_of]
         return reached[1:]
 
+    def _numbers(self, codes: np.ndarray) -> np.ndarray:
+        """The file's number for each of some ascending word codes, or 0."""
+        numbers, first = [], 1
+        for name, wanted in zip(("small_codes", "large_codes"), _by_kind(codes), strict=True):
+            held = EliasFano(self._arrays[name])
+            places, is_known = held.successor(wanted)
+            numbers.append((first + places) * is_known)
+            first += held.count
+        return np.concatenate(numbers)
+
     def _children(self, depth: int, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         labels, pointers = (EliasFano(self._arrays[f"{name}{depth}"]) for name in ("labels", "pointers"))
         changes = is_new(contexts)
