@@ -1,20 +1,17 @@
-"""Files in formats that Spark has no writer for, made and read by tasks in a folder that all of them share."""
+"""Folders of files that tasks write, with a manifest, and a container for arrays that can be mapped in place."""
 
 import json
 import struct
-import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-from urllib.parse import urlsplit
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm.tables import releasing_shuffles
 from forecourt.sources import filesystem
+from forecourt.sources.task_files import open_file
 
 MANIFEST = "manifest.parquet"
 
@@ -22,34 +19,6 @@ _ALIGNMENT = 8
 _TRAILER = "<Q8s"
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    parts = urlsplit(path)
-    if parts.scheme in ("", "file"):
-        return fs.LocalFileSystem(use_mmap=True), parts.path if parts.scheme else path
-    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
-
-
-def open_file(path: str) -> pa.NativeFile:
-    """Open a file for reading; on a mounted file system it is mapped into memory."""
-    system, located = _locate(path)
-    return system.open_input_file(located)
-
-
-@contextmanager
-def create_file(path: str) -> Iterator[pa.NativeFile]:
-    """Write a file that appears under its name only when it is complete.
-
-    A task that dies leaves at most a hidden draft, and its retry puts the same content in the same place.
-    """
-    system, located = _locate(path)
-    folder = located.rpartition("/")[0]
-    draft = f"{folder}/.draft-{uuid.uuid4().hex}"
-    system.create_dir(folder)
-    with system.open_output_stream(draft, compression=None, buffer_size=1024**2) as stream:
-        yield stream
-    system.move(draft, located)
-
-
 def require_empty(spark: SparkSession, folder: str) -> None:
     """Refuse to write among files that are there already."""
     if filesystem.list_names(spark, folder):
