@@ -1,5 +1,6 @@
 """Running jobs safely on a cluster: durable intermediate results and bounded collection."""
 
+import pickle
 import tempfile
 import threading
 import uuid
@@ -11,7 +12,7 @@ from functools import cache
 from typing import Any
 
 import pyarrow as pa
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -112,6 +113,21 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+class _WithCode:
+    """Unpickles as the value that it wraps, with the code of this library's classes included."""
+
+    def __init__(self, value: Any):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self):
+        return pickle.loads, (self._pickled,)
+
+
+def broadcast(spark: SparkSession, value: Any) -> Broadcast:
+    """Broadcast an object of bounded size. Unlike Spark's own, this works where the library is not installed."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that none waits on another's last tasks."""
     with ThreadPoolExecutor(len(actions)) as pool:

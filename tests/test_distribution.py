@@ -1,7 +1,10 @@
 """The building blocks that keep large and lopsided data spread over many tasks."""
 
+import pickle
 import random
 import re
+import subprocess
+import sys
 from functools import partial
 from itertools import zip_longest
 from types import SimpleNamespace
@@ -14,6 +17,7 @@ from pyspark.sql import functions as F
 
 from forecourt import runtime
 from forecourt.operators import joins, quality, quantiles
+from forecourt.operators.encoding import ModelInputs
 from forecourt.operators.joins import Lookup
 from forecourt.operators.ordering import group_medians, with_position
 from forecourt.operators.quantiles import exact_quantiles
@@ -144,6 +148,13 @@ def test_a_quality_snapshot_shuffles_no_whole_row(spark, odd_dir):
     assert exchanges and not any("remarks#" in step for step in exchanges)
 
 
+def test_a_broadcast_object_loads_where_the_library_is_not_installed(tmp_path):
+    session = SimpleNamespace(sparkContext=SimpleNamespace(broadcast=pickle.dumps))
+    script = "import pickle, sys; print(pickle.load(sys.stdin.buffer).texts[-1], 'forecourt' in sys.modules)"
+    sent = runtime.broadcast(session, ModelInputs())
+    assert subprocess.check_output([sys.executable, "-c", script], input=sent, cwd=tmp_path) == b"dealer False\n"
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
