@@ -21,6 +21,7 @@ from forecourt.llm.arrays import covered, distinct, find, is_new, offsets_of, ow
 from forecourt.llm.simhash import BITS, HammingIndex, SimHasher
 from forecourt.llm.tables import ids_and_texts, materialize
 from forecourt.llm.words import Words, in_portions, sequence_hashes
+from forecourt.runtime import broadcast
 
 _LONGEST_WORD = 16
 _ELEMENTS_AT_ONCE = 2**18
@@ -150,7 +151,7 @@ def find_leaks(
 
     def scanned(block: int) -> DataFrame:
         held = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex(held, rule))
+        index = broadcast(docs.sparkSession, ItemIndex(held, rule))
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in in_portions(batches):

@@ -24,6 +24,7 @@ from forecourt.llm.components import connected_components, with_component
 from forecourt.llm.shingles import Resemblance, ShingleSets
 from forecourt.llm.tables import materialize
 from forecourt.llm.words import in_portions
+from forecourt.runtime import broadcast
 
 # A token is hot if so many sets hold it, and at least one in HOT_TOKENS of all tokens is this one. There are thus
 # at most HOT_TOKENS of them. They are counted by aggregation and spread over all shards.
@@ -140,7 +141,7 @@ def _ties(docs: DataFrame, sets: DataFrame, rule: Resemblance, shard_tokens: int
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
     shards = max(-(-total // shard_tokens), 1)
     buckets = -(-shards // _SHARDS_PER_BUCKET)
-    hot = docs.sparkSession.sparkContext.broadcast(_HotTokens.of(sets, total))
+    hot = broadcast(docs.sparkSession, _HotTokens.of(sets, total))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_portions(batches):

@@ -21,7 +21,7 @@ from forecourt.llm.packing_plan import PackingPlan, plan_packing
 from forecourt.llm.tables import ids_and_texts, materialize
 from forecourt.llm.tokens import Encoder, Vocabulary
 from forecourt.llm.words import in_portions
-from forecourt.runtime import collect_bounded, small_table
+from forecourt.runtime import broadcast, collect_bounded, small_table
 
 
 def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFrame:
@@ -31,7 +31,7 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFr
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token")
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(vocabulary))
+    encoder = broadcast(docs.sparkSession, Encoder(vocabulary))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_portions(batches):

@@ -25,6 +25,7 @@ from forecourt.llm.files import ArrayWriter, map_arrays
 from forecourt.llm.tables import ids_and_texts
 from forecourt.llm.tokens import ID_TYPE, Encoder, Vocabulary
 from forecourt.llm.words import in_portions
+from forecourt.runtime import broadcast
 from forecourt.sources.task_files import create_file
 
 MAGIC = b"PFORIDS1"
@@ -83,7 +84,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary, perc
     if not 0 < percentile <= 100:
         raise ValueError("The percentile must lie above 0 and at most at 100")
     files.require_empty(docs.sparkSession, folder)
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(vocabulary))
+    encoder = broadcast(docs.sparkSession, Encoder(vocabulary))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = in_portions(batches)
