@@ -77,6 +77,21 @@ def ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return seen[order], ranks[encoded.indices.to_numpy()]
 
 
+class RecentKeys:
+    """Remembers hashed keys in a table of fixed size. It may forget a key, but never mistakes one for another."""
+
+    def __init__(self, slots: int = 2**20):
+        # No slot starts with a key that belongs in it.
+        self._table = np.arange(1, slots + 1)
+
+    def add(self, keys: np.ndarray) -> np.ndarray:
+        """Take in the keys, and tell which were remembered from earlier calls."""
+        slots = keys % len(self._table)
+        known = self._table[slots] == keys
+        self._table[slots] = keys
+        return known
+
+
 def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Which of ``size`` places lie in at least one of the spans from ``starts`` up to ``ends``."""
     depth = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)

@@ -114,7 +114,7 @@ def _shared_in_shard(packets: pa.Table, hot: _HotTokens) -> np.ndarray:
     wanted = (counts > 1) | (find(hot.tokens, tokens) >= 0)
     tokens, holder = tokens[wanted], holder[order[np.repeat(wanted, counts)]]
 
-    # Copies of a set may arrive from many batches, and count once.
+    # Copies of a set may arrive from many tasks, and count once.
     token, holder = np.divmod(arrays.distinct(arrays.owners(counts[wanted]) * len(keys) + holder), len(keys))
     starts, holders = runs(token)
     anchors, listed = keys[holder[starts]], find(hot.tokens, tokens)
@@ -144,9 +144,12 @@ def _ties(docs: DataFrame, sets: DataFrame, rule: Resemblance, shard_tokens: int
     hot = broadcast(docs.sparkSession, _HotTokens.of(sets, total))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = arrays.RecentKeys()
         for batch in in_portions(batches):
             shingles = ShingleSets.of(batch["text"], rule.shingle_words)
-            tokens, holders = _tokens(shingles, shingles.digests()[0], rule)
+            keys, _ = shingles.digests()
+            new = np.flatnonzero(~sent.add(keys))
+            tokens, holders = _tokens(shingles.take(new), keys[new], rule)
             salts = holders * (find(hot.value.tokens, tokens) >= 0)
             order, shard, sizes = arrays.by_destination((tokens + salts) % shards)
             packet = arrays.owners(sizes)

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.arrays import covered, find, from_lists, mix, owners, ranges, runs, to_binary, to_lists
+from forecourt.llm.arrays import RecentKeys, covered, find, from_lists, mix, owners, ranges, runs, to_binary, to_lists
 from forecourt.llm.count_min import CountMin
 from forecourt.llm.tables import ids_and_texts, materialize, maybe_among
 from forecourt.llm.words import Words, in_portions, sequence_hashes, text_portions, utf8_bytes
@@ -36,22 +36,24 @@ def _sketch_keys(hashes: np.ndarray, window: int) -> np.ndarray:
 
 
 def _stretches(docs: DataFrame, window: int) -> DataFrame:
-    """Consecutive windows with one sketch ``key``, and whether the same batch has that key ``again``."""
+    """Consecutive windows with one sketch ``key``, and whether their task has met that key ``again``."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        recent = RecentKeys()
         for batch in in_portions(batches):
             words = Words.between_spaces(batch["text"])
             places, doc = words.windows(window)
             keys = _sketch_keys(words.hashes(), window)[places]
             starts, sizes = runs(keys, doc)
-            _, which, counts = np.unique(keys[starts], return_inverse=True, return_counts=True)
+            keys = mix(keys[starts]).view(np.int64)
+            _, which, counts = np.unique(keys, return_inverse=True, return_counts=True)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(doc[starts]),
                     "first": (places[starts] - words.offsets[doc[starts]]).astype(np.int32),
                     "windows": sizes.astype(np.int32),
-                    "key": mix(keys[starts]).view(np.int64),
-                    "again": counts[which] > 1,
+                    "key": keys,
+                    "again": (counts[which] > 1) | recent.add(keys),
                 }
             )
 
@@ -62,7 +64,7 @@ def suspect_windows(docs: DataFrame, window: int, sketch: CountMin) -> DataFrame
     """Per ``doc_id``, the stretches of windows that may repeat: their ``firsts`` and numbers of ``windows``."""
     with staging_scope(docs.sparkSession):
         stretches = materialize(_stretches(docs, window))
-        # A key that repeats within a batch needs no estimate, so a very common one does not crowd its shard.
+        # A key that repeats within a task needs no estimate, so a very common one does not crowd its shard.
         suspects = stretches.where("again").unionByName(sketch.frequent(stretches, stretches.where("NOT again"), 2))
         found = suspects.groupBy("doc_id").agg(F.collect_set(F.struct("first", "windows")).alias("found"))
         return materialize(found.selectExpr("doc_id", "found.first AS firsts", "found.windows"), result=True)

@@ -5,7 +5,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from forecourt.llm.arrays import portions
+from forecourt.llm.arrays import RecentKeys, portions
 from forecourt.llm.words import Words, sequence_hashes
 from tests.llm.support import words_of
 
@@ -41,3 +41,9 @@ def test_sequence_hashes_are_equal_just_for_equal_sequences():
 
 def test_portions_keep_to_the_limit_unless_one_element_exceeds_it():
     assert list(portions(np.array([2, 3, 9, 1, 0, 4]), 5)) == [slice(0, 2), slice(2, 3), slice(3, 6)]
+
+
+def test_recent_keys_may_forget_but_never_confuse():
+    recent = RecentKeys(slots=4)
+    answers = [recent.add(np.array(keys)).tolist() for keys in ([0, 1, -1], [0, 5, -1], [1, 4, 5])]
+    assert answers == [[False, False, False], [True, False, True], [False, False, True]]
