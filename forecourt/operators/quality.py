@@ -11,7 +11,7 @@ from forecourt.functions.text import fold, strip
 from forecourt.operators.duplicates import COPIES
 from forecourt.operators.missing import nulls_in_row
 from forecourt.operators.reshape import by_column_name, cells
-from forecourt.operators.roles import Roles
+from forecourt.operators.roles import Roles, guess_id_column
 
 # Score points lost per percent of missing cells, per duplicate per row, and per inconsistent text per row.
 MISSING_PENALTY = 2
@@ -33,14 +33,24 @@ _TEXT_COUNTS = ("filled", "padded", "lone_variants", "inconsistent", "distinct_w
 
 
 def _text_findings(weighted: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """One row per group, column and folded value, with what it adds to each of the ``_TEXT_COUNTS``."""
-    filled = cells(weighted, columns, [*by, COPIES]).where("value IS NOT NULL")
-    spellings = filled.groupBy(*by, "column_name", "value").agg(F.sum(COPIES).alias("cells"))
-    families = spellings.groupBy(*by, "column_name", fold("value").alias("folded")).agg(
-        F.sum("cells").alias("filled"),
+    """One row per group, column and folded value, with what it adds to each of the ``_TEXT_COUNTS``.
+
+    Spellings are counted first and then gathered by folded value. Ids would not shrink in the first shuffle, so
+    those in bare capitals skip it: a folded value has just one such spelling, and the second can count it.
+    """
+    ids = [name for name in columns if guess_id_column([name])]
+    is_plain_id = F.col("column_name").isin(ids) & (F.upper(fold("value")) == F.col("value"))
+    plain = cells(weighted, ids, [*by, COPIES]).where(is_plain_id).withColumnRenamed(COPIES, "plain_cells")
+    others = cells(weighted, columns, [*by, COPIES]).where(F.isnotnull("value") & ~is_plain_id)
+    counted = others.groupBy(*by, "column_name", "value").agg(F.sum(COPIES).alias("cells"))
+    spellings = F.expr("count(cells) + int(count(plain_cells) > 0)")
+    lone = F.expr("count_if(cells = 1) + int(sum(plain_cells) <=> 1)")
+    gathered = counted.unionByName(plain, allowMissingColumns=True)
+    families = gathered.groupBy(*by, "column_name", fold("value").alias("folded")).agg(
+        F.sum(F.coalesce("cells", "plain_cells")).alias("filled"),
         total(F.when(strip("value") != F.col("value"), F.col("cells"))).alias("padded"),
-        F.expr("if(count(*) > 1, count_if(cells = 1), 0) AS lone_variants"),
-        F.expr("count(*) AS distinct_written"),
+        F.when(spellings > 1, lone).otherwise(0).alias("lone_variants"),
+        spellings.alias("distinct_written"),
     )
     return families.selectExpr("*", "padded + lone_variants AS inconsistent", "1 AS distinct_folded")
 

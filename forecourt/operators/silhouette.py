@@ -7,11 +7,12 @@ uses squared distances, which gives other values and can favour another number o
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType
@@ -36,6 +37,7 @@ MIN_BLOCK_POINTS, MAX_BLOCK_POINTS = 1024, 32_768
 
 _DISTANCES_AT_ONCE = 1 << 17
 _MAX_TASKS = 100_000
+_TILE = ("tile_row", "tile_column")
 _GROUP = ("column_name", "value")
 
 
@@ -51,27 +53,30 @@ def _point_blocks(points: DataFrame, most: int) -> int:
     return max(math.ceil(count / MAX_BLOCK_POINTS), min(count // MIN_BLOCK_POINTS + 1, most))
 
 
+class _Side(NamedTuple):
+    """A table that is dealt into a number of blocks by a hash of its keys."""
+
+    table: DataFrame
+    keys: Sequence[str]
+    blocks: int
+
+
 def _in_tiles(
-    down: tuple[DataFrame, Sequence[str], int],
-    across: tuple[DataFrame, Sequence[str], int],
-    per_tile: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: StructType,
+    down: _Side, across: _Side, per_tile: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType
 ) -> DataFrame:
-    """Deal two tables into blocks, each by its keys and number, and apply ``per_tile`` to every pair of blocks."""
-    names, tasks = ("tile_row", "tile_column"), min(down[2] * across[2], _MAX_TASKS)
-
-    def dealt(table: DataFrame, keys: Sequence[str], blocks: int, others: int, order: int):
-        own = F.pmod(F.xxhash64(*keys), F.lit(blocks)).cast("int")
-        row, column = (own, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))[::order]
-        placed = table.select("*", row.alias(names[0]), column.alias(names[1]))
-        return placed.toDF(*placed.columns).repartition(tasks, *names).groupBy(*names)
+    """Apply ``per_tile`` to every pair of a block of one side and a block of the other."""
+    tasks, empty = min(down.blocks * across.blocks, _MAX_TASKS), to_arrow_schema(schema).empty_table()
 
-    empty = to_arrow_schema(schema).empty_table()
+    def dealt(side: _Side, own: str, other: str, other_blocks: int) -> GroupedData:
+        placed = side.table.withColumn(own, F.pmod(F.xxhash64(*side.keys), F.lit(side.blocks)).cast("int"))
+        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
+        return copied.toDF(*copied.columns).repartition(tasks, *_TILE).groupBy(*_TILE)
 
     def if_filled(left: pa.Table, right: pa.Table) -> pa.Table:
         return per_tile(left, right) if len(left) and len(right) else empty
 
-    return dealt(*down, across[2], 1).cogroup(dealt(*across, down[2], -1)).applyInArrow(if_filled, schema)
+    tiles = dealt(down, *_TILE, across.blocks).cogroup(dealt(across, *reversed(_TILE), down.blocks))
+    return tiles.applyInArrow(if_filled, schema)
 
 
 def _silhouette(a: str, b: str) -> Column:
@@ -140,8 +145,8 @@ def mean_silhouettes(
         return pa.concat_tables(parts)
 
     sides = StructType.fromDDL("grouping string, label string, a double, b double")
-    down = points, keys, _point_blocks(points, points.sparkSession.sparkContext.defaultParallelism)
-    across = anchors, _GROUP, groups // GROUPS_PER_TILE + 1
+    down = _Side(points, keys, _point_blocks(points, points.sparkSession.sparkContext.defaultParallelism))
+    across = _Side(anchors, _GROUP, groups // GROUPS_PER_TILE + 1)
     partial = _in_tiles(down, across, per_tile, StructType([*points.select(*keys).schema, *sides]))
     each = partial.groupBy(*keys, "grouping", "label").agg(F.min("a").alias("a"), F.min("b").alias("b"))
     return each.groupBy("grouping", "label").agg(
@@ -177,7 +182,7 @@ def exact_silhouettes(points: DataFrame, keys: Sequence[str], label: str) -> Dat
     schema = rows.drop("point").schema.add("other_group", StringType())
     schema = schema.add("distance_sum", DoubleType()).add("members", LongType())
     per_group = (
-        _in_tiles((rows, keys, blocks), (rows, keys, blocks), per_tile, schema)
+        _in_tiles(_Side(rows, keys, blocks), _Side(rows, keys, blocks), per_tile, schema)
         .groupBy(*keys, label, "other_group")
         .agg(F.sum("distance_sum").alias("distance_sum"), F.sum("members").alias("members"))
     )

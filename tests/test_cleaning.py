@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.cleaning import CleaningSettings, clean
 from forecourt.operators.faults import FaultRates, inject_faults
+from forecourt.operators.quality import text_inconsistency
 from forecourt.operators.roles import Roles, guess_id_column, infer_types
 from forecourt.plans import cleaning
 from forecourt.plans.cleaning import DAY_FIRST_SALES_SETTINGS, SALES_SETTINGS, run_cleaning, run_messy_export
@@ -138,6 +139,12 @@ def test_roles_go_by_name_before_type(export):
     assert guess_id_column(["paid", "Valid", "Sale ID", "stock_id"]) == "Sale ID"
 
 
+def test_stray_spellings_of_ids_count_like_those_of_any_text(spark):
+    values = ["S1", "s1", "S2", "S2", " S2", "S3", "s4", "s4 ", "ß", "SS", None]
+    found = text_inconsistency(small_table(spark, zip(values, values, strict=True), "sale_id string, plain string"))
+    assert_same_rows(found, [(name, 10, 2, 5, 7, 9, 6) for name in ("sale_id", "plain")])
+
+
 def test_types_are_inferred_from_every_value(spark):
     rows = [("007", " 1", "1", "1", None, "20250101")] * 19 + [("8", "-2", "2.5e1", "two", None, "20250102")]
     text = small_table(spark, rows, "id string, whole string, real string, typo string, void string, dob string")

@@ -88,8 +88,9 @@ def test_linear_model_recovers_the_effects_of_more_dealers_than_can_be_broadcast
 def test_linear_model_takes_two_thousand_brands(spark):
     rows = spark.range(40_000).selectExpr(
         "string(id) AS sale_id", "id % 7 AS units_sold", "id % 1013 AS unit_price", "id % 11 AS discount_pct",
-        "string(id % 2000) AS brand", "'CNG' AS fuel_type", "string(id % 3) AS region", "string(id % 17) AS dealer",
-        "40 * units_sold + 2 * unit_price + pmod(hash(brand), 900) + 30 * (id % 17) AS revenue",
+        "string(id % 2000) AS brand", "'CNG' AS fuel_type", "string(id % 3) AS region",
+        "string((id % 2000 + id % 97) DIV 100) AS dealer",
+        "40 * units_sold + 2 * unit_price + pmod(hash(brand), 900) + pmod(hash(dealer), 500) AS revenue",
     )
     scored = LinearModel.fit(rows, INPUTS).predict(rows)
     assert scored.selectExpr("max(abs(predicted - revenue))").first()[0] < 1e-3

@@ -1,16 +1,19 @@
 """Loading CSV uploads. The lines are made up, and some are broken on purpose."""
 
+import re
 from datetime import datetime
+from unittest import mock
 
 import pytest
 
+from forecourt.operators.joins import Lookup
 from forecourt.operators.uploads import Uploads
 from forecourt.plans import uploads
 from forecourt.runtime import small_table
 from forecourt.sources.outputs import OutputFolder
 from forecourt.sources.schemas import SCHEMAS
 from forecourt.sources.tables import read_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 
 def numbered(*files):
@@ -40,6 +43,13 @@ def test_rejected_lines_are_quarantined_with_their_reason(spark, tmp_path):
     assert (len(drift.absent_columns), drift.unknown_columns) == (9, ["Note"])
 
 
+def test_headers_are_found_without_sorting_or_shuffling_the_text(spark, odd_dir):
+    with mock.patch.object(Lookup, "of", wraps=Lookup.of) as lookup:
+        Uploads(read_table(spark, odd_dir, "export_lines"))
+    steps = [step for call in lookup.call_args_list for step in physical_plan(*call.args).split("\n\n")]
+    assert not [step for step in steps if re.match(r"\(\d+\) (Sort|Exchange)", step) and "line_text" in step]
+
+
 def test_a_resent_file_has_the_same_lines_in_the_same_order(spark, many_partitions):
     body = [f"S{number}" for number in range(200)]
     files = [["h", *body], ["h", *body[::-1]], ["h", *body], ["h", *body, "S1", "S1"], ["h", *body[::-1]], ["h", *body]]
