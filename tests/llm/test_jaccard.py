@@ -91,3 +91,8 @@ def test_components_of_long_paths(spark):
     links = [*pairwise(nodes[:60]), *pairwise(nodes[60:]), (500, 500)]
     found = dict(connected_components(small_table(spark, links, "a long, b long")).collect())
     assert found == {node: min(path) for path in (nodes[:60], nodes[60:]) for node in path if node != min(path)}
+
+
+def test_no_documents_give_no_members_and_no_links(spark):
+    found = jaccard.similarity_join(documents(spark, []))
+    assert (found.members.collect(), found.links.collect()) == ([], [])

@@ -11,39 +11,12 @@ from hypothesis import strategies as st
 from forecourt.llm import elias_fano, files
 from forecourt.llm.language_model import TrigramModel
 from forecourt.llm.ngram_trie import NgramTrie, count_paths, trie_arrays
-from tests.llm.support import documents, lowered, odd_rows, prose, words_of
+from tests.llm.plain import END, PlainModel
+from tests.llm.support import documents, odd_rows, prose
 
-END = None
 NUMBERS = st.lists(st.integers(0, 300) | st.integers(0, 2**63 - 1), max_size=200) | st.lists(st.integers(0, 99))
 
 
-class PlainModel:
-    def __init__(self, texts, strength, common_share):
-        self.strength, self.counts = strength, Counter()
-        for text in texts:
-            self.counts.update(gram[cut:] for gram in self.grams(text) for cut in range(len(gram)))
-        self.words = {gram[0]: count for gram, count in self.counts.items() if len(gram) == 1}
-        self.tokens = sum(self.words.values())
-        self.common = {word: n for word, n in self.words.items() if word is END or n >= common_share * self.tokens}
-        self.mean_rare = (self.tokens - sum(self.common.values())) / (len(self.words) - len(self.common) + 1)
-
-    @staticmethod
-    def grams(text):
-        tokens = [END, *words_of(lowered(text)), END]
-        return [tuple(tokens[max(end - 3, 0) : end]) for end in range(2, len(tokens) + 1)]
-
-    def probability(self, gram):
-        if len(gram) == 1:
-            return (self.common.get(gram[0], self.mean_rare) + 1) / (self.tokens + len(self.words) + 1)
-        prior = self.strength * self.probability(gram[1:])
-        return (self.counts[gram] + prior) / (self.counts[gram[:-1]] + self.strength)
-
-    def figures(self, text):
-        counts = [self.words.get(gram[-1], 0) for gram in self.grams(text)]
-        base = sum(math.log10((count + 1) / (self.tokens + len(self.words) + 1)) for count in counts)
-        return len(counts), sum(map(bool, counts)), base, sum(math.log10(self.probability(g)) for g in self.grams(text))
-
-
 @settings(database=None, deadline=None)
 @given(NUMBERS, NUMBERS)
 def test_elias_fano_access_and_successor_equal_those_of_the_plain_array(values, others):

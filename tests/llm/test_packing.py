@@ -1,6 +1,6 @@
 """Packing: plans against known optima, and pieces against the tokenizer."""
 
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -10,18 +10,8 @@ from forecourt.llm.packing import assemble, cut_pieces, pack
 from forecourt.llm.packing_plan import best_fillings, plan_packing
 from forecourt.llm.queries import training_vocabulary
 from forecourt.llm.tokens import ID_TYPE
+from tests.llm.plain import plain_tokenizer, sequence_lengths
 from tests.llm.support import documents, in_order, odd_rows, prose
-from tests.llm.test_tokens import plain_tokenizer
-
-
-def sequence_lengths(pieces, capacity):
-    """The length of each sequence, having checked that its pieces follow each other without gaps."""
-    ends = defaultdict(int)
-    for piece in sorted(pieces, key=lambda piece: piece.offset):
-        assert piece.offset == ends[piece.sequence_id]
-        ends[piece.sequence_id] += piece.length
-    assert max(ends.values()) <= capacity and set(ends) == set(range(len(ends)))
-    return ends
 
 
 def test_the_knapsack_equals_trying_every_filling():

@@ -10,8 +10,8 @@ from forecourt.llm.queries import SEQUENCE_TOKENS, training_vocabulary
 from forecourt.llm.tables import SCHEMAS, materialize
 from forecourt.llm.tokens import ID_TYPE
 from forecourt.runtime import small_table
+from tests.llm.plain import sequence_lengths
 from tests.llm.support import documents, in_order, odd_rows, prose
-from tests.llm.test_packing import sequence_lengths
 
 
 def text(count, seed):

@@ -9,10 +9,7 @@ import pytest
 
 from forecourt.llm import queries, queries_sql
 from forecourt.llm.tokens import ID_TYPE, Vocabulary
-from tests.llm.test_language_model import PlainModel
-from tests.llm.test_packing import sequence_lengths
-from tests.llm.test_tokens import plain_tokenizer
-from tests.llm.test_warc import digest
+from tests.llm.plain import PlainModel, digest, plain_tokenizer, sequence_lengths
 
 
 @pytest.fixture(scope="module")

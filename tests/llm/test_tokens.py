@@ -7,23 +7,17 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
 
 from forecourt.llm import pfor
 from forecourt.llm.arrays import offsets_of
 from forecourt.llm.token_files import TokenFile, read_token_files, write_token_files
 from forecourt.llm.tokens import ID_TYPE, Encoder, Vocabulary
+from tests.llm.plain import plain_tokenizer
 from tests.llm.support import documents, odd_rows, prose
 
 AWKWARD = [*" \n\t\r\x0b\x1c\x85  　.,'!1aZéΣ字🙂́", "  ", "'s", "word", "<|endoftext|>"]
 
 
-def plain_tokenizer(vocabulary):
-    tokenizer = Tokenizer.from_str(vocabulary.definition)
-    tokenizer.encode_special_tokens = True
-    return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, vocabulary.end_id]
-
-
 @pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(file):
     vocabulary = Vocabulary.load(file, end_id=2)

@@ -1,8 +1,6 @@
 """Archives: exact round trips, and hand-made files whose records are scattered or damaged on purpose."""
 
-import base64
 import gzip
-import hashlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.llm import warc
 from forecourt.llm.warc_format import Malformed, response_payload
 from forecourt.runtime import small_table
+from tests.llm.plain import digest
 from tests.llm.support import CLASHING, in_order, odd_rows
 
 CHUNKED = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
@@ -17,10 +16,6 @@ RESPONSE = CHUNKED + b"5;note=x\r\nhello\r\nA\r\n, \r\n0\r\nend\r\n0\r\nExpires:
 PAYLOAD = b"hello, \r\n0\r\nend"
 
 
-def digest(payload):
-    return base64.b32encode(hashlib.sha1(payload).digest()).decode()
-
-
 def pages_table(spark, rows):
     pages = small_table(spark, rows, "page_id long, url string, html string")
     return pages.withColumns(dict.fromkeys(CLASHING, F.lit(1)))
