@@ -12,6 +12,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 
@@ -40,18 +41,24 @@ def _reduced(stream: DataFrame, keys: Sequence[str], function: str) -> DataFrame
 
 
 def greatest_versions(stream: DataFrame) -> DataFrame:
-    """From ``key`` and text ``version``, each that is its key's greatest so far, beside the one it ``replaced``."""
-    columns = pd.Index(["version", "replaced"])
+    """From text ``key`` and ``version``, each that is its key's greatest so far, beside the one it ``replaced``.
+
+    Keys that differ only in their last two bytes share a state entry, so serial numbers cost one call per hundred.
+    """
 
     def advance(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        offered, standing = max(max(chunk["version"]) for chunk in chunks), state.get[0] if state.exists else None
-        if standing is None or offered > standing:
-            state.update((offered,))
-            yield pd.DataFrame(np.array([[offered, standing]], object), columns=columns)
-
-    keyed = _reduced(stream, ["key"], "max").groupBy("key")
-    return keyed.applyInPandasWithState(
-        advance, "version string, replaced string", "version string", "update", GroupStateTimeout.NoTimeout
+        standing, won = json.loads(state.get[0]) if state.exists else {}, {}
+        for chunk in chunks:
+            for key, version in zip(chunk["key"], chunk["version"], strict=True):
+                if version > won.get(key, standing.get(key, "")):
+                    won[key] = version
+        if won:
+            state.update((json.dumps(standing | won),))
+            yield pd.DataFrame({"version": list(won.values()), "replaced": [standing.get(key) for key in won]})
+
+    stems = _reduced(stream, ["key"], "max").withColumn("stem", F.expr("left(hex(key), 2 * octet_length(key) - 4)"))
+    return stems.groupBy("stem").applyInPandasWithState(
+        advance, "version string, replaced string", "versions string", "update", GroupStateTimeout.NoTimeout
     )
 
 
