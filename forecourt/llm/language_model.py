@@ -6,7 +6,7 @@ Each order is smoothed towards the one below by a Dirichlet prior of strength ``
     P(w | u v)  = (c(u v w) + s P(w | v)) / (c(u v) + s)  =  backoff(u v) * (P(w | v) + c(u v w) / s)
 
 The factor ``backoff(u v) = s / (c(u v) + s)`` is charged one token early, when the pair ``u v`` is looked up anyway
-(as in Heafield et al., 2012). So a token needs only the shard of its last two words, and a text's score is a plain
+(as in Heafield et al., 2012). So a token needs only the shard of its own trigram, and a text's score is a plain
 sum over shards. Trigrams travel to the shards; the model never travels, and no task holds more than a shard of it.
 """
 
@@ -28,13 +28,16 @@ from forecourt.llm.trigrams import (
     BOUNDARY,
     PREDICTED,
     PREVIOUS,
+    TRIGRAM,
     CommonWords,
     count_common_words,
+    count_hot_trigrams,
+    counted_trigrams,
     pack,
-    shards_of,
     unpack,
 )
 from forecourt.llm.words import in_portions
+from forecourt.runtime import staging_scope
 from forecourt.sources import filesystem
 from forecourt.sources.task_files import create_file
 
@@ -49,22 +52,30 @@ _SHARDS_PER_TASK = 8
 _TOKENS_AT_ONCE = 2**18
 _DOCUMENTS_PER_BUCKET = 2048
 
+# A pair is hot if its trigrams would fill this part of a shard.
+_HOT_SHARE_OF_SHARD = 0.25
+
 
 def _shard_file(shard: int) -> str:
     return f"shard-{shard:08d}.trie"
 
 
+def _backoff(pair_counts: np.ndarray, predicted: np.ndarray, strength: float) -> np.ndarray:
+    """The logarithm of each pair's factor for the next token. Nothing follows the end of a text."""
+    return np.log10(strength / (pair_counts * (predicted != BOUNDARY) + strength))
+
+
 def _shard_arrays(trigrams: np.ndarray, counts: np.ndarray, common: CommonWords, strength: float) -> dict:
     """Count one shard's trigrams, smooth them, and lay them out as a trie of base-10 logarithms."""
     vocabulary, (words, pairs, triples) = count_paths(trigrams, counts)
     previous, predicted = vocabulary[words.words], vocabulary[pairs.words]
     contexts = common.counts_of(previous, words.counts)[pairs.parents]
-    of_pair = (pairs.counts + strength * common.probabilities(predicted)) / (contexts + strength)
-    # Nothing follows the end of a text, and nothing comes before its start.
-    backoff = strength / (pairs.counts * (predicted != BOUNDARY) + strength)
+    pair_counts = common.pair_counts_of(previous[pairs.parents], predicted, pairs.counts)
+    of_pair = (pair_counts + strength * common.probabilities(predicted)) / (contexts + strength)
+    # Nothing comes before the start of a text.
     has_history = (previous != BOUNDARY)[pairs.parents][triples.parents]
     of_triple = of_pair[triples.parents] + triples.counts * has_history / strength
-    of_pairs = {"probability": np.log10(of_pair), "backoff": np.log10(backoff)}
+    of_pairs = {"probability": np.log10(of_pair), "backoff": _backoff(pair_counts, predicted, strength)}
     arrays = trie_arrays(vocabulary, [words, pairs, triples], [{}, of_pairs, {"probability": np.log10(of_triple)}])
     return arrays | {"counts": elias_fano.encode(offsets_of(words.counts)), "strength": np.array([strength], float)}
 
@@ -77,29 +88,64 @@ def _token_scores(trigrams: np.ndarray, arrays: dict, common: CommonWords) -> tu
     stored = np.flatnonzero((counts < 0) & (word >= 0))
     counts = np.maximum(counts, 0)
     counts[stored] = running[word[stored] + 1] - running[word[stored]]
-    strength = arrays["strength"][0]
-    unseen = np.log10(strength * common.probabilities(trigrams[PREDICTED]) / (counts + strength))
-    longest = trie.values("probability", 2, triple, trie.values("probability", 1, pair, unseen))
-    return longest + trie.values("backoff", 1, pair, 0.0), counts
-
-
-def _training_packets(texts: pa.Array, common: CommonWords, shards: int) -> pa.RecordBatch:
-    """The distinct trigrams of some texts with their counts, one row per shard."""
-    trigrams, _ = common.trigrams(texts)
-    previous, predicted, earlier = trigrams.view(np.uint64)
-    # Ordered by their words in turn, equal trigrams meet and the packets compress well.
-    trigrams = trigrams.take(np.argsort(previous << 42 | predicted << 44 >> 22 | mix(earlier * GOLDEN) >> 42), axis=1)
-    starts, counts = runs(*trigrams)
-    trigrams = trigrams.take(starts, axis=1)
-    order, shard, sizes = by_destination(shards_of(trigrams, shards))
-    columns = [shard, *pack(trigrams.take(order, axis=1), sizes), to_binary(counts[order].astype(np.uint32), sizes)]
-    return pa.record_batch(columns, ["shard", "codes", "hashes", "counts"])
+    strength, predicted = arrays["strength"][0], trigrams[PREDICTED]
+    # A pair that this shard lacks was never seen, unless it is hot and all its trigrams went to other shards.
+    elsewhere = common.pair_counts_of(trigrams[PREVIOUS], predicted, 0)
+    unlisted = np.log10((elsewhere + strength * common.probabilities(predicted)) / (counts + strength))
+    longest = trie.values("probability", 2, triple, trie.values("probability", 1, pair, unlisted))
+    return longest + trie.values("backoff", 1, pair, _backoff(elsewhere, predicted, strength)), counts
+
+
+def _training_packets(trigrams: np.ndarray, counts: np.ndarray, common: CommonWords, shards: int) -> pa.RecordBatch:
+    """Some trigrams with their counts, one row per shard. The counts take as few bytes as the greatest needs."""
+    order, shard, sizes = by_destination(common.shards_of(trigrams, shards))
+    counts = counts[order].astype(np.min_scalar_type(counts.max(initial=0)))
+    columns = [shard, *pack(trigrams.take(order, axis=1), sizes), to_binary(counts, sizes)]
+    widths = np.full(len(shard), counts.itemsize, np.int8)
+    return pa.record_batch([*columns, widths], ["shard", "codes", "hashes", "counts", "count_bytes"])
+
+
+def _counts_in(packets: pa.Table) -> np.ndarray:
+    listed = zip(packets["counts"].to_pylist(), packets["count_bytes"].to_pylist(), strict=True)
+    return np.concatenate([np.empty(0, int), *(np.frombuffer(data, f"u{size}").astype(int) for data, size in listed)])
+
+
+def _write_shards(texts: DataFrame, hot: DataFrame, folder: str, shards: int, strength: float) -> None:
+    """Build the tries from the counted ``hot`` trigrams and all other trigrams of the texts."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = CommonWords.load(f"{folder}/{_WORDS}")
+        for batch in in_portions(batches):
+            trigrams, counts = counted_trigrams(common.trigrams(batch["text"])[0])
+            others = ~common.is_hot(trigrams)
+            yield _training_packets(trigrams.compress(others, axis=1), counts[others], common, shards)
+
+    def send_hot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = CommonWords.load(f"{folder}/{_WORDS}")
+        for batch in batches:
+            trigrams = np.stack([batch[name].to_numpy() for name in TRIGRAM])
+            yield _training_packets(trigrams, batch["n"].to_numpy(), common, shards)
+
+    def build(key: tuple, packets: pa.Table, _: pa.Table) -> pa.Table:
+        name = _shard_file(key[0].as_py())
+        arrays = _shard_arrays(unpack(packets), _counts_in(packets), CommonWords.load(f"{folder}/{_WORDS}"), strength)
+        with create_file(f"{folder}/{name}") as stream:
+            ArrayWriter(stream, _MAGIC).finish(arrays)
+        sizes = {"bigrams": len(arrays["probability1"]), "trigrams": len(arrays["probability2"])}
+        sizes["bytes"] = sum(each.nbytes for each in arrays.values())
+        return pa.Table.from_pylist([{"file": name, **sizes}])
+
+    schema = f"{_PACKET}, counts binary, count_bytes byte"
+    packets = texts.mapInArrow(send, schema).union(hot.mapInArrow(send_hot, schema)).groupBy("shard")
+    # Paired with the list of all shards, one that gets no trigram has its file too.
+    paired = packets.cogroup(texts.sparkSession.range(shards).toDF("shard").groupBy("shard"))
+    files.write_manifest(paired.applyInArrow(build, "file string, bigrams long, trigrams long, bytes long"), folder)
 
 
 def _scoring_packets(docs: pa.RecordBatch, common: CommonWords, shards: int) -> pa.RecordBatch:
     """The trigrams of some documents, one row per shard, with how many of them each document has."""
     trigrams, doc = common.trigrams(docs["text"])
-    order, shard, sizes = by_destination(shards_of(trigrams, shards))
+    order, shard, sizes = by_destination(common.shards_of(trigrams, shards))
     packet, doc = owners(sizes), doc[order]
     starts, counts = runs(packet, doc)
     ids, per_packet = docs["doc_id"].take(doc[starts]), np.bincount(packet[starts])
@@ -152,30 +198,15 @@ class TrigramModel:
         Words that make up less than ``common_share`` of the tokens have one unigram probability between them;
         as contexts and in longer n-grams they stay apart. Without any training row, every score is 0.
         """
-        spark, texts = docs.sparkSession, ids_and_texts(docs).select("text")
+        spark, rows = docs.sparkSession, ids_and_texts(docs)
         files.require_empty(spark, folder)
-        words = count_common_words(texts, common_share)
-        words.save(f"{folder}/{_WORDS}")
+        words = count_common_words(rows, common_share, int(_HOT_SHARE_OF_SHARD * shard_tokens))
         tokens = int(words.totals[0])
         shards = max(-(-tokens // shard_tokens), 1)
-
-        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            common = CommonWords.load(f"{folder}/{_WORDS}")
-            return (_training_packets(batch["text"], common, shards) for batch in in_portions(batches))
-
-        def build(key: tuple, packets: pa.Table, _: pa.Table) -> pa.Table:
-            name, counts = _shard_file(key[0].as_py()), from_binary(packets["counts"], np.uint32)
-            arrays = _shard_arrays(unpack(packets), counts, CommonWords.load(f"{folder}/{_WORDS}"), strength)
-            with create_file(f"{folder}/{name}") as stream:
-                ArrayWriter(stream, _MAGIC).finish(arrays)
-            sizes = {"bigrams": len(arrays["probability1"]), "trigrams": len(arrays["probability2"])}
-            sizes["bytes"] = sum(each.nbytes for each in arrays.values())
-            return pa.Table.from_pylist([{"file": name, **sizes}])
-
-        # Paired with the list of all shards, one that gets no trigram has its file too.
-        packets = texts.mapInArrow(send, f"{_PACKET}, counts binary").groupBy("shard")
-        paired = packets.cogroup(spark.range(shards).toDF("shard").groupBy("shard"))
-        files.write_manifest(paired.applyInArrow(build, "file string, bigrams long, trigrams long, bytes long"), folder)
+        with staging_scope(spark):
+            hot, words = count_hot_trigrams(rows.select("text"), words)
+            words.save(f"{folder}/{_WORDS}")
+            _write_shards(rows.select("text"), hot, folder, shards, strength)
         filesystem.write_text(spark, f"{folder}/{_SETTINGS}", json.dumps({"shards": shards, "train_tokens": tokens}))
         return cls(folder, shards, tokens)
 

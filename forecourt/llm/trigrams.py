@@ -2,10 +2,13 @@
 
 Tokens are words, with A-Z in lower case, and then a *boundary* that also stands before each text. A *common* word's
 code is its rank by frequency. Any other word's code is its hash, so no table of all words is ever needed.
+
+A *hot* pair, such as "of the", ends so many trigrams that they would overfill one shard. Those are dealt to all
+shards by their first word, and the pair's exact count is kept beside the common words.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 from itertools import pairwise
 
 import numpy as np
@@ -16,21 +19,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.measures import total
-from forecourt.llm.arrays import GOLDEN, find, mix, offsets_of, owners, ranked, runs
+from forecourt.llm.arrays import GOLDEN, find, mix, offsets_of, owners, ranges, ranked, runs
 from forecourt.llm.files import ArrayWriter, map_arrays
 from forecourt.llm.tables import materialize
 from forecourt.llm.words import Words, in_portions
-from forecourt.runtime import staging_scope
+from forecourt.runtime import broadcast, small_table, staging_scope
 from forecourt.sources.task_files import create_file
 
 BOUNDARY = 0
 FIRST_RARE = 1 << 62
 
 # The rows of an array of trigrams. This is also their order on a path of the trie.
+TRIGRAM = ("previous", "predicted", "earlier")
 PREVIOUS, PREDICTED, EARLIER = range(3)
 
 _MAGIC = b"LMWORDS1"
-_RARE_MARK = 2**24 - 1
+_CODE_BITS = 24
+_RARE_MARK = 2**_CODE_BITS - 1
+
+# Texts are probed for pairs at such intervals that a pair which is just hot is met about this often.
+_PROBES_PER_HOT_PAIR = 32
+_NO_WORD = -1
 
 
 def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, Words]:
@@ -38,17 +47,24 @@ def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, Words]:
     return (words.hashes() >> 2).view(np.int64) | FIRST_RARE, words
 
 
+def _pair_keys(previous: np.ndarray, predicted: np.ndarray) -> np.ndarray:
+    return np.minimum(previous, _RARE_MARK) << _CODE_BITS | np.minimum(predicted, _RARE_MARK)
+
+
 @dataclass(frozen=True)
 class CommonWords:
     """The common words: their ``hashes`` in order, the ``codes`` of those, and ``counts`` by code.
 
-    ``totals`` has the number of all training tokens and of the distinct ones.
+    ``totals`` has the number of all training tokens and of the distinct ones. ``hot_pairs`` has the keys of the hot
+    pairs in order, and ``hot_counts`` how often each occurs.
     """
 
     hashes: np.ndarray
     codes: np.ndarray
     counts: np.ndarray
     totals: np.ndarray
+    hot_pairs: np.ndarray
+    hot_counts: np.ndarray
 
     @classmethod
     def load(cls, path: str) -> "CommonWords":
@@ -60,13 +76,17 @@ class CommonWords:
         with create_file(path) as stream:
             ArrayWriter(stream, _MAGIC).finish({field.name: getattr(self, field.name) for field in fields(self)})
 
+    def codes_of(self, hashes: np.ndarray) -> np.ndarray:
+        """The code of each hashed word."""
+        codes, places = hashes.copy(), find(self.hashes, hashes)
+        codes[places >= 0] = self.codes[places[places >= 0]]
+        return codes
+
     def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """One trigram per token, and the number of its text. A text's first token has only the boundary before it."""
         hashes, words = _hashed_words(texts)
         seen, which = ranked(hashes)
-        places = find(self.hashes, seen)
-        seen[places >= 0] = self.codes[places[places >= 0]]
-        predicted = np.insert(seen[which], words.offsets[1:], BOUNDARY)
+        predicted = np.insert(self.codes_of(seen)[which], words.offsets[1:], BOUNDARY)
         previous = np.roll(predicted, 1)
         earlier = np.where(previous == BOUNDARY, BOUNDARY, np.roll(previous, 1))
         return np.stack([previous, predicted, earlier]), owners(words.counts + 1)
@@ -75,6 +95,23 @@ class CommonWords:
         """The count of each common word, and ``if_rare`` for the others."""
         return np.where(codes < FIRST_RARE, self.counts.take(codes, mode="clip"), if_rare)
 
+    def pair_counts_of(self, previous: np.ndarray, predicted: np.ndarray, otherwise: np.ndarray | int) -> np.ndarray:
+        """The count of each hot pair, and ``otherwise`` for the others."""
+        counts, places = np.full(len(previous), otherwise), find(self.hot_pairs, _pair_keys(previous, predicted))
+        counts[places >= 0] = self.hot_counts[places[places >= 0]]
+        return counts
+
+    def is_hot(self, trigrams: np.ndarray) -> np.ndarray:
+        """Which trigrams end in a hot pair."""
+        return find(self.hot_pairs, _pair_keys(trigrams[PREVIOUS], trigrams[PREDICTED])) >= 0
+
+    def shards_of(self, trigrams: np.ndarray, shards: int) -> np.ndarray:
+        """Each trigram's shard: by its middle word if that is rare, by all three if it is hot, else by the last two."""
+        previous, predicted, earlier = trigrams.view(np.uint64)
+        keys, hot = previous * GOLDEN + predicted * (previous < FIRST_RARE), self.is_hot(trigrams)
+        keys[hot] += mix(earlier[hot])
+        return (mix(keys) >> 32) * shards >> 32
+
     def probabilities(self, codes: np.ndarray) -> np.ndarray:
         """Add-one unigram probabilities, in which the rare words and the unknown word share their mass evenly."""
         tokens, types = self.totals.tolist()
@@ -82,32 +119,81 @@ class CommonWords:
         return (self.counts_of(codes, mean_rare) + 1) / (tokens + types + 1)
 
 
-def count_common_words(texts: DataFrame, common_share: float) -> CommonWords:
-    """Count all words, and keep those that are ``common_share`` of the tokens: at most ``1 / common_share``."""
+def _probed_pairs(hashes: np.ndarray, words: Words, seeds: np.ndarray, interval: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pair that ends at every ``interval``-th token of each text, from a place that the text's seed chooses."""
+    tokens, firsts = np.insert(hashes, words.offsets[1:], BOUNDARY), seeds % interval
+    probes = (words.counts - firsts) // interval + 1
+    starts = offsets_of(words.counts + 1)[:-1] + firsts
+    places = np.repeat(starts, probes) + interval * ranges(np.zeros_like(probes), probes)
+    return tokens[places - 1], tokens[places]
+
+
+def count_common_words(docs: DataFrame, common_share: float, hot_count: int) -> CommonWords:
+    """Count all words, and keep those that are ``common_share`` of the tokens: at most ``1 / common_share``.
+
+    The same pass names the pairs that are as common and occur about ``hot_count`` times or more. That choice only
+    routes trigrams; ``count_hot_trigrams`` then counts every occurrence.
+    """
     if common_share * _RARE_MARK <= 1:
         raise ValueError(f"At most {_RARE_MARK - 1} words can be common")
+    interval = max(hot_count // _PROBES_PER_HOT_PAIR, 1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_portions(batches):
-            hashes = np.sort(np.append(_hashed_words(batch["text"])[0], np.full(len(batch), BOUNDARY)))
+            hashes, words = _hashed_words(batch["text"])
+            first, second = _probed_pairs(hashes, words, batch["seed"].to_numpy(), interval)
+            yield pa.record_batch([first, second, np.full(len(first), interval)], ["hash", "next", "n"])
+            hashes = np.sort(np.append(hashes, np.full(len(batch), BOUNDARY)))
             starts, counts = runs(hashes)
-            yield pa.record_batch([hashes[starts], counts], ["hash", "n"])
+            yield pa.record_batch([hashes[starts], np.full(len(starts), _NO_WORD), counts], ["hash", "next", "n"])
 
-    with staging_scope(texts.sparkSession):
-        words = materialize(texts.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")))
+    seeded = docs.select("text", F.xxhash64("doc_id", F.octet_length("text")).alias("seed"))
+    counted = seeded.mapInArrow(count, "hash long, next long, n long").groupBy("hash", "next")
+    with staging_scope(docs.sparkSession):
+        counted = materialize(counted.agg(F.sum("n").alias("n")))
+        words, pairs = counted.where(F.col("next") == _NO_WORD), counted.where(F.col("next") != _NO_WORD)
         is_boundary = F.col("hash") == BOUNDARY
         tokens, types, ends = words.agg(total("n"), F.count("*"), total(F.when(is_boundary, F.col("n")))).first()
         common = words.where(~is_boundary & (F.col("n") >= common_share * tokens)).toArrow().sort_by("hash")
-    counts = common["n"].to_numpy()
+        hot = pairs.where(F.col("n") >= max(hot_count, common_share * tokens)).toArrow()
+    counts, none = common["n"].to_numpy(), np.empty(0, int)
     order = np.argsort(-counts, kind="stable")
-    codes = np.argsort(order).astype(np.int32) + 1
-    return CommonWords(common["hash"].to_numpy(), codes, np.append(ends, counts[order]), np.array([tokens, types]))
+    codes, totals = np.argsort(order).astype(np.int32) + 1, np.array([tokens, types])
+    found = CommonWords(common["hash"].to_numpy(), codes, np.append(ends, counts[order]), totals, none, none)
+    previous, predicted = (found.codes_of(hot[name].to_numpy()) for name in ("hash", "next"))
+    hot_pairs = np.sort(_pair_keys(previous, predicted)[np.maximum(previous, predicted) < FIRST_RARE])
+    return replace(found, hot_pairs=hot_pairs)
+
+
+def counted_trigrams(trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same trigrams with equal ones merged, and how many each stands for."""
+    previous, predicted, earlier = trigrams.view(np.uint64)
+    # Ordered by their words in turn, equal trigrams meet and the packets compress well.
+    trigrams = trigrams.take(np.argsort(previous << 42 | predicted << 44 >> 22 | mix(earlier * GOLDEN) >> 42), axis=1)
+    starts, counts = runs(*trigrams)
+    return trigrams.take(starts, axis=1), counts
+
 
+def count_hot_trigrams(texts: DataFrame, common: CommonWords) -> tuple[DataFrame, CommonWords]:
+    """A stored table of each trigram that ends in a hot pair with its count ``n``, and ``common`` with their sums.
 
-def shards_of(trigrams: np.ndarray, shards: int) -> np.ndarray:
-    """Each trigram's shard. All that follows a rare word stays together; what follows a common one is spread out."""
-    previous, predicted = trigrams[PREVIOUS].view(np.uint64), trigrams[PREDICTED].view(np.uint64)
-    return (mix(previous * GOLDEN + predicted * (previous < FIRST_RARE)) >> 32) * shards >> 32
+    They are added up by aggregation, so even one that every text holds reaches its shard only once.
+    """
+    spark, schema = texts.sparkSession, ", ".join(f"{name} long" for name in (*TRIGRAM, "n"))
+    if not len(common.hot_pairs):
+        return small_table(spark, [], schema), common
+    shared = broadcast(spark, common)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_portions(batches):
+            trigrams, _ = shared.value.trigrams(batch["text"])
+            trigrams, counts = counted_trigrams(trigrams.compress(shared.value.is_hot(trigrams), axis=1))
+            yield pa.record_batch([*trigrams, counts], [*TRIGRAM, "n"])
+
+    counted = materialize(texts.mapInArrow(count, schema).groupBy(*TRIGRAM).agg(F.sum("n").alias("n")))
+    key = F.shiftleft("previous", _CODE_BITS).bitwiseOR(F.col("predicted")).alias("key")
+    pairs = counted.groupBy(key).agg(F.sum("n").alias("n")).toArrow().sort_by("key")
+    return counted, replace(common, hot_pairs=pairs["key"].to_numpy(), hot_counts=pairs["n"].to_numpy())
 
 
 def pack(trigrams: np.ndarray, sizes: np.ndarray) -> tuple[pa.Array, pa.Array]:

@@ -67,6 +67,27 @@ def test_scores_equal_the_plain_model_up_to_quantisation(spark, tmp_path, common
         assert found[doc_id][3] == pytest.approx(figures[3], abs=0.02 * math.sqrt(figures[0]), rel=0.001)
 
 
+def test_a_pair_in_every_third_place_fills_no_shard_and_changes_no_score(spark, tmp_path):
+    rows = [(n, " of the ".join(prose(80, n, 4000))) for n in range(100)] + [(n, None) for n in range(100, 500)]
+    model = TrigramModel.train(documents(spark, rows), str(tmp_path), strength=5, shard_tokens=1000)
+    plain = PlainModel([text for _, text in rows], 5, 1e-7)
+    trigrams = [shard.trigrams for shard in files.read_manifest(spark, str(tmp_path)).collect()]
+    assert max(trigrams) < 1000 < sum(gram[1:] == ("of", "the") for gram in plain.counts) / 3
+
+    asked = [*rows[95:105], (-1, "new of the"), (-2, "of the of the")]
+    found = {row.doc_id: row[1:] for row in model.score(documents(spark, asked)).collect()}
+    for doc_id, text in asked:
+        assert found[doc_id] == pytest.approx(plain.figures(text), abs=0.05, rel=0.001)
+
+
+def test_a_hot_pair_is_known_in_shards_that_hold_none_of_its_trigrams(spark, tmp_path):
+    texts = ["all rights reserved here"] * 600
+    model = TrigramModel.train(documents(spark, list(enumerate(texts))), str(tmp_path), strength=5, shard_tokens=100)
+    asked = [(n, f"w{n} rights reserved here") for n in range(20)]
+    expected = PlainModel(texts, 5, 1e-7).figures(asked[0][1])
+    assert [row[1:] for row in model.score(documents(spark, asked)).collect()] == [pytest.approx(expected)] * 20
+
+
 def test_word_order_matters_to_the_model_but_not_to_the_base(spark, tmp_path):
     model = TrigramModel.train(documents(spark, [(n, f"the cat sat on mat {n}") for n in range(300)]), str(tmp_path))
     asked = documents(spark, [(1, "the cat sat on mat"), (2, "on the mat sat cat")])
