@@ -1,6 +1,6 @@
 """A corpus as one stream of token ids in ascending ``doc_id`` order, stored in compressed, seekable files.
 
-Each task of a range partitioning writes one file of these arrays:
+Each task of a range partitioning writes files of a bounded size, which hold these arrays:
 
 - ``blocks``: the ids in patched frame-of-reference blocks (see ``pfor``), running across document borders;
 - ``block_starts``: the byte at which each block begins, so any span is read without decoding the rest;
@@ -49,7 +49,8 @@ class TokenFile:
         return values[skipped : skipped + stop - start]
 
 
-def _write_file(path: str, batches: Iterable[pa.RecordBatch], encoder: Encoder, percentile: float) -> dict:
+def _write_file(path: str, batches: Iterable[pa.RecordBatch], encoder: Encoder, percentile: float, room: int) -> dict:
+    """Take batches until they have used up ``room`` ids, and leave the others for the next file."""
     doc_ids, counts, sizes, waiting = [], [], [], np.empty(0, ID_TYPE)
     with create_file(path) as stream:
         writer = ArrayWriter(stream, MAGIC)
@@ -61,26 +62,36 @@ def _write_file(path: str, batches: Iterable[pa.RecordBatch], encoder: Encoder,
 
         for batch in batches:
             ids, lengths = encoder.encode(batch["text"])
-            doc_ids.extend(batch["doc_id"].to_pylist())
+            # A copy of the ids, since a slice would keep its whole batch in memory.
+            doc_ids.append(pa.concat_arrays([batch["doc_id"]]))
             counts.append(lengths)
             ids = np.concatenate([waiting, ids])
             whole, waiting = np.split(ids, [len(ids) - len(ids) % pfor.BLOCK])
             write_blocks(whole)
+            if (room := room - lengths.sum()) <= 0:
+                break
         write_blocks(waiting)
+        doc_ids = pa.concat_arrays(doc_ids)
         block_starts, doc_starts = offsets_of(np.concatenate(sizes)), offsets_of(np.concatenate(counts))
         writer.finish(
             {
                 "block_starts": block_starts[:-1],
-                "doc_ids": np.array([doc_id or 0 for doc_id in doc_ids], np.int64),
-                "id_is_null": np.array([doc_id is None for doc_id in doc_ids]),
+                "doc_ids": doc_ids.fill_null(0).to_numpy(),
+                "id_is_null": doc_ids.is_null().to_numpy(zero_copy_only=False),
                 "doc_starts": doc_starts,
             }
         )
     return {"documents": len(doc_ids), "tokens": int(doc_starts[-1]), "block_bytes": int(block_starts[-1])}
 
 
-def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary, percentile: float = 90) -> None:
-    """Encode every text into a new folder. Each block is packed at the width of its ``percentile``-th value."""
+def write_token_files(
+    docs: DataFrame, folder: str, vocabulary: Vocabulary, percentile: float = 90, file_ids: int = 2**27
+) -> None:
+    """Encode every text into a new folder. Each block is packed at the width of its ``percentile``-th value.
+
+    A file is closed after the portion of documents that brings it to ``file_ids`` ids. That bounds the index that
+    a writer holds and what a reader fetches, however few partitions there are.
+    """
     if not 0 < percentile <= 100:
         raise ValueError("The percentile must lie above 0 and at most at 100")
     files.require_empty(docs.sparkSession, folder)
@@ -88,9 +99,9 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary, perc
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = in_portions(batches)
-        if (first := next(rows, None)) is not None:
-            name = f"tokens-{TaskContext.get().partitionId():08d}.pfor"
-            totals = _write_file(f"{folder}/{name}", chain([first], rows), encoder.value, percentile)
+        for number, first in enumerate(rows):
+            name = f"tokens-{TaskContext.get().partitionId():08d}-{number:06d}.pfor"
+            totals = _write_file(f"{folder}/{name}", chain([first], rows), encoder.value, percentile, file_ids)
             yield pa.RecordBatch.from_pylist([{"file": name, **totals}])
 
     ordered = ids_and_texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))

@@ -74,6 +74,19 @@ def test_files_give_back_every_document_in_order(spark, tmp_path, many_partition
         TokenFile(str(tmp_path / "cut"))
 
 
+def test_a_large_partition_is_written_as_several_files(spark, tmp_path):
+    vocabulary = Vocabulary.load("word_bpe_49k.json", end_id=1, by_word=True)
+    rows = [(n, f"number {n} " + "the " * 200_000) for n in range(30)]
+    write_token_files(documents(spark, rows), str(tmp_path), vocabulary, file_ids=300_000)
+    assert max(len(TokenFile(str(path)).doc_ids) for path in tmp_path.glob("*.pfor")) == 2
+
+    found = read_token_files(spark, str(tmp_path)).selectExpr("start", "doc_id", "n_tokens", "substr(ids, 1, 12)")
+    starts, doc_ids, counts, heads = zip(*sorted(found.collect()), strict=True)
+    assert (list(doc_ids), list(starts)) == (list(range(30)), offsets_of(counts)[:-1].tolist())
+    plain = plain_tokenizer(vocabulary)
+    assert [np.frombuffer(head, ID_TYPE).tolist() for head in heads] == [plain(text[:30])[:3] for _, text in rows]
+
+
 def test_no_documents_give_no_files(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), Vocabulary.load("word_bpe_49k.json", end_id=1))
     assert read_token_files(spark, str(tmp_path)).count() == 0
