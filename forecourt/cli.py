@@ -97,6 +97,12 @@ def _read_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return csv_intake.run_csv_reading(spark, args.input, args.output)
 
 
+def _clean_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Clean many CSV files of any schemas, each as a table of its own."""
+    id_columns = spark.read.parquet(args.id_columns) if args.id_columns else None
+    return csv_intake.run_cleaning_each_file(spark, args.input, args.output, id_columns, args.number_share)
+
+
 def _load_sales(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the sales exports among CSV files into a dated table, setting unreadable records aside."""
     return csv_intake.run_sales_load(spark, args.input, args.output)
@@ -219,6 +225,9 @@ def _parser() -> argparse.ArgumentParser:
     option("--horizon", type=int, default=HORIZON, help="months ahead")
 
     command("read-csv", _read_csv)
+    option = command("clean-files", _clean_files)
+    option("--id-columns", help="a Parquet table of file_name and the id_column to leave untouched")
+    option("--number-share", type=float, default=1.0, help="what makes a column numeric")
     command("load-sales", _load_sales)
     option = command("clean-uploads", _clean_uploads)
     option("--number-share", type=float, default=uploads.UPLOAD_NUMBER_SHARE, help="what makes a column numeric")

@@ -65,13 +65,14 @@ def _columns(source: DataFrame, layouts: DataFrame, number_share: float) -> Data
     )
     basic = role_by_name("column_name", F.col("holds_text"))
     role = (
-        F.when(F.col("column_name").rlike(ID_NAME), ID)
+        F.when(F.col("column_name").rlike(ID_NAME) | (F.col("column_name") == F.col("id_column")), ID)
         .when(basic != CATEGORICAL, basic)
         .when(F.col("holds_flags"), FLAG)
         .when(F.col("length") >= FREE_TEXT_LENGTH, FREE_TEXT)
         .otherwise(CATEGORICAL)
     )
-    named = layouts.select("layout", F.posexplode("names").alias("index", "column_name"))
+    id_column = "id_column" if "id_column" in layouts.columns else F.lit(None).cast("string").alias("id_column")
+    named = layouts.select("layout", id_column, F.posexplode("names").alias("index", "column_name"))
     return measured.join(named, _COLUMN).select(*_COLUMN, "column_name", role.alias("role"), "day_first")
 
 
@@ -126,6 +127,7 @@ def clean_any_shape(records: DataFrame, layouts: DataFrame, number_share: float
 
     Roles and the order of day and month are inferred per column. A column is numeric if at least ``number_share``
     of its values are numbers; its other values are set aside and logged before their places are filled as gaps.
+    Ids stay as written: columns whose last word is "id", and a layout's ``id_column`` where that is given.
     """
     source = stage(_merged(records, "fields"))
     columns = stage(_columns(source, layouts, number_share))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.operators.any_shape import clean_any_shape
 from forecourt.runtime import in_parallel, new_folder, staging_scope
-from forecourt.sources.csv_records import CsvFiles
+from forecourt.sources.csv_records import CsvFiles, field
 from forecourt.sources.outputs import OutputFolder
 from forecourt.sources.sales_files import load_files
 from forecourt.sources.tables import read_table
@@ -43,6 +44,42 @@ def run_sales_load(spark: SparkSession, path: str, output_dir: str) -> DataFrame
         return _write(out, "sales", loaded.rows, loaded.rejected, loaded.files)
 
 
+def run_cleaning_each_file(
+    spark: SparkSession, path: str, output_dir: str, id_columns: DataFrame | None = None, number_share: float = 1.0
+) -> DataFrame:
+    """Clean every CSV file at ``path`` as a table of its own, all in one job, and return the cleaned cells.
+
+    ``id_columns`` has at most one row per ``file_name``, with the ``id_column`` to leave untouched there. Writes the
+    tables ``cleaned``, ``column_roles``, ``audit_log``, ``quality_summary``, ``unreadable_numbers``, ``quarantine``
+    and ``files``, each by ``file``. See ``clean_any_shape`` for the steps.
+    """
+    out = OutputFolder(spark, output_dir)
+
+    def by_file(table: DataFrame) -> DataFrame:
+        return table.drop("file_id").withColumnsRenamed({"layout": "file", "line_no": "record_no"})
+
+    with staging_scope(spark):
+        files = CsvFiles.read(spark, path)
+        layouts = files.headers.table.selectExpr("file AS layout", "substring_index(file, '/', -1) file_name", "names")
+        if id_columns is not None:
+            layouts = layouts.join(id_columns.select("file_name", "id_column"), "file_name", "left")
+        records = files.headers.attach(files.accepted(), ["file"], "inner").select(
+            F.col("file").alias("layout"),
+            F.lit(0).alias("file_id"),
+            F.col("record_no").alias("line_no"),
+            F.transform("names", lambda _, index: field(index)).alias("fields"),
+        )
+        cleaned = clean_any_shape(records, layouts, number_share)
+        return in_parallel(
+            spark,
+            lambda: _write(out, "cleaned", by_file(cleaned.cells), files.rejected(), files.shapes()),
+            lambda: out.table("column_roles", by_file(cleaned.columns)),
+            lambda: out.table("audit_log", by_file(cleaned.audit)),
+            lambda: out.table("quality_summary", by_file(cleaned.quality)),
+            lambda: out.table("unreadable_numbers", by_file(cleaned.unreadable)),
+        )[0]
+
+
 def _stored_uploads(spark: SparkSession, data_dir: str) -> str:
     """A new folder with each upload, unchanged, as ``<file_id>.csv``."""
     folder, uploads = OutputFolder.fresh(spark, "uploaded-files").root, read_table(spark, data_dir, "upload_files")
@@ -63,3 +100,11 @@ def read_any_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_sales_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales in the uploaded files, each file's dates read in its own layout."""
     return _by_file_id(run_sales_load(spark, _stored_uploads(spark, data_dir), new_folder(spark, "sales-files")))
+
+
+def clean_each_upload_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of every uploaded file, cleaned on its own with the id column that its sender named."""
+    uploads = read_table(spark, data_dir, "upload_files")
+    id_columns = uploads.selectExpr("concat(file_id, '.csv') AS file_name", "id_column")
+    path, output_dir = _stored_uploads(spark, data_dir), new_folder(spark, "clean-each-file")
+    return _by_file_id(run_cleaning_each_file(spark, path, output_dir, id_columns))

@@ -165,3 +165,37 @@ def test_cleaning_a_file_keeps_line_breaks_fills_booleans_and_leaves_nothing_sta
     rejected = spark.read.parquet(f"{tmp_path}/out/quarantine.parquet").drop("file")
     assert rejected.collect() == [(2, "too_many_fields", "2,X,6,false,EXTRA")]
     assert read_report(spark, tmp_path / "out", "column_types").collect()[-1][:3] == ("paid", "boolean", "categorical")
+
+
+def test_each_file_is_cleaned_on_its_own_with_its_id_column(spark, tmp_path):
+    contents = {
+        "a.csv": "Code,Team,Pay\nx1, sales,10\nx1,SALES,10\nx2,sales,30\nNA\nx4,ops,5,surplus\n",
+        "b.csv": 'Code,Team,Pay\ny1,"night\nshift",1000\ny2,,\n',
+        "empty.csv": "",
+    }
+    (tmp_path / "in").mkdir()
+    for name, content in contents.items():
+        (tmp_path / "in" / name).write_text(content)
+    id_columns = spark.sql("SELECT 'a.csv' AS file_name, 'Code' AS id_column")
+    cells = csv_intake.run_cleaning_each_file(spark, str(tmp_path / "in"), str(tmp_path / "out"), id_columns)
+
+    records = {}
+    for cell in cells.orderBy("column_no").collect():
+        value = cell.number_value if cell.role == "numeric" else cell.text_value
+        records.setdefault((cell.file.rpartition("/")[2], cell.record_no), []).append(value)
+    assert records == {
+        ("a.csv", 1): ["x1", "Sales", 10],
+        ("a.csv", 3): ["x2", "Sales", 30],
+        ("a.csv", 4): [None, "Sales", 20],
+        ("b.csv", 1): ["Y1", "Night\nShift", 1000],
+        ("b.csv", 2): ["Y2", "Night\nShift", 1000],
+    }
+
+    def written(name):
+        return spark.read.parquet(str(tmp_path / "out" / f"{name}.parquet")).where("endswith(file, 'a.csv')")
+
+    assert_same_rows(written("quarantine").select("record_no", "reason"), [(5, "too_many_fields")])
+    steps = [("load", 4), ("text", 3), ("dedup_standardized", 1), ("median", 1), ("mode", 1)]
+    assert_same_rows(written("audit_log").select("step", "affected"), steps)
+    quality = written("quality_summary").select("stage", "row_count", "missing_cells")
+    assert_same_rows(quality, [("before", 4, 3), ("after", 3, 1)])
