@@ -8,6 +8,9 @@ Each order is smoothed towards the one below by a Dirichlet prior of strength ``
 The factor ``backoff(u v) = s / (c(u v) + s)`` is charged one token early, when the pair ``u v`` is looked up anyway
 (as in Heafield et al., 2012). So a token needs only the shard of its own trigram, and a text's score is a plain
 sum over shards. Trigrams travel to the shards; the model never travels, and no task holds more than a shard of it.
+
+``P(w)`` is proportional to ``c(w) + 1`` for every word. A rare word's count is stored only in the shard of the trigrams
+that have it in the middle, so that factor is charged one token late, and stored probabilities are divided by it.
 """
 
 import json
@@ -20,12 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm import elias_fano, files
-from forecourt.llm.arrays import GOLDEN, by_destination, from_binary, mix, offsets_of, owners, portions, runs, to_binary
+from forecourt.llm.arrays import by_destination, from_binary, mix, offsets_of, owners, portions, runs, to_binary
 from forecourt.llm.files import ArrayWriter, map_arrays
 from forecourt.llm.ngram_trie import NgramTrie, count_paths, trie_arrays
 from forecourt.llm.tables import ids_and_texts
 from forecourt.llm.trigrams import (
     BOUNDARY,
+    FIRST_RARE,
     PREDICTED,
     PREVIOUS,
     TRIGRAM,
@@ -37,15 +41,17 @@ from forecourt.llm.trigrams import (
     unpack,
 )
 from forecourt.llm.words import in_portions
-from forecourt.runtime import staging_scope
+from forecourt.runtime import small_table, staging_scope
 from forecourt.sources import filesystem
 from forecourt.sources.task_files import create_file
 
-_MAGIC = b"EFTRIE01"
+_MAGIC = b"EFTRIE02"
 _WORDS, _SETTINGS = "common.words", "model.json"
 _PACKET = "shard long, codes array<binary>, hashes binary"
 _SUMS = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
 _PART = np.dtype([("doc_id", "i8"), ("lacks_id", "?"), *_SUMS.items()])
+_USE = np.dtype([("word", "i8"), ("shard", "i4"), ("n", "i8")])
+_WORD_COUNT = np.dtype([("word", "i8"), ("n", "i8")])
 
 # A scoring task takes the same documents through several shards, and so adds up their parts before the shuffle.
 _SHARDS_PER_TASK = 8
@@ -65,18 +71,26 @@ def _backoff(pair_counts: np.ndarray, predicted: np.ndarray, strength: float) ->
     return np.log10(strength / (pair_counts * (predicted != BOUNDARY) + strength))
 
 
-def _shard_arrays(trigrams: np.ndarray, counts: np.ndarray, common: CommonWords, strength: float) -> dict:
-    """Count one shard's trigrams, smooth them, and lay them out as a trie of base-10 logarithms."""
+def _shard_arrays(
+    trigrams: np.ndarray, counts: np.ndarray, rare: np.ndarray, common: CommonWords, strength: float
+) -> dict:
+    """Count one shard's trigrams, smooth them, and lay them out as a trie of base-10 logarithms.
+
+    ``rare`` has the count in the whole corpus of each rare word that they predict.
+    """
     vocabulary, (words, pairs, triples) = count_paths(trigrams, counts)
     previous, predicted = vocabulary[words.words], vocabulary[pairs.words]
     contexts = common.counts_of(previous, words.counts)[pairs.parents]
     pair_counts = common.pair_counts_of(previous[pairs.parents], predicted, pairs.counts)
-    of_pair = (pair_counts + strength * common.probabilities(predicted)) / (contexts + strength)
+    rare_counts = np.bincount(np.searchsorted(vocabulary, rare["word"]), rare["n"], len(vocabulary))[pairs.words]
+    of_pair = (pair_counts + strength * common.probabilities(predicted, rare_counts)) / (contexts + strength)
     # Nothing comes before the start of a text.
     has_history = (previous != BOUNDARY)[pairs.parents][triples.parents]
     of_triple = of_pair[triples.parents] + triples.counts * has_history / strength
-    of_pairs = {"probability": np.log10(of_pair), "backoff": _backoff(pair_counts, predicted, strength)}
-    arrays = trie_arrays(vocabulary, [words, pairs, triples], [{}, of_pairs, {"probability": np.log10(of_triple)}])
+    deferred = np.log10(rare_counts + 1)
+    of_pairs = {"probability": np.log10(of_pair) - deferred, "backoff": _backoff(pair_counts, predicted, strength)}
+    of_triples = {"probability": np.log10(of_triple) - deferred[triples.parents]}
+    arrays = trie_arrays(vocabulary, [words, pairs, triples], [{}, of_pairs, of_triples])
     return arrays | {"counts": elias_fano.encode(offsets_of(words.counts)), "strength": np.array([strength], float)}
 
 
@@ -91,8 +105,10 @@ def _token_scores(trigrams: np.ndarray, arrays: dict, common: CommonWords) -> tu
     strength, predicted = arrays["strength"][0], trigrams[PREDICTED]
     # A pair that this shard lacks was never seen, unless it is hot and all its trigrams went to other shards.
     elsewhere = common.pair_counts_of(trigrams[PREVIOUS], predicted, 0)
-    unlisted = np.log10((elsewhere + strength * common.probabilities(predicted)) / (counts + strength))
+    unlisted = np.log10((elsewhere + strength * common.probabilities(predicted, 0)) / (counts + strength))
     longest = trie.values("probability", 2, triple, trie.values("probability", 1, pair, unlisted))
+    # A rare previous word was predicted without the factor of its own count, which is known here.
+    longest[stored] += np.log10(counts[stored] + 1)
     return longest + trie.values("backoff", 1, pair, _backoff(elsewhere, predicted, strength)), counts
 
 
@@ -110,8 +126,43 @@ def _counts_in(packets: pa.Table) -> np.ndarray:
     return np.concatenate([np.empty(0, int), *(np.frombuffer(data, f"u{size}").astype(int) for data, size in listed)])
 
 
-def _write_shards(texts: DataFrame, hot: DataFrame, folder: str, shards: int, strength: float) -> None:
-    """Build the tries from the counted ``hot`` trigrams and all other trigrams of the texts."""
+def _merged_uses(words: np.ndarray, shards: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """How often each word is predicted in each shard, in the order of the words."""
+    order = np.lexsort((shards, words))
+    starts, _ = runs(words[order], shards[order])
+    firsts = order[starts]
+    return np.rec.fromarrays([words[firsts], shards[firsts], np.add.reduceat(counts[order], starts)], _USE)
+
+
+def _rare_count_packets(texts: DataFrame, folder: str, shards: int, buckets: int) -> DataFrame:
+    """Packets that bring each rare word's count to every shard that predicts it. Words are added up in ``buckets``."""
+    schema = "shard long, rare binary"
+    if not buckets:
+        return small_table(texts.sparkSession, [], schema)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = CommonWords.load(f"{folder}/{_WORDS}")
+        for batch in in_portions(batches):
+            trigrams, _ = common.trigrams(batch["text"])
+            trigrams = trigrams.compress(trigrams[PREDICTED] >= FIRST_RARE, axis=1)
+            words = trigrams[PREDICTED]
+            uses = _merged_uses(words, common.shards_of(trigrams, shards), np.ones_like(words))
+            order, bucket, sizes = by_destination(uses["word"] % buckets)
+            yield pa.record_batch({"bucket": bucket, "uses": to_binary(uses[order], sizes)})
+
+    def answer(packets: pa.Table) -> pa.Table:
+        uses = from_binary(packets["uses"], _USE)
+        uses = _merged_uses(uses["word"], uses["shard"], uses["n"])
+        starts, lengths = runs(uses["word"])
+        totals = np.rec.fromarrays([uses["word"], np.repeat(np.add.reduceat(uses["n"], starts), lengths)], _WORD_COUNT)
+        order, shard, sizes = by_destination(uses["shard"])
+        return pa.table({"shard": shard, "rare": to_binary(totals[order], sizes)})
+
+    return texts.mapInArrow(send, "bucket long, uses binary").groupBy("bucket").applyInArrow(answer, schema)
+
+
+def _write_shards(texts: DataFrame, hot: DataFrame, rare: DataFrame, folder: str, shards: int, strength: float) -> None:
+    """Build the tries from the counted ``hot`` trigrams, all other trigrams of the texts, and the ``rare`` counts."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = CommonWords.load(f"{folder}/{_WORDS}")
@@ -126,9 +177,10 @@ def _write_shards(texts: DataFrame, hot: DataFrame, folder: str, shards: int, st
             trigrams = np.stack([batch[name].to_numpy() for name in TRIGRAM])
             yield _training_packets(trigrams, batch["n"].to_numpy(), common, shards)
 
-    def build(key: tuple, packets: pa.Table, _: pa.Table) -> pa.Table:
-        name = _shard_file(key[0].as_py())
-        arrays = _shard_arrays(unpack(packets), _counts_in(packets), CommonWords.load(f"{folder}/{_WORDS}"), strength)
+    def build(key: tuple, packets: pa.Table, rare_packets: pa.Table) -> pa.Table:
+        name, common = _shard_file(key[0].as_py()), CommonWords.load(f"{folder}/{_WORDS}")
+        rare_counts = from_binary(rare_packets["rare"], _WORD_COUNT)
+        arrays = _shard_arrays(unpack(packets), _counts_in(packets), rare_counts, common, strength)
         with create_file(f"{folder}/{name}") as stream:
             ArrayWriter(stream, _MAGIC).finish(arrays)
         sizes = {"bigrams": len(arrays["probability1"]), "trigrams": len(arrays["probability2"])}
@@ -138,7 +190,8 @@ def _write_shards(texts: DataFrame, hot: DataFrame, folder: str, shards: int, st
     schema = f"{_PACKET}, counts binary, count_bytes byte"
     packets = texts.mapInArrow(send, schema).union(hot.mapInArrow(send_hot, schema)).groupBy("shard")
     # Paired with the list of all shards, one that gets no trigram has its file too.
-    paired = packets.cogroup(texts.sparkSession.range(shards).toDF("shard").groupBy("shard"))
+    every = texts.sparkSession.range(shards).toDF("shard").withColumn("rare", F.lit(b""))
+    paired = packets.cogroup(every.union(rare).groupBy("shard"))
     files.write_manifest(paired.applyInArrow(build, "file string, bigrams long, trigrams long, bytes long"), folder)
 
 
@@ -195,18 +248,19 @@ class TrigramModel:
     ) -> "TrigramModel":
         """Learn from every row's text, null as empty, into a new folder, with about ``shard_tokens`` per shard.
 
-        Words that make up less than ``common_share`` of the tokens have one unigram probability between them;
-        as contexts and in longer n-grams they stay apart. Without any training row, every score is 0.
+        Every word keeps its own count. ``common_share`` of the tokens earns a word a short code and a place in the
+        table that all tasks read, which changes no score beyond quantisation. Without training rows, every score is 0.
         """
         spark, rows = docs.sparkSession, ids_and_texts(docs)
         files.require_empty(spark, folder)
         words = count_common_words(rows, common_share, int(_HOT_SHARE_OF_SHARD * shard_tokens))
         tokens = int(words.totals[0])
-        shards = max(-(-tokens // shard_tokens), 1)
+        shards, rare_tokens = max(-(-tokens // shard_tokens), 1), tokens - int(words.counts.sum())
         with staging_scope(spark):
             hot, words = count_hot_trigrams(rows.select("text"), words)
             words.save(f"{folder}/{_WORDS}")
-            _write_shards(rows.select("text"), hot, folder, shards, strength)
+            rare = _rare_count_packets(rows.select("text"), folder, shards, -(-rare_tokens // shard_tokens))
+            _write_shards(rows.select("text"), hot, rare, folder, shards, strength)
         filesystem.write_text(spark, f"{folder}/{_SETTINGS}", json.dumps({"shards": shards, "train_tokens": tokens}))
         return cls(folder, shards, tokens)
 

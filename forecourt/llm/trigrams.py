@@ -112,11 +112,9 @@ class CommonWords:
         keys[hot] += mix(earlier[hot])
         return (mix(keys) >> 32) * shards >> 32
 
-    def probabilities(self, codes: np.ndarray) -> np.ndarray:
-        """Add-one unigram probabilities, in which the rare words and the unknown word share their mass evenly."""
-        tokens, types = self.totals.tolist()
-        mean_rare = (tokens - self.counts.sum()) / (types - np.count_nonzero(self.counts) + 1)
-        return (self.counts_of(codes, mean_rare) + 1) / (tokens + types + 1)
+    def probabilities(self, codes: np.ndarray, if_rare: np.ndarray | int) -> np.ndarray:
+        """Add-one unigram probabilities, with ``if_rare`` as the counts of the words that are not common."""
+        return (self.counts_of(codes, if_rare) + 1) / (self.totals.sum() + 1)
 
 
 def _probed_pairs(hashes: np.ndarray, words: Words, seeds: np.ndarray, interval: int) -> tuple[np.ndarray, np.ndarray]:

@@ -33,14 +33,12 @@ def digest(payload):
 
 
 class PlainModel:
-    def __init__(self, texts, strength, common_share):
+    def __init__(self, texts, strength):
         self.strength, self.counts = strength, Counter()
         for text in texts:
             self.counts.update(gram[cut:] for gram in self.grams(text) for cut in range(len(gram)))
         self.words = {gram[0]: count for gram, count in self.counts.items() if len(gram) == 1}
         self.tokens = sum(self.words.values())
-        self.common = {word: n for word, n in self.words.items() if word is END or n >= common_share * self.tokens}
-        self.mean_rare = (self.tokens - sum(self.common.values())) / (len(self.words) - len(self.common) + 1)
 
     @staticmethod
     def grams(text):
@@ -49,7 +47,7 @@ class PlainModel:
 
     def probability(self, gram):
         if len(gram) == 1:
-            return (self.common.get(gram[0], self.mean_rare) + 1) / (self.tokens + len(self.words) + 1)
+            return (self.words.get(gram[0], 0) + 1) / (self.tokens + len(self.words) + 1)
         prior = self.strength * self.probability(gram[1:])
         return (self.counts[gram] + prior) / (self.counts[gram[:-1]] + self.strength)
 

@@ -44,7 +44,7 @@ def test_the_trie_holds_just_the_paths_that_it_was_given():
 
 
 def test_the_smoothed_probabilities_add_up_to_one():
-    model = PlainModel([" ".join(prose(60, n, 25)) for n in range(9)], strength=3, common_share=0.04)
+    model = PlainModel([" ".join(prose(60, n, 25)) for n in range(9)], strength=3)
     for context in [(END,), (END, "w1"), ("w1", "w2"), ("unknown", "w3"), ("w3", "unknown")]:
         assert sum(model.probability((*context, word)) for word in [*model.words, "unknown"]) == pytest.approx(1)
 
@@ -54,7 +54,7 @@ def test_scores_equal_the_plain_model_up_to_quantisation(spark, tmp_path, common
     rows = [(n, " ".join(prose(n, n, 12) + prose(n % 9, n, 400)).title()) for n in range(100)] + odd_rows()
     training = [row for row in rows if row[0] % 4] + [(None, "w1 w2")]
     TrigramModel.train(documents(spark, training), str(tmp_path), 5, common_share, shard_tokens)
-    model, plain = TrigramModel.load(spark, str(tmp_path)), PlainModel([text for _, text in training], 5, common_share)
+    model, plain = TrigramModel.load(spark, str(tmp_path)), PlainModel([text for _, text in training], 5)
     assert model.train_tokens == plain.tokens
     shards = files.read_manifest(spark, str(tmp_path)).collect()
     assert sum(shard.bigrams for shard in shards) == sum(len(gram) == 2 for gram in plain.counts)
@@ -67,10 +67,22 @@ def test_scores_equal_the_plain_model_up_to_quantisation(spark, tmp_path, common
         assert found[doc_id][3] == pytest.approx(figures[3], abs=0.02 * math.sqrt(figures[0]), rel=0.001)
 
 
+@pytest.mark.parametrize("common_share, shard_tokens", [(1e-7, 40), (0.1, 40), (0.1, 2**20), (1, 40)])
+def test_every_seen_word_is_scored_by_its_own_count_whichever_are_common(spark, tmp_path, common_share, shard_tokens):
+    texts = ["the end"] * 60 + ["the often"] * 12 + ["thrice often thrice", "the thrice", "the once"]
+    model = TrigramModel.train(documents(spark, list(enumerate(texts))), str(tmp_path), 100, common_share, shard_tokens)
+    words, contexts = ("never", "once", "thrice", "often"), ("end", "new", "", "the", "end the", "thrice")
+    asked = [f"{context} {word}" for context in contexts for word in words]
+    found = [row.score for row in sorted(model.score(documents(spark, list(enumerate(asked)))).collect())]
+    assert found[0] < found[1] < found[2] < found[3]
+    plain = PlainModel(texts, 100)
+    assert found == pytest.approx([plain.figures(text)[3] for text in asked], abs=0.01)
+
+
 def test_a_pair_in_every_third_place_fills_no_shard_and_changes_no_score(spark, tmp_path):
     rows = [(n, " of the ".join(prose(80, n, 4000))) for n in range(100)] + [(n, None) for n in range(100, 500)]
     model = TrigramModel.train(documents(spark, rows), str(tmp_path), strength=5, shard_tokens=1000)
-    plain = PlainModel([text for _, text in rows], 5, 1e-7)
+    plain = PlainModel([text for _, text in rows], 5)
     trigrams = [shard.trigrams for shard in files.read_manifest(spark, str(tmp_path)).collect()]
     assert max(trigrams) < 1000 < sum(gram[1:] == ("of", "the") for gram in plain.counts) / 3
 
@@ -84,7 +96,7 @@ def test_a_hot_pair_is_known_in_shards_that_hold_none_of_its_trigrams(spark, tmp
     texts = ["all rights reserved here"] * 600
     model = TrigramModel.train(documents(spark, list(enumerate(texts))), str(tmp_path), strength=5, shard_tokens=100)
     asked = [(n, f"w{n} rights reserved here") for n in range(20)]
-    expected = PlainModel(texts, 5, 1e-7).figures(asked[0][1])
+    expected = PlainModel(texts, 5).figures(asked[0][1])
     assert [row[1:] for row in model.score(documents(spark, asked)).collect()] == [pytest.approx(expected)] * 20
 
 

@@ -73,7 +73,7 @@ def test_stored_token_ids(spark, corpus_dir, texts):
 
 
 def test_language_model_scores(spark, corpus_dir, texts):
-    plain = PlainModel([text for doc_id, text in texts.items() if fold(doc_id, 7) != 2], 100, 1e-7)
+    plain = PlainModel([text for doc_id, text in texts.items() if fold(doc_id, 7) != 2], 100)
     found = sorted(queries.language_model_scores(spark, corpus_dir).collect())
     assert [row[:2] for row in found] == [(doc_id, fold(doc_id, 7) == 2) for doc_id in texts.index]
     for row in found[::5]:
