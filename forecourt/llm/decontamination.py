@@ -6,10 +6,13 @@ A window in which too few shingles occur in any item cannot be verified, and is
 
 Words are runs of letters and digits in lower case, so punctuation and layout hide no item. A shingle weighs as
 much as its words are long: the short words that all prose shares count least. Documents are never shuffled.
+
+In scripts without spaces, each character is a word. An item shorter than a shingle is one shingle of its own length,
+and so matches just where all its words stand in a row.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -46,10 +49,10 @@ def _weights(words: Words, places: np.ndarray, width: int) -> np.ndarray:
 
 
 class ItemIndex:
-    """One block of the benchmark: the items' shingles, and a Hamming index per item size."""
+    """Items that each fill at least one shingle: their shingles, and a Hamming index per item size."""
 
     def __init__(self, items: pa.Table, rule: LeakRule):
-        words = Words.alphanumeric(items["text"].combine_chunks())
+        words = Words.in_any_script(items["text"].combine_chunks())
         places, item = words.windows(rule.shingle_words)
         self._rule, self._item_ids = rule, items["item_id"].combine_chunks()
         self._shingles = sequence_hashes(words.hashes(), rule.shingle_words)[places]
@@ -67,14 +70,14 @@ class ItemIndex:
             held, bounds = slice(self._offsets[some.start], self._offsets[some.stop]), offsets_of(self._sizes[some])
             hasher = SimHasher(self._shingles[held], self._weights[held])
             fingerprints[some] = hasher.fingerprints(bounds[:-1], bounds[1:])
-        sized = {size: np.flatnonzero(self._sizes == size) for size in distinct(self._sizes).tolist() if size}
+        sized = {size: np.flatnonzero(self._sizes == size) for size in distinct(self._sizes).tolist()}
         self._by_size = {size: (same, HammingIndex(fingerprints[same], rule.radius)) for size, same in sized.items()}
 
-    def matches(self, docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """The most similar window for each document and item that has one."""
-        words, width = Words.alphanumeric(docs["text"]), self._rule.shingle_words
+    def matches(self, docs: pa.RecordBatch, words: Words, hashes: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """The most similar window for each document and item that has one, given the texts' words and their hashes."""
+        width = self._rule.shingle_words
         places, doc = words.windows(width)
-        shingles = sequence_hashes(words.hashes(), width)[places]
+        shingles = sequence_hashes(hashes, width)[places]
         hits = np.flatnonzero(self._maybe_known[shingles >> self._shift])
         hits = hits[find(self._known, shingles[hits]) >= 0]
         if not len(hits):
@@ -135,14 +138,21 @@ class ItemIndex:
         return (both - unmatched) / (both + unmatched)
 
 
+def _indexes(items: pa.Table, rule: LeakRule) -> list[ItemIndex]:
+    """One block of the benchmark, as an index per shingle width: the rule's, and the length of each shorter item."""
+    widths = np.minimum(Words.in_any_script(items["text"].combine_chunks()).counts, rule.shingle_words)
+    used = distinct(widths[widths > 0]).tolist()
+    return [ItemIndex(items.filter(widths == width), replace(rule, shingle_words=width)) for width in used]
+
+
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), block_bytes: int = 8 * 1024**2
 ) -> DataFrame:
     """Per document and item in it: ``doc_id``, ``text_hash``, ``item_id``, ``similarity``, ``first_word``, ``n_words``.
 
     The benchmark (``item_id``, ``text``) is measured and broadcast in blocks of about ``block_bytes``, and the
-    documents are scanned once per block. Equal items count once, under the smallest id. Null and empty texts, and
-    items with fewer words than a shingle, match nothing.
+    documents are scanned once per block. Equal items count once, under the smallest id. Items with fewer words than a
+    shingle must be copied word for word. Texts that are null or have no word at all match nothing.
     """
     named = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna(subset="text")
     items = named.groupBy("text").agg(F.min("item_id").alias("item_id"))
@@ -151,11 +161,14 @@ def find_leaks(
 
     def scanned(block: int) -> DataFrame:
         held = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()
-        index = broadcast(docs.sparkSession, ItemIndex(held, rule))
+        indexes = broadcast(docs.sparkSession, _indexes(held, rule))
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in in_portions(batches):
-                yield from index.value.matches(batch)
+                words = Words.in_any_script(batch["text"])
+                hashes = words.hashes()
+                for index in indexes.value:
+                    yield from index.matches(batch, words, hashes)
 
         return materialize(texts.mapInArrow(scan, _MATCH).distinct())
 

@@ -1,5 +1,6 @@
 """The words of a batch of texts and 64-bit hashes of them, found on the UTF-8 bytes without making strings."""
 
+import unicodedata
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -7,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from forecourt.llm.arrays import GOLDEN, mix, offsets_of, owners, portions, ranges
+from forecourt.llm.arrays import GOLDEN, mix, offsets_of, owners, portions, ranges, ranked
 
 # Tasks work through their texts in portions of this size, which bounds their memory. A longer text is one portion.
 PORTION_BYTES = 2 * 1024**2
@@ -15,6 +16,24 @@ PORTION_BYTES = 2 * 1024**2
 _ROW_BYTES = 64
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
+# Scripts that put no spaces between words, as ascending ranges of code points without their ends.
+_UNSPACED = np.ravel(
+    [
+        (0x0E00, 0x10A0),  # Thai, Lao, Tibetan, Myanmar
+        (0x1780, 0x1800),  # Khmer
+        (0x1950, 0x1AB0),  # Tai scripts, Buginese
+        (0x1B00, 0x1B80),  # Balinese
+        (0x2E80, 0xA4D0),  # Han, kana, Bopomofo, Yi, and their punctuation
+        (0xA980, 0xAA00),  # Javanese, more Myanmar
+        (0xAA60, 0xAAE0),  # more Myanmar, Tai Viet
+        (0xF900, 0xFB00),  # Han compatibility forms
+        (0xFE10, 0xFE70),  # vertical and small punctuation
+        (0xFF00, 0xFFF0),  # full-width and half-width forms
+        (0x1AFF0, 0x1B300),  # more kana, Nushu
+        (0x20000, 0x40000),  # more Han
+    ]
+)
+
 
 def text_portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:
     """Slices of whole texts that hold about ``limit`` bytes each."""
@@ -57,6 +76,16 @@ def is_alphanumeric(data: np.ndarray) -> np.ndarray:
     return inside
 
 
+def _unspaced_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first byte, the number of bytes and the code point of each character of a script without spaces."""
+    starts = np.flatnonzero(data >= 0xE0)
+    first, second, third, fourth = (data.take(starts + step, mode="clip").astype(np.int32) for step in range(4))
+    points, is_long = (first & 0x0F) << 12 | (second & 0x3F) << 6 | third & 0x3F, first >= 0xF0
+    points = np.where(is_long, points << 6 | fourth & 0x3F, points)
+    unspaced = np.searchsorted(_UNSPACED, points, "right") % 2 == 1
+    return starts[unspaced], 3 + is_long[unspaced], points[unspaced]
+
+
 @dataclass(frozen=True)
 class Words:
     """Byte spans of all words, text after text. Text ``i`` has the words ``offsets[i]`` up to ``offsets[i + 1]``."""
@@ -79,10 +108,21 @@ class Words:
         return cls._runs_of(is_alphanumeric(data), data, bounds)
 
     @classmethod
-    def _runs_of(cls, inside: np.ndarray, data: np.ndarray, bounds: np.ndarray) -> "Words":
+    def in_any_script(cls, texts: pa.Array) -> "Words":
+        """Like ``alphanumeric``, but in scripts without spaces each letter, mark or digit is a word of its own."""
+        data, bounds = utf8_bytes(pc.utf8_lower(texts))
+        starts, sizes, points = _unspaced_characters(data)
+        seen, which = ranked(points)
+        is_gap = np.array([unicodedata.category(chr(point))[0] in "PSZ" for point in seen.tolist()], bool)[which]
+        inside = is_alphanumeric(data)
+        inside[ranges(starts[is_gap], sizes[is_gap])] = False
+        return cls._runs_of(inside, data, bounds, starts, starts + sizes)
+
+    @classmethod
+    def _runs_of(cls, inside: np.ndarray, data: np.ndarray, bounds: np.ndarray, *breaks: np.ndarray) -> "Words":
         apart = np.ones(len(data) + 1, bool)
         apart[1:-1] = ~(inside[1:] & inside[:-1])
-        apart[bounds] = True
+        apart[np.concatenate([bounds, *breaks])] = True
         starts = np.flatnonzero(inside & apart[:-1])
         lengths = np.flatnonzero(inside & apart[1:]) + 1 - starts
         # The padding lets eight bytes be read at once from any place.

@@ -61,17 +61,43 @@ def test_copies_are_found_whatever_their_layout_and_odd_rows_are_judged_by_their
     shouted = "Intro words: (" + ",\n".join(ITEMS[2]).upper() + ")."
     leaky = [(1, shouted), (1, shouted), (None, " ".join(ITEMS[0] + ITEMS[1]))]
     leaky += [(2, " ".join(prose(9000, 2) + ITEMS[3]))]
-    clean = [(1, "another text under that id"), (None, "no id"), (3, " ".join(ITEMS[3][:30])), *odd_rows()]
+    clean = [(1, "another text under that id"), (None, "no id"), (3, " ".join(ITEMS[3][:30]))]
+    for row in odd_rows():
+        (leaky if row[1] == "one" else clean).append(row)
     docs = documents(spark, leaky + clean)
     leaks = find_leaks(docs, benchmark(spark, [(7, None), (8, ""), (None, "one"), (9, " ".join(ITEMS[2]))]))
     places = leaks.select("doc_id", "item_id", "first_word", "n_words").collect()
-    assert in_order(places) == in_order([(1, 2, 2, 30), (None, 0, 0, 5), (None, 1, 5, 14), (2, 3, 9000, 60)])
+    copies = [(1, 2, 2, 30), (None, 0, 0, 5), (None, 1, 5, 14), (2, 3, 9000, 60), (9003, None, 0, 1)]
+    assert in_order(places) == in_order(copies)
     expected = [(n, True, 1 if n else 2, 1.0) for n, _ in leaky] + [(n, False, 0, 0.0) for n, _ in clean]
     assert in_order(contamination_report(docs, leaks).collect()) == in_order(expected)
     kept = without_leaks(docs, leaks)
     assert kept.columns == docs.columns and in_order(kept.select("doc_id", "text").collect()) == in_order(clean)
 
 
+def exact_copies(spark, texts, items):
+    leaks = find_leaks(documents(spark, list(enumerate(texts))), benchmark(spark, enumerate(items, 10))).collect()
+    assert all(row.similarity == 1 for row in leaks)
+    return sorted((row.doc_id, row.item_id, row.first_word, row.n_words) for row in leaks)
+
+
+def test_items_shorter_than_a_shingle_match_word_for_word(spark):
+    # Items and texts are made up for the test.
+    items = ["Zorblat", "green comet", "seven tin rivers", "Name the blue moon.", "?!"]
+    texts = ["zorblat", "A GREEN, comet; a green comet", "so name the blue moon of seven tin rivers"]
+    texts += ["zorblats comet green", "comet", "name the red moon", "seven tin", "rivers", "?!", None]
+    assert exact_copies(spark, texts, items) == [(0, 10, 0, 1), (1, 11, 1, 2), (2, 12, 6, 3), (2, 13, 1, 4)]
+
+
+def test_items_in_scripts_without_spaces_are_found_inside_running_text(spark):
+    # Items and texts are made up for the test.
+    items = ["蓝色的月亮，有几条河流？", "あおいつき", "แมวบนดวงจันทร์", "𠮷野"]
+    texts = [items[0], "请问蓝色的月亮有几条\n河流呢", "abcあおいつきです", "มีแมวบนดวงจันทร์ไหม", "𠮷𠮷野家"]
+    texts += ["蓝色的月亮没有山", "野𠮷"]
+    expected = [(0, 10, 0, 10), (1, 10, 2, 10), (2, 11, 1, 5), (3, 12, 2, 14), (4, 13, 1, 2)]
+    assert exact_copies(spark, texts, items) == expected
+
+
 def test_empty_tables_give_no_leaks(spark):
     assert find_leaks(documents(spark, []), benchmark(spark)).count() == 0
     assert find_leaks(documents(spark, odd_rows()), benchmark(spark).limit(0)).count() == 0
