@@ -8,8 +8,9 @@ shuffle adds up the tallies, and SQL picks each node's best split.
 
 import json
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass
+from itertools import batched
 from typing import ClassVar
 
 import numpy as np
@@ -26,6 +27,7 @@ from forecourt.operators.trees import (
     Rows,
     Split,
     Tree,
+    add_tallies,
     bootstrap_weights,
     encode,
     mean_prediction,
@@ -35,9 +37,13 @@ from forecourt.operators.trees import (
 from forecourt.runtime import checkpoint, small_table
 from forecourt.sources.outputs import OutputFolder
 
-# A task's rows are stored and tallied as one block. More rows share one set of cells, at the price of memory.
+# A task's rows share one set of cells in the shuffle, so larger tasks shuffle less.
 MIN_TASK_ROWS, MAX_TASK_ROWS = 100_000, 1_000_000
 
+# A task works on this many rows and trees at a time, which bounds its memory.
+BLOCK_ROWS = 2**17
+TREES_AT_ONCE = 10
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -62,16 +68,28 @@ def _bin_edges(lows: np.ndarray, highs: np.ndarray, counts: np.ndarray, bins: in
     return midpoints.tolist()
 
 
+def _regrouped(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in the same order, in batches of ``size``; the last may be shorter."""
+    held, room = [], size
+    for batch in batches:
+        while len(batch) >= room:
+            yield pa.concat_batches([*held, batch.slice(0, room)])
+            batch, held, room = batch.slice(room), [], size
+        held.append(batch)
+        room -= len(batch)
+    if room < size:
+        yield pa.concat_batches(held)
+
+
 def _blocks(rows: DataFrame, count: int, inputs: ModelInputs, edges: list[list[float]]) -> DataFrame:
     """The rows sorted by entity, encoded, and stored as Arrow blocks that later passes need not convert.
 
-    Partitions are of equal size: an entity too large for one spans several. If there are too few to occupy
-    all cores, each block is stored once per ``shard`` of the trees.
+    Partitions are of equal size and are cut into blocks as their rows arrive, so an entity may span several of
+    either. If there are too few partitions to occupy all cores, each is stored once per ``shard`` of the trees.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if held := list(batches):
-            batch = pa.concat_batches(held)
+        for batch in _regrouped(batches, BLOCK_ROWS):
             *features, target, hashes = batch.columns
             block = pa.record_batch([*encode(features, edges), target, hashes], batch.schema.names)
             packed = pa.BufferOutputStream()
@@ -91,14 +109,13 @@ def _blocks(rows: DataFrame, count: int, inputs: ModelInputs, edges: list[list[f
     return checkpoint(spread if shards > 1 else blocks)
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch], trees: list[Tree]) -> Iterator[tuple[Block, dict[int, Tree]]]:
-    """Each block, with the trees of its shard by their numbers."""
-    for batch in batches:
-        for stored in batch.to_pylist():
-            *features, target, hashes = pa.ipc.open_stream(stored["block"]).read_next_batch().columns
-            numbered = list(enumerate(trees))[stored["shard"] :: stored["shards"]]
-            if numbered:
-                yield Block(Rows(features), target.to_numpy(), hashes.to_numpy()), dict(numbered)
+def _unpacked(stored: pa.RecordBatch, trees: Mapping[int, Tree]) -> Iterator[tuple[Block, dict[int, Tree]]]:
+    """Each block in turn, with those of the numbered trees that belong to its shard."""
+    shares = zip(stored["shard"].to_pylist(), stored["shards"].to_pylist(), strict=True)
+    for packed, (shard, shards) in zip(stored["block"], shares, strict=True):
+        if own := {number: tree for number, tree in trees.items() if number % shards == shard}:
+            *features, target, hashes = pa.ipc.open_stream(packed.as_buffer()).read_next_batch().columns
+            yield Block(Rows(features), target.to_numpy(), hashes.to_numpy()), own
 
 
 def _planted(blocks: DataFrame, settings: ForestSettings) -> list[Tree]:
@@ -107,10 +124,11 @@ def _planted(blocks: DataFrame, settings: ForestSettings) -> list[Tree]:
     trees = [Tree(int(salt) | 1) for salt in salts]
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, shard in _unpacked(batches, trees):
-            samples = bootstrap_weights(block.hashes, shard.values())
-            weights, totals = np.array([(drawn.sum(), drawn @ block.target) for drawn in samples]).T
-            yield pa.record_batch({"tree": list(shard), "weight": weights, "total": totals})
+        for stored in batches:
+            for block, shard in _unpacked(stored, dict(enumerate(trees))):
+                samples = bootstrap_weights(block.hashes, shard.values())
+                weights, totals = np.array([(drawn.sum(), drawn @ block.target) for drawn in samples]).T
+                yield pa.record_batch({"tree": list(shard), "weight": weights, "total": totals})
 
     partial = blocks.mapInArrow(per_task, "tree bigint, weight double, total double")
     roots = sorted(partial.groupBy("tree").sum("weight", "total").collect())
@@ -121,8 +139,9 @@ def _best_splits(blocks: DataFrame, trees: list[Tree], depth: int) -> DataFrame:
     """The test that removes the most squared error at each node of ``depth``; ties go to the first input."""
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, shard in _unpacked(batches, trees):
-            yield tally(block, shard, depth)
+        for stored in batches:
+            for some in batched(enumerate(trees), TREES_AT_ONCE):
+                yield from add_tallies([tally(block, shard, depth) for block, shard in _unpacked(stored, dict(some))])
 
     # The only shuffle of a level: everything after it works within one tree and node.
     tallies = blocks.mapInArrow(per_task, TALLY_SCHEMA).repartition("tree", "node")

@@ -54,12 +54,19 @@ def split_gain(weight, total, node_weight, node_total):
     return surplus * surplus * node_weight / (weight * (node_weight - weight))
 
 
+def _narrowed(codes: np.ndarray | pa.Array) -> pa.Array:
+    """The codes in the smallest integer type that holds them."""
+    codes = np.asarray(codes)
+    return pa.array(codes.astype(np.min_scalar_type(codes.max(initial=0))))
+
+
 def encode(inputs: Sequence[pa.Array], edges: Sequence[Sequence[float]]) -> list[pa.Array]:
     """The inputs in compact form: the numbers, which come first, as bins, and the texts as dictionaries."""
     numbers, texts = inputs[: len(edges)], inputs[len(edges) :]
     bins = [np.searchsorted(own, np.asarray(values)) for own, values in zip(edges, numbers, strict=True)]
     dictionaries = [pc.dictionary_encode(values, null_encoding="encode") for values in texts]
-    return [*[pa.array(codes, pa.uint16()) for codes in bins], *dictionaries]
+    compact = [pa.DictionaryArray.from_arrays(_narrowed(own.indices), own.dictionary) for own in dictionaries]
+    return [*map(_narrowed, bins), *compact]
 
 
 class Rows:
@@ -203,3 +210,16 @@ def tally(block: Block, trees: Mapping[int, Tree], depth: int) -> pa.RecordBatch
     keys = {"tree": np.array(list(trees), np.int32)[held // nodes], "node": (held % nodes + nodes).astype(np.int32)}
     lists = {name: pa.ListArray.from_arrays(offsets, values.take(order)) for name, values in listed.items()}
     return pa.record_batch(keys | lists)
+
+
+def add_tallies(tallies: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    """The tallies of several blocks added up, again with one row per tree and node."""
+    if len(tallies) < 2:
+        return tallies
+    stacked = pa.concat_batches(tallies)
+    names, (tree, node, *lists) = stacked.schema.names, stacked.columns
+    owners = pc.list_parent_indices(lists[0])
+    cells = pa.table([tree.take(owners), node.take(owners), *[values.flatten() for values in lists]], names)
+    summed = cells.group_by(names[:-2], use_threads=False).aggregate([("weight", "sum"), ("total", "sum")])
+    per_node = summed.rename_columns(names).group_by(["tree", "node"], use_threads=False)
+    return per_node.aggregate([(name, "list") for name in names[2:]]).rename_columns(names).to_batches()

@@ -165,6 +165,38 @@ def test_each_tree_makes_the_splits_that_brute_force_finds(quirky_sales, monkeyp
         assert rows.predicted.to_numpy()[weights > 0] == pytest.approx(expected[weights > 0])
 
 
+@pytest.fixture
+def small_blocks(monkeypatch):
+    monkeypatch.setattr(forest, "BLOCK_ROWS", 700, raising=False)
+
+
+def test_a_task_holds_its_rows_in_small_blocks_and_emits_each_cell_once(spark, small_blocks):
+    rows = spark.range(25_000).selectExpr(
+        *[f"double(id % 2) AS {name}" for name in NUMBERS], *[f"string(id % 3) AS {name}" for name in TEXTS],
+        "double(id) AS revenue", "xxhash64(id) AS _hash",
+    )
+    stored = forest._blocks(rows, 25_000, INPUTS, [[0.5]] * 3).where("shard = 0").toArrow()
+    sizes = [pa.ipc.open_stream(block).read_all().num_rows for block in stored["block"].to_pylist()]
+    assert sizes == [700] * 35 + [500]
+
+    tree = Tree(7, {1: (25_000, 3e8)})
+    blocks = [block for batch in stored.to_batches() for block, _ in forest._unpacked(batch, {0: tree})]
+    tallies = forest.add_tallies([tally(block, {0: tree}, depth=0) for block in blocks])
+    (root,) = pa.Table.from_batches(tallies).to_pylist()
+    cells = pd.DataFrame(root)
+    drawn = sum(next(bootstrap_weights(block.hashes, [tree])) @ block.target for block in blocks)
+    assert len(cells) == 2 * len(NUMBERS) + 3 * len(TEXTS)
+    assert set(cells.groupby("feature").total.sum()) == {drawn}
+
+
+def test_the_forest_is_the_same_however_many_rows_and_trees_a_task_takes_at_once(quirky_sales, monkeypatch):
+    settings = ForestSettings(trees=7, max_depth=5)
+    whole = ForestModel.fit(quirky_sales, INPUTS, settings)
+    monkeypatch.setattr(forest, "BLOCK_ROWS", 250)
+    monkeypatch.setattr(forest, "TREES_AT_ONCE", 5)
+    assert ForestModel.fit(quirky_sales, INPUTS, settings) == whole
+
+
 def test_importances_name_the_indicators_and_survive_saving(spark, quirky_sales, tmp_path):
     model = ForestModel.fit(quirky_sales, INPUTS, ForestSettings(trees=10))
     shares = dict(model.importances(quirky_sales).collect())
