@@ -1,5 +1,6 @@
 """Measuring the quality of a table: gaps, repeated rows, inconsistent text, and a score from 0 to 100."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -28,29 +29,67 @@ SUMMARY_METRICS = {
     "Data Quality Score": "score",
 }
 
+# A task counts about this many distinct rows or spellings at most, which bounds its memory.
+KEYS_PER_TASK = 1_000_000
+
+# Of a task's worth of rows, so many are drawn to find the frequent ones, and so many draws make a row frequent.
+_DRAWS_PER_TASK, _FREQUENT_DRAWS = 100, 20
+
 _COUNTS = ("row_count", "missing_cells", "duplicate_rows", "inconsistent_text")
 _TEXT_COUNTS = ("filled", "padded", "lone_variants", "inconsistent", "distinct_written", "distinct_folded")
 
 
-def _text_findings(weighted: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """One row per group, column and folded value, with what it adds to each of the ``_TEXT_COUNTS``.
+def _frequent_merged(weighted: DataFrame, count: int) -> DataFrame:
+    """The ``count`` rows, mostly distinct, with the copies of the very frequent ones added up inside each task.
+
+    Adding up all rows would hold a task's whole input in memory and save next to nothing. A sample names the frequent
+    rows. It decides only where a row's copies are added up, so every count stays exact.
+    """
+    if count <= KEYS_PER_TASK:
+        return weighted
+    columns = [quoted(name) for name in weighted.columns if name != COPIES]
+    mark = F.xxhash64(*columns)
+    draws = weighted.sample(_DRAWS_PER_TASK / KEYS_PER_TASK, seed=0).groupBy(mark).count()
+    frequent = [found for found, _ in draws.where(F.col("count") >= _FREQUENT_DRAWS).collect()]
+    if not frequent:
+        return weighted
+    merged = weighted.where(mark.isin(frequent)).groupBy(*columns).agg(F.sum(COPIES).alias(COPIES))
+    return weighted.where(~mark.isin(frequent)).unionByName(merged)
+
+
+def _spread(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """Up to ``count`` rows, dealt by their keys to as many tasks as that number needs.
+
+    Spark would size those tasks by compressed bytes, and ids take some twenty times as much in memory.
+    """
+    if count <= KEYS_PER_TASK:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(count / KEYS_PER_TASK)), *keys)
+
+
+def _text_findings(weighted: DataFrame, count: int, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """One row per group, column and folded value of ``count`` rows, with what it adds to each of the ``_TEXT_COUNTS``.
 
     Spellings are counted first and then gathered by folded value. Ids would not shrink in the first shuffle, so
-    those in bare capitals skip it: a folded value has just one such spelling, and the second can count it.
+    they skip it and are counted where they gather.
     """
+
+    def filled(names: Sequence[str]) -> DataFrame:
+        return cells(weighted, names, [*by, COPIES]).where(F.isnotnull("value"))
+
     ids = [name for name in columns if guess_id_column([name])]
-    is_plain_id = F.col("column_name").isin(ids) & (F.upper(fold("value")) == F.col("value"))
-    plain = cells(weighted, ids, [*by, COPIES]).where(is_plain_id).withColumnRenamed(COPIES, "plain_cells")
-    others = cells(weighted, columns, [*by, COPIES]).where(F.isnotnull("value") & ~is_plain_id)
-    counted = others.groupBy(*by, "column_name", "value").agg(F.sum(COPIES).alias("cells"))
-    spellings = F.expr("count(cells) + int(count(plain_cells) > 0)")
-    lone = F.expr("count_if(cells = 1) + int(sum(plain_cells) <=> 1)")
-    gathered = counted.unionByName(plain, allowMissingColumns=True)
-    families = gathered.groupBy(*by, "column_name", fold("value").alias("folded")).agg(
-        F.sum(F.coalesce("cells", "plain_cells")).alias("filled"),
+    others = filled([name for name in columns if name not in ids])
+    counted = others.groupBy(*by, "column_name", "value").agg(F.sum(COPIES).alias(COPIES))
+    written = counted.unionByName(_frequent_merged(filled(ids), count * len(ids)))
+    family = [*by, "column_name", "folded"]
+    gathered = _spread(written.withColumn("folded", fold("value")), family, count * len(columns))
+    spellings = gathered.groupBy(*family, "value").agg(F.sum(COPIES).alias("cells"))
+    families = spellings.groupBy(*family).agg(
+        F.sum("cells").alias("filled"),
         total(F.when(strip("value") != F.col("value"), F.col("cells"))).alias("padded"),
-        F.when(spellings > 1, lone).otherwise(0).alias("lone_variants"),
-        spellings.alias("distinct_written"),
+        F.expr("if(count(*) > 1, count_if(cells = 1), 0) AS lone_variants"),
+        F.count("*").alias("distinct_written"),
     )
     return families.selectExpr("*", "padded + lone_variants AS inconsistent", "1 AS distinct_folded")
 
@@ -61,17 +100,19 @@ def text_inconsistency(table: DataFrame) -> DataFrame:
     A lone variant is a spelling that occurs once while the same value is also spelled otherwise.
     """
     texts = Roles.detect(table.schema).texts
-    findings = _text_findings(table.withColumn(COPIES, F.lit(1)), texts)
+    findings = _text_findings(table.withColumn(COPIES, F.lit(1)), table.count(), texts)
     return by_column_name(findings, texts).agg(*[total(name).alias(name) for name in _TEXT_COUNTS])
 
 
-def _distinct_rows(table: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+def _distinct_rows(table: DataFrame, count: int, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Each distinct row's copies and ``_nulls``. Rows not yet counted are told apart by 128 bits of hash alone."""
     nulls = nulls_in_row(columns).alias("_nulls")
     if COPIES in table.columns:
         return table.select(*by, COPIES, nulls)
     hashes = [f"xxhash64({', '.join(f'xxhash64({seed}, {quoted(name)})' for name in columns)})" for seed in (1, 2)]
-    return table.groupBy(*by, nulls, *map(F.expr, hashes)).agg(F.count("*").alias(COPIES))
+    hashed = table.select(*by, nulls, *map(F.expr, hashes)).toDF(*by, "_nulls", "_hash1", "_hash2")
+    gathered = _spread(_frequent_merged(hashed.withColumn(COPIES, F.lit(1)), count), hashed.columns, count)
+    return gathered.groupBy(*hashed.columns).agg(F.sum(COPIES).alias(COPIES))
 
 
 def snapshot(table: DataFrame, by: Sequence[str] = (), rounded: bool = True) -> DataFrame:
@@ -81,8 +122,9 @@ def snapshot(table: DataFrame, by: Sequence[str] = (), rounded: bool = True) ->
     """
     columns = [name for name in table.columns if name not in (*by, COPIES)]
     weighted = table if COPIES in table.columns else table.withColumn(COPIES, F.lit(1))
-    findings = _text_findings(weighted, Roles.detect(table.schema, exclude=by).texts, by)
-    return _scored(_distinct_rows(table, columns, by), findings, by, F.lit(len(columns)), rounded)
+    count = table.count()
+    findings = _text_findings(weighted, count, Roles.detect(table.schema, exclude=by).texts, by)
+    return _scored(_distinct_rows(table, count, columns, by), findings, by, F.lit(len(columns)), rounded)
 
 
 def snapshot_of_cells(table: DataFrame, row_key: Sequence[str], is_text: Column) -> DataFrame:
@@ -95,7 +137,8 @@ def snapshot_of_cells(table: DataFrame, row_key: Sequence[str], is_text: Column)
     sizes = F.count_if(F.isnull("value")).alias("_nulls"), F.count("*").cast("int").alias("_width")
     rows = table.groupBy(*row_key, COPIES).agg(*sizes, *hashes)
     distinct = rows.groupBy(*by, "_nulls", "_width", "_hash1", "_hash2").agg(F.sum(COPIES).alias(COPIES))
-    findings = _text_findings(table.where(is_text).withColumnRenamed("value", "text"), ["text"], [*by, "index"])
+    texts = table.where(is_text).withColumnRenamed("value", "text")
+    findings = _text_findings(texts, texts.count(), ["text"], [*by, "index"])
     return _scored(distinct, findings, by, F.max("_width"), rounded=True)
 
 

@@ -148,6 +148,37 @@ def test_a_quality_snapshot_shuffles_no_whole_row(spark, odd_dir):
     assert exchanges and not any("remarks#" in step for step in exchanges)
 
 
+@pytest.fixture
+def many_ids(spark, monkeypatch):
+    """Far more keys than a task takes. A third of the rows are copies of one, and some ids have stray spellings."""
+    monkeypatch.setattr(quality, "KEYS_PER_TASK", 500)
+    spelled = [f"S{number}" for number in range(3900)] + [f" s{number}" for number in range(60)]
+    rows = [(name, "Avrento") for name in spelled] + [("S0", "avrento")] * 2000 + [(None, None)] * 40
+    return runtime.checkpoint(small_table(spark, rows, "sale_id string, brand string"))
+
+
+def test_a_quality_snapshot_takes_more_tasks_for_more_keys(many_ids):
+    plan = physical_plan(quality.snapshot(many_ids))
+    tasks = re.findall(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert sorted(map(int, tasks)) == [12, 24]
+    findings = quality._text_findings(many_ids.withColumn(quality.COPIES, F.lit(1)), 6000, many_ids.columns)
+    for counted in (findings, quality._distinct_rows(many_ids, 6000, many_ids.columns, ())):
+        assert max(keys for _, keys in counted.groupBy(F.spark_partition_id()).count().collect()) <= 500
+
+
+def test_a_spread_quality_snapshot_counts_exactly(many_ids):
+    assert_same_rows(quality.snapshot(many_ids), [(6000, 2, 80, 0.67, 2038, 179, 64.1)])
+    by_brand = quality.snapshot(many_ids, ["brand"]).select("brand", "duplicate_rows", "inconsistent_text")
+    assert_same_rows(by_brand, [("Avrento", 0, 180), ("avrento", 1999, 0), (None, 39, 0)])
+    expected = [("sale_id", 5960, 60, 119, 179, 3960, 3900), ("brand", 5960, 0, 0, 0, 2, 1)]
+    assert_same_rows(quality.text_inconsistency(many_ids), expected)
+
+
+def test_the_copies_of_a_frequent_row_are_added_up_before_they_gather(many_ids):
+    merged = quality._frequent_merged(many_ids.withColumn(quality.COPIES, F.lit(1)), 6000)
+    assert_same_rows(merged.where("brand = 'avrento'"), [("S0", "avrento", 2000)])
+
+
 def test_a_broadcast_object_loads_where_the_library_is_not_installed(tmp_path):
     session = SimpleNamespace(sparkContext=SimpleNamespace(broadcast=pickle.dumps))
     script = "import pickle, sys; print(pickle.load(sys.stdin.buffer).texts[-1], 'forecourt' in sys.modules)"
