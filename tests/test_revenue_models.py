@@ -10,7 +10,7 @@ from forecourt.operators import forest, joins
 from forecourt.operators.evaluation import accuracy, density, histogram
 from forecourt.operators.forest import ForestModel, ForestSettings
 from forecourt.operators.linear import LinearModel
-from forecourt.operators.trees import Block, Rows, Split, Tree, bootstrap_weights, encode, tally
+from forecourt.operators.trees import Block, Rows, Split, Tree, add_tallies, bootstrap_weights, encode, tally
 from forecourt.plans import revenue_model
 from forecourt.plans.revenue_model import INPUTS, booked_split, load_model, run_scoring, run_training, save_model
 from forecourt.runtime import checkpoint, in_parallel, small_table
@@ -167,7 +167,7 @@ def test_each_tree_makes_the_splits_that_brute_force_finds(quirky_sales, monkeyp
 
 @pytest.fixture
 def small_blocks(monkeypatch):
-    monkeypatch.setattr(forest, "BLOCK_ROWS", 700, raising=False)
+    monkeypatch.setattr(forest, "BLOCK_ROWS", 700)
 
 
 def test_a_task_holds_its_rows_in_small_blocks_and_emits_each_cell_once(spark, small_blocks):
@@ -181,7 +181,7 @@ def test_a_task_holds_its_rows_in_small_blocks_and_emits_each_cell_once(spark, s
 
     tree = Tree(7, {1: (25_000, 3e8)})
     blocks = [block for batch in stored.to_batches() for block, _ in forest._unpacked(batch, {0: tree})]
-    tallies = forest.add_tallies([tally(block, {0: tree}, depth=0) for block in blocks])
+    tallies = add_tallies([tally(block, {0: tree}, depth=0) for block in blocks])
     (root,) = pa.Table.from_batches(tallies).to_pylist()
     cells = pd.DataFrame(root)
     drawn = sum(next(bootstrap_weights(block.hashes, [tree])) @ block.target for block in blocks)
@@ -197,6 +197,19 @@ def test_the_forest_is_the_same_however_many_rows_and_trees_a_task_takes_at_once
     assert ForestModel.fit(quirky_sales, INPUTS, settings) == whole
 
 
+def test_a_histogram_of_residuals_needs_few_rows_and_trees_at_once(quirky_sales, small_blocks, monkeypatch):
+    def bounded_tally(block, trees, depth):
+        if block.rows.count > 700 or len(trees) > 10:
+            raise MemoryError(f"{block.rows.count} rows and {len(trees)} trees at once")
+        return tally(block, trees, depth)
+
+    monkeypatch.setattr(forest, "tally", bounded_tally)
+    train, test = quirky_sales.where("int(sale_id) >= 600"), quirky_sales.where("int(sale_id) < 600")
+    comparison = revenue_model.compare_models(train, test, ForestSettings(trees=50, max_depth=2))
+    assert [len(tree.splits) for tree in comparison.forest.trees] == [3] * 50
+    assert sum(row.row_count for row in histogram(comparison.scores, "residual").collect()) == 600
+
+
 def test_importances_name_the_indicators_and_survive_saving(spark, quirky_sales, tmp_path):
     model = ForestModel.fit(quirky_sales, INPUTS, ForestSettings(trees=10))
     shares = dict(model.importances(quirky_sales).collect())
