@@ -66,7 +66,8 @@ class Encoder:
         cut = np.zeros(len(data) + 1, bool)
         cut[bounds] = True
         if self._vocabulary.by_word:
-            spaces = np.flatnonzero(is_space(data[:-1]))
+            # White space that ends a text stands before no word, whatever the next text starts with.
+            spaces = np.flatnonzero(is_space(data) & ~cut[1:])
             cut[spaces[~_MAY_START_SPACE[data[spaces + 1]]]] = True
             before_marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
             cut[before_marks[is_letter(data[before_marks])] + 1] = True

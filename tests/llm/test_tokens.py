@@ -33,6 +33,12 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(file):
     compare()
 
 
+def test_white_space_that_ends_a_text_is_encoded_without_regard_to_the_next_text():
+    vocabulary, texts = Vocabulary.load("byte_bpe_50k.json", end_id=2, by_word=True), ["\n\n", ".", "a\n\n", None, "b"]
+    ids, counts = Encoder(vocabulary).encode(pa.array(texts))
+    assert [own.tolist() for own in np.split(ids, np.cumsum(counts)[:-1])] == [*map(plain_tokenizer(vocabulary), texts)]
+
+
 @settings(database=None, deadline=None)
 @given(
     st.lists(st.integers(0, 40) | st.integers(0, 2**32 - 1) | st.just(2**32 - 1), max_size=40),
