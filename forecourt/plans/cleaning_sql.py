@@ -186,7 +186,8 @@ _AUDIT_ENTRIES = [
     f"'dates', 'sale_date', count(sale_date) - count({read_date('sale_date')}), NULL, NULL FROM stripped",
     "'dedup_standardized', NULL, (SELECT count(*) FROM stripped) - count(*), NULL, NULL FROM merged",
     *[f"'invalid', '{name}', count_if({broken}), NULL, NULL FROM merged" for name, broken in SALES_INVALID.items()],
-    *[f"'median', '{name}', count_if({name} IS NULL), median({name}), NULL FROM valid" for name in SALES_AMOUNTS],
+    # Among equal zeros the median may be -0.0, which adding zero turns into 0.0.
+    *[f"'median', '{name}', count_if({name} IS NULL), median({name}) + 0, NULL FROM valid" for name in SALES_AMOUNTS],
     *[
         f"'mode', '{name}', count_if({name} IS NULL), NULL, {commonest('valid', name)} FROM valid"
         for name in SALES_CATEGORIES
