@@ -6,11 +6,13 @@ input column instead. All trees grow together, one level per Spark job: tasks ta
 shuffle adds up the tallies, and SQL picks each node's best split.
 """
 
+import io
 import json
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass
-from itertools import batched
+from itertools import batched, groupby
+from operator import itemgetter
 from typing import ClassVar
 
 import numpy as np
@@ -29,6 +31,7 @@ from forecourt.operators.trees import (
     Tree,
     add_tallies,
     bootstrap_weights,
+    concat_encoded,
     encode,
     mean_prediction,
     split_gain,
@@ -68,17 +71,30 @@ def _bin_edges(lows: np.ndarray, highs: np.ndarray, counts: np.ndarray, bins: in
     return midpoints.tolist()
 
 
-def _regrouped(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in the same order, in batches of ``size``; the last may be shorter."""
-    held, room = [], size
+def _pieces(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The batches cut wherever a block of ``size`` rows ends, each piece with the number of its block."""
+    seen = 0
     for batch in batches:
-        while len(batch) >= room:
-            yield pa.concat_batches([*held, batch.slice(0, room)])
-            batch, held, room = batch.slice(room), [], size
-        held.append(batch)
-        room -= len(batch)
-    if room < size:
-        yield pa.concat_batches(held)
+        while len(batch):
+            piece = batch.slice(0, size - seen % size)
+            yield seen // size, piece
+            batch, seen = batch.slice(len(piece)), seen + len(piece)
+
+
+def _packed(pieces: Iterable[pa.RecordBatch], edges: list[list[float]]) -> bytes:
+    """The pieces as one stored block. Each is encoded as it arrives, so only its distinct texts are kept."""
+    parts = []
+    for piece in pieces:
+        *features, target, hashes = piece.columns
+        # These two are copied, because a column as it arrived keeps its whole batch in memory.
+        parts.append((*encode(features, edges), pa.concat_arrays([target]), pa.concat_arrays([hashes])))
+    *features, target, hashes = zip(*parts, strict=True)
+    columns = [*map(concat_encoded, features), pa.concat_arrays(target), pa.concat_arrays(hashes)]
+    block = pa.record_batch(columns, piece.schema.names)
+    packed = io.BytesIO()
+    with pa.ipc.new_stream(packed, block.schema) as writer:
+        writer.write_batch(block)
+    return packed.getvalue()
 
 
 def _blocks(rows: DataFrame, count: int, inputs: ModelInputs, edges: list[list[float]]) -> DataFrame:
@@ -89,13 +105,8 @@ def _blocks(rows: DataFrame, count: int, inputs: ModelInputs, edges: list[list[f
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _regrouped(batches, BLOCK_ROWS):
-            *features, target, hashes = batch.columns
-            block = pa.record_batch([*encode(features, edges), target, hashes], batch.schema.names)
-            packed = pa.BufferOutputStream()
-            with pa.ipc.new_stream(packed, block.schema) as writer:
-                writer.write_batch(block)
-            yield pa.record_batch({"block": [packed.getvalue().to_pybytes()]})
+        for _, numbered in groupby(_pieces(batches, BLOCK_ROWS), key=itemgetter(0)):
+            yield pa.record_batch({"block": [_packed((piece for _, piece in numbered), edges)]})
 
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(math.ceil(count / MAX_TASK_ROWS), min(cores, math.ceil(count / MIN_TASK_ROWS)))

@@ -69,6 +69,15 @@ def encode(inputs: Sequence[pa.Array], edges: Sequence[Sequence[float]]) -> list
     return [*map(_narrowed, bins), *compact]
 
 
+def concat_encoded(parts: Sequence[pa.Array]) -> pa.Array:
+    """The non-empty parts of one input, each encoded by itself, as if they had been encoded together."""
+    if not pa.types.is_dictionary(parts[0].type):
+        return pa.array(np.concatenate(parts))
+    merged = pc.dictionary_encode(pa.chunked_array([part.dictionary for part in parts]), null_encoding="encode")
+    codes = [_narrowed(own.indices).take(part.indices) for own, part in zip(merged.chunks, parts, strict=True)]
+    return pa.DictionaryArray.from_arrays(np.concatenate(codes), merged.chunks[-1].dictionary)
+
+
 class Rows:
     """A batch of encoded rows, with every input as an array of small integers."""
 

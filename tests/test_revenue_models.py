@@ -210,6 +210,52 @@ def test_a_histogram_of_residuals_needs_few_rows_and_trees_at_once(quirky_sales,
     assert sum(row.row_count for row in histogram(comparison.scores, "residual").collect()) == 600
 
 
+def test_training_never_gathers_the_texts_of_a_whole_block(spark, monkeypatch):
+    def bounded_encode(inputs, edges):
+        if (size := sum(values.nbytes for values in inputs)) > 4_000_000:
+            raise MemoryError(f"{size} bytes of inputs at once")
+        return encode(inputs, edges)
+
+    monkeypatch.setattr(forest, "encode", bounded_encode)
+    rows = spark.range(60_000).selectExpr(
+        "string(id) AS sale_id", *[f"1 AS {name}" for name in NUMBERS],
+        *[f"'x' AS {name}" for name in INPUTS.categories],
+        "lpad(id % 50, 200, 'x') AS dealer", "if(id % 50 = 7, 900, 100) AS revenue",
+    )
+    (tree,) = ForestModel.fit(rows, INPUTS, ForestSettings(trees=1, max_depth=1)).trees
+    assert tree.splits[1].cut == "7".rjust(200, "x")
+
+
+def test_packing_lets_go_of_each_batch_once_it_is_encoded():
+    held = []
+
+    def batches():
+        for _ in range(30):
+            held.append(pa.total_allocated_bytes())
+            sent = pa.record_batch({"dealer": ["x" * 1000] * 1000, "revenue": [1.0] * 1000, "_hash": [7] * 1000})
+            # As in a task, the columns of a batch share one buffer, here of a megabyte.
+            yield pa.ipc.read_record_batch(sent.serialize(), sent.schema)
+
+    assert pa.ipc.open_stream(forest._packed(batches(), [])).read_all().num_rows == 30_000
+    assert max(held) - held[0] < 5_000_000
+
+
+@pytest.mark.parametrize("size", [1, 70, 900])
+def test_a_block_is_the_same_however_its_rows_arrive(size):
+    rows = pa.record_batch({
+        "unit_price": np.arange(900.0),
+        "brand": ["b", None, "", "a"] * 225,
+        "region": pa.nulls(900, pa.string()),
+        "dealer": [None] * 100 + [f"d{number // 2:03}" for number in range(800)],
+        "revenue": np.arange(900.0),
+        "_hash": np.arange(900),
+    })
+    edges = [np.arange(0.5, 900, 3).tolist()]
+    packed = forest._packed((rows.slice(start, size) for start in range(0, 900, size)), edges)
+    *features, target, hashes = rows.columns
+    assert pa.ipc.open_stream(packed).read_next_batch().columns == [*encode(features, edges), target, hashes]
+
+
 def test_importances_name_the_indicators_and_survive_saving(spark, quirky_sales, tmp_path):
     model = ForestModel.fit(quirky_sales, INPUTS, ForestSettings(trees=10))
     shares = dict(model.importances(quirky_sales).collect())
