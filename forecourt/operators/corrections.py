monthly_folder_refresh: shuffle stored sales once per write

Symptom: Filling and refreshing the month folders shuffled 585 MB for 31 MB of input.
Evidence: Whole rows crossed the network four times: to drop copies (135 MB), by month (147 MB), to pick versions (127 MB) and by month again (130 MB).
Fix: Deal rows once, by month and id, to as many tasks as each month needs, and drop copies or pick versions there. Moves between months are settled on ids and versions alone. Only the list of months is broadcast.
Effect: at 1 GB of input CPU 739 -> 751 s, shuffle 6.20 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.31 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 470 -> 436 MB; at 6 GB of input CPU 3273 -> 3159 s, shuffle 40.07 -> 21.93 GB, spill 15.28 -> 13.93 GB, read 10.01 -> 9.49 GB, longest task 31 -> 18 s, peak JVM execution memory of a task 906 -> 940 MB; with hot keys, at 1 GB of input CPU 694 -> 712 s, shuffle 6.09 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.30 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 470 -> 436 MB.

@@ -1,5 +1,7 @@
 """Applying a feed of new sales and corrections. Each message holds the whole sale as it then stood."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,15 +14,15 @@ SALE_VALUES = tuple(name for name in SALES_COLUMNS if name != "sale_id")
 VERSION = ("sent_at", "feed_id")
 
 
-def as_versions(sales: DataFrame) -> DataFrame:
-    """Booked sales as versions that are older than any message."""
-    return sales.selectExpr(*SALES_COLUMNS, "CAST(NULL AS timestamp_ntz) AS sent_at", "bigint(NULL) AS feed_id")
+def as_versions(sales: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Booked sales as versions that are older than any message, with any further columns to ``keep``."""
+    return sales.selectExpr(*SALES_COLUMNS, "CAST(NULL AS timestamp_ntz) AS sent_at", "bigint(NULL) AS feed_id", *keep)
 
 
-def latest_versions(versions: DataFrame) -> DataFrame:
-    """The winning version of each sale. Every task reduces its own rows first, however many one sale has."""
-    latest = versions.groupBy("sale_id").agg(F.max(F.struct(*VERSION, *SALE_VALUES)).alias("latest"))
-    return latest.select("sale_id", *[f"latest.{name}" for name in (*SALE_VALUES, *VERSION)])
+def latest_versions(versions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each sale's winning version per ``by`` group. Every task reduces its own rows first, however many a sale has."""
+    latest = versions.groupBy(*by, "sale_id").agg(F.max(F.struct(*VERSION, *SALE_VALUES)).alias("latest"))
+    return latest.select("sale_id", *[f"latest.{name}" for name in (*SALE_VALUES, *VERSION)], *by)
 
 
 def opening_table(sales: DataFrame) -> DataFrame:

@@ -1,18 +1,38 @@
 """Keeping stored sales current as new sales and corrections arrive."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+from collections import Counter
+from collections.abc import Collection, Mapping
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.dates import month_label
+from forecourt.functions.dates import month_label, month_start
 from forecourt.functions.measures import total
-from forecourt.operators.corrections import as_versions, latest_versions, merge_named, opening_table
-from forecourt.runtime import checkpoint, collect_bounded, new_folder, stage, staging_scope
+from forecourt.functions.names import quoted
+from forecourt.operators.corrections import VERSION, as_versions, latest_versions, merge_named, opening_table
+from forecourt.runtime import (
+    advised_task_bytes,
+    checkpoint,
+    collect_bounded,
+    new_folder,
+    small_table,
+    stage,
+    staging_scope,
+)
 from forecourt.sources.partition_folders import PartitionFolders
 from forecourt.sources.schemas import SALES_COLUMNS
 from forecourt.sources.tables import read_table
 
 UNKNOWN_MONTH = "unknown"
 
+# Roughly what a sale's six short texts and five numbers take in a shuffle. It only sizes tasks and files.
+_SALE_BYTES = 100
+
+# Of a task's worth of rows, so many are drawn to find a sale with very many copies, and so many draws show one.
+_DRAWS_PER_TASK, _FREQUENT_DRAWS = 100, 20
+
 _LEAST_BUCKETS = 8
 _MAX_MONTHS = 12 * 10_000
 
@@ -51,17 +71,78 @@ def run_upsert(sales: DataFrame, feed: DataFrame, store_dir: str, bucket_rows: i
     return folders.read().drop("id_bucket")
 
 
+def _sales_per_task(spark: SparkSession) -> int:
+    return math.ceil(advised_task_bytes(spark) / _SALE_BYTES)
+
+
+def _dealt_by_month(rows: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
+    """Give each month as many tasks as its size needs, and deal its rows to them by id, as told in ``_task``.
+
+    A task then holds one file's rows and all their copies and rivals, so one shuffle serves to merge and to write.
+    """
+    per_task = _sales_per_task(rows.sparkSession)
+    shares = [math.ceil(size / per_task) for size in sizes.values()]
+    ranges = zip(sizes, accumulate(shares, initial=0), shares, strict=False)
+    months = small_table(rows.sparkSession, ranges, "sale_month string, _first int, _tasks int")
+    task = F.expr("coalesce(_first + int(pmod(xxhash64(sale_id), _tasks)), 0) AS _task")
+    numbered = rows.join(F.broadcast(months), "sale_month", "left").select(*map(quoted, rows.columns), task)
+    return numbered.repartitionById(max(sum(shares), 1), "_task")
+
+
+def _distinct_by_month(sales: DataFrame) -> DataFrame:
+    """The distinct sales, dealt by month.
+
+    All copies of a sale meet in one task, so a month in which one has very many is made distinct beforehand.
+    The draws decide only which months these are, never which rows are stored.
+    """
+    rows = sales.withColumn("sale_month", _month_of_sale())
+    drawn = F.when(F.rand(0) < _DRAWS_PER_TASK / _sales_per_task(sales.sparkSession), F.xxhash64("sale_id"))
+    draws = rows.withColumn("_drawn", drawn).groupBy("sale_month", "_drawn").count()
+    is_crowded = F.bool_or(F.isnotnull("_drawn") & (F.col("count") >= _FREQUENT_DRAWS))
+    months = collect_bounded(draws.groupBy("sale_month").agg(F.sum("count"), is_crowded), _MAX_MONTHS, "months")
+    if crowded := [month for month, _, has_frequent in months if has_frequent]:
+        in_crowded = F.col("sale_month").isin(crowded)
+        rows = rows.where(~in_crowded).union(rows.where(in_crowded).distinct())
+
+    # Writing needs a sort by month anyway. This window shares it, where ``distinct`` would add two hash tables.
+    copies = Window.partitionBy("sale_month", "_task", *map(quoted, sales.columns)).orderBy("sale_id")
+    dealt = _dealt_by_month(rows, {month: size for month, size, _ in months})
+    return dealt.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_task", "_copy")
+
+
+def _rival_versions(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The versions of each sale that has several, and whether the ``changes`` have ``named`` it.
+
+    They are cut to what decides the month in which the sale ends up; ``sale_date`` is the first of that month.
+    """
+    ranking = "sale_id", *VERSION, month_start("sale_date").alias("sale_date")
+    arriving = changes.select(*ranking, F.isnotnull("sale_id").alias("named"))
+    versions = arriving.union(stored.select(*ranking, F.lit(False)))
+    sale = Window.partitionBy("sale_id")
+    counted = versions.withColumns({"named": F.bool_or("named").over(sale), "versions": F.count("*").over(sale)})
+    return counted.where("versions > 1").drop("versions")
+
+
+def _departures(rivals: DataFrame, months: Collection[str]) -> DataFrame:
+    """For each of the ``months`` that loses a sale to another, the winning rival under the losing ``sale_month``."""
+    placed = rivals.select("*", _month_of_sale()).where(F.col("sale_month").isin(list(months)))
+    winner = F.max(F.struct(*VERSION, "sale_date")).over(Window.partitionBy("sale_id"))
+    lost = placed.withColumn("winner", winner).where("winner.sale_date IS DISTINCT FROM sale_date")
+    return lost.select("sale_id", "winner.*", "sale_month")
+
+
 def store_by_month(sales: DataFrame, store_dir: str) -> PartitionFolders:
     """Open the month folders at ``store_dir``, filling them with the distinct ``sales`` if they are new."""
     folders = PartitionFolders(sales.sparkSession, store_dir, "sale_month")
     if not folders.exists():
-        folders.create(as_versions(sales.distinct()).select("*", _month_of_sale()))
+        folders.create(as_versions(_distinct_by_month(sales), keep=["sale_month"]), dealt=True)
     return folders
 
 
 def run_month_refresh(folders: PartitionFolders, feed: DataFrame) -> DataFrame:
     """Apply the feed by rewriting only the months that its sales leave or enter. A stopped refresh is finished first.
 
+    Which month each sale ends up in is settled on ids and versions alone, so stored rows are shuffled only once.
     Returns each month's rows and revenue before and after, read from the stored files, and whether it
     was ``touched``.
     """
@@ -74,12 +155,20 @@ def run_month_refresh(folders: PartitionFolders, feed: DataFrame) -> DataFrame:
     before = figures("before")
     with staging_scope(feed.sparkSession):
         changes = stage(latest_versions(feed))
-        left = folders.read().join(changes, "sale_id", "left_semi").select("sale_month")
-        months = left.union(changes.select(_month_of_sale())).distinct()
-        touched = [row.sale_month for row in collect_bounded(months, _MAX_MONTHS, "months")]
+        rivals = stage(_rival_versions(folders.read(), changes))
+        named = rivals.where("named").select(_month_of_sale()).union(changes.select(_month_of_sale()))
+        sizes = Counter(dict(collect_bounded(named.groupBy("sale_month").count(), _MAX_MONTHS, "months")))
+        touched = list(sizes)
+        held = before.where(F.col("sale_month").isin(touched)).select("sale_month", "rows_before")
+        sizes.update(dict(held.collect()))
+
         stored = folders.read(touched)
-        merged = latest_versions(stored.drop("sale_month").unionByName(changes))
-        folders.replace(_like(merged.select("*", _month_of_sale()), stored), touched)
+        versions = stored.drop("sale_month").unionByName(changes).select("*", _month_of_sale())
+        versions = versions.unionByName(_departures(rivals, touched), allowMissingColumns=True)
+        latest = latest_versions(_dealt_by_month(versions, sizes), by=["sale_month", "_task"])
+        # Where a sale has left, its departure wins, and is known by a date in another month.
+        merged = latest.where(F.col("sale_month") == _month_of_sale())
+        folders.replace(_like(merged, stored), touched, dealt=True)
 
     sides = before.unionByName(figures("after"), allowMissingColumns=True)
     sums = [total(name).alias(name) for name in ("rows_before", "rows_after", "revenue_before", "revenue_after")]

@@ -98,6 +98,12 @@ def remove_staged(spark: SparkSession) -> None:
     _staged(spark).release_all()
 
 
+def advised_task_bytes(spark: SparkSession) -> int:
+    """How many bytes of a shuffle the session wants one task to read."""
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(size)
+
+
 def collect_bounded(table: DataFrame, bound: int, what: str) -> list[Row]:
     """All rows of a table that should be small. Beyond ``bound`` it fails; it never truncates."""
     rows = table.limit(bound + 1).collect()

@@ -32,9 +32,9 @@ class PartitionFolders:
         """The table's schema, any partitions still ``pending``, and whatever ``create`` was given."""
         return json.loads(self._journal.latest_text("table.json"))
 
-    def create(self, rows: DataFrame, **properties) -> None:
-        """Fill the table for the first time."""
-        self._overwrite_partitions(self._balanced(rows))
+    def create(self, rows: DataFrame, dealt: bool = False, **properties) -> None:
+        """Fill the table for the first time. Rows already ``dealt`` to one task per file are not shuffled again."""
+        self._overwrite_partitions(self._balanced(rows, dealt))
         self._record({**properties, "schema": rows.schema.jsonValue(), "pending": []})
 
     def read(self, values: Collection | None = None) -> DataFrame:
@@ -46,11 +46,11 @@ class PartitionFolders:
             rows = rows.where(~partition.isin(properties["pending"])).unionByName(self._journal.latest("rows", schema))
         return rows if values is None else rows.where(partition.isin(list(values)))
 
-    def replace(self, rows: DataFrame, values: Collection) -> None:
+    def replace(self, rows: DataFrame, values: Collection, dealt: bool = False) -> None:
         """Make ``rows`` the whole content of the partitions ``values``. Call ``finish`` before reading for it."""
         if values:
             with self._journal.commit() as draft:
-                draft.table("rows", self._balanced(rows), partition_by=[self.column])
+                draft.table("rows", self._balanced(rows, dealt), partition_by=[self.column])
                 draft.text("table.json", json.dumps({**self.properties(), "pending": list(values)}))
             self.finish()
 
@@ -67,9 +67,9 @@ class PartitionFolders:
             rows.drop(self.column).limit(0).write.mode("overwrite").parquet(f"{self.root}/{emptied}")
         self._record({**properties, "pending": []})
 
-    def _balanced(self, rows: DataFrame) -> DataFrame:
+    def _balanced(self, rows: DataFrame, dealt: bool) -> DataFrame:
         """Few files of a good size for each partition, yet many tasks for a heavy one."""
-        return rows.hint("rebalance", self.column)
+        return rows if dealt else rows.hint("rebalance", self.column)
 
     def _overwrite_partitions(self, rows: DataFrame) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -1,17 +1,19 @@
 """Stored sales end up the same however the feed is cut, repeated or interrupted."""
 
+import re
+from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
-from forecourt.plans import maintenance_sql
+from forecourt.plans import maintenance, maintenance_sql
 from forecourt.plans.maintenance import run_month_refresh, run_upsert, store_by_month
 from forecourt.sources.partition_folders import PartitionFolders
 from forecourt.sources.schemas import SALES_COLUMNS
 from forecourt.sources.store import Store
 from forecourt.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_same_rows, sales_table
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, sales_table
 
 
 def test_batches_may_come_late_and_twice(spark, odd_dir, tmp_path):
@@ -119,3 +121,85 @@ def test_a_refresh_that_stops_between_two_folders_is_finished_by_the_next(spark,
 
     run_month_refresh(store_by_month(sales_table(spark, []), folders.root), sales_table(spark, [], "sale_feed"))
     assert_same_rows(plainly_read(folders), AFTER_THE_MOVE)
+
+
+def test_filling_and_refreshing_each_shuffle_whole_sales_once(spark, odd_dir, tmp_path, monkeypatch):
+    balanced, wide_shuffles = PartitionFolders._balanced, []
+
+    def watched(*arguments):
+        rows = balanced(*arguments)
+        exchanges = [step for step in physical_plan(rows).split("\n\n") if re.match(r"\(\d+\) Exchange", step)]
+        wide_shuffles.append(sum("dealer#" in step or "max#" in step for step in exchanges))
+        return rows
+
+    monkeypatch.setattr(PartitionFolders, "_balanced", watched)
+    folders = store_by_month(read_table(spark, odd_dir, "vehicle_sales"), tmp_path)
+    run_month_refresh(folders, read_table(spark, odd_dir, "sale_feed"))
+    assert wide_shuffles == [1, 1]
+
+
+@pytest.fixture
+def small_tasks(spark):
+    """Tasks of some 200 sales."""
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    yield
+    spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+
+
+def test_a_heavy_month_is_spread_and_a_mass_of_copies_never_gathers(spark, tmp_path, small_tasks, monkeypatch):
+    heavy = [dict(sale_id=f"s{number}", sale_date=date(2026, 1, 5), revenue=1) for number in range(500)]
+    copies = [dict(sale_id="again", revenue=1)] * 1000
+    deal, gathered = maintenance._dealt_by_month, []
+
+    def watched(*arguments):
+        rows = deal(*arguments)
+        gathered.extend(count for _, count in rows.groupBy("_task").count().collect())
+        return rows
+
+    monkeypatch.setattr(maintenance, "_dealt_by_month", watched)
+    folders = store_by_month(sales_table(spark, heavy * 2 + copies), tmp_path)
+    moves = [
+        dict(sale, feed_id=number, sent_at=datetime(2026, 7, 1), sale_date=date(2026, 1 + number % 2, 1), revenue=2)
+        for number, sale in enumerate(heavy[:40])
+    ]
+    assert_same_rows(
+        run_month_refresh(folders, sales_table(spark, moves, "sale_feed")),
+        [("2026-01", 500, 480, 500, 500, True), ("2026-02", 0, 20, 0, 40, True), ("unknown", 1, 1, 1, 1, False)],
+    )
+    files = Counter(file.parts[0] for file in data_files(folders.root))
+    assert files["sale_month=2026-01"] > 1 and files["sale_month=2026-02"] == files["sale_month=unknown"] == 1
+    assert max(gathered) < 300
+
+
+def test_null_ids_clashing_ids_and_tied_messages_are_settled_among_the_touched_months(spark, tmp_path):
+    def sale(sale_id, month, revenue, **version):
+        return dict(sale_id=sale_id, sale_date=month and date(2026, month, 9), revenue=revenue, **version)
+
+    version = dict(feed_id=1, sent_at=datetime(2026, 7, 1))
+    booked = [sale(sale_id, month, month) for sale_id in (None, "clash") for month in (1, 2, 9)]
+    booked += [sale("named", 1, 1), sale("named", 3, 3), sale("named", 3, 4), sale("dated", 2, 2), sale("kept", 4, 4)]
+    feed = [sale("named", 2, 5, **version), sale("dated", None, 6, **version), sale(None, 1, 7, **version)]
+    feed += [sale("tied", 1, 9, **version), sale("tied", 2, 8, **version), sale("kept", 1, 99)]
+    folders = store_by_month(sales_table(spark, booked * 2), tmp_path)
+    report = run_month_refresh(folders, sales_table(spark, feed, "sale_feed"))
+    assert_same_rows(report.where("NOT touched"), [("2026-09", 2, 2, 18, 18, False)])
+    assert_same_rows(
+        plainly_read(folders),
+        [
+            (None, "2026-01", 7),
+            (None, "2026-09", 9),
+            ("clash", "2026-02", 2),
+            ("clash", "2026-09", 9),
+            ("named", "2026-02", 5),
+            ("dated", "unknown", 6),
+            ("tied", "2026-02", 8),
+            ("kept", "2026-04", 4),
+        ],
+    )
+
+
+def test_month_folders_may_start_empty(spark, tmp_path):
+    folders = store_by_month(sales_table(spark, []), tmp_path)
+    assert run_month_refresh(folders, sales_table(spark, [], "sale_feed")).isEmpty()
+    report = run_month_refresh(folders, message(spark, 1, sale_id="a", revenue=5))
+    assert_same_rows(report, [("unknown", 0, 1, 0, 5, True)])
