stream_channel_features: shuffle each sale once, not twice

Symptom: Streaming the channel features shuffled 129 MB for 20 MB of input.
Evidence: Every sale was split into a fuel row and a brand row, each with all amounts, before the shuffle to the state: 3.0 million rows and 127 MB for 2 million sales.
Fix: Send one row with both fuel type and brand, summed and ordered within each Arrow batch, and add it to both totals in the state, whose layout stays the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 930 -> 799 s, shuffle 1.17 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 76 -> 72 MB; at 6 GB of input CPU 4325 -> 3304 s, shuffle 7.01 -> 4.68 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 44 -> 27 s, peak JVM execution memory of a task 271 -> 203 MB; with hot keys, at 1 GB of input CPU 884 -> 817 s, shuffle 1.00 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 76 -> 72 MB.

@@ -54,10 +54,11 @@ def _totals(sales: DataFrame, groupings: list[list[str]]) -> DataFrame:
 
 
 def facet_amounts(sales: DataFrame) -> DataFrame:
-    """What each single sale adds to ``facet_totals``: one row for its fuel type and one for its brand."""
+    """What each single sale adds to the ``facet_totals`` of both its fuel type and its brand, in one row."""
     return sales.where(IN_A_CHANNEL).selectExpr(
         *CHANNEL,
-        "stack(2, true, fuel_type, NULL, false, NULL, brand) AS (is_fuel, fuel_type, brand)",
+        "fuel_type",
+        "brand",
         "1L AS transactions",
         "coalesce(units_sold, 0) AS units",
         "coalesce(revenue, 0) AS revenue",

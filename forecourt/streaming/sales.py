@@ -48,7 +48,7 @@ def live_channel_features(sales: DataFrame) -> StreamJob:
         age = F.row_number().over(Window.partitionBy(*channels.CHANNEL).orderBy(F.desc("num_transactions")))
         return rows.withColumn("age", age).where("age = 1").drop("age")
 
-    facets = running_totals(channels.facet_amounts(sales), channels.CHANNEL, ["is_fuel", "fuel_type", "brand"])
+    facets = running_totals(channels.facet_amounts(sales), channels.CHANNEL, ("fuel_type", "brand"), "is_fuel")
     return StreamJob(facets, "update", publish, "channel_features", current=newest)
 
 

@@ -27,15 +27,19 @@ def first_per_key(stream: DataFrame, key: str) -> DataFrame:
 
 
 def _reduced(stream: DataFrame, keys: Sequence[str], function: str) -> DataFrame:
-    """Aggregate all other columns by ``keys`` within each batch of a task, without shuffle or state."""
+    """Aggregate all other columns by ``keys`` within each batch of a task, without shuffle or state.
+
+    A batch leaves in the order of its keys, in which a shuffle compresses it better.
+    """
     names = stream.columns
     measures = [name for name in names if name not in keys]
+    order = [(key, "ascending") for key in keys]
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             groups = pa.table(batch).group_by(keys, use_threads=False)
             reduced = groups.aggregate([(name, function) for name in measures])
-            yield from reduced.rename_columns([*keys, *measures]).select(names).to_batches()
+            yield from reduced.rename_columns([*keys, *measures]).select(names).sort_by(order).to_batches()
 
     return stream.mapInArrow(reduce, stream.schema)
 
@@ -62,23 +66,27 @@ def greatest_versions(stream: DataFrame) -> DataFrame:
     )
 
 
-def running_totals(stream: DataFrame, keys: Sequence[str], parts: Sequence[str]) -> DataFrame:
-    """The sums of all other columns, which must not be null, by ``keys`` and ``parts``.
+def running_totals(stream: DataFrame, keys: Sequence[str], facets: tuple[str, str], flag: str) -> DataFrame:
+    """The sums of all other columns, which must not be null, by ``keys`` and each of two ``facets`` in turn.
 
-    For each key that a batch touches it gives all parts, where a plain aggregation would give the touched ones.
+    The added column ``flag`` is true in the sums by the first facet. A row is shuffled once and then added to both.
+    For each key that a batch touches it gives all sums, where a plain aggregation would give the touched ones.
     """
-    names = [*keys, *parts]
-    stream = stream.select(*names, *stream.drop(*names).columns)
-    columns = pd.Index(stream.columns)
-
-    def advance(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        totals, arrived = {}, (chunk.to_numpy(object).tolist() for chunk in chunks)
-        for row in chain(json.loads(state.get[0]) if state.exists else [], chain.from_iterable(arrived)):
-            part, amounts = tuple(row[: len(names)]), row[len(names) :]
-            totals[part] = list(map(add, amounts, totals[part])) if part in totals else amounts
-        rows = [[*part, *amounts] for part, amounts in totals.items()]
+    names = [*keys, *facets]
+    measures = stream.drop(*names).columns
+    schema = stream.select(*keys, F.lit(True).alias(flag), *facets, *measures).schema.toNullable()
+    columns, width = pd.Index(schema.names), len(names)
+
+    def advance(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        stored = json.loads(state.get[0]) if state.exists else []
+        totals = {tuple(row[len(keys) : width + 1]): row[width + 1 :] for row in stored}
+        for row in chain.from_iterable(chunk.to_numpy(object).tolist() for chunk in chunks):
+            first, second, *amounts = row[len(keys) :]
+            for part in ((True, first, None), (False, None, second)):
+                totals[part] = list(map(add, amounts, totals[part])) if part in totals else amounts
+        rows = [[*key, *part, *amounts] for part, amounts in totals.items()]
         state.update((json.dumps(rows),))
         yield pd.DataFrame(np.array(rows, object), columns=columns)
 
-    keyed = _reduced(stream, names, "sum").groupBy(*keys)
-    return keyed.applyInPandasWithState(advance, stream.schema, "totals string", "update", GroupStateTimeout.NoTimeout)
+    keyed = _reduced(stream.select(*names, *measures), names, "sum").groupBy(*keys)
+    return keyed.applyInPandasWithState(advance, schema, "totals string", "update", GroupStateTimeout.NoTimeout)

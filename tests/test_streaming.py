@@ -7,13 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from forecourt.operators import channels
 from forecourt.operators.forest import ForestModel, ForestSettings
 from forecourt.plans import dashboard_sql, segmentation_sql
 from forecourt.plans.revenue_model import INPUTS, booked_split, save_model, score_quotes
 from forecourt.sources import store
 from forecourt.sources.schemas import SCHEMAS
 from forecourt.sources.tables import read_table, table_path
-from forecourt.streaming import feed, feed_sql, sales, sales_sql
+from forecourt.streaming import feed, feed_sql, sales, sales_sql, state
 from forecourt.streaming.runner import STATE_SETTINGS, read_stream, table_stream
 from tests.support import assert_matches_sql, assert_same_rows, sales_table
 
@@ -75,6 +76,38 @@ def test_a_small_batch_writes_only_its_own_channels_and_merging_keeps_the_newest
     assert [len(pq.read_table(table)) for table in sorted(store_dir.glob("0*/*.parquet"))] == [3, 1, 3]
 
 
+def test_a_sale_is_shuffled_once_for_both_its_fuel_type_and_its_brand(spark, monkeypatch):
+    reduced, sent = state._reduced, []
+
+    def watched(*arguments):
+        sent.append(reduced(*arguments))
+        return sent[-1]
+
+    monkeypatch.setattr(state, "_reduced", watched)
+    rows = [dict(dealer=dealer, region="r", fuel_type="CNG", brand="Alda", revenue=3) for dealer in "cabc"]
+    sales.live_channel_features(sales_table(spark, rows).coalesce(1))
+    assert sent[0].select("dealer", "transactions", "revenue").collect() == [("a", 1, 3), ("b", 1, 3), ("c", 2, 6)]
+
+
+def test_streamed_features_treat_nulls_blanks_and_repeats_as_a_batch_does(spark, tmp_path):
+    texts = (None, "", "x")
+    rows = [
+        dict(sale_id="same", dealer=dealer, region="r", fuel_type=fuel, brand=brand, revenue=-2, unit_price=7)
+        for dealer in texts
+        for fuel in texts
+        for brand in texts
+    ]
+    rows += [dict(dealer="x"), dict(dealer="no fuel", region="r"), dict(dealer="bare", region="", fuel_type="x"), {}]
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = sales.live_channel_features(read_stream(spark, str(inbox), SCHEMAS["vehicle_sales"]))
+    for batch in ([], rows[::2], rows):
+        sales_table(spark, batch).write.mode("append").parquet(str(inbox))
+        features = job.catch_up(tmp_path / "store")
+    assert_same_rows(features.select("dealer", "brand_diversity"), [("", 2), ("x", 2), ("bare", 0)])
+    assert_same_rows(features, channels.features(sales_table(spark, rows[::2] + rows)))
+
+
 def test_the_archive_remembers_only_the_ids_of_messages(spark, odd_dir, tmp_path):
     feed.message_archive(table_stream(spark, odd_dir, "sale_feed")).catch_up(tmp_path)
     state = spark.read.format("statestore").load(f"{tmp_path}/_progress")
