@@ -14,19 +14,22 @@ count and quality measure is taken from them, so the input is read once.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.measures import total
 from forecourt.functions.names import column
 from forecourt.operators import quality
 from forecourt.operators.date_columns import DATE_READERS, parse_dates
 from forecourt.operators.duplicates import COPIES, count_copies
-from forecourt.operators.edits import CHANGE_SCHEMA, count_changes, merge_equal_rows, note, noted, untracked
-from forecourt.operators.imputation import impute
-from forecourt.operators.missing import MISSING_TEXT, null_missing_markers
+from forecourt.operators.edits import CHANGE_SCHEMA, Change, count_changes, merge_equal_rows, note, noted, untracked
+from forecourt.operators.imputation import fill_values, impute
+from forecourt.operators.missing import MISSING_TEXT, null_counts, null_missing_markers
+from forecourt.operators.reshape import value_counts
 from forecourt.operators.roles import Roles
-from forecourt.operators.spelling import canonical_spelling, standardize_text
+from forecourt.operators.spelling import canonical_spelling, mean_length, standardize_text
 from forecourt.operators.validity import null_invalid_numbers, recompute
 from forecourt.runtime import small_table, stage
 
@@ -88,11 +91,17 @@ class Cleaned:
         source: The distinct input rows with their number of copies.
         tracked: The resulting rows with the marks of every step.
         by: The columns whose groups were cleaned separately.
+        profile: The ``null_counts`` of ``source`` and its size. Like the next two, it is None unless ``reported``.
+        values: The ``value_counts`` of the categories before their gaps were filled.
+        changes: What each step changed.
     """
 
     source: DataFrame
     tracked: DataFrame
     by: tuple[str, ...]
+    profile: DataFrame | None = None
+    values: DataFrame | None = None
+    changes: Sequence[Change] | None = None
 
     @property
     def rows(self) -> DataFrame:
@@ -105,7 +114,8 @@ class Cleaned:
 
     def quality(self, rounded: bool = True) -> tuple[DataFrame, DataFrame]:
         """The quality snapshots before and after cleaning."""
-        return quality.snapshot(self.source, self.by, rounded), quality.snapshot(self.rows, self.by, rounded)
+        before = quality.snapshot(self.source, self.by, rounded, _known_before(self))
+        return before, quality.snapshot(self.rows, self.by, rounded, _known_after(self))
 
     def summary(self) -> DataFrame:
         """The six quality metrics before and after, for a table that was cleaned as a whole."""
@@ -115,7 +125,8 @@ class Cleaned:
     def audit(self) -> DataFrame:
         """What each step changed, numbered by ``seq``. Steps that changed nothing are left out."""
         self._require_whole()
-        logged = [change for change in count_changes(self.tracked) if change.affected or change.step in _ALWAYS_LOGGED]
+        changes = self.changes or count_changes(self.tracked)
+        logged = [change for change in changes if change.affected or change.step in _ALWAYS_LOGGED]
         entries = [
             (seq, *change, _MESSAGES[change.step].format_map(change._asdict())) for seq, change in enumerate(logged, 1)
         ]
@@ -126,28 +137,79 @@ class Cleaned:
             raise ValueError("Each group of this table has figures of its own; use quality()")
 
 
-def standardize(table: DataFrame, settings: CleaningSettings, by: Sequence[str] = ()) -> Cleaned:
+def _profile(source: DataFrame, texts: Mapping[str, Column]) -> DataFrame:
+    """From one pass, each column's ``null_counts``, the mean ``length`` of ``texts``, and the size of the table."""
+
+    def measures(name: str) -> list[Column]:
+        length = mean_length(texts[name]) if name in texts else F.expr("double(NULL)")
+        return [length.alias("length"), total(COPIES).alias("all_rows"), F.count("*").alias("distinct_rows")]
+
+    measured = null_counts(source, measures)
+    return small_table(source.sparkSession, measured.collect(), measured.schema)
+
+
+def _known_before(cleaned: Cleaned) -> quality.Known:
+    """What the profile says about the input."""
+    if cleaned.profile is None:
+        return quality.Known()
+    columns = cleaned.profile.collect()
+    rows, distinct = columns[0].all_rows, columns[0].distinct_rows
+    totals = rows, sum(found.missing for found in columns), rows - distinct
+    schema = "row_count bigint, missing_cells bigint, duplicate_rows bigint"
+    return quality.Known(distinct, small_table(cleaned.source.sparkSession, [totals], schema))
+
+
+def _known_after(cleaned: Cleaned) -> quality.Known:
+    """What the changes say about the result. Its spellings are those counted before filling, plus the filled gaps."""
+    if cleaned.changes is None:
+        return quality.Known()
+    rows = {change.step: change.affected for change in cleaned.changes if change.column_name is None}
+    modes = [(mode.column_name, mode.fill_text, mode.affected) for mode in cleaned.changes if mode.step == "mode"]
+    filled = small_table(cleaned.source.sparkSession, modes, "column_name string, value string, row_count bigint")
+    return quality.Known(
+        rows["load"] - rows["dedup_raw"] - rows["dedup_standardized"],
+        spellings=cleaned.values.unionByName(filled.where("row_count > 0")),
+        spelled=[name for name, _, _ in modes],
+    )
+
+
+def standardize(
+    table: DataFrame, settings: CleaningSettings, by: Sequence[str] = (), reported: bool = False
+) -> Cleaned:
     """Steps 1 to 4: merge the rows that differ only in how their text and dates were typed."""
+    if reported and by:
+        raise ValueError("Only a table that is cleaned as a whole has an audit log and a summary")
     roles = settings.roles(table, by)
     source = stage(count_copies(null_missing_markers(table)))
 
     rows = note(source, {"load": F.col(COPIES), "dedup_raw": F.col(COPIES) - 1}).drop(COPIES)
+    texts = {name: column(name) for name in roles.texts}
     if settings.missing_as_category:
-        rows = rows.withColumns({name: F.coalesce(column(name), F.lit(MISSING_TEXT)) for name in roles.texts})
-    rows = SPELLINGS[settings.spelling](rows, roles.texts, by, track=True)
+        texts = {name: F.coalesce(text, F.lit(MISSING_TEXT)) for name, text in texts.items()}
+        rows = rows.withColumns(texts)
+    is_titled = settings.spelling == "title"
+    profile = _profile(source, texts if is_titled else {}) if reported else None
+    respell = partial(standardize_text, lengths=profile) if is_titled else SPELLINGS[settings.spelling]
+    rows = respell(rows, roles.texts, by, track=True)
     rows = parse_dates(rows, roles.dates, settings.dates, settings.day_first, track=True)
-    return Cleaned(source, stage(merge_equal_rows(rows, "dedup_standardized")), tuple(by))
+    return Cleaned(source, stage(merge_equal_rows(rows, "dedup_standardized")), tuple(by), profile)
 
 
-def clean(table: DataFrame, settings: CleaningSettings, by: Sequence[str] = ()) -> Cleaned:
+def clean(table: DataFrame, settings: CleaningSettings, by: Sequence[str] = (), reported: bool = False) -> Cleaned:
     """Run all seven steps.
 
     With ``by``, each group (an uploaded file, say) is cleaned as if it were a table of its own, yet
     all groups go through the same Spark stages. Those columns must not be null.
+
+    Set ``reported`` if both audit log and summary will follow. They then reuse what the steps count.
     """
     roles = settings.roles(table, by)
-    standardized = standardize(table, settings, by)
+    standardized = standardize(table, settings, by, reported)
     rules = {name: rule for name, rule in settings.rules.items() if name in roles.numbers}
     rows = null_invalid_numbers(standardized.tracked, rules, track=True)
-    rows = impute(rows, roles.numbers, roles.texts + roles.flags, by, track=True)
-    return replace(standardized, tracked=recompute(rows, settings.formulas, track=True))
+    categories = roles.texts + roles.flags
+    values = stage(value_counts(rows, categories)) if reported else None
+    fills = fill_values(rows, roles.numbers, categories, counts=values) if reported else None
+    rows = impute(rows, roles.numbers, categories, by, fills, track=True)
+    rows = recompute(rows, settings.formulas, track=True)
+    return replace(standardized, tracked=rows, values=values, changes=count_changes(rows) if reported else None)

@@ -20,14 +20,20 @@ UNKNOWN = "Unknown"
 
 
 def fill_values(
-    table: DataFrame, numbers: Sequence[str] = (), texts: Sequence[str] = (), by: Sequence[str] = ()
+    table: DataFrame,
+    numbers: Sequence[str] = (),
+    texts: Sequence[str] = (),
+    by: Sequence[str] = (),
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """The median (``fill_number``) or commonest value (``fill_text``) of each column that has values.
 
     There is one row per ``by`` group and ``column_name``. Equally common values go to the smallest.
+    ``counts`` are the ``value_counts`` of ``texts``, if these have been taken already.
     """
     commonest = leader("value", "row_count").alias("fill_text")
-    modes = value_counts(table, texts, by).groupBy(*by, "column_name").agg(commonest)
+    counts = value_counts(table, texts, by) if counts is None else counts
+    modes = counts.groupBy(*by, "column_name").agg(commonest)
     if by:
         medians = group_medians(table, numbers, by).withColumnRenamed("median", "fill_number")
         return modes.unionByName(medians, allowMissingColumns=True)

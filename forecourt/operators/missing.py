@@ -1,6 +1,6 @@
 """Recognising and counting missing values."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,23 +32,28 @@ def nulls_in_row(columns: Sequence[str]) -> Column:
     return F.expr(" + ".join(f"int({quoted(name)} IS NULL)" for name in columns))
 
 
-def null_counts(table: DataFrame) -> DataFrame:
+def null_counts(table: DataFrame, also: Callable[[str], Sequence[Column]] = lambda name: ()) -> DataFrame:
     """The ``missing`` values of every column, and their share of its rows as ``missing_pct``.
 
     ``table`` may be the result of ``count_copies``; each row then counts as often as it occurred.
+    ``also`` gives further aggregates for a column's name, which are taken in the same pass.
     """
     weight = COPIES if COPIES in table.columns else "1"
     rows = F.expr(f"sum({weight}) AS row_count")
     measures = {
-        name: [F.expr(f"coalesce(sum(if({quoted(name)} IS NULL, {weight}, 0)), 0) AS missing"), rows]
+        name: [F.expr(f"coalesce(sum(if({quoted(name)} IS NULL, {weight}, 0)), 0) AS missing"), rows, *also(name)]
         for name in table.columns
         if name != COPIES
     }
     share = percent(F.col("missing"), "row_count").alias("missing_pct")
-    return per_column(table, measures).select("column_name", "missing", share)
+    return per_column(table, measures).select("*", share).drop("row_count")
 
 
-def columns_with_gaps(table: DataFrame) -> DataFrame:
-    """The columns that have missing values, with a ``position`` from the fewest to the most."""
+def columns_with_gaps(table: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """The columns that have missing values, with a ``position`` from the fewest to the most.
+
+    Given its ``null_counts`` as ``counts``, the table is not read.
+    """
+    counts = null_counts(table) if counts is None else counts
     position = F.row_number().over(Window.orderBy("missing", "column_name"))
-    return null_counts(table).where("missing > 0").withColumn("position", position)
+    return counts.where("missing > 0").select("column_name", "missing", "missing_pct", position.alias("position"))

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +40,24 @@ _COUNTS = ("row_count", "missing_cells", "duplicate_rows", "inconsistent_text")
 _TEXT_COUNTS = ("filled", "padded", "lone_variants", "inconsistent", "distinct_written", "distinct_folded")
 
 
+class Known(NamedTuple):
+    """What earlier steps have found out about a table. Each part spares its snapshot a pass.
+
+    Attributes:
+        size: Its number of rows, whatever their copies.
+        totals: Its ``row_count``, ``missing_cells`` and ``duplicate_rows``, in one row per group.
+        spellings: The ``value_counts`` of the columns in ``spelled``. A value may have several rows.
+    """
+
+    size: int | None = None
+    totals: DataFrame | None = None
+    spellings: DataFrame | None = None
+    spelled: Sequence[str] = ()
+
+
+_NOTHING_KNOWN = Known()
+
+
 def _frequent_merged(weighted: DataFrame, count: int) -> DataFrame:
     """The ``count`` rows, mostly distinct, with the copies of the very frequent ones added up inside each task.
 
@@ -68,7 +87,9 @@ def _spread(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     return rows.repartition(max(cores, math.ceil(count / KEYS_PER_TASK)), *keys)
 
 
-def _text_findings(weighted: DataFrame, count: int, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def _text_findings(
+    weighted: DataFrame, count: int, columns: Sequence[str], by: Sequence[str] = (), known: Known = _NOTHING_KNOWN
+) -> DataFrame:
     """One row per group, column and folded value of ``count`` rows, with what it adds to each of the ``_TEXT_COUNTS``.
 
     Spellings are counted first and then gathered by folded value. Ids would not shrink in the first shuffle, so
@@ -78,9 +99,13 @@ def _text_findings(weighted: DataFrame, count: int, columns: Sequence[str], by:
     def filled(names: Sequence[str]) -> DataFrame:
         return cells(weighted, names, [*by, COPIES]).where(F.isnotnull("value"))
 
-    ids = [name for name in columns if guess_id_column([name])]
-    others = filled([name for name in columns if name not in ids])
+    spelled = [name for name in columns if name in known.spelled]
+    ids = [name for name in columns if name not in spelled and guess_id_column([name])]
+    others = filled([name for name in columns if name not in ids + spelled])
     counted = others.groupBy(*by, "column_name", "value").agg(F.sum(COPIES).alias(COPIES))
+    if spelled:
+        given = known.spellings.where(F.col("column_name").isin(spelled))
+        counted = counted.unionByName(given.withColumnRenamed("row_count", COPIES))
     written = counted.unionByName(_frequent_merged(filled(ids), count * len(ids)))
     family = [*by, "column_name", "folded"]
     gathered = _spread(written.withColumn("folded", fold("value")), family, count * len(columns))
@@ -115,16 +140,19 @@ def _distinct_rows(table: DataFrame, count: int, columns: Sequence[str], by: Seq
     return gathered.groupBy(*hashed.columns).agg(F.sum(COPIES).alias(COPIES))
 
 
-def snapshot(table: DataFrame, by: Sequence[str] = (), rounded: bool = True) -> DataFrame:
+def snapshot(
+    table: DataFrame, by: Sequence[str] = (), rounded: bool = True, known: Known = _NOTHING_KNOWN
+) -> DataFrame:
     """The quality measures and ``score`` of the table, or of each ``by`` group on its own.
 
     No whole row is shuffled. ``table`` may be the result of ``count_copies``.
     """
     columns = [name for name in table.columns if name not in (*by, COPIES)]
     weighted = table if COPIES in table.columns else table.withColumn(COPIES, F.lit(1))
-    count = table.count()
-    findings = _text_findings(weighted, count, Roles.detect(table.schema, exclude=by).texts, by)
-    return _scored(_distinct_rows(table, count, columns, by), findings, by, F.lit(len(columns)), rounded)
+    count = table.count() if known.size is None else known.size
+    findings = _text_findings(weighted, count, Roles.detect(table.schema, exclude=by).texts, by, known)
+    of_rows = _row_findings(_distinct_rows(table, count, columns, by)) if known.totals is None else known.totals
+    return _scored(of_rows, findings, by, F.lit(len(columns)), rounded)
 
 
 def snapshot_of_cells(table: DataFrame, row_key: Sequence[str], is_text: Column) -> DataFrame:
@@ -139,13 +167,16 @@ def snapshot_of_cells(table: DataFrame, row_key: Sequence[str], is_text: Column)
     distinct = rows.groupBy(*by, "_nulls", "_width", "_hash1", "_hash2").agg(F.sum(COPIES).alias(COPIES))
     texts = table.where(is_text).withColumnRenamed("value", "text")
     findings = _text_findings(texts, texts.count(), ["text"], [*by, "index"])
-    return _scored(distinct, findings, by, F.max("_width"), rounded=True)
+    return _scored(_row_findings(distinct), findings, by, F.max("_width"), rounded=True)
 
 
-def _scored(distinct: DataFrame, findings: DataFrame, by: Sequence[str], width: Column, rounded: bool) -> DataFrame:
-    of_rows = distinct.selectExpr(
+def _row_findings(distinct: DataFrame) -> DataFrame:
+    return distinct.selectExpr(
         "*", f"{COPIES} AS row_count", f"{COPIES} * _nulls AS missing_cells", f"{COPIES} - 1 AS duplicate_rows"
     )
+
+
+def _scored(of_rows: DataFrame, findings: DataFrame, by: Sequence[str], width: Column, rounded: bool) -> DataFrame:
     of_text = findings.selectExpr(*by, "inconsistent AS inconsistent_text")
     counts = of_rows.unionByName(of_text, allowMissingColumns=True).groupBy(*by)
 

@@ -21,9 +21,9 @@ FREE_TEXT_LENGTH = 25
 INLINE_SPELLINGS = 32
 
 
-def mean_length(name: str) -> Column:
+def mean_length(text: Column | str) -> Column:
     """The mean number of characters of a column's stripped values."""
-    return F.avg(F.length(strip(column(name))))
+    return F.avg(F.length(strip(column(text) if isinstance(text, str) else text)))
 
 
 def strip_columns(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -32,15 +32,21 @@ def strip_columns(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def standardize_text(
-    table: DataFrame, columns: Sequence[str], by: Sequence[str] = (), track: bool = False
+    table: DataFrame,
+    columns: Sequence[str],
+    by: Sequence[str] = (),
+    track: bool = False,
+    lengths: DataFrame | None = None,
 ) -> DataFrame:
     """Strip the columns and title-case those that are not free text, judged per ``by`` group.
 
-    Only a change of case is tracked; stripping alone is not.
+    Only a change of case is tracked; stripping alone is not. ``lengths``, the mean ``length`` per group and
+    ``column_name``, saves the pass that would measure it.
     """
     if not columns:
         return table
-    lengths = per_column(table, {name: [mean_length(name).alias("length")] for name in columns}, by)
+    if lengths is None:
+        lengths = per_column(table, {name: [mean_length(name).alias("length")] for name in columns}, by)
     measured, length_of = with_statistics(table, lengths, by, dict.fromkeys(columns, "length"))
     edits = {}
     for name in columns:

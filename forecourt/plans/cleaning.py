@@ -50,12 +50,12 @@ def run_cleaning(table: DataFrame, settings: CleaningSettings, output_dir: str)
     """
     out = OutputFolder(table.sparkSession, output_dir)
     with staging_scope(out.spark):
-        cleaned = clean(table, settings)
+        cleaned = clean(table, settings, reported=True)
         (audit, summary), rows, _ = in_parallel(
             out.spark,
             lambda: _write_audit_and_summary(cleaned, out),
             lambda: out.csv("cleaned", cleaned.rows),
-            lambda: out.report("missing_by_column", columns_with_gaps(cleaned.source), "position"),
+            lambda: out.report("missing_by_column", columns_with_gaps(cleaned.source, cleaned.profile), "position"),
         )
     return CleaningOutputs(rows, audit, summary)
 
@@ -155,7 +155,7 @@ def clean_stock_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that cleaning does to the sales export, in order, with the number of values affected."""
-    cleaned = clean(read_table(spark, data_dir, "vehicle_sales_raw"), SALES_SETTINGS)
+    cleaned = clean(read_table(spark, data_dir, "vehicle_sales_raw"), SALES_SETTINGS, reported=True)
     audit, _ = _write_audit_and_summary(cleaned, OutputFolder.fresh(spark, "audit-log"))
     return audit
 

@@ -1,6 +1,7 @@
 """The cleaning tool on small hand-made tables. The rows are made up, with their errors put in on purpose."""
 
 import math
+import re
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -9,14 +10,16 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.cleaning import CleaningSettings, clean
 from forecourt.operators.faults import FaultRates, inject_faults
+from forecourt.operators.missing import columns_with_gaps
 from forecourt.operators.quality import text_inconsistency
 from forecourt.operators.roles import Roles, guess_id_column, infer_types
 from forecourt.plans import cleaning
 from forecourt.plans.cleaning import DAY_FIRST_SALES_SETTINGS, SALES_SETTINGS, run_cleaning, run_messy_export
 from forecourt.runtime import small_table
 from forecourt.sources.csv_records import CsvFiles
+from forecourt.sources.outputs import OutputFolder
 from forecourt.sources.tables import read_table
-from tests.support import assert_same_rows, read_report
+from tests.support import assert_same_rows, physical_plan, read_report
 
 SETTINGS = CleaningSettings(
     id_column="Ref.",
@@ -79,6 +82,48 @@ def test_all_steps_on_a_table_of_another_shape(spark, export, tmp_path):
     assert read_report(spark, tmp_path, "cleaned").count() == 1
 
 
+def test_the_reports_do_not_count_again_what_the_steps_have_counted(export, tmp_path, monkeypatch):
+    report, scans = OutputFolder.report, {}
+
+    def watched(folder, name, rows, *order):
+        scans[name] = re.findall(r"ReadSchema: struct<(.*)>", physical_plan(rows))
+        return report(folder, name, rows, *order)
+
+    monkeypatch.setattr(OutputFolder, "report", watched)
+    monkeypatch.setattr(type(export), "count", lambda _: pytest.fail("A table was read only to count its rows"))
+    run_cleaning(export, SETTINGS, tmp_path)
+    assert scans["missing_by_column"] == []
+    # What remains: the spellings of the input, and the rows that filling made equal.
+    assert sum("Fuel" in columns for columns in scans["quality_summary"]) == 2
+
+
+@pytest.mark.parametrize(
+    "kept, settings",
+    [
+        ("true", SETTINGS),
+        ("true", replace(SETTINGS, spelling="commonest", formulas={"digits": "Qty"})),
+        ("true", replace(SETTINGS, missing_as_category=True)),
+        ("`Ref.` IS NULL", SETTINGS),
+        ("false", SETTINGS),
+    ],
+)
+def test_reused_counts_give_the_same_rows_and_reports_as_fresh_ones(export, kept, settings):
+    # Made-up free text in two spellings, of which filling the gaps leaves only one a lone variant.
+    remarks = F.expr("CASE Qty WHEN 5 THEN repeat('x', 30) WHEN 0 THEN repeat('X', 30) END")
+    added = {"remark": remarks, "yard id": F.col("Fuel"), "digits": F.expr("concat(' ', Qty)")}
+    table = export.union(export).withColumns(added).where(kept)
+    fresh, reused = clean(table, settings), clean(table, settings, reported=True)
+    assert_same_rows(reused.rows, fresh.rows)
+    assert_same_rows(reused.audit(), fresh.audit())
+    assert_same_rows(reused.summary(), fresh.summary())
+    assert_same_rows(columns_with_gaps(reused.source, reused.profile), columns_with_gaps(fresh.source))
+
+
+def test_a_table_without_text_gets_its_reports(spark, tmp_path):
+    outputs = run_cleaning(small_table(spark, [[1.0], [None]], "x double"), CleaningSettings(), tmp_path)
+    assert {("Missing Cells", 2, 1.0, 0.0), ("Duplicate Rows", 4, 0.0, 1.0)} < set(outputs.summary.collect())
+
+
 def test_commonest_spelling_and_day_first(export):
     rows = clean(export, replace(SETTINGS, spelling="commonest", day_first=True)).rows
     expected = [(date(2025, 4, 9), "CNG"), (date(2025, 4, 23), "PETROL"), *[(None, "CNG")] * 3]
